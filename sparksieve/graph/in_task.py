@@ -1,0 +1,88 @@
+"""Finishing steps for the pieces of a graph that are known to be small enough for a task.
+
+They spare the last, nearly empty iterations of a distributed algorithm. Both take the Arrow batches
+of ``src`` and ``dst`` in a partition and yield ``id`` and ``component``.
+"""
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+Labeller = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
+# These functions travel with their tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _ranks(ids: pa.ChunkedArray) -> np.ndarray:
+    """Number the distinct ids from 0, in the order in which Spark sorts them."""
+    if pa.types.is_struct(ids.type):
+        fields = np.column_stack([_ranks(field) for field in ids.flatten()])
+        return np.unique(np.ravel_multi_index(fields.T, fields.max(axis=0) + 1), return_inverse=True)[1]
+    distinct = pc.unique(ids).sort(null_placement="at_start")
+    return pc.index_in(ids, distinct).to_numpy().astype(np.int64)
+
+
+def weak_labels(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` vertices, the least one that it is connected to."""
+    label = np.arange(count)
+    while len(src):
+        np.minimum.at(label, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(label, shortcut := label[label]):
+            label = shortcut
+        apart = label[src] != label[dst]
+        src, dst = label[src[apart]], label[dst[apart]]
+    return label
+
+
+def strong_labels(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` vertices, the least one that it shares a cycle with (Gabow, 2000)."""
+    order = np.argsort(src)
+    targets = dst[order].tolist()
+    starts = np.searchsorted(src[order], np.arange(count + 1)).tolist()
+    label, place, unlabelled, boundaries = [-1] * count, [-1] * count, [], []
+    path = [(None, iter(range(count)))]
+    while path:
+        vertex, successors = path[-1]
+        for successor in successors:
+            if place[successor] < 0:
+                place[successor] = len(unlabelled)
+                boundaries.append(len(unlabelled))
+                unlabelled.append(successor)
+                path.append((successor, iter(targets[starts[successor] : starts[successor + 1]])))
+                break
+            while label[successor] < 0 and boundaries[-1] > place[successor]:
+                boundaries.pop()
+        else:
+            path.pop()
+            if path and boundaries[-1] == place[vertex]:
+                members = unlabelled[boundaries[-1] :]
+                del unlabelled[boundaries.pop() :]
+                least = min(members)
+                for member in members:
+                    label[member] = least
+    return np.array(label)
+
+
+def label_partitions(edges: DataFrame, labeller: Labeller) -> DataFrame:
+    """Apply ``labeller`` to the edges of each partition. The caller bounds the partitions' size."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        if batches:
+            ids = pa.chunked_array([batch[end] for end in ("src", "dst") for batch in batches])
+            ranks = _ranks(ids)
+            example = np.empty(ranks.max() + 1, dtype=np.int64)
+            example[ranks] = np.arange(len(ranks))
+            labels = labeller(*np.split(ranks, 2), len(example))
+            yield from pa.table({"id": ids.take(example), "component": ids.take(example[labels])}).to_batches()
+
+    id_type = edges.schema["src"].dataType
+    schema = StructType().add("id", id_type).add("component", id_type)
+    return edges.select("src", "dst").mapInArrow(label, schema)

@@ -1,0 +1,30 @@
+"""Loading several feeds in one run, with all their corrupt records in one audit table."""
+
+from collections.abc import Mapping
+from contextlib import ExitStack
+from dataclasses import replace
+from datetime import datetime, timezone
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from sparksieve.schemas import ERROR_RECORD
+from sparksieve.sources.quarantine import ReadResult
+from sparksieve.storage.store import Store, Table
+
+AUDIT_LOG = Table("audit_log", ERROR_RECORD)
+
+
+def load_with_audit(store: Store, loads: Mapping[str, ReadResult]) -> dict[str, Table]:
+    """Append each load's good rows to the table of its name, and all errors to ``AUDIT_LOG``.
+
+    Every feed is parsed once, all errors of the run have one time, and the tables change together.
+    Returns the tables of good rows.
+    """
+    now = datetime.now(timezone.utc)
+    tables = {name: Table(name, load.success.schema) for name, load in loads.items()}
+    with ExitStack() as persisted, store.commit() as commit:
+        for name, load in loads.items():
+            commit.append(tables[name], persisted.enter_context(load).success)
+        commit.append(AUDIT_LOG, reduce(DataFrame.union, [replace(load, time=now).errors for load in loads.values()]))
+    return tables
