@@ -1,0 +1,233 @@
+"""Run sparksieve's jobs. A TOPIC is a folder or kafka://SERVERS/NAME; a STORE is a folder of tables."""
+
+import inspect
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from sparksieve.functions.csv_text import CsvDialect
+from sparksieve.graph.components import METHODS, connected_components
+from sparksieve.graph.property_graph import edges_from_json
+from sparksieve.jobs.account_report import report_from_exports
+from sparksieve.jobs.audited_load import load_with_audit
+from sparksieve.jobs.file_upserts import merge_books, merge_person_exports
+from sparksieve.jobs.ledger import LEDGER, start_ledger
+from sparksieve.operators.ridership import stops_as_json
+from sparksieve.plans import accounts, companies, files, messages, stops
+from sparksieve.schemas import BINARY_MESSAGE, SEEN_DIGEST, STOP, STOP_MESSAGE, conform
+from sparksieve.session import build_session
+from sparksieve.sources.csv_reader import read_csv, read_mixed_csv, read_typed_csv
+from sparksieve.sources.files import Folder
+from sparksieve.sources.json_reader import read_json
+from sparksieve.sources.quarantine import ReadResult
+from sparksieve.sources.topics import open_topic
+from sparksieve.sources.xml_reader import read_xml
+from sparksieve.storage.scratch import save
+from sparksieve.storage.store import Store
+from sparksieve.streaming import dedup, relay
+from sparksieve.streaming.batches import Schedule
+from sparksieve.streaming.files import load_new_json_files
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the ``plans`` modules, by name."""
+    return {
+        name: function
+        for module in (accounts, companies, files, messages, stops)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+def _schema(args: Namespace) -> StructType | None:
+    return StructType.fromDDL(args.schema) if args.schema else None
+
+
+def _reader_options(args: Namespace) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in args.option)
+
+
+def _store_load(spark: SparkSession, args: Namespace, load: ReadResult) -> None:
+    load_with_audit(Store(spark, args.store), {args.table: load})
+
+
+def _schedule(args: Namespace) -> Schedule:
+    return Schedule(args.checkpoint, args.interval)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """run a ready-made query over a folder of tables"""
+    _deliver(available_queries()[args.name](spark, args.tables), args)
+
+
+def _load_json(spark: SparkSession, args: Namespace) -> None:
+    """append JSON lines to a table, and the corrupt ones to the audit log"""
+    _store_load(spark, args, read_json(Folder(spark, *args.paths), _schema(args), **_reader_options(args)))
+
+
+def _load_xml(spark: SparkSession, args: Namespace) -> None:
+    """append XML elements to a table, and the corrupt ones to the audit log"""
+    source = Folder(spark, *args.paths)
+    _store_load(spark, args, read_xml(source, _schema(args), row_tag=args.row_tag, **_reader_options(args)))
+
+
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """append CSV lines to a table, and the corrupt ones to the audit log"""
+    source, schema, dialect = Folder(spark, *args.paths), _schema(args), CsvDialect(args.sep, args.quote, args.null)
+    if args.headers == "typed":
+        if schema is None:
+            raise SystemExit("--headers typed needs a --schema")
+        load = read_typed_csv(source, schema, dialect=dialect)
+    elif args.headers == "mixed":
+        load = read_mixed_csv(source, schema, infer_types=args.infer_types, dialect=dialect)
+    else:
+        load = read_csv(source, schema, header=args.headers == "same", infer_types=args.infer_types, dialect=dialect)
+    _store_load(spark, args, load)
+
+
+def _account_report(spark: SparkSession, args: Namespace) -> None:
+    """from CSV exports, list the logins on addresses that several accounts use"""
+    _deliver(report_from_exports(Folder(spark, args.persons), Folder(spark, args.logins), Store(spark, args.store)), args)
+
+
+def _components(spark: SparkSession, args: Namespace) -> None:
+    """label the names in JSON lines of source and target with their connected component"""
+    edges = edges_from_json(Folder(spark, *args.paths).lines().select("_text"), "_text")
+    _deliver(connected_components(save(edges), args.method), args)
+
+
+def _merge_books(spark: SparkSession, args: Namespace) -> None:
+    """upsert XML deliveries into the book catalogue"""
+    merge_books(Store(spark, args.store), Folder(spark, *args.paths))
+
+
+def _merge_persons(spark: SparkSession, args: Namespace) -> None:
+    """upsert CSV exports into the person table, and list the rows that changed"""
+    merged = merge_person_exports(Store(spark, args.store), Folder(spark, *args.paths))
+    _deliver(merged.where("outcome != 'unchanged'").select("id", "outcome"), args)
+
+
+def _publish_stops(spark: SparkSession, args: Namespace) -> None:
+    """publish a Parquet table of train stops as JSON messages"""
+    open_topic(spark, args.target).publish(stops_as_json(conform(spark.read.parquet(*args.paths), STOP)))
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """load each new JSON-lines file of a landing folder once"""
+    landing, store = Folder(spark, *args.paths), Store(spark, args.store)
+    load_new_json_files(landing, _schema(args), store, _schedule(args)).awaitTermination()
+
+
+def _relay(spark: SparkSession, args: Namespace) -> None:
+    """copy a topic without its null values"""
+    incoming, output = open_topic(spark, args.source).stream(), open_topic(spark, args.target)
+    relay.relay(incoming, output, _schedule(args)).awaitTermination()
+
+
+def _hash(spark: SparkSession, args: Namespace) -> None:
+    """publish the SHA-256 of each payload of a topic"""
+    incoming, output = open_topic(spark, args.source).stream(), open_topic(spark, args.target)
+    relay.hash_payloads(incoming, output, _schedule(args)).awaitTermination()
+
+
+def _dedup(spark: SparkSession, args: Namespace) -> None:
+    """pass each payload of a topic only once"""
+    incoming, output = open_topic(spark, args.source).stream(), open_topic(spark, args.target)
+    store = Store(spark, args.store)
+    if args.ledger and not store.parts(LEDGER):
+        start_ledger(store, conform(spark.read.parquet(args.ledger), SEEN_DIGEST))
+    if args.hours:
+        query = dedup.deduplicate_expiring(incoming, output, store, _schedule(args), timedelta(hours=args.hours))
+    else:
+        query = dedup.deduplicate(incoming, output, store, _schedule(args))
+    query.awaitTermination()
+
+
+def _json_to_avro(spark: SparkSession, args: Namespace) -> None:
+    """convert a topic of JSON train stops to Avro"""
+    incoming, output = open_topic(spark, args.source).stream(), open_topic(spark, args.target, BINARY_MESSAGE)
+    quarantine = Store(spark, args.quarantine) if args.quarantine else None
+    relay.json_to_avro(incoming, STOP_MESSAGE, output, _schedule(args), quarantine).awaitTermination()
+
+
+def _ingest_stops(spark: SparkSession, args: Namespace) -> None:
+    """deduplicate and validate a topic of JSON train stops, and publish it as Avro"""
+    incoming, output = open_topic(spark, args.source).stream(), open_topic(spark, args.target, BINARY_MESSAGE)
+    store = Store(spark, args.store)
+    dedup.deduplicate_to_avro(incoming, STOP_MESSAGE, output, store, _schedule(args)).awaitTermination()
+
+
+_ARGUMENTS = {
+    "name": {"choices": sorted(available_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "tables": {"help": "the folder of the Parquet tables"},
+    "paths": {"nargs": "+", "help": "files, folders or globs"},
+    "persons": {"help": "the CSV exports of persons"},
+    "logins": {"help": "the CSV exports of logins"},
+    "source": {"help": "the TOPIC to read"},
+    "target": {"help": "the TOPIC to publish to"},
+    "--output": {"help": "a new path for the result as Parquet; without it, the first rows are shown"},
+    "--store": {"required": True, "help": "the folder of the job's tables"},
+    "--table": {"required": True, "help": "the table for the good rows"},
+    "--schema": {"help": "such as 'id bigint, name string'; inferred if left out"},
+    "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "an option of Spark's reader"},
+    "--row-tag": {"required": True, "help": "the element that is one row"},
+    "--headers": {"choices": ["none", "same", "mixed", "typed"], "default": "none", "help": "how columns are bound"},
+    "--infer-types": {"action": "store_true", "help": "without a schema, find types instead of using text"},
+    "--sep": {"default": ",", "help": "the field separator"},
+    "--quote": {"default": '"', "help": "the quote character"},
+    "--null": {"default": "", "help": "the text that stands for null"},
+    "--method": {"choices": METHODS, "default": METHODS[0]},
+    "--checkpoint": {"required": True, "help": "the folder that keeps the reading position"},
+    "--interval": {"help": "keep running with a batch this often, such as '1 minute'; else stop when caught up"},
+    "--ledger": {"help": "a Parquet table of seen digests for a new store to start from"},
+    "--hours": {"type": float, "help": "hold a payload back only this long, instead of keeping a ledger"},
+    "--quarantine": {"metavar": "STORE", "help": "set bad messages aside here, instead of stopping at one"},
+}
+_LOAD = ("paths", "--store", "--table", "--schema")
+_STREAM = ("source", "target", "--checkpoint", "--interval")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="sparksieve", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[SparkSession, Namespace], None], *arguments: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for argument in arguments:
+            added.add_argument(argument, **_ARGUMENTS[argument])
+        return added
+
+    command("query", _query, "name", "tables", "--output")
+    command("load-json", _load_json, *_LOAD, "--option")
+    command("load-xml", _load_xml, *_LOAD, "--row-tag", "--option")
+    command("load-csv", _load_csv, *_LOAD, "--headers", "--infer-types", "--sep", "--quote", "--null")
+    command("account-report", _account_report, "persons", "logins", "--store", "--output")
+    command("components", _components, "paths", "--method", "--output")
+    command("merge-books", _merge_books, "paths", "--store")
+    command("merge-persons", _merge_persons, "paths", "--store", "--output")
+    command("publish-stops", _publish_stops, "paths", "target")
+    watch = command("watch", _watch, "paths", "--store", "--checkpoint", "--interval")
+    watch.add_argument("--schema", required=True, help="such as 'id bigint, name string'")
+    command("relay", _relay, *_STREAM)
+    command("hash", _hash, *_STREAM)
+    command("dedup", _dedup, *_STREAM, "--store", "--ledger", "--hours")
+    command("json-to-avro", _json_to_avro, *_STREAM, "--quarantine")
+    command("ingest-stops", _ingest_stops, *_STREAM, "--store")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or in a new one."""
+    args = _parser().parse_args(argv)
+    args.run(SparkSession.getActiveSession() or build_session(), args)

@@ -1 +1 @@
-"""Column expressions and row-wise transforms. None of them shuffles or leaves the JVM."""
+"""Column expressions and row-wise transforms. None of them shuffles."""

@@ -1,18 +1,29 @@
-"""Bare Avro data for flat records, as column expressions.
+"""Bare Avro data for flat records.
 
-``to_avro`` and ``from_avro`` live in a module that is not part of a plain Spark installation, and
-the latter lets invalid UTF-8 through. A flat record of required fields needs very little: its
-values back to back, integers as zigzag varints, strings as a length and UTF-8 bytes, and
-timestamps as epoch milliseconds.
+``to_avro`` and ``from_avro`` live in a module that is not part of a plain Spark installation. A flat
+record of required fields needs very little: its values back to back, integers as varints, strings
+as a length and UTF-8 bytes, and timestamps as epoch milliseconds. A varint holds a zigzag-coded
+number seven bits to a byte, lowest first, with the top bit set in all bytes but the last.
+
+Encoding is a compiled column expression. Decoding is an Arrow UDF, because SQL has no cheap way to
+read a byte as a number: the same decoder written as expressions is several times slower.
 """
 
 import json
+import sys
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from sparksieve.functions.columns import quoted, with_computed
+from sparksieve.functions.conversion import all_of
+
+# The decoder travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _AVRO_TYPES = {
     "string": "string",
@@ -20,10 +31,12 @@ _AVRO_TYPES = {
     "bigint": "long",
     "timestamp": {"type": "long", "logicalType": "timestamp-millis"},
 }
-_EVERY_BYTE = f"X'{bytes(range(256)).hex()}'"
-# Varints in hex: bytes with the top bit set, then one without. The longest may not exceed the width.
-_VARINT_32 = "^(?:(?:[89A-F].){0,3}[0-7].|(?:[89A-F].){4}0.)"
-_VARINT_64 = "^(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
+# Varints are written five bytes at a time, as one big-endian word in a long.
+_WORD_BYTES = 5
+_WORD_BITS = 7 * _WORD_BYTES
+_TOP_BITS = 0x80_80_80_80_80
+# For each byte of a word: where its seven bits are in the number, and where they are in the word.
+_GROUP_SHIFTS = [(7 * byte, 8 * (_WORD_BYTES - 1 - byte)) for byte in range(_WORD_BYTES)]
 # The first millisecond of year 1 and the last of year 9999.
 _FIRST_MILLISECOND, _LAST_MILLISECOND = -62_135_596_800_000, 253_402_300_799_999
 
@@ -41,70 +54,99 @@ def avro_schema(schema: StructType, name: str) -> str:
     return json.dumps({"type": "record", "name": name, "fields": fields})
 
 
-def _varint(number: str) -> str:
-    zigzag = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
-    rest = f"shiftrightunsigned({zigzag}, _bits)"
-    return f"""if({number} BETWEEN -64 AND 63,
-        substring({_EVERY_BYTE}, int({zigzag}) + 1, 1),
-        aggregate(
-            filter(sequence(0, 63, 7), _bits -> {rest} != 0),
-            if({number} IS NULL, NULL, X''),
-            (_bytes, _bits) -> concat(
-                _bytes, substring({_EVERY_BYTE}, int({rest} & 127) + if({rest} BETWEEN 0 AND 127, 1, 129), 1))))"""
+def _write_word(bits: str) -> str:
+    """SQL for the first five bytes, or fewer, of the varint of ``bits``."""
+    size = f"int((length(bin({bits})) + 6) div 7)"
+    groups = [f"shiftleft(shiftrightunsigned({bits}, {source}) & 127, {target})" for source, target in _GROUP_SHIFTS]
+    top_bits = f"(shiftleft({_TOP_BITS}, 8 * greatest({_WORD_BYTES + 1} - {size}, 0)) & {_TOP_BITS})"
+    # A leading byte keeps hex from dropping zeros, and is cut off again.
+    word = " | ".join([str(256**_WORD_BYTES), top_bits, *groups])
+    return f"substring(unhex(hex({word})), 2, {size})"
+
+
+def _write_number(number: str, is_long: bool = False) -> str:
+    # Without nulls the generated code has no branches, and stays small enough for the JVM to compile.
+    number = f"coalesce({number}, 0L)"
+    zigzag = f"(shiftleft({number}, 1) ^ shiftright({number}, 63))"
+    if not is_long:
+        return _write_word(zigzag)
+    high = f"shiftrightunsigned({zigzag}, {_WORD_BITS})"
+    return f"concat({_write_word(zigzag)}, if({high} = 0, X'', {_write_word(high)}))"
+
+
+def _write_field(field: StructField) -> str:
+    value, kind = quoted(field.name), _kind(field)
+    if kind == "string":
+        return f"concat({_write_number(f'octet_length({value})')}, binary({value}))"
+    return _write_number(f"unix_millis({value})" if kind == "timestamp" else value, is_long=kind != "int")
 
 
 def encode_avro(schema: StructType) -> Column:
     """The columns of ``schema`` as one Avro datum without a header, or null if any of them is null."""
-    pieces = []
-    for field in schema:
-        value = quoted(field.name)
-        if _kind(field) == "string":
-            pieces += [_varint(f"octet_length({value})"), f"binary({value})"]
-        else:
-            pieces += [_varint(f"unix_millis({value})" if _kind(field) == "timestamp" else value)]
-    return F.expr(f"concat({', '.join(pieces)})")
-
-
-def _read_field(df: DataFrame, datum: str, kind: str, target: str) -> DataFrame:
-    """Read one value at byte ``_offset`` into ``target`` (null if it is corrupt) and move past it."""
-    pattern, longest = (_VARINT_32, 5) if kind == "int" else (_VARINT_64, 10)
-    varint = f"regexp_extract(hex(substring({datum}, _offset, {longest})), '{pattern}', 0)"
-    size = "int(octet_length(_varint) div 2)"
-    zigzag = f"""CASE WHEN {size} = 1 THEN bigint(ascii(string(unhex(_varint))))
-        WHEN {size} > 1 THEN aggregate(sequence({size}, 1, -1), 0L,
-            (_sum, _byte) -> shiftleft(_sum, 7) | (bigint(conv(substring(_varint, 2 * _byte - 1, 2), 16, 10)) & 127))
-        END"""
-    number = "(shiftrightunsigned(_zigzag, 1) ^ -(_zigzag & 1))"
-    end = f"(_offset + {size})"
+    complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in schema.names)
+    return F.expr(f"concat(if({complete}, X'', NULL), {', '.join(map(_write_field, schema))})")
+
+
+class _BatchReader:
+    """Reads the same field of many data at once. ``sound`` marks those that are not corrupt so far."""
+
+    def __init__(self, data: pa.Array) -> None:
+        data = data.fill_null(b"").cast(pa.large_binary())
+        _, offsets, content = data.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[data.offset : data.offset + len(data) + 1]
+        self._bytes = np.append(np.frombuffer(content or b"", np.uint8), np.uint8(0))
+        self._at, self._end = bounds[:-1].copy(), bounds[1:]
+        self.sound = np.ones(len(data), dtype=bool)
+
+    def numbers(self, bits: int) -> np.ndarray:
+        zigzag, rows = np.zeros(len(self.sound), dtype=np.uint64), np.flatnonzero(self.sound)
+        for shift in range(0, bits, 7):
+            byte = self._bytes[self._at[rows]].astype(np.uint64)
+            fits = (self._at[rows] < self._end[rows]) & (byte < 2 ** min(8, bits - shift))
+            self.sound[rows] = fits
+            self._at[rows] += fits
+            zigzag[rows] |= (byte & 127) << shift
+            rows = rows[fits & (byte > 127)]
+        return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
+
+    def byte_strings(self) -> pa.Array:
+        lengths = self.numbers(64)
+        self.sound &= (lengths >= 0) & (lengths <= self._end - self._at)
+        starts, self._at = self._at, self._at + lengths * self.sound
+        # Cut all bytes at each string's start and end; every second piece is then one of the strings.
+        cuts = np.append(np.column_stack([starts, self._at]), len(self._bytes))
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self._bytes)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return pieces.take(np.arange(0, len(pieces), 2)).cast(pa.binary())
+
+
+def _read_fields(data: pa.Array, kinds: list[str], names: list[str]) -> pa.StructArray:
+    reader = _BatchReader(data)
+    fields = [reader.byte_strings() if kind == "string" else reader.numbers(32 if kind == "int" else 64) for kind in kinds]
+    return pa.StructArray.from_arrays(fields, names, mask=pa.array(~reader.sound))
+
+
+def _typed(raw: Column, kind: str) -> Column:
     if kind == "string":
-        length = f"int(if({number} BETWEEN 0 AND length({datum}) - {end} + 1, {number}, NULL))"
-        value = f"try_validate_utf8(string(substring({datum}, {end}, {length})))"
-        end = f"{end} + {length}"
-    elif kind == "timestamp":
-        in_range = f"{number} BETWEEN {_FIRST_MILLISECOND} AND {_LAST_MILLISECOND}"
-        value = f"timestamp_millis(if({in_range}, {number}, NULL))"
-    else:
-        value = f"{kind}({number})"
-    return (
-        df.withColumn("_varint", F.expr(varint))
-        .withColumn("_zigzag", F.expr(zigzag))
-        .withColumns({target: F.expr(value), "_offset": F.expr(end)})
-    )
+        return F.try_validate_utf8(raw.cast("string"))
+    if kind == "timestamp":
+        return F.timestamp_millis(F.when(raw.between(_FIRST_MILLISECOND, _LAST_MILLISECOND), raw))
+    return raw.cast(kind)
 
 
 def decode_avro(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Decode the Avro datum in ``column``, adding ``_record`` and ``_valid``.
 
-    A datum is invalid, and its record null, if it is null, ends early, or holds a negative length,
-    invalid UTF-8, an integer beyond its width or a time outside years 1 to 9999. Trailing bytes are
-    ignored.
+    A datum is invalid if it is null, ends early, or holds a negative length, invalid UTF-8, an integer
+    beyond its width or a time outside years 1 to 9999. Trailing bytes are ignored.
     """
-    decoded = df.withColumn("_offset", F.lit(1))
-    targets = [f"_field_{index}" for index in range(len(schema))]
-    for field, target in zip(schema, targets):
-        decoded = _read_field(decoded, quoted(column), _kind(field), target)
-    complete = " AND ".join(f"{target} IS NOT NULL" for target in targets)
-    fields = ", ".join(f"{target} AS {quoted(name)}" for target, name in zip(targets, schema.names))
-    decoded = with_computed(decoded, _record=F.expr(f"if({complete}, struct({fields}), NULL)"))
-    decoded = decoded.drop("_offset", "_varint", "_zigzag", *targets)
-    return decoded.withColumn("_valid", F.col("_record").isNotNull())
+    kinds, names = [_kind(field) for field in schema], schema.names
+    raw_types = [StructField(name, BinaryType() if kind == "string" else LongType()) for name, kind in zip(names, kinds)]
+
+    @F.arrow_udf(StructType(raw_types))
+    def read_avro(data: pa.Array) -> pa.Array:
+        return _read_fields(data, kinds, names)
+
+    values = [_typed(F.col("_raw")[name], kind).alias(name) for name, kind in zip(names, kinds)]
+    decoded = with_computed(df.withColumn("_raw", read_avro(column)), _record=F.struct(*values)).drop("_raw")
+    return decoded.withColumn("_valid", all_of(F.col("_record")[name].isNotNull() for name in names))

@@ -1,5 +1,7 @@
 """Helpers for naming and placing columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +27,8 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return df.select("*", F.inline(F.array(values)))
+
+
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, with ``value`` evaluated once however often the expression uses it."""
+    return F.transform(F.array(value), expression)[0]

@@ -3,12 +3,15 @@
 ``from_json`` on its own ignores whatever follows the first value, accepts single quotes and ``NaN``,
 and fills a string field from a value of any type. Two small rewrites of the text close these gaps:
 
-* The text is parsed inside an array, followed by an end mark. It is exactly one value only if that
-  mark turns out to be the second element.
+* The text is parsed inside an array, followed by an end mark that it cannot guess. It is exactly one
+  value only if that mark turns out to be the second element.
 * Every string, member names included, gets a tag after its opening quote. The tag tells ``"5"``
-  from ``5`` after parsing, and keeps the text from imitating the end mark.
+  from ``5`` after parsing.
 """
 
+import json
+import re
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +26,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from sparksieve.functions.columns import with_computed
+from sparksieve.functions.columns import using, with_computed
 from sparksieve.functions.conversion import all_fit, all_of, convert
 
 _TAG = "s"
-_END_MARK = "_end_of_record"
+_END_MARK = f"_end_{secrets.token_hex(8)}"
 _AFTER_OPENING_QUOTE = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_PLAIN_STRING = r'"([^"\\\x00-\x1f]*+)"'
+_PLAIN_INTEGER = r"(-?+(?:0|[1-9]\d*+))"
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -55,6 +60,29 @@ def _is_checked(field: StructField) -> bool:
     return isinstance(field.dataType, StringType | IntegralType) or "pattern" in field.metadata
 
 
+def _tokens_of_plain_object(text: Column, fields: list[StructField]) -> Column:
+    """A shortcut for the usual text, which has just these members, in order and without escapes; else null."""
+    members, tags = [], []
+    for field in fields:
+        is_number = isinstance(field.dataType, IntegralType)
+        members.append(f"{re.escape(json.dumps(field.name))}: ?+{_PLAIN_INTEGER if is_number else _PLAIN_STRING}")
+        tags.append("" if is_number else _TAG)
+    one_per_line = "\n".join(f"{tag}${group}" for group, tag in enumerate(tags, 1))
+    lines = F.regexp_replace(text, rf"(?s)\A(?: *+\{{{', ?+'.join(members)}\}}\z|.*+)", one_per_line)
+    return F.split(F.nullif(lines, F.lit("\n".join(tags))), "\n")
+
+
+def _tokens(text: Column, fields: list[StructField]) -> Column:
+    """The value of each field as text, with strings tagged; null unless ``text`` is one object."""
+    schema = StructType([StructField(_TAG + field.name, StringType()) for field in fields])
+
+    def as_array(enclosed: Column) -> Column:
+        item = _only_item(enclosed)
+        return F.when(item.isNotNull(), F.array(*[item[name] for name in schema.names]))
+
+    return F.coalesce(_tokens_of_plain_object(text, fields), using(_parse_enclosed(_tagged(text), schema, {}), as_array))
+
+
 def _checked_value(token: Column, field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
         return token.try_cast(field.dataType)
@@ -85,11 +113,9 @@ def parse_json(
     """
     checked = [field for field in schema if _is_checked(field)]
     others = [field for field in schema if not _is_checked(field)]
-    token_schema = StructType([StructField(_TAG + field.name, StringType()) for field in checked])
-    df = with_computed(df, _tokens=_parse_enclosed(_tagged(F.col(column)), token_schema, {}))
-    df = df.withColumn("_tokens", _only_item(F.col("_tokens")))
+    df = with_computed(df, _tokens=_tokens(F.col(column), checked))
 
-    tokens = [F.col("_tokens")[name] for name in token_schema.names]
+    tokens = [F.col("_tokens")[index] for index in range(len(checked))]
     values = {field.name: _checked_value(token, field) for field, token in zip(checked, tokens)}
     conditions = [F.col("_tokens").isNotNull(), all_fit(checked, tokens, F.col("_record"))]
     if others:

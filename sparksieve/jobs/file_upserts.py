@@ -39,7 +39,7 @@ def _merge_persons(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["id"], *_newest_first())
 
 
-MERGED_FILES = Table("merged_files", record(_file_path=STRING))
+MERGED_FILES = Table.insert_only("merged_files", record(_file_path=STRING), "_file_path")
 CATALOG = Table(
     "catalog", StructType([*record(book_id=STRING, versions=LONG), *_BOOK, *_VERSION]), ("book_id",), _merge_books
 )
@@ -47,11 +47,10 @@ PERSONS = Table("persons", StructType([*PERSON, *_VERSION]), ("id",), _merge_per
 
 
 def _merge_files(store: Store, load: ReadResult, table: Table, shape: Callable[[DataFrame], DataFrame]) -> None:
-    unmerged = load.judged.join(store.read(MERGED_FILES), "_file_path", "left_anti")
-    with replace(load, judged=unmerged) as new, store.commit() as commit:
+    with replace(load, judged=store.unknown(MERGED_FILES, load.judged)) as new, store.commit() as commit:
         commit.upsert(table, shape(new.success_with(*_VERSION.names)))
         commit.append(REJECTED_RECORDS, rejected_records(new))
-        commit.append(MERGED_FILES, new.judged.select("_file_path").distinct())
+        commit.upsert(MERGED_FILES, new.judged.select("_file_path").distinct())
 
 
 def merge_books(store: Store, files: FileSource) -> None:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksieve.operators.payloads import unseen, with_digest
+from sparksieve.operators.payloads import with_digest
 from sparksieve.schemas import SEEN_DIGEST
 from sparksieve.storage.store import Commit, Store, Table
 
-# Only digests that are not in the ledger are ever added, so there is nothing to merge.
-LEDGER = Table("ledger", SEEN_DIGEST, ("digest",), merge=lambda rows: rows)
+LEDGER = Table.insert_only("ledger", SEEN_DIGEST, "digest")
 
 
 def start_ledger(store: Store, seen: DataFrame) -> None:
@@ -25,4 +24,4 @@ def record_digests(commit: Commit, new: DataFrame) -> None:
 def merge_into_ledger(store: Store, messages: DataFrame) -> None:
     """Add the digests of these messages' payloads that the ledger lacks; its other rows stay as they are."""
     with store.commit() as commit:
-        record_digests(commit, unseen(with_digest(messages).select("digest").distinct(), store.read(LEDGER)))
+        record_digests(commit, store.unknown(LEDGER, with_digest(messages).select("digest").distinct()))

@@ -23,7 +23,7 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
 
 
 HISTORY = Table("history", StructType([*STOP, *_VERSION, *record(updates=LONG)]), ("event_uuid",), _merge_versions)
-MERGED_MESSAGES = Table("merged_messages", record(origin=STRING, msg_seq=LONG))
+MERGED_MESSAGES = Table.insert_only("merged_messages", record(origin=STRING, msg_seq=LONG), "origin", "msg_seq")
 
 
 def _as_versions(stops: DataFrame, origin: str) -> DataFrame:
@@ -54,8 +54,7 @@ def merge_stop_messages(store: Store, json_messages: DataFrame, avro_messages: D
     """
 
     def unmerged(messages: DataFrame, origin: str) -> DataFrame:
-        labelled = messages.withColumn("origin", F.lit(origin))
-        return labelled.join(store.read(MERGED_MESSAGES), ["origin", "msg_seq"], "left_anti")
+        return store.unknown(MERGED_MESSAGES, messages.withColumn("origin", F.lit(origin)))
 
     new_json, new_avro = unmerged(json_messages, JSON_TOPIC), unmerged(avro_messages, AVRO_TOPIC)
     with (
@@ -67,4 +66,4 @@ def merge_stop_messages(store: Store, json_messages: DataFrame, avro_messages: D
         commit.append(REJECTED_TEXT, rejected_messages(from_json))
         commit.append(REJECTED_BYTES, rejected_messages(from_avro))
         places = [parsed.judged.select("origin", "msg_seq") for parsed in (from_json, from_avro)]
-        commit.append(MERGED_MESSAGES, places[0].union(places[1]))
+        commit.upsert(MERGED_MESSAGES, places[0].union(places[1]))

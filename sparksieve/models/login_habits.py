@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksieve.functions.times import utc_hour
-from sparksieve.operators.relational import attach, count_by
+from sparksieve.operators.relational import attach
 from sparksieve.operators.timeline import complete_logins
 from sparksieve.storage.scratch import save_measured
 
@@ -30,15 +30,17 @@ def _hour_likelihood(overall: list[float]) -> Column:
 
 
 def score_logins(logins: DataFrame, persons: DataFrame) -> DataFrame:
-    """Per distinct complete login: its ``ip_surprise`` and ``hour_surprise`` in bits, and their sum as ``score``.
+    """Per complete login: its ``ip_surprise`` and ``hour_surprise`` in bits, and their sum as ``score``.
 
     Each login is judged by the account's other logins, so it cannot vouch for itself. The surprise of
     an address grows with the history that lacks it, and the sign-up address counts as visited once.
     """
-    logins = complete_logins(logins).distinct().withColumn("hour", utc_hour("login_time"))
+    logins = complete_logins(logins).withColumn("hour", utc_hour("login_time"))
     profiles, overall = _hour_counts(logins)
     profiles = profiles.join(persons.selectExpr("id AS person_id", "first_ip").distinct(), "person_id", "left")
-    visits = count_by(logins, "person_id", "ip", name="visits")
+    # Copies of a single login are one visit.
+    visit_count = F.when(F.min("login_time") == F.max("login_time"), 1).otherwise(F.count("*"))
+    visits = logins.groupBy("person_id", "ip").agg(visit_count.alias("visits"))
 
     signed_up_here = F.col("ip").eqNullSafe(F.col("first_ip")).cast("int")
     ip_likelihood = (F.col("visits") - 0.5 + signed_up_here) / (F.col("logins") + 1)

@@ -5,8 +5,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparksieve.functions.text import concat_columns
 from sparksieve.operators.addresses import MAX_PRIVATE_ACCOUNTS
-from sparksieve.operators.identity import comparable_email, complete_fingerprint
+from sparksieve.operators.identity import comparable_email
 from sparksieve.operators.relational import where_present, with_group_facts
 
 
@@ -15,8 +16,8 @@ def _clues() -> dict[str, Column]:
     return {
         "same_email": comparable_email(),
         "same_password": F.col("password_hash"),
-        "same_name": complete_fingerprint("first_name", "last_name"),
-        "same_home": complete_fingerprint("city", "street", "street_number"),
+        "same_name": concat_columns("first_name", "last_name", sep="\t"),
+        "same_home": concat_columns("city", "street", "street_number", sep="\t"),
         "same_signup_ip": F.col("first_ip"),
     }
 
@@ -24,7 +25,7 @@ def _clues() -> dict[str, Column]:
 def _registration_features(persons: DataFrame) -> DataFrame:
     """Per clue, whether a few other accounts have it too. What many have is common, not evidence."""
     clues = _clues()
-    values = persons.select(F.col("id").alias("person_id"), F.posexplode(F.array(*clues.values())))
+    values = where_present(persons, "id").select(F.col("id").alias("person_id"), F.posexplode(F.array(*clues.values())))
     values = values.where("col != ''").select("person_id", "pos", F.xxhash64("pos", "col").alias("clue")).distinct()
     counted = with_group_facts(values, ["clue"], accounts=F.count("*"))
     return (

@@ -1,6 +1,6 @@
 """Records as JSON or Avro messages, and back. All of these work on tables and streams alike."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,11 +36,7 @@ def to_avro_messages(parsed: ReadResult, schema: StructType) -> DataFrame:
     return parsed.success_with(*ENVELOPE).select(*ENVELOPE, encode_avro(schema).alias("msg_value"))
 
 
-def _failure() -> Column:
-    return F.raise_error(F.concat_ws(" ", "_error_message", F.lit("at msg_seq"), "msg_seq"))
-
-
 def to_avro_messages_or_fail(parsed: ReadResult, schema: StructType) -> DataFrame:
     """Like ``to_avro_messages``, but a corrupt message fails the job with its ``msg_seq``."""
-    value = F.when(F.col("_error_message").isNull(), encode_avro(schema)).otherwise(_failure())
-    return parsed.base.select(*ENVELOPE, value.alias("msg_value"))
+    failure = F.raise_error(F.concat_ws(" ", "_error_message", F.lit("at msg_seq"), "msg_seq"))
+    return parsed.base.select(*ENVELOPE, F.coalesce(encode_avro(schema), failure).alias("msg_value"))

@@ -62,9 +62,3 @@ def rows_on_shared_keys(df: DataFrame, key: str, member: str) -> DataFrame:
     varies = (F.min(member) != F.max(member)) | F.count(member).between(1, F.count("*") - 1)
     shared = keyed.groupBy(key).agg(varies.alias("_varies")).where("_varies").select(key)
     return attach(keyed, shared, [key], "left_semi")
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores ahead of costly parsing, unless it has more splits than cores anyway."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -75,13 +75,14 @@ def occupancy(stops: DataFrame) -> DataFrame:
 def topic_health(messages: DataFrame) -> DataFrame:
     """Per key of a JSON stop topic: invalid messages, wrong keys, and its valid ones' size in JSON and Avro."""
     sized = messages.withColumn("json_bytes", F.octet_length("msg_value"))
+    stops = read_json_messages(sized, STOP_MESSAGE).base.withColumn("avro", encode_avro(STOP_MESSAGE))
     is_valid = F.col("_error_message").isNull()
-    return read_json_messages(sized, STOP_MESSAGE).base.groupBy("msg_key").agg(
+    return stops.groupBy("msg_key").agg(
         F.count("*").alias("messages"),
         F.count("_error_message").alias("invalid_messages"),
         F.count_if(is_valid & ~F.col("msg_key").eqNullSafe(F.col("line").cast("binary"))).alias("wrong_key"),
         F.sum(F.when(is_valid, F.col("json_bytes")).otherwise(0)).alias("json_bytes"),
-        F.sum(F.when(is_valid, F.length(encode_avro(STOP_MESSAGE))).otherwise(0)).alias("avro_bytes"),
+        F.sum(F.when(is_valid, F.length("avro")).otherwise(0)).alias("avro_bytes"),
     )
 
 

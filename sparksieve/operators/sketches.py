@@ -30,8 +30,9 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def distinct_estimate() -> Column:
-    """The number of distinct values in a row's ``sketch``."""
-    return F.hll_sketch_estimate("sketch")
+    """The number of distinct values in a row's ``sketch``, whatever their order and repeats."""
+    # A sketch that was never merged uses an estimator that depends on the order of its values.
+    return F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
 
 
 def running_distinct_estimate(period: str) -> Column:
@@ -50,6 +51,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     return (
         values.groupBy(F.col("task") % _MERGE_GROUPS)
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
+        # A constant key, unlike none, gives no row for no input. Spark cannot combine zero sketches.
+        .groupBy(F.lit(True))
         .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(F.col("count") >= 0.75 * share * F.col("total"))

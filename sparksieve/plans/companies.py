@@ -26,8 +26,12 @@ def _graph_by_id(spark: SparkSession, tables_dir: str) -> Graph:
     return disputes.dispute_graph(load_table(spark, tables_dir, "companies"), load_table(spark, tables_dir, "suits"))
 
 
+def _suit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "suit_lines", spread=True)
+
+
 def _named_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return edges_from_json(load_table(spark, tables_dir, "suit_lines"), "raw_line").drop("line_id")
+    return edges_from_json(_suit_lines(spark, tables_dir), "raw_line").drop("line_id")
 
 
 def _named_components(spark: SparkSession, tables_dir: str, method: str) -> DataFrame:
@@ -51,12 +55,12 @@ def suits_as_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suit_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw JSON dispute as a typed edge, or marked as blank or corrupt."""
-    return parse_edge_lines(load_table(spark, tables_dir, "suit_lines"), "raw_line").withColumnRenamed("type", "kind")
+    return parse_edge_lines(_suit_lines(spark, tables_dir), "raw_line").withColumnRenamed("type", "kind")
 
 
 def suit_lines_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The well-formed JSON disputes with all their members, under a schema inferred from them."""
-    return read_json_column(load_table(spark, tables_dir, "suit_lines"), "raw_line").success_with("line_id")
+    return read_json_column(_suit_lines(spark, tables_dir), "raw_line").success_with("line_id")
 
 
 def graph_from_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,14 +129,15 @@ def component_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def components_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The connected components of each kind of suit on its own."""
-    return disputes.components_per_kind(load_table(spark, tables_dir, "suits")).withColumnRenamed("id", "company_id")
+    suits = load_table(spark, tables_dir, "suits", spread=True)
+    return disputes.components_per_kind(suits).withColumnRenamed("id", "company_id")
 
 
 def company_register_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The id of each name, after the JSON disputes were merged into copies of the register and the suits."""
     store = Workspace(spark).store
     start_register(store, load_table(spark, tables_dir, "companies"), load_table(spark, tables_dir, "suits"))
-    return merge_suit_lines(store, load_table(spark, tables_dir, "suit_lines"))
+    return merge_suit_lines(store, _suit_lines(spark, tables_dir))
 
 
 def reciprocal_suits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loading and auditing the delivered files in ``landing_files``.
 
-The loads restore their folder from that table and read it as a live delivery would be read. The
-reports and merges need the recorded landing times, so they read the table directly.
+Every reader takes its files from that table or from a folder alike. The queries that stand for a
+load of a live landing folder first restore that folder; the others read the table in place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,10 @@ from sparksieve.jobs.quarantine import REJECTED_RECORDS, rejected_records
 from sparksieve.operators import deliveries
 from sparksieve.operators.multiline import recover_multiline
 from sparksieve.operators.ordering import split_by_time
-from sparksieve.operators.relational import spread
 from sparksieve.operators.repair import repair_json, repair_xml
 from sparksieve.plans.workspace import Workspace
 from sparksieve.schemas import BOOK_ELEMENT, BOOK_LINE, LOGIN_EXPORT, NAME_LINE, PERSON_EXPORT
+from sparksieve.session import FEW_LISTING_TASKS, temporary_settings
 from sparksieve.sources.csv_reader import read_csv, read_mixed_csv, read_typed_csv
 from sparksieve.sources.files import FileArchive, FileSource, Folder, restored_folder
 from sparksieve.sources.json_reader import read_json
@@ -35,11 +35,15 @@ MIXED_DIALECT = CsvDialect(null_value="true")
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> FileArchive:
-    return FileArchive(spread(load_table(spark, tables_dir, "landing_files")))
+    return FileArchive(load_table(spark, tables_dir, "landing_files", spread=True))
+
+
+def _archived(spark: SparkSession, tables_dir: str, folder: str) -> FileArchive:
+    return _archive(spark, tables_dir).folder(folder)
 
 
 def _restored(spark: SparkSession, tables_dir: str, folder: str) -> Folder:
-    return _archive(spark, tables_dir).folder(folder).restore()
+    return _archived(spark, tables_dir, folder).restore()
 
 
 def _read_names(files: FileSource) -> ReadResult:
@@ -54,10 +58,6 @@ def _read_book_lines(files: FileSource) -> ReadResult:
     return read_csv(files, BOOK_LINE, header=True)
 
 
-def _read_mixed_lines(files: FileSource) -> ReadResult:
-    return read_mixed_csv(files, dialect=MIXED_DIALECT)
-
-
 _READERS = {"names_json": _read_names, "books_xml": _read_book_elements, "books_csv": _read_book_lines}
 
 
@@ -95,46 +95,46 @@ def csv_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_headerless_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The CSV book files as three columns of text, with header lines as data and malformed lines set aside."""
-    lines = read_csv(_restored(spark, tables_dir, "books_csv"), width=3)
+    lines = read_csv(_archived(spark, tables_dir, "books_csv"), width=3)
     return _both_sides(lines, "_c0 AS c0", "_c1 AS c1", "_c2 AS c2")
 
 
 def csv_mixed_header_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the CSV files with differing headers, aligned by name, or its raw text if it is malformed."""
-    lines = _read_mixed_lines(_restored(spark, tables_dir, "mixed_csv"))
+    lines = read_mixed_csv(_archived(spark, tables_dir, "mixed_csv"), dialect=MIXED_DIALECT)
     found = lines.success.columns
     return _both_sides(lines, *[name if name in found else f"string(NULL) AS {name}" for name in MIXED_COLUMNS])
 
 
 def person_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the person exports: a typed person, or the reason why it was rejected."""
-    return _with_status(_restored(spark, tables_dir, "persons_csv"), PERSON_EXPORT)
+    return _with_status(_archived(spark, tables_dir, "persons_csv"), PERSON_EXPORT)
 
 
 def login_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the login exports: a typed login, or the reason why it was rejected."""
-    logins = _with_status(_restored(spark, tables_dir, "logins_csv"), LOGIN_EXPORT)
+    logins = _with_status(_archived(spark, tables_dir, "logins_csv"), LOGIN_EXPORT)
     return logins.withColumnRenamed("timestamp", "login_time")
 
 
 def json_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the JSON name files under an inferred schema: its whole record, or its raw text."""
-    return _as_json(read_json(_archive(spark, tables_dir).folder("names_json")))
+    return _as_json(read_json(_archived(spark, tables_dir, "names_json")))
 
 
 def xml_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every book element under an inferred schema: its whole record, or its raw text."""
-    return _as_json(read_xml(_archive(spark, tables_dir).folder("books_xml"), row_tag="book"))
+    return _as_json(read_xml(_archived(spark, tables_dir, "books_xml"), row_tag="book"))
 
 
 def csv_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the CSV book files, with the header and the column types found in the data."""
-    return _as_json(read_csv(_archive(spark, tables_dir).folder("books_csv"), header=True, infer_types=True))
+    return _as_json(read_csv(_archived(spark, tables_dir, "books_csv"), header=True, infer_types=True))
 
 
 def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The good and the corrupt side of the JSON name files, taken from one cached parse that is then released."""
-    with _read_names(_archive(spark, tables_dir).folder("names_json")) as names:
+    with _read_names(_archived(spark, tables_dir, "names_json")) as names:
         good = names.success.selectExpr("'success' AS side", "*")
         corrupt = names.errors.selectExpr("'errors' AS side", "value")
         return save(good.unionByName(corrupt, allowMissingColumns=True))
@@ -142,14 +142,14 @@ def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit records of the login exports: each rejected line with its file and the reason."""
-    logins = read_typed_csv(_archive(spark, tables_dir).folder("logins_csv"), LOGIN_EXPORT)
+    logins = read_typed_csv(_archived(spark, tables_dir, "logins_csv"), LOGIN_EXPORT)
     return rejected_records(logins).select("file_path", "error_message", "value")
 
 
 def error_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit table after one run has loaded the JSON, XML and CSV feeds into tables of their own."""
     archive, store = _archive(spark, tables_dir), Workspace(spark).store
-    load_with_audit(store, {folder: read(archive.folder(folder).restore()) for folder, read in _READERS.items()})
+    load_with_audit(store, {folder: read(archive.folder(folder)) for folder, read in _READERS.items()})
     return store.read(AUDIT_LOG).select("application_name", "error_message", "value")
 
 
@@ -162,7 +162,7 @@ def multi_account_report_from_csv(spark: SparkSession, tables_dir: str) -> DataF
 
 def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each top-level member in the well-formed JSON name lines: its type, and how often it is there and set."""
-    lines = _archive(spark, tables_dir).folder("names_json").lines()
+    lines = _archived(spark, tables_dir, "names_json").lines()
     return deliveries.profile_members(json_members(lines, "_text"))
 
 
@@ -187,7 +187,7 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_multiline_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The CSV book records that were broken over several lines inside a quoted field, put together again."""
-    recovery = recover_multiline(_archive(spark, tables_dir).folder("books_csv"), BOOK_LINE)
+    recovery = recover_multiline(_archived(spark, tables_dir, "books_csv"), BOOK_LINE)
     return recovery.recovered.withColumnRenamed("_file_path", "file_path")
 
 
@@ -213,7 +213,7 @@ def corrupt_record_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue of the latest version of each book, after the XML files were merged in two loads."""
-    books, store = _archive(spark, tables_dir).folder("books_xml"), Workspace(spark).store
+    books, store = _archived(spark, tables_dir, "books_xml"), Workspace(spark).store
     for delivery in split_by_time(books.files, "landed_at", 2):
         merge_books(store, FileArchive(delivery))
     return store.read(CATALOG).selectExpr(
@@ -225,16 +225,17 @@ def person_export_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A copy of the persons after the CSV exports were merged into it, with what happened to each."""
     store = Workspace(spark).store
     start_persons(store, load_table(spark, tables_dir, "persons"))
-    return merge_person_exports(store, _archive(spark, tables_dir).folder("persons_csv"))
+    return merge_person_exports(store, _archived(spark, tables_dir, "persons_csv"))
 
 
 def stream_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per JSON name file, what a folder watcher stored. It is stopped and resumed between two deliveries."""
     workspace, landing = Workspace(spark), new_folder(spark, "landing")
-    store = workspace.store
-    for delivery in split_by_time(_archive(spark, tables_dir).folder("names_json").files, "landed_at", 2):
+    store, watched = workspace.store, restored_folder(spark, landing)
+    for delivery in split_by_time(_archived(spark, tables_dir, "names_json").files, "landed_at", 2):
         FileArchive(delivery).restore_into(landing)
-        load_new_json_files(restored_folder(spark, landing), NAME_LINE, store, workspace.schedule()).awaitTermination()
+        with temporary_settings(spark, FEW_LISTING_TASKS):
+            load_new_json_files(watched, NAME_LINE, store, workspace.schedule()).awaitTermination()
     good = store.read(loaded_records(NAME_LINE)).selectExpr("_file_path AS file_path", "true AS is_good", "id")
     corrupt = store.read(REJECTED_RECORDS).selectExpr("file_path", "false", "NULL")
     return good.union(corrupt).groupBy("file_path").agg(

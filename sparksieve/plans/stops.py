@@ -26,8 +26,12 @@ from sparksieve.streaming.relay import json_to_avro
 FORECAST_START = datetime(2025, 3, 24, tzinfo=timezone.utc)
 
 
-def _stops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "train_stops")
+def _stops(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    return load_table(spark, tables_dir, "train_stops", spread)
+
+
+def _json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "stop_json", spread=True)
 
 
 def _key_text() -> Column:
@@ -50,18 +54,18 @@ def _with_validity(parsed: ReadResult) -> DataFrame:
 def publish_stops_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic that holds every stop as a JSON message, keyed by its line."""
     topic = Workspace(spark).topic("json")
-    topic.publish(ridership.stops_as_json(_stops(spark, tables_dir)))
+    topic.publish(ridership.stops_as_json(_stops(spark, tables_dir, spread=True)))
     return topic.read().select(_key_text(), "msg_value")
 
 
 def stop_json_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every JSON message as a typed stop, or marked invalid if a field is missing or mistyped."""
-    return _with_validity(read_json_messages(load_table(spark, tables_dir, "stop_json"), STOP_MESSAGE))
+    return _with_validity(read_json_messages(_json_messages(spark, tables_dir), STOP_MESSAGE))
 
 
 def stops_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stop as a bare Avro datum."""
-    return _stops(spark, tables_dir).select("event_uuid", lower_hex(encode_avro(STOP)).alias("avro_hex"))
+    return _stops(spark, tables_dir, spread=True).select("event_uuid", lower_hex(encode_avro(STOP)).alias("avro_hex"))
 
 
 def avro_to_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ def avro_to_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_json_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the conversion job makes of each JSON message: an Avro message, or an error in quarantine."""
-    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json")
+    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True)
     output = workspace.topic("avro", BINARY_MESSAGE)
     json_to_avro(messages, STOP_MESSAGE, output, workspace.schedule(), workspace.store).awaitTermination()
     rejected = workspace.store.read(REJECTED_TEXT).select("msg_seq", _key_hex(), "error_message")
@@ -82,7 +86,7 @@ def stream_stops_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stops after they went through a JSON and an Avro topic. Fails if they are not the stops that went in."""
     workspace = Workspace(spark)
     as_json, as_avro = workspace.topic("json"), workspace.topic("avro", BINARY_MESSAGE)
-    messages = ridership.stops_as_json(stream_table(spark, tables_dir, "train_stops"))
+    messages = ridership.stops_as_json(stream_table(spark, tables_dir, "train_stops", spread=True))
     publish_stream(messages, as_json, workspace.schedule("publish")).awaitTermination()
     json_to_avro(as_json.stream(), STOP_MESSAGE, as_avro, workspace.schedule("convert")).awaitTermination()
 
@@ -94,7 +98,7 @@ def stream_stops_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedup_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Avro topic of the job that drops redelivered JSON messages and validates the rest."""
-    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json")
+    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True)
     output = workspace.topic("avro", BINARY_MESSAGE)
     deduplicate_to_avro(messages, STOP_MESSAGE, output, workspace.store, workspace.schedule()).awaitTermination()
     return output.read().select("msg_seq", _key_hex(), _avro_hex())
@@ -102,7 +106,7 @@ def stream_dedup_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_line_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarter-hour totals of each line, once their job has caught up with the JSON topic."""
-    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json")
+    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True)
     stop_streams.track_ridership(messages, workspace.store, workspace.schedule()).awaitTermination()
     return workspace.store.read(stop_streams.RIDERSHIP)
 
@@ -119,13 +123,13 @@ def stop_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A copy of the stops after both topics were merged into it: each event once, as last corrected."""
     store = Workspace(spark).store
     start_history(store, _stops(spark, tables_dir))
-    merge_stop_messages(store, load_table(spark, tables_dir, "stop_json"), load_table(spark, tables_dir, "stop_avro"))
+    merge_stop_messages(store, _json_messages(spark, tables_dir), load_table(spark, tables_dir, "stop_avro"))
     return store.read(HISTORY).select(*STOP.names, "origin", "updates")
 
 
 def stop_topic_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key of the JSON topic: invalid payloads, wrong keys, and the bytes that Avro would save."""
-    health = ridership.topic_health(load_table(spark, tables_dir, "stop_json"))
+    health = ridership.topic_health(_json_messages(spark, tables_dir))
     return health.select(_key_hex(), *health.columns[1:])
 
 
@@ -141,7 +145,7 @@ def train_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line, the median and the 95th and 99th percentile of how long its JSON messages take to arrive."""
-    return ridership.delivery_lag(load_table(spark, tables_dir, "stop_json"))
+    return ridership.delivery_lag(_json_messages(spark, tables_dir))
 
 
 def boarding_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

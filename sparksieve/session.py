@@ -1,10 +1,14 @@
 """The Spark session of the command line and the tests."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A file stream looks up each new file in a task of its own, unless their number is limited.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 DEFAULT_SETTINGS = {
+    **FEW_LISTING_TASKS,
     "spark.sql.session.timeZone": "UTC",
     # Joins on hot keys are laid out so that adaptive execution can split them.
     "spark.sql.adaptive.enabled": "true",
@@ -23,3 +27,19 @@ def build_session(
     """Start or reuse a session. Sizing, and by default the master, are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, StructField, StructType
 
-from sparksieve.functions.columns import with_computed
+from sparksieve.functions.columns import using, with_computed
 from sparksieve.functions.conversion import all_fit, convert
 from sparksieve.functions.csv_text import CsvDialect
 from sparksieve.schemas import INT, LONG, STRING, TIMESTAMP
@@ -139,15 +139,10 @@ def read_mixed_csv(
             raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; declare a schema")
         schema = _text_schema(sorted(names))
     wanted = _text_schema([name.lower() for name in schema.names])
-    lines = source.lines_under_header(lambda line: _per_header(lower_names(line), lambda n: _layout(n, wanted)))
+    lines = source.lines_under_header(lambda line: using(lower_names(line), lambda n: _layout(n, wanted)))
     return _result(_pick_fields(lines, dialect), schema, infer_types)
 
 
-def _per_header(names: Column, describe: Callable[[Column], Column]) -> Column:
-    """Apply ``describe`` to a header's names, which it may use often without splitting the line again."""
-    return F.transform(F.array(names), describe)[0]
-
-
 def _header_problem(names: Column, schema: StructType) -> Column:
     """Why a header cannot be bound to ``schema``, or null if it names each column exactly once."""
 
@@ -174,7 +169,7 @@ def read_typed_csv(source: FileSource, schema: StructType, *, dialect: CsvDialec
     def describe(names: Column) -> Column:
         return _layout(names, schema).withField("problem", _header_problem(names, schema))
 
-    lines = source.lines_under_header(lambda line: _per_header(dialect.names(line), describe))
+    lines = source.lines_under_header(lambda line: using(dialect.names(line), describe))
     problem = F.col("_header.problem")
     error = (
         F.when(problem.isNotNull(), F.concat(F.lit(f"{BAD_HEADER}: "), problem))

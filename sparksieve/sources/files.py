@@ -16,12 +16,13 @@ from sparksieve.functions.columns import with_computed
 from sparksieve.functions.xml_text import split_elements
 from sparksieve.operators.relational import attach
 from sparksieve.storage.scratch import new_folder
+from sparksieve.storage.sizing import MEGABYTE, estimated_bytes, pack_small_files
 
 ORIGIN = ("_file_path", "_landed_at")
 HeaderParser = Callable[[Column], Column]
 
 _FILLED_LINE = r"(?<![^\r\n])[ \t]*+[^\r\n]++"
-_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+_WHOLE_FILE_BYTES = 16 * MEGABYTE
 _NAME_CHUNK = 200
 
 
@@ -75,7 +76,7 @@ class FileArchive:
         return elements.selectExpr(*ORIGIN, "pos + 1L AS _position", "col AS _text")
 
     def restore_into(self, folder: str) -> None:
-        """Have the executors write the files, byte for byte, under the URI ``folder``.
+        """Have the executors write the files, byte for byte, into the existing folder at the URI ``folder``.
 
         An archived path may hold anything, ``..`` included, so a file is named by the hex digits of
         its path. ``restored_folder`` turns that name back.
@@ -88,10 +89,10 @@ class FileArchive:
 
             file_system, root = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://"), safe=":/@"))
             for batch in batches:
-                for name, text in zip(batch["name"], batch["file_text"]):
-                    path = f"{root}/{name}"
-                    file_system.create_dir(path.rpartition("/")[0])
-                    with file_system.open_output_stream(path) as file:
+                for name, text in zip(batch["name"].to_pylist(), batch["file_text"]):
+                    if "/" in name:
+                        file_system.create_dir(f"{root}/{name.rpartition('/')[0]}")
+                    with file_system.open_output_stream(f"{root}/{name}") as file:
                         file.write(text.as_buffer())
             yield from ()
 
@@ -148,11 +149,14 @@ class Folder:
     def _filled(self, scan: DataFrame) -> DataFrame:
         return scan.where(F.col("value").rlike(r"[^ \t]"))
 
-    def _small_files(self) -> FileArchive:
-        files = self._scan(wholetext="true").where(self._is_small)
+    def _small_files(self) -> tuple[FileArchive, bool]:
+        """The files that are read in one piece, and whether those are all. The listing alone tells."""
+        scan = self._scan(wholetext="true")
         # The line reader drops a byte order mark, so the whole-file reader has to as well.
         text = F.when(F.col("value").startswith("\ufeff"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
-        return FileArchive(files.select(*self._origin, text).toDF("file_path", "landed_at", "file_text"))
+        small = scan.where(self._is_small).select(*self._origin, text).toDF("file_path", "landed_at", "file_text")
+        are_all = scan.where(~self._is_small).rdd.getNumPartitions() == 0
+        return FileArchive(pack_small_files(small, estimated_bytes(scan))), are_all
 
     def _large_files(self, scan: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the large files, and for each split what it takes to place them in their file."""
@@ -181,7 +185,9 @@ class Folder:
         )
 
     def lines(self) -> DataFrame:
-        return self._filled(self._scan()).select(*self._origin, F.col("value").alias("_text"))
+        scan = self._scan()
+        lines = self._filled(scan).select(*self._origin, F.col("value").alias("_text"))
+        return pack_small_files(lines, estimated_bytes(scan))
 
     def stream_lines(self) -> DataFrame:
         """``lines`` as a stream that takes each file once, when it appears."""
@@ -190,20 +196,27 @@ class Folder:
         return reduce(DataFrame.union, streams).withColumnRenamed("value", "_text")
 
     def lines_under_header(self, parse_header: HeaderParser) -> DataFrame:
+        small, are_all = self._small_files()
+        lines = small.lines_under_header(parse_header)
+        return lines if are_all else lines.union(self._large_lines_under_header(parse_header))
+
+    def elements(self, tag: str) -> DataFrame:
+        small, are_all = self._small_files()
+        return small.elements(tag) if are_all else small.elements(tag).union(self._large_elements(tag))
+
+    def _large_lines_under_header(self, parse_header: HeaderParser) -> DataFrame:
         rows, splits = self._large_files(self._filled(self._scan()))
         splits = splits.withColumn("_header", parse_header(F.col("first_text")))
         large = attach(rows, splits, ["_file_path", "split"])
-        large = large.selectExpr(*ORIGIN, "_header", "row + shift AS _position", "_text").where("_position > 1")
-        return self._small_files().lines_under_header(parse_header).union(large)
+        return large.selectExpr(*ORIGIN, "_header", "row + shift AS _position", "_text").where("_position > 1")
 
-    def elements(self, tag: str) -> DataFrame:
+    def _large_elements(self, tag: str) -> DataFrame:
         end_tag = f"</{tag}>"
         chunks = attach(*self._large_files(self._scan(lineSep=end_tag)), ["_file_path", "split"])
         number = F.col("row") + F.col("shift")
         # The scan drops the end tags. The last chunk had one only if the file has the bytes for it.
         all_closed = F.col("file_bytes") + F.col("file_rows") * len(end_tag.encode()) <= F.col("size")
         ending = F.when((number < F.col("file_rows")) | all_closed, end_tag).otherwise("")
-        large = chunks.select(
+        return chunks.select(
             *ORIGIN, number.alias("chunk"), F.posexplode(split_elements(F.concat("_text", ending), tag))
         ).selectExpr(*ORIGIN, "shiftleft(chunk, 30) + pos AS _position", "col AS _text")
-        return self._small_files().elements(tag).union(large)

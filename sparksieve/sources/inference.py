@@ -3,7 +3,20 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+
+def _without_repeats(kind: DataType) -> DataType:
+    """Spark infers a field for each copy of a repeated member. Keep one, as text if their types differ."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_without_repeats(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    types: dict[str, DataType] = {}
+    for field in kind:
+        found = _without_repeats(field.dataType)
+        types[field.name] = found if types.get(field.name, found) == found else StringType()
+    return StructType([StructField(name, found) for name, found in types.items()])
 
 
 def infer_schema(texts: DataFrame, text_format: str, options: Mapping[str, str]) -> StructType:
@@ -15,7 +28,7 @@ def infer_schema(texts: DataFrame, text_format: str, options: Mapping[str, str])
     spark = texts.sparkSession
     strings = getattr(texts._jdf, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
     reader = spark.read.options(**{**options, "mode": "PERMISSIVE"})._jreader
-    return DataFrame(getattr(reader, text_format)(strings), spark).schema
+    return _without_repeats(DataFrame(getattr(reader, text_format)(strings), spark).schema)
 
 
 def as_options(options: Mapping[str, object]) -> dict[str, str]:

@@ -1,19 +1,31 @@
-"""The Parquet tables of ``schemas.TABLES``, each stored as ``<tables_dir>/<name>.parquet``."""
+"""The Parquet tables of ``schemas.TABLES``, each stored as ``<tables_dir>/<name>.parquet``.
+
+Ask for ``spread`` ahead of costly work on each row, such as parsing. A table that is too small to
+occupy all cores by itself is then dealt out to them; a larger one is never shuffled for this.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparksieve.schemas import TABLES, conform
 from sparksieve.storage.paths import escape_glob
+from sparksieve.storage.sizing import core_count, leaves_cores_idle
+
+
+def _deal_out(rows: DataFrame) -> DataFrame:
+    return rows.repartition(core_count(rows), *rows.columns[:2])
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table, checked against its declared schema."""
-    return conform(spark.read.parquet(f"{tables_dir}/{name}.parquet"), TABLES[name])
+    stored = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    rows = conform(stored, TABLES[name])
+    return _deal_out(rows) if spread and leaves_cores_idle(stored) else rows
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table in place as a stream: first all that it holds, then any file that is added."""
-    stored = spark.read.parquet(f"{tables_dir}/{name}.parquet").schema
+    stored = spark.read.parquet(f"{tables_dir}/{name}.parquet")
     # A file stream needs a folder or a glob, and a table may be a single file.
     pattern = f"{escape_glob(str(tables_dir))}/{{{name}.parquet}}"
-    return conform(spark.readStream.schema(stored).parquet(pattern), TABLES[name])
+    rows = conform(spark.readStream.schema(stored.schema).parquet(pattern), TABLES[name])
+    return _deal_out(rows) if spread and leaves_cores_idle(stored) else rows

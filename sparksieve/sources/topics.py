@@ -59,7 +59,7 @@ class FolderTopic:
     def _next_place(self) -> int:
         reader = self._store.spark.read.schema(self._table.schema)
         for folder in reversed(self._store.parts(self._table)):
-            last = reader.parquet(folder).agg(F.max("msg_seq")).first()[0]
+            last = reader.parquet(escape_glob(folder)).agg(F.max("msg_seq")).first()[0]
             if last is not None:
                 return last + 1
         return 0

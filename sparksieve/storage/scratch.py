@@ -35,7 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a path that does not exist yet, and return it as read from there."""
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(paths.escape_glob(path))
 
 
 def save(df: DataFrame) -> DataFrame:

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparksieve.functions.columns import quoted
+from sparksieve.schemas import conform
 from sparksieve.storage import paths
 from sparksieve.storage.scratch import write_parquet
+from sparksieve.storage.sizing import estimated_bytes
 
 _FULL = ".full"
 
@@ -42,6 +44,11 @@ class Table:
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
 
+    @classmethod
+    def insert_only(cls, name: str, schema: StructType, *key: str) -> "Table":
+        """A table that is only given rows whose key it lacks, so that there is nothing to merge."""
+        return cls(name, schema, key, merge=lambda rows: rows)
+
     def combine(self, parts: list[DataFrame]) -> DataFrame:
         """The table's rows, given what each commit wrote, oldest first."""
         if len(parts) == 1:
@@ -78,7 +85,7 @@ class Store:
         ``matching`` has some of the key's columns and restricts the result to their values. It applies
         before anything is shuffled, so a small batch can look its keys up in a large table.
         """
-        folders = self.parts(table)
+        folders = [paths.escape_glob(folder) for folder in self.parts(table)]
         reader = self.spark.read.schema(table.schema)
         if not folders:
             return reader.parquet().limit(0)
@@ -88,6 +95,15 @@ class Store:
             parts = [part.join(matching, matching.columns, "left_semi") for part in parts]
         return table.combine(parts).select(*map(quoted, table.schema.names))
 
+    def unknown(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in a table. If it is the larger side, it is narrowed to their keys first."""
+        if not self.parts(table):
+            return rows
+        stored = self.read(table)
+        if estimated_bytes(rows) < estimated_bytes(stored):
+            stored = self.read(table, matching=rows.select(*table.key))
+        return rows.join(stored, list(table.key), "left_anti")
+
     @contextmanager
     def commit(self, name: str | None = None) -> Iterator["Commit"]:
         """Collect writes, at most one per table, and make them visible when the block ends."""
@@ -108,8 +124,7 @@ class Commit:
         self._folder = folder
 
     def _write(self, table: Table, rows: DataFrame, suffix: str) -> DataFrame:
-        rows = rows.select(*map(quoted, table.schema.names))
-        return write_parquet(rows, f"{self._folder}/{table.name}{suffix}")
+        return write_parquet(conform(rows, table.schema), f"{self._folder}/{table.name}{suffix}")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""

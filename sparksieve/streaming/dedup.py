@@ -9,19 +9,18 @@ from pyspark.sql.types import StructType
 
 from sparksieve.functions.times import DAY, micros
 from sparksieve.jobs.ledger import LEDGER, record_digests
-from sparksieve.operators.payloads import first_occurrences, once_per_period, unseen, with_digest
+from sparksieve.operators.payloads import first_occurrences, once_per_period, with_digest
 from sparksieve.schemas import BINARY, TIMESTAMP, record
 from sparksieve.sources.topics import Topic
 from sparksieve.storage.store import Commit, Store, Table
-from sparksieve.streaming.batches import Schedule, maintain, persisted, publish_stream
+from sparksieve.streaming.batches import Schedule, for_each_batch, maintain, persisted
 from sparksieve.streaming.relay import publish_as_avro
 
 HELD_BACK = Table("held_back", record(digest=BINARY, arrived_at=TIMESTAMP))
 
 
-def _new_messages(firsts: DataFrame, store: Store) -> DataFrame:
-    """Looking the batch up first means that a ledger much larger than it is scanned but not shuffled."""
-    return unseen(firsts, store.read(LEDGER, matching=firsts.select("digest")))
+def _new_messages(batch: DataFrame, store: Store) -> DataFrame:
+    return store.unknown(LEDGER, first_occurrences(with_digest(batch)))
 
 
 def deduplicate(messages: DataFrame, output: Topic, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -31,7 +30,7 @@ def deduplicate(messages: DataFrame, output: Topic, store: Store, schedule: Sche
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        with persisted(_new_messages(first_occurrences(with_digest(batch)), store)) as new:
+        with persisted(_new_messages(batch, store)) as new:
             output.publish(new, commit.name)
             record_digests(commit, new)
 
@@ -44,7 +43,7 @@ def deduplicate_to_avro(
     """``deduplicate`` JSON messages and publish them as Avro; each invalid payload is quarantined once."""
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        with persisted(_new_messages(first_occurrences(with_digest(batch)), store)) as new:
+        with persisted(_new_messages(batch, store)) as new:
             publish_as_avro(new.drop("digest"), schema, output, commit)
             record_digests(commit, new)
 
@@ -57,7 +56,14 @@ def deduplicate_in_state(messages: DataFrame, output: Topic, schedule: Schedule)
     A batch then costs no scan of all digests. In return they are lost with the checkpoint, and among
     copies in one batch any may be the one that passes.
     """
-    return publish_stream(with_digest(messages).dropDuplicates(["digest"]), output, schedule)
+
+    def publish(new: DataFrame, name: str) -> None:
+        with persisted(new):
+            # The state advances only if the batch is computed, even when its messages are already published.
+            new.count()
+            output.publish(new, name)
+
+    return for_each_batch(with_digest(messages).dropDuplicates(["digest"]), schedule, publish)
 
 
 def deduplicate_expiring(

@@ -8,6 +8,7 @@ from sparksieve.jobs.quarantine import REJECTED_RECORDS, rejected_records
 from sparksieve.schemas import STRING
 from sparksieve.sources.files import Folder
 from sparksieve.sources.json_reader import read_json_column
+from sparksieve.storage.sizing import estimated_bytes, pack_small_files
 from sparksieve.storage.store import Commit, Store, Table
 from sparksieve.streaming.batches import Schedule, maintain
 
@@ -21,7 +22,7 @@ def load_new_json_files(landing: Folder, schema: StructType, store: Store, sched
     """Load each JSON-lines file once: into ``loaded_records`` and ``REJECTED_RECORDS`` in one commit."""
 
     def update(lines: DataFrame, commit: Commit) -> None:
-        with read_json_column(lines, "_text", schema) as load:
+        with read_json_column(pack_small_files(lines, estimated_bytes(lines)), "_text", schema) as load:
             commit.append(loaded_records(schema), load.success_with("_file_path"))
             commit.append(REJECTED_RECORDS, rejected_records(load))
 

@@ -35,8 +35,7 @@ RIDERSHIP = Table(
     ("line_code", "window_start"),
     _add_up,
 )
-# Only events that are not in the table are ever added, so there is nothing to merge.
-COUNTED_EVENTS = Table("counted_events", record(event_uuid=STRING), ("event_uuid",), lambda rows: rows)
+COUNTED_EVENTS = Table.insert_only("counted_events", record(event_uuid=STRING), "event_uuid")
 LATE_STOPS = Table("late_stops", _DELIVERED_STOP)
 LATEST_STOPS = Table("latest_stops", _DELIVERED_STOP, ("train_id",), _latest_per_train)
 
@@ -68,8 +67,7 @@ def track_ridership(
             commit.append(REJECTED_TEXT, rejected_messages(parsed))
             stops = with_table_names(parsed.success_with("msg_seq", "arrived_at"))
             firsts = first_per_key(stops, ["event_uuid"], "msg_seq")
-            counted = store.read(COUNTED_EVENTS, matching=firsts.select("event_uuid"))
-            with persisted(firsts.join(counted, "event_uuid", "left_anti")) as new:
+            with persisted(store.unknown(COUNTED_EVENTS, firsts)) as new:
                 commit.upsert(RIDERSHIP, new.withColumns(totals))
                 commit.upsert(COUNTED_EVENTS, new)
                 commit.append(LATE_STOPS, new.where(is_late))

@@ -36,21 +36,3 @@ def odd_tables(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_tables", "odd_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)

@@ -9,12 +9,11 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from hashlib import sha256
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from sparksieve.schemas import PERSON_EXPORT, TABLES
 from tests.support import plain
+from tests.support.tables import arrow_table
 
 START = datetime(2025, 3, 10, tzinfo=timezone.utc)
 IDS = [-(2**63), -1, *range(40), 2**53 + 1, 2**63 - 1]
@@ -219,8 +218,7 @@ def _stop_avro(rng, stops):
 def write_tables(folder, content):
     """Write every table, empty unless ``content`` has rows for it."""
     for name, schema in TABLES.items():
-        records = [dict(zip(schema.names, row, strict=True)) for row in content.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(content.get(name, []), schema), folder / f"{name}.parquet")
     return folder
 
 

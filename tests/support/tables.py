@@ -1,11 +1,12 @@
 """Reading tables and results without Spark, and comparing them."""
 
 from collections import Counter
-from functools import cached_property
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sparksieve.schemas import TABLES
 
@@ -22,15 +23,22 @@ class Tables:
     def files(self, folder):
         return [file for file in self.records("landing_files") if file["folder"] == folder]
 
-    @cached_property
-    def _database(self):
-        database = duckdb.connect()
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{self.path}/{name}.parquet'")
-        return database
-
     def sql(self, statement):
-        return pa.table(self._database.sql(statement))
+        with duckdb.connect() as database:
+            for name in TABLES:
+                database.execute(f"CREATE VIEW {name} AS FROM '{self.path}/{name}.parquet'")
+            return pa.table(database.sql(statement))
+
+
+def arrow_table(tuples, schema):
+    records = [dict(zip(schema.names, row, strict=True)) for row in tuples]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark, tuples, schema):
+    """A DataFrame that lives in the JVM, so that reading it again and again starts no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(tuples, schema), schema).coalesce(2)
 
 
 def rows(result):
