@@ -97,7 +97,8 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _account_report(spark: SparkSession, args: Namespace) -> None:
     """from CSV exports, list the logins on addresses that several accounts use"""
-    _deliver(report_from_exports(Folder(spark, args.persons), Folder(spark, args.logins), Store(spark, args.store)), args)
+    persons, logins = Folder(spark, args.persons), Folder(spark, args.logins)
+    _deliver(report_from_exports(persons, logins, Store(spark, args.store)), args)
 
 
 def _components(spark: SparkSession, args: Namespace) -> None:

@@ -122,7 +122,9 @@ class _BatchReader:
 
 def _read_fields(data: pa.Array, kinds: list[str], names: list[str]) -> pa.StructArray:
     reader = _BatchReader(data)
-    fields = [reader.byte_strings() if kind == "string" else reader.numbers(32 if kind == "int" else 64) for kind in kinds]
+    fields = [
+        reader.byte_strings() if kind == "string" else reader.numbers(32 if kind == "int" else 64) for kind in kinds
+    ]
     return pa.StructArray.from_arrays(fields, names, mask=pa.array(~reader.sound))
 
 
@@ -141,7 +143,9 @@ def decode_avro(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     beyond its width or a time outside years 1 to 9999. Trailing bytes are ignored.
     """
     kinds, names = [_kind(field) for field in schema], schema.names
-    raw_types = [StructField(name, BinaryType() if kind == "string" else LongType()) for name, kind in zip(names, kinds)]
+    raw_types = [
+        StructField(name, BinaryType() if kind == "string" else LongType()) for name, kind in zip(names, kinds)
+    ]
 
     @F.arrow_udf(StructType(raw_types))
     def read_avro(data: pa.Array) -> pa.Array:

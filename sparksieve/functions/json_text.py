@@ -80,7 +80,8 @@ def _tokens(text: Column, fields: list[StructField]) -> Column:
         item = _only_item(enclosed)
         return F.when(item.isNotNull(), F.array(*[item[name] for name in schema.names]))
 
-    return F.coalesce(_tokens_of_plain_object(text, fields), using(_parse_enclosed(_tagged(text), schema, {}), as_array))
+    fully_parsed = using(_parse_enclosed(_tagged(text), schema, {}), as_array)
+    return F.coalesce(_tokens_of_plain_object(text, fields), fully_parsed)
 
 
 def _checked_value(token: Column, field: StructField) -> Column:

@@ -61,7 +61,9 @@ def _colours(edges: DataFrame, seed: int, max_iterations: int) -> DataFrame:
     changed = colours
     for _ in range(max_iterations):
         forward = edges.join(changed.selectExpr("id AS src", "ancestor"), "src").selectExpr("dst AS id", "ancestor")
-        backward = edges.join(changed.selectExpr("id AS dst", "descendant"), "dst").selectExpr("src AS id", "descendant")
+        backward = edges.join(
+            changed.selectExpr("id AS dst", "descendant"), "dst"
+        ).selectExpr("src AS id", "descendant")
         own = colours.selectExpr("*", "ancestor AS old_ancestor", "descendant AS old_descendant")
         offers = own.unionByName(forward, allowMissingColumns=True).unionByName(backward, allowMissingColumns=True)
         updated = offers.groupBy("id").agg(

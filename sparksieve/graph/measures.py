@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparksieve.graph.edges import arcs, at_both_ends, both_ways, ends, links, neighbour_counts
+from sparksieve.graph.fanout import Fanout
 from sparksieve.operators.relational import count_by, first_per_key
-from sparksieve.storage.scratch import save, save_counted, save_measured
+from sparksieve.storage.scratch import checkpoint, checkpoint_measured, save, save_counted, save_measured
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -43,14 +44,15 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     vertices, (total, dead_ends) = save_measured(vertices, F.struct(F.count("*"), F.count_if(is_dead_end)))
     total = max(total, 1)
     scores, stranded = vertices.withColumn("score", F.lit(1 / total)), dead_ends / total
-    for _ in range(iterations):
-        shares = scores.where("out_edges > 0").selectExpr("id AS src", "score / out_edges AS share")
-        received = directed.join(shares, "src").selectExpr("dst AS id", "0L AS out_edges", "share")
-        floor = (1 - damping + damping * (stranded or 0)) / total
-        updated = received.union(vertices.withColumn("share", F.lit(0.0))).groupBy("id").agg(
-            F.max("out_edges").alias("out_edges"), (floor + damping * F.sum("share")).alias("score")
-        )
-        scores, stranded = save_measured(updated, F.sum(F.when(is_dead_end, F.col("score"))))
+    with Fanout(directed) as fanout:
+        for _ in range(iterations):
+            shares = fanout.send(scores.where(~is_dead_end).selectExpr("id", "score / out_edges AS share"))
+            received = vertices.unionByName(shares, allowMissingColumns=True).groupBy("id")
+            received = received.agg(F.max("out_edges").alias("out_edges"), F.sum("share").alias("share"))
+            score = (1 - damping + damping * (stranded or 0)) / total + damping * F.coalesce("share", F.lit(0.0))
+            scores, stranded = checkpoint_measured(
+                received.select("id", "out_edges", score.alias("score")), F.sum(F.when(is_dead_end, F.col("score")))
+            )
     return scores.select("id", "score")
 
 
@@ -71,7 +73,8 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     for hops in count(1):
         reached = steps.join(levels[-1].selectExpr("id AS src"), "src").groupBy("dst").agg(F.min("src").alias("via_id"))
         recent = reduce(DataFrame.union, levels[-2:]).selectExpr("id AS dst")
-        level, size = save_counted(reached.join(recent, "dst", "left_anti").selectExpr("dst AS id", f"{hops} AS hops", "via_id"))
+        new = reached.join(recent, "dst", "left_anti")
+        level, size = save_counted(new.selectExpr("dst AS id", f"{hops} AS hops", "via_id"))
         if not size:
             return reduce(DataFrame.union, levels)
         levels.append(level)
@@ -84,11 +87,12 @@ def label_propagation(edges: DataFrame, iterations: int = 5) -> DataFrame:
     neighbours, the least on a tie.
     """
     linked = save(links(edges))
+    if not iterations:
+        return ends(linked).withColumn("community", F.col("id"))
     # At first all labels differ, so the tie rule alone decides the first iteration.
-    first = both_ways(linked).groupBy("src").agg(F.least("src", F.min("dst"))).toDF("id", "community")
-    labels = save(first) if iterations else ends(linked).withColumn("community", F.col("id"))
-    for _ in range(iterations - 1):
-        votes = both_ways(linked).join(labels.toDF("src", "community"), "src").selectExpr("dst AS id", "community")
-        tally = count_by(votes.union(labels), "id", "community")
-        labels = save(first_per_key(tally, ["id"], F.desc("count"), "community").drop("count"))
+    labels = checkpoint(both_ways(linked).groupBy("src").agg(F.least("src", F.min("dst"))).toDF("id", "community"))
+    with Fanout(both_ways(linked)) as fanout:
+        for _ in range(iterations - 1):
+            tally = count_by(fanout.send(labels).unionByName(labels), "id", "community")
+            labels = checkpoint(first_per_key(tally, ["id"], F.desc("count"), "community").drop("count"))
     return labels

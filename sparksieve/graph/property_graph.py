@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksieve.functions.json_text import parse_json
 from sparksieve.graph.components import connected_components
 from sparksieve.graph.edges import ends
 from sparksieve.operators.relational import where_present, with_group_facts
 from sparksieve.schemas import EDGE_LINE
+from sparksieve.sources.json_reader import expand_json_column
 
 
 class IdCollision(ValueError):
@@ -18,18 +18,8 @@ class IdCollision(ValueError):
 
 
 def parse_edge_lines(lines: DataFrame, column: str) -> DataFrame:
-    """Turn JSON objects of ``source``, ``target`` and ``type`` into ``status``, ``src``, ``dst`` and ``type``.
-
-    ``status`` is good, blank or corrupt. A member that is absent or no string gives null.
-    """
-    status = F.when(F.col("_well_formed"), "good").when(F.col(column).rlike(r"[^ \t\r\n]"), "corrupt")
-    return parse_json(lines, column, EDGE_LINE).select(
-        *[name for name in lines.columns if name != column],
-        status.otherwise("blank").alias("status"),
-        F.col("_record.source").alias("src"),
-        F.col("_record.target").alias("dst"),
-        "_record.type",
-    )
+    """Turn JSON objects of ``source``, ``target`` and ``type`` into ``status``, ``src``, ``dst`` and ``type``."""
+    return expand_json_column(lines, column, EDGE_LINE).withColumnsRenamed({"source": "src", "target": "dst"})
 
 
 def edges_from_json(lines: DataFrame, column: str) -> DataFrame:

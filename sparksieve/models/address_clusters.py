@@ -2,11 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksieve.operators.relational import count_by
-from sparksieve.storage.scratch import save_counted
+from sparksieve.storage.scratch import save_measured
 
 USAGE = ("login_count", "account_count", "day_count")
 
@@ -15,16 +15,28 @@ def _with_point(usage: DataFrame) -> DataFrame:
     return usage.withColumn("features", array_to_vector(F.array(*[F.log1p(name) for name in USAGE])))
 
 
-def cluster_addresses(usage: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+def _scatter(name: str) -> Column:
+    """The weighted sum of squared distances from the mean along one axis."""
+    weight, value = F.col("weight"), F.log1p(name)
+    return F.sum(weight * value**2) - F.sum(weight * value) ** 2 / F.sum(weight)
+
+
+def cluster_addresses(usage: DataFrame, clusters: int = 4, unexplained: float = 0.2, starts: int = 10) -> DataFrame:
     """Add ``cluster_no`` to the rows of ``address_usage``, by k-means on ``ln(1 + x)`` of their counts.
 
     Most addresses have the same few counts, so the fit runs on the distinct points, weighted. That is
-    the same objective on far fewer rows. Of ``starts`` random starts the tightest is kept.
+    the same objective on far fewer rows. Up to ``starts`` random starts are tried, until one leaves at
+    most the share ``unexplained`` of the points' scatter, and the tightest is kept.
     """
-    points, point_count = save_counted(count_by(usage, *USAGE, name="weight"))
-    if not point_count:
+    points, scatter = save_measured(count_by(usage, *USAGE, name="weight"), sum(map(_scatter, USAGE)))
+    if scatter is None:
         return usage.withColumn("cluster_no", F.lit(0))
-    means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=30, tol=1e-3)
-    models = [means.setSeed(seed).fit(_with_point(points)) for seed in range(starts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(_with_point(usage)).drop("features")
+    means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=30, tol=0.01)
+    models = {}
+    for seed in range(starts):
+        # The usual start ignores weights and favours outliers, so every other one is uniform.
+        model = means.setSeed(seed).setInitMode("random" if seed % 2 else "k-means||").fit(_with_point(points))
+        models[model.summary.trainingCost] = model
+        if min(models) <= unexplained * scatter:
+            break
+    return models[min(models)].transform(_with_point(usage)).drop("features")

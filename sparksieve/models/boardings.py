@@ -23,7 +23,9 @@ _PRIOR_STOPS = 3
 
 def _with_calendar(stops: DataFrame) -> DataFrame:
     is_weekend = F.weekday(utc_date("stop_time")) >= 5
-    return stops.withColumns({"all_stops": F.col("stop_time").isNotNull(), "is_weekend": is_weekend, "hour": utc_hour("stop_time")})
+    return stops.withColumns(
+        {"all_stops": F.col("stop_time").isNotNull(), "is_weekend": is_weekend, "hour": utc_hour("stop_time")}
+    )
 
 
 @dataclass(frozen=True)

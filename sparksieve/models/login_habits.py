@@ -44,7 +44,7 @@ def score_logins(logins: DataFrame, persons: DataFrame) -> DataFrame:
 
     signed_up_here = F.col("ip").eqNullSafe(F.col("first_ip")).cast("int")
     ip_likelihood = (F.col("visits") - 0.5 + signed_up_here) / (F.col("logins") + 1)
-    scored = attach(logins, visits, ["person_id", "ip"]).join(profiles, "person_id").select(
+    scored = attach(attach(logins, visits, ["person_id", "ip"]), profiles, ["person_id"]).select(
         "person_id",
         "ip",
         "login_time",

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from sparksieve.functions.times import utc_date
 from sparksieve.operators.ordering import sort_balanced
-from sparksieve.operators.relational import (
-    attach,
-    project,
-    rows_on_shared_keys,
-    where_present,
-    with_group_facts,
-)
+from sparksieve.operators.relational import project, rows_on_shared_keys, where_present, with_group_facts
 
 # An address with more accounts than this is a public gateway, and no evidence of a common owner.
 MAX_PRIVATE_ACCOUNTS = 20

@@ -15,24 +15,28 @@ from sparksieve.storage.scratch import save
 
 _OWNERS_PER_SALT = 1000
 _MAX_SALTS = 256
+_MAX_RANKED = 100_000
 
 
 def _at_least(share: Fraction, of: str) -> str:
-    """SQL for ``ceil(share * of)`` in integers, as 0.6 * 5 is more than 3 in floating point."""
+    """SQL for ``ceil(share * of)``, in integers so that no rounding error moves it."""
     return f"(({share.numerator} * ({of}) + {share.denominator - 1}) div {share.denominator})"
 
 
-def _ranked_items(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """The items that others have too, of the sets that could match; ``rest`` counts from each to the last."""
+def _ranked_items(members: DataFrame, threshold: Fraction, min_size: int, max_ranked: int) -> DataFrame:
+    """The items that others have too, of the sets that could match; ``rest`` counts from each to the last.
+
+    A set of more than ``max_ranked`` items is not sorted in one task. Each of its items is treated as
+    if it came first, which can only add candidates.
+    """
     counted = with_group_facts(members, ["item"], owners=F.count("*"))
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    commonest_first = Window.partitionBy("owner").orderBy(F.desc("owners"), F.desc("item"))
+    sized = with_group_facts(counted, ["owner"], size=F.count("*"), shared=F.count_if(F.col("owners") > 1))
+    is_huge = F.col("size") > max_ranked
+    one_set = Window.partitionBy("owner", F.when(is_huge, F.col("item")))
+    from_last = F.row_number().over(one_set.orderBy(F.desc("owners"), F.desc("item")))
     return (
-        counted.where("owners > 1")
-        .join(sizes, "owner")
-        .withColumn("rest", F.row_number().over(commonest_first))
-        .withColumn("shared", F.count("*").over(Window.partitionBy("owner")))
-        .where(f"shared >= {_at_least(threshold, 'size')}")
+        sized.where(f"owners > 1 AND size >= {min_size} AND shared >= {_at_least(threshold, 'size')}")
+        .withColumn("rest", F.when(is_huge, F.col("shared")).otherwise(from_last))
         .drop("shared")
     )
 
@@ -42,12 +46,14 @@ def _candidates(items: DataFrame, threshold: Fraction, min_size: int) -> DataFra
     overlap = threshold / (1 + threshold)
     salts = f"least(owners div {_OWNERS_PER_SALT} + 1, {_MAX_SALTS})"
     least_partner = f"greatest({min_size}, {_at_least(threshold, 'size')})"
-    smaller = items.where(f"rest >= {_at_least(overlap, '2 * size')}").selectExpr(
-        "item", f"explode(sequence(0, {salts} - 1)) AS salt", "owner AS small", "size AS small_size", "rest AS small_rest"
-    )
-    larger = items.where(f"rest >= {_at_least(overlap, f'size + {least_partner}')}").selectExpr(
-        "item", f"pmod(xxhash64(owner), {salts}) AS salt", "owner AS large", "size AS large_size", "rest AS large_rest"
-    )
+
+    def prefix(side: str, partner_size: str, salt: str) -> DataFrame:
+        early = items.where(f"rest >= {_at_least(overlap, f'size + {partner_size}')}")
+        names = {"owner": side, "size": f"{side}_size", "rest": f"{side}_rest"}
+        return early.selectExpr("item", f"{salt} AS salt", *names).withColumnsRenamed(names)
+
+    smaller = prefix("small", "size", f"explode(sequence(0, {salts} - 1))")
+    larger = prefix("large", least_partner, f"pmod(xxhash64(owner), {salts})")
     return (
         larger.join(smaller, ["item", "salt"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
@@ -57,7 +63,9 @@ def _candidates(items: DataFrame, threshold: Fraction, min_size: int) -> DataFra
     )
 
 
-def similar_sets(members: DataFrame, owner: str, item: str, threshold: float, min_size: int = 1) -> DataFrame:
+def similar_sets(
+    members: DataFrame, owner: str, item: str, threshold: float, min_size: int = 1, max_ranked: int = _MAX_RANKED
+) -> DataFrame:
     """All pairs ``low_id < high_id`` of owners whose sets have a Jaccard ``similarity`` of ``threshold`` or more.
 
     ``members`` holds each pair of a non-null owner and item once. Sets below ``min_size`` are left out.
@@ -65,7 +73,7 @@ def similar_sets(members: DataFrame, owner: str, item: str, threshold: float, mi
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
-    items = save(_ranked_items(members.select(owner, item).toDF("owner", "item"), share, min_size))
+    items = save(_ranked_items(members.select(owner, item).toDF("owner", "item"), share, min_size, max_ranked))
     held = items.select("owner", "item")
     return (
         _candidates(items, share, min_size)

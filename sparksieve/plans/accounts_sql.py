@@ -29,7 +29,8 @@ SHARED_IP_ACCOUNTS = f"{LOGIN_USER_JOIN} WHERE ip IN (SELECT ip FROM ({SHARED_IP
 DUPLICATE_PERSON_FINGERPRINTS = """
 WITH prints AS (
     SELECT DISTINCT id, sha256(array_to_string(
-        [coalesce(strlen(part) || ':' || part, '-') FOR part IN [first_name, last_name, city, street, street_number::TEXT]],
+        [coalesce(strlen(part) || ':' || part, '-')
+            FOR part IN [first_name, last_name, city, street, street_number::TEXT]],
         ''
     )) AS fingerprint
     FROM persons
@@ -83,7 +84,8 @@ LEFT JOIN (SELECT ip AS first_ip, person_id AS id, count(*) AS own FROM logins G
 SHARED_IPS_ROLLING_WEEK = f"""
 WITH {_COMPLETE},
 visits AS (SELECT DISTINCT ip, person_id, make_timestamp(epoch_us(login_time))::DATE AS visit_day FROM complete)
-SELECT ip, login_day, count(*) FILTER (visit_day = login_day) AS day_accounts, count(DISTINCT person_id) AS week_accounts
+SELECT ip, login_day, count(*) FILTER (visit_day = login_day) AS day_accounts,
+    count(DISTINCT person_id) AS week_accounts
 FROM (SELECT DISTINCT ip, visit_day AS login_day FROM visits) JOIN visits USING (ip)
 WHERE visit_day BETWEEN login_day - 6 AND login_day
 GROUP BY ip, login_day

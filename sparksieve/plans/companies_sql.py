@@ -67,7 +67,8 @@ GROUP BY component
 """
 
 COMPANY_GROUPS_NUMERIC_IDS = f"""
-SELECT component, count(*) AS company_count, coalesce(string_agg(company_name, ', ' ORDER BY company_name), '') AS members
+SELECT component, count(*) AS company_count,
+    coalesce(string_agg(company_name, ', ' ORDER BY company_name), '') AS members
 FROM ({COMPONENTS_NUMERIC_IDS})
 GROUP BY component
 """

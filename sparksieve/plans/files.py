@@ -74,7 +74,9 @@ def _with_status(files: FileSource, schema: StructType) -> DataFrame:
 
 def _as_json(load: ReadResult) -> DataFrame:
     """A load of an inferred schema, with columns that don't depend on that schema."""
-    return load.judged.selectExpr("_file_path AS file_path", "to_json(_record) AS record", "_corrupt_record AS raw_text")
+    return load.judged.selectExpr(
+        "_file_path AS file_path", "to_json(_record) AS record", "_corrupt_record AS raw_text"
+    )
 
 
 def json_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,5 +62,7 @@ WITH RECURSIVE passes(msg_value, arrived_at) AS (
     WHERE epoch_us(later.arrived_at) - epoch_us(passes.arrived_at) >= 86400000000
     GROUP BY msg_value
 )
-SELECT min(msg_seq) AS msg_seq, arrived_at, msg_value FROM passes JOIN raw_messages USING (msg_value, arrived_at) GROUP BY ALL
+SELECT min(msg_seq) AS msg_seq, arrived_at, msg_value
+FROM passes JOIN raw_messages USING (msg_value, arrived_at)
+GROUP BY ALL
 """

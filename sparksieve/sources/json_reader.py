@@ -1,5 +1,7 @@
 """Loading JSON lines, with malformed ones set aside."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +12,11 @@ from sparksieve.sources.inference import as_options, infer_schema
 from sparksieve.sources.quarantine import ReadResult
 
 
+def _inferred_schema(df: DataFrame, column: str, options: Mapping[str, str]) -> StructType:
+    objects = parse_json_loosely(df, column, StructType(), options).where(F.col("_record").isNotNull())
+    return infer_schema(objects.select(column), "json", options)
+
+
 def read_json(source: FileSource, schema: StructType | None = None, **options: object) -> ReadResult:
     """Load files that hold one JSON object per line. See ``read_json_column`` for the rules."""
     return read_json_column(source.lines(), "_text", schema, **options)
@@ -34,8 +41,20 @@ def read_json_column(
     )
     if schema is not None and not relaxed:
         return ReadResult.of(parse_json(df, column, schema, options).drop("_well_formed"), column)
+    parsed = parse_json_loosely(df, column, schema or _inferred_schema(df, column, options), options)
+    return ReadResult.of(parsed.withColumn("_valid", F.col("_record").isNotNull()), column)
+
+
+def expand_json_column(df: DataFrame, column: str, schema: StructType | None = None) -> DataFrame:
+    """Replace a column of JSON strings by its members and a ``status`` of good, blank or corrupt.
+
+    No row is set aside: a member that is absent or has another type than declared is null, and so are
+    all members of a string that is not one object. The schema is inferred unless it is given.
+    """
     if schema is None:
-        objects = parse_json_loosely(df, column, StructType(), options).where(F.col("_record").isNotNull())
-        schema = infer_schema(objects.select(column), "json", options)
-    parsed = parse_json_loosely(df, column, schema, options).withColumn("_valid", F.col("_record").isNotNull())
-    return ReadResult.of(parsed, column)
+        parsed = parse_json_loosely(df, column, _inferred_schema(df, column, {}))
+        is_object = F.col("_record").isNotNull()
+    else:
+        parsed, is_object = parse_json(df, column, schema), F.col("_well_formed")
+    status = F.when(is_object, "good").when(F.col(column).rlike(r"[^ \t\r\n]"), "corrupt").otherwise("blank")
+    return parsed.select(*df.drop(column).columns, status.alias("status"), "_record.*")

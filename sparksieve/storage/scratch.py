@@ -1,12 +1,13 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
-Iterative jobs cut their lineage here, so a lost executor costs only its running tasks. Results are
-written as Parquet rather than with ``checkpoint()`` because Spark then knows their true size. A
-checkpoint inherits the estimate of its plan, which multiplies with every join of a loop.
+Jobs cut their lineage here, so a lost executor costs only its running tasks. There are two ways.
+``save`` writes Parquet, so Spark knows the result's true size and can prune it. ``checkpoint`` is
+cheaper, but inherits the size estimate of its plan, which multiplies with every join.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,14 +17,16 @@ from sparksieve.storage import paths
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session gets a temporary one if it has none."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sparksieve-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="sparksieve-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,17 +42,32 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def save(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return it without its lineage."""
+    """Compute ``df`` once into a Parquet table, and return that."""
     return write_parquet(df, f"{new_folder(df.sparkSession, 'saved')}/rows")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint, and return that."""
+    _shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def _measured(keep: Callable[[DataFrame], DataFrame], df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    observation = Observation()
+    kept = keep(df.observe(observation, measure.alias("measure")))
+    return kept, observation.get["measure"]
+
+
 def save_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like ``save``, and evaluate one aggregate over the rows while they are written."""
-    observation = Observation()
-    saved = save(df.observe(observation, measure.alias("measure")))
-    return saved, observation.get["measure"]
+    return _measured(save, df, measure)
 
 
 def save_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Like ``save``, and count the rows while they are written."""
     return save_measured(df, F.count(F.lit(1)))
+
+
+def checkpoint_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like ``checkpoint``, and evaluate one aggregate over the rows while they are written."""
+    return _measured(checkpoint, df, measure)

@@ -35,4 +35,6 @@ def json_to_avro(
     """Convert JSON messages of ``schema`` to Avro. A bad one stops the job, unless there is a ``quarantine``."""
     if quarantine is None:
         return publish_stream(to_avro_messages_or_fail(read_json_messages(messages, schema), schema), output, schedule)
-    return maintain(messages, quarantine, schedule, lambda batch, commit: publish_as_avro(batch, schema, output, commit))
+    return maintain(
+        messages, quarantine, schedule, lambda batch, commit: publish_as_avro(batch, schema, output, commit)
+    )

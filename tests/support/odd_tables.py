@@ -87,7 +87,22 @@ BOOK_LINES = [
 BOOK_HEADERS = ["id,title,description"] * 4 + ['"id","title","description"', "id,description,title", 'id,"title']
 MIXED_HEADERS = ["Title,ID,Description", "id,title", "id,ID,author", 'edition,"",a.b', "id,title,author,x", '"id']
 LOGIN_HEADERS = ["person_id,ip,timestamp"] * 4 + ["ip,person_id,timestamp", "person_id,ip", "person_id,ip,timestamp,ip"]
-NUMBER_TEXTS = ["1", "2", "+3", "-1", "004", '"5"', "77", "", " 1", "1.0", "x", "2147483648", "9223372036854775808", "٣"]
+NUMBER_TEXTS = [
+    "1",
+    "2",
+    "+3",
+    "-1",
+    "004",
+    '"5"',
+    "77",
+    "",
+    " 1",
+    "1.0",
+    "x",
+    "2147483648",
+    "9223372036854775808",
+    "٣",
+]
 TIME_TEXTS = ["2025-03-04 05:06:07"] * 6 + [
     "",
     "0001-01-01 00:00:00",
@@ -102,17 +117,20 @@ TIME_TEXTS = ["2025-03-04 05:06:07"] * 6 + [
 
 def _time(rng):
     """Mostly instants on, or a moment beside, the edges of five-minute, half-hour and day windows."""
-    day, minute, tick = rng.choice([0, 0, 0, 1, 6, 7, 14, 20, 21]), rng.choice([0, 5, 30, 55, 60, 90]), rng.choice([-1, 0, 0, 1])
-    return START + timedelta(days=day, minutes=minute, microseconds=tick)
+    day, minute = rng.choice([0, 0, 0, 1, 6, 7, 14, 20, 21]), rng.choice([0, 5, 30, 55, 60, 90])
+    return START + timedelta(days=day, minutes=minute, microseconds=rng.choice([-1, 0, 0, 1]))
 
 
 def _persons(rng):
     def person(number):
         name, place = rng.choice([("a", "bc"), ("ab", "c"), (None, "c"), ("", "c")]), rng.choice([None, "", "x", "x"])
         name = name if rng.random() < 0.6 else (rng.choice(WORDS), rng.choice([None, *WORDS]))
-        email = rng.choice([None, "", " ", "a@x.example", " A@x.example", "É@x.example", "é@x.example", f"{number}@x.example"])
+        email = rng.choice(
+            [None, "", " ", "a@x.example", " A@x.example", "É@x.example", "é@x.example", f"{number}@x.example"]
+        )
         details = email, rng.choice([None, "", "F", "f"]), place, "Lane", rng.choice([None, 0, -1, 7])
-        return number, rng.choice([None, *WORDS]), *name, rng.choice([None, "h1", "h2"]), *details, rng.choice(ADDRESSES[:9])
+        user_name, password_hash = rng.choice([None, *WORDS]), rng.choice([None, "h1", "h2"])
+        return number, user_name, *name, password_hash, *details, rng.choice(ADDRESSES[:9])
 
     persons = [person(number) for number in rng.sample(IDS, 36)]
     return persons + rng.sample(persons, 6)
@@ -140,7 +158,9 @@ def _person_export(rng):
 
 def _landing_files(rng):
     def login_line():
-        return ",".join([rng.choice(NUMBER_TEXTS), rng.choice(["", "1", "10.0.0.1", '"10.0.0.1"']), rng.choice(TIME_TEXTS)])
+        return ",".join(
+            [rng.choice(NUMBER_TEXTS), rng.choice(["", "1", "10.0.0.1", '"10.0.0.1"']), rng.choice(TIME_TEXTS)]
+        )
 
     contents = {
         "names_json": lambda: rng.choices(NAME_LINES, k=20),
@@ -156,7 +176,9 @@ def _landing_files(rng):
         texts = ["".join(rng.choice(endings) + line for line in content()) + rng.choice(["", "\n"]) for _ in range(10)]
         texts += ["", "", " \n", content()[0], texts[0]]
         names = ["_hidden", "../up", "a b%20#?.gz", "é\U0001f600", "long" * 70, *map(str, range(10))]
-        files += [(f"{folder}/{name}", folder, START + timedelta(rng.randrange(3)), text) for name, text in zip(names, texts)]
+        files += [
+            (f"{folder}/{name}", folder, START + timedelta(rng.randrange(3)), text) for name, text in zip(names, texts)
+        ]
     return files
 
 
@@ -182,7 +204,9 @@ def _suit_lines(rng):
 
 def _stops(rng):
     def stop(number):
-        time = rng.choice([_time(rng)] * 5 + [plain.EPOCH - timedelta(microseconds=1), plain.EPOCH, START.replace(year=2026)])
+        time = rng.choice(
+            [_time(rng)] * 5 + [plain.EPOCH - timedelta(microseconds=1), plain.EPOCH, START.replace(year=2026)]
+        )
         counts = rng.choices([0, 1, 63, 64, 8192, 9999, 10000, -1, -65, 2**31 - 1, -(2**31)], k=2)
         line = rng.choice(["A1", "A1", "a1 ", "", 'Ø "x"\\\t/\U0001f600', "L" * 200])
         return f"e{number}{rng.choice(WORDS)}", rng.choice([1, 1, 300, -(2**31)]), line, time, *counts
@@ -202,8 +226,23 @@ def _corrections(rng, stops):
 
 def _stop_json(rng, stops):
     valid = plain.stop_to_json(("j", 1, "A1", START, 2, 3))
-    changes = [(":1,", ':"1",'), (":2,", ":2.0,"), (":3}", ":2147483648}"), ('"A1"', "null"), ('"j"', "7"), ("line", "Line")]
-    changes += [("03-10", "02-30"), (".000Z", "Z"), ("Z", "+01:00"), ("}", ""), ("}", "} x"), (",", " ,\n"), ("}", ',"x":[{}]}')]
+    changes = [
+        (":1,", ':"1",'),
+        (":2,", ":2.0,"),
+        (":3}", ":2147483648}"),
+        ('"A1"', "null"),
+        ('"j"', "7"),
+        ("line", "Line"),
+    ]
+    changes += [
+        ("03-10", "02-30"),
+        (".000Z", "Z"),
+        ("Z", "+01:00"),
+        ("}", ""),
+        ("}", "} x"),
+        (",", " ,\n"),
+        ("}", ',"x":[{}]}'),
+    ]
     values = [plain.stop_to_json(stop) for stop in _corrections(rng, stops)]
     return _topic(rng, values + [None, "", valid, *[valid.replace(*change) for change in changes]] * 2)
 

@@ -46,7 +46,8 @@ def name_record(line):
 
 def stop_from_json(text):
     event, train, line, time, on, off = ((json_object(text) or {}).get(name) for name in STOP_MEMBERS)
-    if all(isinstance(value, str) for value in (event, line, time)) and all(is_integer(n, 32) for n in (train, on, off)):
+    are_texts = all(isinstance(value, str) for value in (event, line, time))
+    if are_texts and all(is_integer(number, 32) for number in (train, on, off)):
         try:
             return event, train, line, utc_time(time, r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z"), on, off
         except ValueError:

@@ -24,7 +24,8 @@ def tables(request, odd_tables):
 
 def test_accounts_per_address(spark, tables):
     exact = tables.sql(
-        "SELECT ip, count(*), count(DISTINCT person_id) FROM logins WHERE ip IS NOT NULL AND person_id IS NOT NULL GROUP BY ip"
+        "SELECT ip, count(*), count(DISTINCT person_id) FROM logins "
+        "WHERE ip IS NOT NULL AND person_id IS NOT NULL GROUP BY ip"
     )
     estimates = sorted(rows(accounts.approx_persons_per_ip(spark, tables.path)))
     for (*counted, estimate), (*expected, true) in zip(estimates, sorted(rows(exact)), strict=True):

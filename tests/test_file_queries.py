@@ -74,7 +74,10 @@ def optional_time(text):
     return plain.utc_time(text, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d") if text else None
 
 
-PERSON_FIELDS = dict.fromkeys(PERSON_EXPORT.names, optional_text) | {"id": integer(64, True), "street_number": integer(32)}
+PERSON_FIELDS = dict.fromkeys(PERSON_EXPORT.names, optional_text) | {
+    "id": integer(64, True),
+    "street_number": integer(32),
+}
 LOGIN_FIELDS = {"person_id": integer(64), "ip": optional_text, "timestamp": optional_time}
 READERS = {"names_json": read_names, "books_xml": read_book_elements, "books_csv": read_book_lines}
 
@@ -125,7 +128,9 @@ def corrupt_records(tables, *folders):
 )
 def test_every_record_lands_on_its_side(spark, tables, query, folder, read, width):
     expected = [
-        (file["file_path"], *record, None, None) if record else (file["file_path"], *[None] * width, "Corrupt record", text)
+        (file["file_path"], *record, None, None) if record else (
+            file["file_path"], *[None] * width, "Corrupt record", text
+        )
         for file in tables.files(folder)
         for text, record in read(file["file_text"])
     ]
@@ -134,7 +139,10 @@ def test_every_record_lands_on_its_side(spark, tables, query, folder, read, widt
 
 @pytest.mark.parametrize(
     ("query", "folder", "fields"),
-    [(files.person_csv_typed_load, "persons_csv", PERSON_FIELDS), (files.login_csv_typed_load, "logins_csv", LOGIN_FIELDS)],
+    [
+        (files.person_csv_typed_load, "persons_csv", PERSON_FIELDS),
+        (files.login_csv_typed_load, "logins_csv", LOGIN_FIELDS),
+    ],
 )
 def test_typed_loads(spark, tables, query, folder, fields):
     expected = [
@@ -146,7 +154,11 @@ def test_typed_loads(spark, tables, query, folder, fields):
 
 
 def test_export_rejections(spark, tables):
-    judged = [(file["file_path"], status) for file in tables.files("logins_csv") for status, _ in read_typed(file["file_text"], LOGIN_FIELDS)]
+    judged = [
+        (file["file_path"], status)
+        for file in tables.files("logins_csv")
+        for status, _ in read_typed(file["file_text"], LOGIN_FIELDS)
+    ]
     rejections = files.export_rejections(spark, tables.path).selectExpr("file_path", "split(error_message, ':')[0]")
     assert_same_rows(rejections, [row for row in judged if row[1] != "good"])
 
@@ -168,7 +180,9 @@ def test_report_from_exports(spark, tables):
         accounts[ip].add(person_id)
     for person_id, user_name, *_ in good_exports(tables, "persons_csv", PERSON_FIELDS):
         user_names[person_id].append(user_name)
-    expected = [(ip, name) for person_id, ip, _ in logins if ip and len(accounts[ip]) > 1 for name in user_names[person_id]]
+    expected = [
+        (ip, name) for person_id, ip, _ in logins if ip and len(accounts[ip]) > 1 for name in user_names[person_id]
+    ]
     report = files.multi_account_report_from_csv(spark, tables.path).toArrow()
     assert_same_rows(report, expected)
     assert report["ip"].to_pylist() == sorted(ip for ip, _ in expected)
@@ -193,13 +207,18 @@ def test_member_types(spark, tables):
 
 
 def test_inferred_json_keeps_every_well_formed_line(spark, tables):
-    lines = [(file["file_path"], line) for file in tables.files("names_json") for line in plain.lines(file["file_text"])]
+    lines = [
+        (file["file_path"], line) for file in tables.files("names_json") for line in plain.lines(file["file_text"])
+    ]
     expected = [(path, line if plain.json_object(line) is None else None) for path, line in lines]
     assert_same_rows(files.json_inferred_load(spark, tables.path).drop("record"), expected)
 
 
 @pytest.mark.parametrize(
-    ("query", "folder", "title_at"), [(files.xml_inferred_load, "books_xml", 2), (files.csv_inferred_load, "books_csv", 1)]
+    ("query", "folder", "title_at"), [
+        (files.xml_inferred_load, "books_xml", 2),
+        (files.csv_inferred_load, "books_csv", 1),
+    ]
 )
 def test_inferred_loads_agree_with_the_declared_schemas(spark, sample_tables, query, folder, title_at):
     judged = [line for file in sample_tables.files(folder) for line in READERS[folder](file["file_text"])]

@@ -99,7 +99,9 @@ def test_avro_refuses_types_it_cannot_write(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_concatenation_with_and_without_nulls(spark, ansi):
-    frame = spark.createDataFrame([(1, "x", Decimal(0)), (2, None, None), (None, None, None)], "a int, b string, c decimal(38,18)")
+    frame = spark.createDataFrame(
+        [(1, "x", Decimal(0)), (2, None, None), (None, None, None)], "a int, b string, c decimal(38,18)"
+    )
     with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         joined = frame.select(concat_columns(*"abc"), concat_columns(*"abc", skip_nulls=True, sep="|"))
         assert rows(joined) == [("1x0." + "0" * 18, "1|x|0." + "0" * 18), (None, "2"), (None, "")]
@@ -107,7 +109,9 @@ def test_concatenation_with_and_without_nulls(spark, ansi):
 
 def test_hashes(spark):
     texts = [*odd_tables.WORDS, "a long name that overflows \U0001f600 many times"]
-    hashes = spark.createDataFrame([(text,) for text in texts], ["text"]).select(java_string_hash("text"), sha256_bytes("text"))
+    hashes = spark.createDataFrame([(text,) for text in texts], ["text"]).select(
+        java_string_hash("text"), sha256_bytes("text")
+    )
     assert rows(hashes) == [(plain.java_hash(text), sha256(text.encode()).digest()) for text in texts]
     assert plain.java_hash("Aa") == plain.java_hash("BB") == 2112
 

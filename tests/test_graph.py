@@ -44,7 +44,13 @@ def name_pairs(tables):
 @pytest.mark.parametrize("method", METHODS)
 def test_every_method_finds_the_components(spark, method):
     hub = [(999, leaf) for leaf in range(900, 990)]
-    pairs = [*random_pairs(1, 300, 200), *hub, *path(random.Random(2).sample(range(500, 560), 60)), (-5, -5), (-6, None)]
+    pairs = [
+        *random_pairs(1, 300, 200),
+        *hub,
+        *path(random.Random(2).sample(range(500, 560), 60)),
+        (-5, -5),
+        (-6, None),
+    ]
     assert_same_rows(connected_components(edge_frame(spark, pairs), method), plain.components(pairs).items())
 
 

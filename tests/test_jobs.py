@@ -80,7 +80,9 @@ def test_stop_messages_may_come_in_any_order_and_again(odd_tables, table, store,
         (REJECTED_BYTES, "stop_avro", plain.stop_from_avro),
     ):
         messages = [(message["msg_seq"], message["msg_value"]) for message in odd_tables.records(topic)]
-        assert_same_rows(store.read(rejected).select("msg_seq", "value"), [pair for pair in messages if not decode(pair[1])])
+        assert_same_rows(
+            store.read(rejected).select("msg_seq", "value"), [pair for pair in messages if not decode(pair[1])]
+        )
 
 
 def test_merging_digests_again_changes_nothing(table, store):

@@ -39,7 +39,9 @@ def test_classifier_scores_everyone_and_ignores_later_verdicts(spark, odd_tables
     assert [row[:2] for row in scored] == sorted(splits.items()) and all(0 <= row[2] <= 1 for row in scored)
 
     flipped = [(person_id, verdict != (splits[person_id] == "test"), time) for person_id, verdict, time in reviews]
-    write_tables(tmp_path, {"account_reviews": flipped} | {name: as_rows(odd_tables, name) for name in ("persons", "logins")})
+    write_tables(
+        tmp_path, {"account_reviews": flipped} | {name: as_rows(odd_tables, name) for name in ("persons", "logins")}
+    )
     again = sorted(rows(accounts.multi_account_classifier(spark, str(tmp_path))))
     assert [row[2] for row in again] == pytest.approx([row[2] for row in scored], abs=1e-9)
 
@@ -48,22 +50,31 @@ def test_forecast_beats_the_median(spark, sample_tables):
     usable = {stop for stop in as_rows(sample_tables, "train_stops") if 0 <= stop[4] <= 9999}
     median = np.median([stop[4] for stop in usable if stop[3] < stops.FORECAST_START])
     forecast = stops.boarding_forecast(spark, sample_tables.path).toArrow()
-    assert_same_rows(forecast.select([0, 1]), [(stop[0], stop[4]) for stop in usable if stop[3] >= stops.FORECAST_START])
+    assert_same_rows(
+        forecast.select([0, 1]), [(stop[0], stop[4]) for stop in usable if stop[3] >= stops.FORECAST_START]
+    )
     actual, predicted = forecast["passenger_on"].to_numpy(), forecast["predicted_on"].to_numpy()
     assert np.abs(actual - predicted).mean() <= 0.9 * np.abs(actual - median).mean()
 
 
 def test_a_stored_forecast_handles_unseen_lines_and_hours(spark, tmp_path):
-    past = [(f"{line}{n}", 1, line, START, boarded, 0) for line, boarded in (("busy", 90), ("quiet", 4)) for n in range(200)]
+    past = [
+        (f"{line}{n}", 1, line, START, boarded, 0) for line, boarded in (("busy", 90), ("quiet", 4)) for n in range(200)
+    ]
     BoardingModel.fit(frame(spark, past, STOP), str(tmp_path))
-    later = frame(spark, [("busy", START), ("quiet", START), ("new", START + timedelta(hours=125))], "line_code string, stop_time timestamp")
+    later = frame(
+        spark,
+        [("busy", START), ("quiet", START), ("new", START + timedelta(hours=125))],
+        "line_code string, stop_time timestamp",
+    )
     predicted = dict(rows(BoardingModel.load(spark, str(tmp_path)).predict(later).drop("stop_time")))
     assert predicted == pytest.approx({"busy": 90, "quiet": 4, "new": 20}, rel=0.05)
 
 
 def test_address_clusters_are_tight(spark, tables):
     clustered = accounts.ip_usage_clusters(spark, tables.path).toArrow()
-    usage = """SELECT ip, count(*), count(DISTINCT person_id), count(DISTINCT make_timestamp(epoch_us(login_time))::DATE)
+    usage = """SELECT ip, count(*), count(DISTINCT person_id),
+        count(DISTINCT make_timestamp(epoch_us(login_time))::DATE)
         FROM logins WHERE ip IS NOT NULL GROUP BY ip"""
     assert_same_rows(clustered.drop_columns("cluster_no"), rows(tables.sql(usage)))
     points, numbers = np.log1p([row[1:4] for row in rows(clustered)]), clustered["cluster_no"].to_numpy()
@@ -92,5 +103,6 @@ def test_planted_takeovers_score_above_real_logins(spark, sample_tables):
     victims = sorted({login["person_id"] for login in sample_tables.records("logins")} - {None})[::20]
     planted = frame(spark, [(victim, "intruder", START + timedelta(hours=3)) for victim in victims], LOGIN)
     logins, persons = (load_table(spark, sample_tables.path, name) for name in ("logins", "persons"))
-    is_planted, scores = map(np.array, zip(*rows(score_logins(logins.union(planted), persons).selectExpr("ip = 'intruder'", "score"))))
+    scored = score_logins(logins.union(planted), persons).selectExpr("ip = 'intruder'", "score")
+    is_planted, scores = map(np.array, zip(*rows(scored)))
     assert area_under_curve(scores[is_planted], scores[~is_planted]) > 0.9

@@ -62,7 +62,9 @@ def test_a_result_is_cached_only_inside_its_block(folder):
     assert result.success.count() == result.errors.count() == 1
 
 
-@pytest.mark.parametrize("declared", [None, "`a.b` string, place struct<zone bigint>, score double, tags array<string>"])
+@pytest.mark.parametrize(
+    "declared", [None, "`a.b` string, place struct<zone bigint>, score double, tags array<string>"]
+)
 def test_nested_json_passes_through(folder, declared):
     source = folder('{"a.b":"x","place":{"zone":3},"score":1.5,"tags":["p","q"]}\n{"cut":1} and more')
     result = read_json(source, declared and StructType.fromDDL(declared))
@@ -122,7 +124,15 @@ def test_mixed_headers_are_aligned_by_name(folder):
 def test_csv_types_are_inferred_under_another_dialect(folder):
     source = folder("a|b|c|d|e|f|g\n1|1|1|true|2020-01-31|'x|''y'|\n2|3000000000|1.5|FALSE||7|\nragged")
     result = read_csv(source, header=True, infer_types=True, dialect=CsvDialect(sep="|", quote="'"))
-    assert [kind for _, kind in result.success.dtypes] == ["int", "bigint", "double", "boolean", "date", "string", "string"]
+    assert [kind for _, kind in result.success.dtypes] == [
+        "int",
+        "bigint",
+        "double",
+        "boolean",
+        "date",
+        "string",
+        "string",
+    ]
     assert rows(result.success)[0] == (1, 1, 1.0, True, date(2020, 1, 31), "x|'y", None)
 
 
@@ -151,16 +161,21 @@ def test_large_csv_files_are_split_and_still_numbered(spark, tmp_path, folder, o
         for number, lines in enumerate(map(plain.lines, texts))
         for position, line in enumerate(lines[1:], 2)
     ]
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "250", "spark.sql.files.openCostInBytes": "1"}):
+    with temporary_settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "250", "spark.sql.files.openCostInBytes": "1"}
+    ):
         numbered = folder(*texts, whole_file_bytes=50).lines_under_header(lambda line: line)
         assert_same_rows(numbered.select("_file_path", "_header", "_position", "_text"), expected)
 
 
 def test_large_xml_files_are_split_and_keep_cut_records_as_written(spark, folder, odd_tables):
-    texts = [file["file_text"] for file in odd_tables.files("books_xml")[:6]] + ["<book>1</book>", "<book>1</book><book>2"]
+    texts = [file["file_text"] for file in odd_tables.files("books_xml")[:6]]
+    texts += ["<book>1</book>", "<book>1</book><book>2"]
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "250"}):
         elements = folder(*texts, whole_file_bytes=0).elements("book").orderBy("_file_path", "_position")
-        assert [text for *_, text in rows(elements)] == [element for text in texts for element in plain.book_elements(text)]
+        assert [text for *_, text in rows(elements)] == [
+            element for text in texts for element in plain.book_elements(text)
+        ]
 
 
 def test_restoring_stays_inside_its_folder(spark, tmp_path):
@@ -172,7 +187,9 @@ def test_restoring_stays_inside_its_folder(spark, tmp_path):
 
 
 def test_recovery_leaves_the_other_lines_in_quarantine(folder):
-    recovery = recover_multiline(folder('id,title,description\n1,"a\nb",c\n2,"open\n3,d,e\nf",g', "other\n4"), BOOK_LINE)
+    recovery = recover_multiline(
+        folder('id,title,description\n1,"a\nb",c\n2,"open\n3,d,e\nf",g', "other\n4"), BOOK_LINE
+    )
     assert rows(recovery.recovered.drop("_file_path")) == [(2, 2, "1", "a\nb", "c")]
     assert_same_rows(recovery.errors.select("value"), [('2,"open',), ('f",g',), ("4",)])
 

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from sparksieve.graph.fanout import Fanout
 from sparksieve.operators.ordering import list_members, sort_balanced, sort_with_rank
 from sparksieve.operators.relational import first_per_key, with_group_facts
 from sparksieve.operators.similarity import similar_sets
@@ -55,6 +56,13 @@ def test_sorting_spreads_a_hot_key(skewed):
     assert placed["partition"].value_counts(normalize=True).max() < 0.2
 
 
+def test_a_hubs_value_reaches_all_its_edges_from_many_tasks(spark, skewed):
+    with Fanout(skewed.selectExpr("key AS src", "id AS dst"), edges_per_salt=500) as fanout:
+        received = fanout.send(spark.range(5000).selectExpr("id", "id AS sender"))
+        assert_same_rows(received, rows(skewed))
+        assert received.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 0.2 * skewed.count()
+
+
 def test_ranks_continue_across_ranges(skewed):
     ranked = sort_with_rank(skewed, ["key"], "place").toPandas()
     assert (ranked["place"] == ranked["key"].rank(method="min")).all()
@@ -66,14 +74,17 @@ def test_member_lists_are_put_together_from_ranges(spark, as_if_large):
     assert_same_rows(list_members(members, "team", "name"), [(1, 3001, ", ".join(sorted(names[1:]))), (2, 1, "")])
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [(0.6, 3), (0.3, 1), (1.0, 2)])
-def test_similar_sets_are_found_exactly(spark, threshold, min_size):
+@pytest.mark.parametrize(("threshold", "min_size", "max_ranked"), [(0.6, 3, 99), (0.3, 1, 5), (1.0, 2, 99)])
+def test_similar_sets_are_found_exactly(spark, threshold, min_size, max_ranked):
     rng = random.Random(5)
     sets = [set(rng.choices(range(30), range(30, 0, -1), k=rng.randint(1, 12))) for _ in range(300)]
-    members = frame(spark, [(owner, item) for owner, items in enumerate(sets) for item in items], "owner long, item long")
+    members = frame(
+        spark, [(owner, item) for owner, items in enumerate(sets) for item in items], "owner long, item long"
+    )
     large = [(owner, items) for owner, items in enumerate(sets) if len(items) >= min_size]
     scored = [(low, high, len(a & b) / len(a | b)) for (low, a), (high, b) in combinations(large, 2)]
-    assert_same_rows(similar_sets(members, "owner", "item", threshold, min_size), [p for p in scored if p[2] >= threshold])
+    found = similar_sets(members, "owner", "item", threshold, min_size, max_ranked)
+    assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
 
 
 def test_an_item_that_every_set_has_pairs_nobody(spark):

@@ -27,12 +27,16 @@ def first_valid_as_avro(tables):
     firsts = {}
     for message, stop in decoded(tables, "stop_json"):
         if stop:
-            firsts.setdefault(message["msg_value"], (message["msg_seq"], key_hex(message), plain.stop_to_avro(stop).hex()))
+            firsts.setdefault(
+                message["msg_value"], (message["msg_seq"], key_hex(message), plain.stop_to_avro(stop).hex())
+            )
     return firsts.values()
 
 
 def latest_stops(tables):
-    usable = [(message, stop) for message, stop in decoded(tables, "stop_avro") if stop and stop[3] <= message["arrived_at"]]
+    usable = [
+        (message, stop) for message, stop in decoded(tables, "stop_avro") if stop and stop[3] <= message["arrived_at"]
+    ]
     usable.sort(key=lambda pair: pair[1][3])
     return {stop[1]: (stop[1], message["msg_seq"], stop[0], *stop[2:]) for message, stop in usable}.values()
 
@@ -48,13 +52,20 @@ def test_encoding_avro(spark, tables):
 
 
 def test_decoding_avro(spark, tables):
-    expected = [(message["msg_seq"], bool(stop), *(stop or [None] * 6)) for message, stop in decoded(tables, "stop_avro")]
+    expected = [
+        (message["msg_seq"], bool(stop), *(stop or [None] * 6)) for message, stop in decoded(tables, "stop_avro")
+    ]
     assert_same_rows(stops.avro_to_stops(spark, tables.path), expected)
 
 
 def test_converting_json_to_avro(spark, tables):
     expected = [
-        (message["msg_seq"], key_hex(message), stop and plain.stop_to_avro(stop).hex(), None if stop else "Corrupt record")
+        (
+            message["msg_seq"],
+            key_hex(message),
+            stop and plain.stop_to_avro(stop).hex(),
+            None if stop else "Corrupt record",
+        )
         for message, stop in decoded(tables, "stop_json")
     ]
     assert_same_rows(stops.stream_json_to_avro(spark, tables.path), expected)
@@ -83,9 +94,12 @@ def test_history(spark, tables):
         for message, stop in decoded(tables, topic)
         if stop
     )
-    history = {stop[0]: (*stop, "train_stops") for stop in stored_stops(tables)} | {stop[0]: stop for *_, stop in updates}
+    history = {stop[0]: (*stop, "train_stops") for stop in stored_stops(tables)}
+    history |= {stop[0]: stop for *_, stop in updates}
     counts = Counter(stop[0] for *_, stop in updates)
-    assert_same_rows(stops.stop_history_merge(spark, tables.path), [(*stop, counts[event]) for event, stop in history.items()])
+    assert_same_rows(
+        stops.stop_history_merge(spark, tables.path), [(*stop, counts[event]) for event, stop in history.items()]
+    )
 
 
 def test_topic_health(spark, tables):

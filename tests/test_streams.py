@@ -121,7 +121,9 @@ def test_expiring_deduplication_forgets_old_payloads(rig):
     rig.replay(start, "raw_messages", "arrived_at", "msg_seq")
     passed = rig.text.read()
     rig.assert_gives(passed.select("msg_seq", "arrived_at", "msg_value"), messages_sql.STREAM_DEDUP_EXPIRING)
-    end = max(message["arrived_at"] for message in rig.tables.records("raw_messages") if message["msg_value"] is not None)
+    end = max(
+        message["arrived_at"] for message in rig.tables.records("raw_messages") if message["msg_value"] is not None
+    )
     recent = passed.select("arrived_at").where(F.col("arrived_at") > end - timedelta(days=1))
     assert_same_rows(rig.store.read(dedup.HELD_BACK).select("arrived_at"), rows(recent))
 
@@ -133,7 +135,9 @@ def test_hot_payloads_expire_like_the_others(spark, rig):
 
 
 def test_conversion_quarantines_each_bad_message(rig):
-    rig.replay(lambda stream: relay.json_to_avro(stream, STOP_MESSAGE, rig.binary, rig.schedule, rig.store), "stop_json")
+    rig.replay(
+        lambda stream: relay.json_to_avro(stream, STOP_MESSAGE, rig.binary, rig.schedule, rig.store), "stop_json"
+    )
     values = [message["msg_value"] for message in rig.tables.records("stop_json")]
     invalid = [(value,) for value in values if not plain.stop_from_json(value)]
     assert_same_rows(rig.store.read(REJECTED_TEXT).select("value"), invalid)
@@ -157,7 +161,9 @@ def test_deduplication_to_avro_quarantines_each_bad_payload_once(rig):
     rig.replay(start, "stop_json", "msg_seq")
     assert_same_rows(readable(rig.binary, lower_hex("msg_value")), first_valid_as_avro(rig.tables))
     values = {message["msg_value"] for message in rig.tables.records("stop_json")} - {None}
-    assert_same_rows(rig.store.read(REJECTED_TEXT).select("value"), [(v,) for v in values if not plain.stop_from_json(v)])
+    assert_same_rows(
+        rig.store.read(REJECTED_TEXT).select("value"), [(v,) for v in values if not plain.stop_from_json(v)]
+    )
 
 
 def test_ridership(rig):
@@ -192,7 +198,9 @@ def test_sessions(rig):
 def test_a_late_login_joins_two_sessions(rig):
     middle, end = START + timedelta(minutes=30), START + timedelta(minutes=60)
     apart = [(1, "x", START), (2, "x", START), (2, "x", end), (3, "x", end)]
-    rig.feed(lambda stream: logins.track_shared_sessions(stream, rig.store, rig.schedule), LOGIN, apart, [(1, "x", middle)])
+    rig.feed(
+        lambda stream: logins.track_shared_sessions(stream, rig.store, rig.schedule), LOGIN, apart, [(1, "x", middle)]
+    )
     assert rows(rig.store.read(logins.SESSIONS)) == [("x", START, end, 5, 3)]
 
 
