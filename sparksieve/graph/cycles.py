@@ -1,48 +1,61 @@
 """Strongly connected components: groups of vertices that all reach each other along directed edges.
 
 No cycle leaves its connected component, so the components that are small are solved side by side,
-each inside a task. The large ones are cut by distributed colouring, until their pieces are small too.
+each inside a task. The large ones are cut by distributed searches until their pieces are small too:
+first from the biggest hub, which usually settles the one giant group, and then from all vertices at
+once (Slota et al., IPDPS 2014).
 """
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from sparksieve.graph.components import connected_components
-from sparksieve.graph.edges import MAX_ITERATIONS, NotConverged, arcs, at_both_ends, ends
+from sparksieve.graph.edges import MAX_ITERATIONS, NotConverged, arcs, at_both_ends, degrees, ends
 from sparksieve.graph.in_task import label_partitions, strong_labels
-from sparksieve.operators.relational import attach, with_group_facts
+from sparksieve.operators.relational import with_group_facts
 from sparksieve.storage.scratch import save, save_counted, save_measured
+from sparksieve.storage.sizing import core_count
 
-MAX_TASK_ARCS = 500_000
+MAX_TASK_ARCS = 1_000_000
 
 
 def strongly_connected(
     edges: DataFrame, max_iterations: int = MAX_ITERATIONS, max_task_arcs: int = MAX_TASK_ARCS
 ) -> DataFrame:
     """Per ``id`` in a group of two or more: the group's least id as ``component``, and its ``size``."""
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    remaining, found = arcs(edges), []
-    for iteration in range(max_iterations):
-        remaining, count = save_counted(_without_dead_ends(remaining))
-        is_large = F.col("size") > max_task_arcs
+    found = []
+
+    def cut(large: DataFrame, origins: DataFrame) -> tuple[DataFrame, int]:
+        colours = _spread_colours(large, origins, max_iterations)
+        found.append(_settled_groups(colours))
+        return _without_dead_ends(_unsettled_edges(large, colours))
+
+    remaining, count = _without_dead_ends(arcs(edges))
+    if count > max_task_arcs:
+        hub = degrees(remaining).orderBy(F.least("in_edges", "out_edges").desc(), "id").limit(1)
+        remaining, count = cut(remaining, hub.select("id", F.lit(0).alias("colour")))
+
+    is_large = F.col("size") > max_task_arcs
+    for seed in range(max_iterations):
         pieces, large_count = save_measured(_with_pieces(remaining), F.count_if(is_large))
-        tasks = max(cores, 2 * (count - large_count) // max(max_task_arcs, 1))
+        tasks = max(core_count(edges), 2 * (count - large_count) // max(max_task_arcs, 1))
         found.append(label_partitions(pieces.where(~is_large).repartition(tasks, "piece"), strong_labels))
         if not large_count:
             labels = save(reduce(DataFrame.union, found))
             return with_group_facts(labels, ["component"], size=F.count("*")).where("size > 1")
-        groups, remaining = _cut_by_colour(pieces.where(is_large).select("src", "dst"), iteration, max_iterations)
-        found.append(groups)
+        large = pieces.where(is_large).select("src", "dst")
+        remaining, count = cut(large, ends(large).selectExpr("id", f"struct(xxhash64({seed}, id), id) AS colour"))
     raise NotConverged(f"cycles were still unresolved after {max_iterations} iterations")
 
 
-def _without_dead_ends(edges: DataFrame) -> DataFrame:
-    """Drop the edges that come from a vertex with no way in, or go to one with no way out."""
-    entered = attach(edges, edges.selectExpr("dst AS src").distinct(), ["src"], "left_semi")
-    return attach(entered, edges.selectExpr("src AS dst").distinct(), ["dst"], "left_semi")
+def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges between vertices that have both a way in and a way out, and their number."""
+    edges = save(edges)
+    passable = save(degrees(edges).where("in_edges > 0 AND out_edges > 0").select("id"))
+    from_passable = edges.join(passable.toDF("src"), "src", "left_semi")
+    return save_counted(from_passable.join(passable.toDF("dst"), "dst", "left_semi"))
 
 
 def _with_pieces(edges: DataFrame) -> DataFrame:
@@ -51,41 +64,37 @@ def _with_pieces(edges: DataFrame) -> DataFrame:
     return with_group_facts(placed, ["piece"], size=F.count("*"))
 
 
-def _colours(edges: DataFrame, seed: int, max_iterations: int) -> DataFrame:
-    """Per ``id``: the least random priority among its ``ancestor``s and its ``descendant``s, itself included."""
-    priority = F.xxhash64(F.lit(seed), "id")
-    if not isinstance(edges.schema["src"].dataType, IntegralType):
-        # The hash is one-to-one only on integers, and two vertices must not share a priority.
-        priority = F.struct(priority.alias("hash"), "id")
-    colours = save(ends(edges).select("id", priority.alias("ancestor"), priority.alias("descendant")))
-    changed = colours
+def _spread_colours(edges: DataFrame, origins: DataFrame, max_iterations: int) -> DataFrame:
+    """Per ``id``: the least colour of an origin that reaches it (``above``), and of one it reaches (``below``)."""
+    colours = save(origins.selectExpr("id", "colour AS above", "colour AS below"))
+    new_above = new_below = colours
     for _ in range(max_iterations):
-        forward = edges.join(changed.selectExpr("id AS src", "ancestor"), "src").selectExpr("dst AS id", "ancestor")
-        backward = edges.join(
-            changed.selectExpr("id AS dst", "descendant"), "dst"
-        ).selectExpr("src AS id", "descendant")
-        own = colours.selectExpr("*", "ancestor AS old_ancestor", "descendant AS old_descendant")
-        offers = own.unionByName(forward, allowMissingColumns=True).unionByName(backward, allowMissingColumns=True)
+        down = edges.join(new_above.selectExpr("id AS src", "above"), "src").selectExpr("dst AS id", "above")
+        up = edges.join(new_below.selectExpr("id AS dst", "below"), "dst").selectExpr("src AS id", "below")
+        own = colours.selectExpr("*", "above AS old_above", "below AS old_below")
+        offers = own.unionByName(down, allowMissingColumns=True).unionByName(up, allowMissingColumns=True)
         updated = offers.groupBy("id").agg(
-            F.min("ancestor").alias("ancestor"),
-            F.min("descendant").alias("descendant"),
-            F.expr("min(ancestor) < min(old_ancestor) OR min(descendant) < min(old_descendant) AS changed"),
+            F.min("above").alias("above"),
+            F.min("below").alias("below"),
+            F.expr("min(above) IS DISTINCT FROM min(old_above) AS above_changed"),
+            F.expr("min(below) IS DISTINCT FROM min(old_below) AS below_changed"),
         )
-        updated, changes = save_measured(updated, F.count_if("changed"))
-        colours, changed = updated.drop("changed"), updated.where("changed")
+        updated, changes = save_measured(updated, F.expr("count_if(above_changed OR below_changed)"))
+        colours = updated.select("id", "above", "below")
         if not changes:
             return colours
+        new_above, new_below = updated.where("above_changed"), updated.where("below_changed")
     raise NotConverged(f"colours were still spreading after {max_iterations} iterations")
 
 
-def _cut_by_colour(edges: DataFrame, seed: int, max_iterations: int) -> tuple[DataFrame, DataFrame]:
-    """The groups that one colouring settles, and the edges that may still be on a cycle.
+def _settled_groups(colours: DataFrame) -> DataFrame:
+    """A vertex whose two colours agree both reaches and is reached by that colour's origin."""
+    settled = with_group_facts(colours.where("above = below"), ["above"], component=F.min("id"))
+    return settled.select("id", "component")
+
 
-    Vertices on a cycle have the same ancestors and descendants, so an edge between different colours
-    is on none. A vertex whose two colours agree both reaches and is reached by the vertex they name.
-    """
-    colours = _colours(edges, seed, max_iterations)
-    settled = with_group_facts(colours.where("ancestor = descendant"), ["ancestor"], component=F.min("id"))
-    unsettled = colours.where("ancestor != descendant").selectExpr("id", "struct(ancestor, descendant)")
-    within = at_both_ends(edges, unsettled).where("src_value = dst_value")
-    return settled.select("id", "component"), save(within.select("src", "dst"))
+def _unsettled_edges(edges: DataFrame, colours: DataFrame) -> DataFrame:
+    """Vertices on a cycle have the same colours, so an edge between different ones is on none."""
+    unsettled = ends(edges).join(colours, "id", "left").where("(above = below) IS NOT TRUE")
+    compared = at_both_ends(edges, save(unsettled.selectExpr("id", "struct(above, below) AS colours")))
+    return compared.where("src_value = dst_value").select("src", "dst")

@@ -32,6 +32,12 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
 
 
+def degrees(edges: DataFrame) -> DataFrame:
+    """Per ``id`` with an edge: its ``out_edges`` and ``in_edges``, repeats and self-loops included."""
+    sides = edges.selectExpr("posexplode(array(src, dst)) AS (side, id)")
+    return sides.groupBy("id").agg(F.expr("count_if(side = 0) AS out_edges"), F.expr("count_if(side = 1) AS in_edges"))
+
+
 def neighbour_counts(distinct_links: DataFrame) -> DataFrame:
     """Per ``id`` in the result of ``links``: its number of ``neighbours``."""
     return count_by(both_ways(distinct_links), "src").toDF("id", "neighbours")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sparksieve.operators.relational import count_by
 from sparksieve.storage.scratch import save_counted
+from sparksieve.storage.sizing import partition_count
 
 EDGES_PER_SALT = 100_000
 
@@ -18,7 +19,8 @@ class Fanout:
     def __init__(self, edges: DataFrame, edges_per_salt: int = EDGES_PER_SALT) -> None:
         salts = count_by(edges, "src").selectExpr("src", f"count div {edges_per_salt} + 1 AS _salts")
         self._hubs, self._hub_count = save_counted(salts.where("_salts > 1"))
-        self._edges = self._salted(edges, "pmod(xxhash64(dst), _salts)").repartition("src", "_salt")
+        salted = self._salted(edges, "pmod(xxhash64(dst), _salts)")
+        self._edges = salted.repartition(partition_count(edges), "src", "_salt")
 
     def _salted(self, df: DataFrame, salt: str) -> DataFrame:
         if self._hub_count:

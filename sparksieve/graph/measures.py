@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksieve.graph.edges import arcs, at_both_ends, both_ways, ends, links, neighbour_counts
+from sparksieve.graph.edges import arcs, at_both_ends, both_ways, degrees, ends, links, neighbour_counts
 from sparksieve.graph.fanout import Fanout
 from sparksieve.operators.relational import count_by, first_per_key
 from sparksieve.storage.scratch import checkpoint, checkpoint_measured, save, save_counted, save_measured
@@ -38,8 +38,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Per ``id``: its ``score``. Vertices without outgoing edges share theirs among all, so scores sum to 1."""
     directed = save(arcs(edges))
-    sides = directed.selectExpr("posexplode(array(src, dst)) AS (side, id)")
-    vertices = sides.groupBy("id").agg(F.count_if(F.col("side") == 0).alias("out_edges"))
+    vertices = degrees(directed).drop("in_edges")
     is_dead_end = F.col("out_edges") == 0
     vertices, (total, dead_ends) = save_measured(vertices, F.struct(F.count("*"), F.count_if(is_dead_end)))
     total = max(total, 1)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksieve.graph.components import connected_components
-from sparksieve.graph.edges import ends
+from sparksieve.graph.edges import degrees, ends
 from sparksieve.operators.relational import where_present, with_group_facts
 from sparksieve.schemas import EDGE_LINE
 from sparksieve.sources.json_reader import expand_json_column
@@ -52,10 +52,7 @@ class Graph:
 
     def degrees(self) -> DataFrame:
         """Per ``id`` with an edge: its ``out_edges`` and ``in_edges``, repeats and self-loops included."""
-        sides = self.edges.select(F.posexplode(F.array("src", "dst")).alias("side", "id"))
-        return sides.groupBy("id").agg(
-            F.count_if(F.col("side") == 0).alias("out_edges"), F.count_if(F.col("side") == 1).alias("in_edges")
-        )
+        return degrees(self.edges)
 
     def with_hashed_ids(self, hash_of: Callable[[str], Column] = F.xxhash64, allow_collisions: bool = False) -> "Graph":
         """Re-key the graph by a hash of each id, which needs no join. The old id becomes ``name``.

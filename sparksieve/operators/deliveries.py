@@ -34,7 +34,7 @@ def _names_only_in(layout: str, other: str) -> Column:
 def header_drift(files: DataFrame) -> DataFrame:
     """Per folder and CSV header layout: its files, and the columns it lacks or adds to the usual layout."""
     layout = ascii_lower(F.array_join(CsvDialect().names(F.col("_text")), ","))
-    layouts = FileArchive(files).first_lines().groupBy("folder", layout.alias("layout")).agg(
+    layouts = FileArchive(files).headers().groupBy("folder", layout.alias("layout")).agg(
         F.count("*").alias("file_count"), F.min("landed_at").alias("first_landed")
     )
     layouts = where_present(save(layouts), "layout")

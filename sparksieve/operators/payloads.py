@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparksieve.functions.columns import with_computed
 from sparksieve.functions.text import lower_hex, sha256_bytes, sha256_hex
 from sparksieve.functions.times import micros, micros_between, utc_date
-from sparksieve.operators.relational import attach, count_by, first_per_key, where_present
+from sparksieve.operators.relational import attach, count_by, where_present
 from sparksieve.storage.scratch import save, save_counted
 
 MAX_FOLDED_COPIES = 500_000
@@ -39,9 +39,14 @@ def unseen(digested: DataFrame, ledger: DataFrame) -> DataFrame:
     return digested.join(ledger.select("digest"), "digest", "left_anti")
 
 
-def first_occurrences(digested: DataFrame) -> DataFrame:
-    """The earliest message of each ``digest``."""
-    return first_per_key(digested, ["digest"], "msg_seq")
+def first_occurrences(messages: DataFrame) -> DataFrame:
+    """Each payload's ``digest`` and the ``msg_seq`` of its earliest message."""
+    return with_digest(messages).groupBy("digest").agg(F.min("msg_seq").alias("msg_seq"))
+
+
+def messages_at(messages: DataFrame, places: DataFrame) -> DataFrame:
+    """The messages whose ``msg_seq`` is in ``places``. That key is unique, however hot a payload is."""
+    return messages.join(places, "msg_seq", "left_semi")
 
 
 def repeat_report(messages: DataFrame) -> DataFrame:

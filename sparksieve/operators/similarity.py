@@ -83,6 +83,8 @@ def similar_sets(
         .agg(F.count("*").alias("common"))
         .where(f"common >= {_at_least(share, 'sizes - common')}")
         .selectExpr(
-            "least(small, large) AS low_id", "greatest(small, large) AS high_id", "common / (sizes - common) AS similarity"
+            "least(small, large) AS low_id",
+            "greatest(small, large) AS high_id",
+            "common / (sizes - common) AS similarity",
         )
     )

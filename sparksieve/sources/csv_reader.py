@@ -133,8 +133,8 @@ def read_mixed_csv(
         return F.transform(dialect.names(line), lambda name: F.lower(name))
 
     if schema is None:
-        headers = source.lines_under_header(lower_names).where(F.col("_position") == 2)
-        names = [row[0] for row in headers.select(F.explode("_header")).distinct().take(MAX_COLUMNS + 1)]
+        found = source.headers().select(F.explode(lower_names(F.col("_text")))).distinct()
+        names = [name for (name,) in found.take(MAX_COLUMNS + 1)]
         if len(names) > MAX_COLUMNS:
             raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; declare a schema")
         schema = _text_schema(sorted(names))

@@ -32,6 +32,9 @@ class FileSource(Protocol):
     def lines(self) -> DataFrame:
         """Every line."""
 
+    def headers(self) -> DataFrame:
+        """The ``_text`` of every file's first line."""
+
     def lines_under_header(self, parse_header: HeaderParser) -> DataFrame:
         """Every line but a file's first, with that one parsed as ``_header`` and its own ``_position``."""
 
@@ -57,8 +60,8 @@ class FileArchive:
         origin = F.col("file_path").alias("_file_path"), F.col("landed_at").alias("_landed_at")
         return self.files.select(*origin, *columns)
 
-    def first_lines(self) -> DataFrame:
-        """The files that have a line, with the first one as ``_text``."""
+    def headers(self) -> DataFrame:
+        """The files that have a line, with all their columns and the first line as ``_text``."""
         first = F.regexp_extract("file_text", _FILLED_LINE, 0)
         return with_computed(self.files, _text=first).where(F.col("_text") != "")
 
@@ -195,6 +198,14 @@ class Folder:
         streams = [self._filled(reader.load(path)).select(*self._origin, "value") for path in self._paths]
         return reduce(DataFrame.union, streams).withColumnRenamed("value", "_text")
 
+    def headers(self) -> DataFrame:
+        small, are_all = self._small_files()
+        headers = small.headers().select("_text")
+        if are_all:
+            return headers
+        _, splits = self._large_files(self._filled(self._scan()))
+        return headers.union(splits.dropDuplicates(["_file_path"]).select("first_text"))
+
     def lines_under_header(self, parse_header: HeaderParser) -> DataFrame:
         small, are_all = self._small_files()
         lines = small.lines_under_header(parse_header)

@@ -1,6 +1,7 @@
 """The few file system operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,21 +17,31 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match ``pattern``, in order."""
+def glob_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths under ``folder`` that match ``pattern``, from the last in alphabetical order to the first."""
     file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
-
-
-def make_folder(spark: SparkSession, path: str, remove_on_exit: bool = False) -> str:
-    """Create a new folder and return its full URI; refuse to take over one that exists."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    if remove_on_exit:
-        file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    for status in reversed(file_system.globStatus(location) or []):
+        yield status.getPath().toString()
+
+
+class NewFolder:
+    """A folder that did not exist until now. Only such a folder can be removed, and only through this object."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+        self.uri: str = self._file_system.makeQualified(self._location).toString()
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

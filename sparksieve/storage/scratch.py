@@ -7,7 +7,9 @@ cheaper, but inherits the size estimate of its plan, which multiplies with every
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from sparksieve.storage import paths
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets a temporary one if it has none."""
@@ -30,9 +34,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a folder of a new name under ``spark.checkpoint.dir``. It lasts until the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    return paths.make_folder(spark, path, remove_on_exit=True)
+    """Make a folder of a new name under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends or, outside any, until the application does.
+    """
+    folder = paths.NewFolder(spark, f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    folder.remove_on_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are saved inside the block when it ends, so that a long job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

@@ -21,6 +21,12 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     return MEGABYTE // 4 < estimated_bytes(scan) < core_count(scan) * 32 * MEGABYTE
 
 
+def partition_count(scan: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a small scan. Spark does not merge those of a cached plan."""
+    most = int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(core_count(scan), estimated_bytes(scan) // MEGABYTE))
+
+
 def pack_small_files(rows: DataFrame, file_bytes: int) -> DataFrame:
     """Give each task a few megabytes at least. Spark starts one for every 32 files, however small they are."""
     return rows.coalesce(min(max(core_count(rows), file_bytes // (4 * MEGABYTE)), _MAX_TASKS))

@@ -28,6 +28,8 @@ from sparksieve.storage.scratch import write_parquet
 from sparksieve.storage.sizing import estimated_bytes
 
 _FULL = ".full"
+_NUMBER_DIGITS = 10
+_NARROWING_RATIO = 10
 
 
 @dataclass(frozen=True)
@@ -69,15 +71,21 @@ class Store:
         self.path = str(path).rstrip("/")
         self.max_parts = max_parts
 
+    def _newest_first(self, pattern: str) -> Iterator[str]:
+        return paths.glob_backwards(self.spark, self.path, f"{'[0-9]' * _NUMBER_DIGITS}-{pattern}")
+
     def has(self, name: str) -> bool:
         """Whether a commit of this name was completed."""
-        return bool(paths.glob(self.spark, self.path, "[0-9]" * 10 + "-" + paths.escape_glob(name)))
+        return any(self._newest_first(paths.escape_glob(name)))
 
     def parts(self, table: Table) -> list[str]:
         """The folders that make up a table now, oldest first. Its other folders may be deleted."""
-        found = paths.glob(self.spark, self.path, f"[0-9]*/{{{table.name},{table.name}{_FULL}}}")
-        last_full = max((index for index, path in enumerate(found) if path.endswith(_FULL)), default=0)
-        return found[last_full:]
+        found = []
+        for folder in self._newest_first(f"*/{{{table.name},{table.name}{_FULL}}}"):
+            found.append(folder)
+            if folder.endswith(_FULL):
+                break
+        return found[::-1]
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """A table as it is now; later commits don't change the result.
@@ -96,23 +104,23 @@ class Store:
         return table.combine(parts).select(*map(quoted, table.schema.names))
 
     def unknown(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not in a table. If it is the larger side, it is narrowed to their keys first."""
+        """The rows whose key is not in a table. A table far larger than they are is narrowed to their keys first."""
         if not self.parts(table):
             return rows
         stored = self.read(table)
-        if estimated_bytes(rows) < estimated_bytes(stored):
+        if _NARROWING_RATIO * estimated_bytes(rows) < estimated_bytes(stored):
             stored = self.read(table, matching=rows.select(*table.key))
         return rows.join(stored, list(table.key), "left_anti")
 
     @contextmanager
     def commit(self, name: str | None = None) -> Iterator["Commit"]:
         """Collect writes, at most one per table, and make them visible when the block ends."""
-        pending = paths.make_folder(self.spark, f"{self.path}/_pending-{uuid.uuid4().hex}")
+        pending = paths.NewFolder(self.spark, f"{self.path}/_pending-{uuid.uuid4().hex}").uri
         commit = Commit(self, name or uuid.uuid4().hex, pending)
         yield commit
-        done = paths.glob(self.spark, self.path, "[0-9]*")
-        number = int(done[-1].rsplit("/", 1)[1][:10]) + 1 if done else 1
-        paths.rename(self.spark, pending, f"{self.path}/{number:010d}-{commit.name}")
+        newest = next(self._newest_first("*"), None)
+        number = int(newest.rpartition("/")[2][:_NUMBER_DIGITS]) + 1 if newest else 1
+        paths.rename(self.spark, pending, f"{self.path}/{number:0{_NUMBER_DIGITS}d}-{commit.name}")
 
 
 class Commit:

@@ -4,14 +4,14 @@ After a stop, Spark hands over the unfinished batch again, with the same rows. E
 gets a name that is the same on every attempt, under which topics and stores accept it only once.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sparksieve.sources.topics import Topic
+from sparksieve.storage.scratch import scratch_scope
 from sparksieve.storage.store import Commit, Store
 
 
@@ -34,7 +34,8 @@ def for_each_batch(stream: DataFrame, schedule: Schedule, process: Callable[[Dat
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("cannot tell which query a batch belongs to; is PYSPARK_PIN_THREAD off?")
-        process(batch, f"{query_id}-{batch_id}")
+        with scratch_scope():
+            process(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process_named).trigger(**trigger)
@@ -61,12 +62,3 @@ def maintain(
                 update(batch, commit)
 
     return for_each_batch(stream, schedule, commit_once)
-
-
-@contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors while a batch writes it to several places."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()

@@ -1,5 +1,6 @@
 """Passing each payload of a topic on only once. Batches must arrive in the topic's order."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,18 +10,26 @@ from pyspark.sql.types import StructType
 
 from sparksieve.functions.times import DAY, micros
 from sparksieve.jobs.ledger import LEDGER, record_digests
-from sparksieve.operators.payloads import first_occurrences, once_per_period, with_digest
+from sparksieve.operators.payloads import first_occurrences, messages_at, once_per_period, with_digest
 from sparksieve.schemas import BINARY, TIMESTAMP, record
 from sparksieve.sources.topics import Topic
+from sparksieve.storage.scratch import save, save_measured
 from sparksieve.storage.store import Commit, Store, Table
-from sparksieve.streaming.batches import Schedule, for_each_batch, maintain, persisted
+from sparksieve.streaming.batches import Schedule, for_each_batch, maintain
 from sparksieve.streaming.relay import publish_as_avro
 
 HELD_BACK = Table("held_back", record(digest=BINARY, arrived_at=TIMESTAMP))
 
 
-def _new_messages(batch: DataFrame, store: Store) -> DataFrame:
-    return store.unknown(LEDGER, first_occurrences(with_digest(batch)))
+def _pass_new_payloads(
+    messages: DataFrame, store: Store, schedule: Schedule, pass_on: Callable[[DataFrame, Commit], None]
+) -> StreamingQuery:
+    def update(batch: DataFrame, commit: Commit) -> None:
+        new = save(store.unknown(LEDGER, first_occurrences(batch)))
+        pass_on(messages_at(batch, new), commit)
+        record_digests(commit, new)
+
+    return maintain(messages, store, schedule, update)
 
 
 def deduplicate(messages: DataFrame, output: Topic, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -28,13 +37,7 @@ def deduplicate(messages: DataFrame, output: Topic, store: Store, schedule: Sche
 
     The ledger outlives the checkpoint, so reading the whole topic again passes nothing twice.
     """
-
-    def update(batch: DataFrame, commit: Commit) -> None:
-        with persisted(_new_messages(batch, store)) as new:
-            output.publish(new, commit.name)
-            record_digests(commit, new)
-
-    return maintain(messages, store, schedule, update)
+    return _pass_new_payloads(messages, store, schedule, lambda new, commit: output.publish(new, commit.name))
 
 
 def deduplicate_to_avro(
@@ -42,12 +45,10 @@ def deduplicate_to_avro(
 ) -> StreamingQuery:
     """``deduplicate`` JSON messages and publish them as Avro; each invalid payload is quarantined once."""
 
-    def update(batch: DataFrame, commit: Commit) -> None:
-        with persisted(_new_messages(batch, store)) as new:
-            publish_as_avro(new.drop("digest"), schema, output, commit)
-            record_digests(commit, new)
+    def convert(new: DataFrame, commit: Commit) -> None:
+        publish_as_avro(new, schema, output, commit)
 
-    return maintain(messages, store, schedule, update)
+    return _pass_new_payloads(messages, store, schedule, convert)
 
 
 def deduplicate_in_state(messages: DataFrame, output: Topic, schedule: Schedule) -> StreamingQuery:
@@ -58,10 +59,8 @@ def deduplicate_in_state(messages: DataFrame, output: Topic, schedule: Schedule)
     """
 
     def publish(new: DataFrame, name: str) -> None:
-        with persisted(new):
-            # The state advances only if the batch is computed, even when its messages are already published.
-            new.count()
-            output.publish(new, name)
+        # The state advances only if the batch is computed, even when its messages are already published.
+        output.publish(save(new), name)
 
     return for_each_batch(with_digest(messages).dropDuplicates(["digest"]), schedule, publish)
 
@@ -76,14 +75,12 @@ def deduplicate_expiring(
 
     def update(batch: DataFrame, commit: Commit) -> None:
         held = store.read(HELD_BACK)
-        with (
-            persisted(with_digest(batch).select("digest", "arrived_at", "msg_seq")) as arrivals,
-            persisted(once_per_period(arrivals, held, period)) as passes,
-        ):
-            output.publish(batch.join(passes, "msg_seq", "left_semi"), commit.name)
-            now = arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-            if now is not None:
-                is_running = F.unix_micros("arrived_at") > now - micros(period)
-                commit.replace(HELD_BACK, held.unionByName(passes.drop("msg_seq")).where(is_running))
+        arrivals = with_digest(batch).select("digest", "arrived_at", "msg_seq")
+        arrivals, now = save_measured(arrivals, F.max(F.unix_micros("arrived_at")))
+        if now is not None:
+            passes = save(once_per_period(arrivals, held, period))
+            output.publish(messages_at(batch, passes), commit.name)
+            is_running = F.unix_micros("arrived_at") > now - micros(period)
+            commit.replace(HELD_BACK, held.unionByName(passes.drop("msg_seq")).where(is_running))
 
     return maintain(messages, store, schedule, update)

@@ -13,8 +13,9 @@ from sparksieve.operators.messages import read_avro_messages, read_json_messages
 from sparksieve.operators.relational import first_per_key
 from sparksieve.operators.ridership import with_table_names
 from sparksieve.schemas import LONG, STOP, STOP_MESSAGE, STRING, TIMESTAMP, record
+from sparksieve.storage.scratch import save
 from sparksieve.storage.store import Commit, Store, Table
-from sparksieve.streaming.batches import Schedule, maintain, persisted
+from sparksieve.streaming.batches import Schedule, maintain
 
 QUARTER_HOUR = timedelta(minutes=15)
 _DELIVERED_STOP = StructType([*record(msg_seq=LONG, arrived_at=TIMESTAMP), *STOP])
@@ -67,10 +68,10 @@ def track_ridership(
             commit.append(REJECTED_TEXT, rejected_messages(parsed))
             stops = with_table_names(parsed.success_with("msg_seq", "arrived_at"))
             firsts = first_per_key(stops, ["event_uuid"], "msg_seq")
-            with persisted(store.unknown(COUNTED_EVENTS, firsts)) as new:
-                commit.upsert(RIDERSHIP, new.withColumns(totals))
-                commit.upsert(COUNTED_EVENTS, new)
-                commit.append(LATE_STOPS, new.where(is_late))
+            new = save(store.unknown(COUNTED_EVENTS, firsts))
+        commit.upsert(RIDERSHIP, new.withColumns(totals))
+        commit.upsert(COUNTED_EVENTS, new)
+        commit.append(LATE_STOPS, new.where(is_late))
 
     return maintain(messages, store, schedule, update)
 

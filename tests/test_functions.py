@@ -143,7 +143,9 @@ def test_xml_repairs_mend_syntax_and_never_guess_a_value(spark):
     expected = {
         '<book id="5" disk" by="it\'s"></book>': '<book id="5&quot; disk" by="it\'s"></book>',
         "<book id='it's'></book>": "<book id='it&apos;s'></book>",
-        "<book><title>a & b &lt; <![CDATA[&]]></title></book>": "<book><title>a &amp; b &lt; <![CDATA[&]]></title></book>",
+        "<book><title>a & b &lt; <![CDATA[&]]></title></book>": (
+            "<book><title>a &amp; b &lt; <![CDATA[&]]></title></book>"
+        ),
         "<book><genre/><title>a</titel></book>": "<book><genre/><title>a</title></book>",
         "<book><title>a</title><price>12": "<book><title>a</title></book>",
         "<book><price>free</price></book>": None,

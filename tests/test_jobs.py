@@ -95,6 +95,7 @@ def test_merging_digests_again_changes_nothing(table, store):
 
 
 def test_new_companies_avoid_taken_ids_and_are_merged_once(spark, store, other_store):
+    # Made up for the test: one dispute and one corrupted line.
     lines = frame(spark, [(1, '{"source":"old","target":"new","type":"claim"}'), (2, "{")], SUIT_LINE)
     register = frame(spark, [(7, "old", None, None)], COMPANY)
     company_register.start_register(other_store, register, frame(spark, [], SUIT))

@@ -151,7 +151,8 @@ def test_a_rejected_header_names_its_missing_or_repeated_columns(folder):
 @pytest.mark.parametrize("whole_file_bytes", [0, 100])
 def test_a_byte_order_mark_is_no_part_of_the_header(folder, whole_file_bytes):
     source = folder("\ufeffid,title,description\n1,a,b", whole_file_bytes=whole_file_bytes)
-    assert rows(read_csv(source, BOOK_LINE, header=True).success) == [("1", "a", "b")]
+    for result in (read_csv(source, BOOK_LINE, header=True), read_mixed_csv(source)):
+        assert rows(result.success.select(*BOOK_LINE.names)) == [("1", "a", "b")]
 
 
 def test_large_csv_files_are_split_and_still_numbered(spark, tmp_path, folder, odd_tables):

@@ -1,12 +1,14 @@
 """Stores, topics and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from sparksieve.schemas import BINARY_MESSAGE, LONG, STRING, TEXT_MESSAGE, SchemaMismatch, record
 from sparksieve.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
-from sparksieve.storage.scratch import new_folder, save
+from sparksieve.storage.paths import NewFolder
+from sparksieve.storage.scratch import new_folder, save, scratch_scope
 from sparksieve.storage.store import Store, Table
 from tests.support.tables import assert_same_rows, frame, rows
 
@@ -78,6 +80,16 @@ def test_saved_results_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(folder.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_the_folders_made_inside_it(spark, tmp_path):
+    before = new_folder(spark, "before")
+    with scratch_scope():
+        inside = new_folder(spark, "inside")
+    folders = [before, inside, new_folder(spark, "after")]
+    assert [Path(folder.removeprefix("file:")).exists() for folder in folders] == [True, False, True]
+    with pytest.raises(FileExistsError):
+        NewFolder(spark, str(tmp_path))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
