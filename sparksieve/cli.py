@@ -1,7 +1,7 @@
 """Run sparksieve's jobs. A TOPIC is a folder or kafka://SERVERS/NAME; a STORE is a folder of tables."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -53,8 +53,11 @@ def _schema(args: Namespace) -> StructType | None:
     return StructType.fromDDL(args.schema) if args.schema else None
 
 
-def _reader_options(args: Namespace) -> dict[str, str]:
-    return dict(option.split("=", 1) for option in args.option)
+def _option(text: str) -> tuple[str, str]:
+    key, has_value, value = text.partition("=")
+    if not has_value:
+        raise ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
 
 
 def _store_load(spark: SparkSession, args: Namespace, load: ReadResult) -> None:
@@ -72,13 +75,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _load_json(spark: SparkSession, args: Namespace) -> None:
     """append JSON lines to a table, and the corrupt ones to the audit log"""
-    _store_load(spark, args, read_json(Folder(spark, *args.paths), _schema(args), **_reader_options(args)))
+    _store_load(spark, args, read_json(Folder(spark, *args.paths), _schema(args), **dict(args.option)))
 
 
 def _load_xml(spark: SparkSession, args: Namespace) -> None:
     """append XML elements to a table, and the corrupt ones to the audit log"""
     source = Folder(spark, *args.paths)
-    _store_load(spark, args, read_xml(source, _schema(args), row_tag=args.row_tag, **_reader_options(args)))
+    _store_load(spark, args, read_xml(source, _schema(args), row_tag=args.row_tag, **dict(args.option)))
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -143,11 +146,13 @@ def _hash(spark: SparkSession, args: Namespace) -> None:
 
 def _dedup(spark: SparkSession, args: Namespace) -> None:
     """pass each payload of a topic only once"""
+    if args.ledger and args.hours is not None:
+        raise SystemExit("--hours keeps no ledger, so it cannot start from one")
     incoming, output = open_topic(spark, args.source).stream(), open_topic(spark, args.target)
     store = Store(spark, args.store)
     if args.ledger and not store.parts(LEDGER):
         start_ledger(store, conform(spark.read.parquet(args.ledger), SEEN_DIGEST))
-    if args.hours:
+    if args.hours is not None:
         query = dedup.deduplicate_expiring(incoming, output, store, _schedule(args), timedelta(hours=args.hours))
     else:
         query = dedup.deduplicate(incoming, output, store, _schedule(args))
@@ -180,7 +185,7 @@ _ARGUMENTS = {
     "--store": {"required": True, "help": "the folder of the job's tables"},
     "--table": {"required": True, "help": "the table for the good rows"},
     "--schema": {"help": "such as 'id bigint, name string'; inferred if left out"},
-    "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "an option of Spark's reader"},
+    "--option": {"action": "append", "default": [], "type": _option, "help": "KEY=VALUE for Spark's reader"},
     "--row-tag": {"required": True, "help": "the element that is one row"},
     "--headers": {"choices": ["none", "same", "mixed", "typed"], "default": "none", "help": "how columns are bound"},
     "--infer-types": {"action": "store_true", "help": "without a schema, find types instead of using text"},

@@ -34,11 +34,10 @@ class CsvDialect:
         """The fields of ``text`` as written, quotes included, or null if it is not one record."""
         sep, quote = _escaped(self.sep), _escaped(self.quote)
         # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-        field = rf"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|[^{quote}{sep}]*+)"
+        field = rf"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|[^{quote}{sep}\r\n]*+)"
         fields = F.regexp_extract_all(F.concat(text, F.lit(self.sep)), F.lit(f"({field}){sep}"), 1)
-        return F.when(~text.contains(self.quote), F.split(text, sep)).when(
-            text.rlike(rf"\A{field}(?:{sep}{field})*+\z"), fields
-        )
+        is_plain = ~(text.contains(self.quote) | text.contains("\n") | text.contains("\r"))
+        return F.when(is_plain, F.split(text, sep)).when(text.rlike(rf"\A{field}(?:{sep}{field})*+\z"), fields)
 
     def unquote(self, field: Column) -> Column:
         """The text of a field of ``split``."""

@@ -19,12 +19,12 @@ def load_with_audit(store: Store, loads: Mapping[str, ReadResult]) -> dict[str,
     """Append each load's good rows to the table of its name, and all errors to ``AUDIT_LOG``.
 
     Every feed is parsed once, all errors of the run have one time, and the tables change together.
-    Returns the tables of good rows.
+    Returns the tables of good rows. A feed in which no field could be inferred gets none.
     """
     now = datetime.now(timezone.utc)
-    tables = {name: Table(name, load.success.schema) for name, load in loads.items()}
+    tables = {name: Table(name, load.success.schema) for name, load in loads.items() if load.success.columns}
     with ExitStack() as persisted, store.commit() as commit:
-        for name, load in loads.items():
-            commit.append(tables[name], persisted.enter_context(load).success)
+        for name, table in tables.items():
+            commit.append(table, persisted.enter_context(loads[name]).success)
         commit.append(AUDIT_LOG, reduce(DataFrame.union, [replace(load, time=now).errors for load in loads.values()]))
     return tables

@@ -24,6 +24,8 @@ HeaderParser = Callable[[Column], Column]
 _FILLED_LINE = r"(?<![^\r\n])[ \t]*+[^\r\n]++"
 _WHOLE_FILE_BYTES = 16 * MEGABYTE
 _NAME_CHUNK = 200
+# By default a file stream silently skips a file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 class FileSource(Protocol):
@@ -193,8 +195,8 @@ class Folder:
         return pack_small_files(lines, estimated_bytes(scan))
 
     def stream_lines(self) -> DataFrame:
-        """``lines`` as a stream that takes each file once, when it appears."""
-        reader = self._spark.readStream.options(**self._options).format("text")
+        """``lines`` as a stream that takes each file once, when it appears, however it is dated."""
+        reader = self._spark.readStream.format("text").option("maxFileAge", _ANY_FILE_AGE).options(**self._options)
         streams = [self._filled(reader.load(path)).select(*self._origin, "value") for path in self._paths]
         return reduce(DataFrame.union, streams).withColumnRenamed("value", "_text")
 

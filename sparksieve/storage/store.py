@@ -11,6 +11,7 @@ finds its commit's name knows that its work is done. Nothing is overwritten or d
 streaming checkpoint, a store needs atomic renames and has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -46,6 +47,10 @@ class Table:
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z]\w*", self.name):
+            raise ValueError(f"{self.name!r} is no table name: use a letter, then letters, digits or underscores")
+
     @classmethod
     def insert_only(cls, name: str, schema: StructType, *key: str) -> "Table":
         """A table that is only given rows whose key it lacks, so that there is nothing to merge."""

@@ -113,7 +113,7 @@ def csv_fields(text):
             value, state = "", "start"
         elif character == '"' and state != "bare":
             state, value = "quoted", value + '"' * (state == "closed")
-        elif character == '"' or state == "closed":
+        elif character in '"\r\n' or state == "closed":
             return None
         else:
             state, value = "bare", value + character

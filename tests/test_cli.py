@@ -42,6 +42,12 @@ def test_loads(run, stored, tmp_path, command, text):
     assert rows(stored("numbers")) == [(1,)] and stored("audit_log").count() == 1
 
 
+def test_a_wholly_corrupt_delivery_is_still_audited(run, stored, tmp_path):
+    (tmp_path / "input").write_text("{\nnot json")
+    run("load-json ~/input --store ~/store --table numbers")
+    assert stored("audit_log").count() == 2
+
+
 def test_watch_and_merge_books(run, stored, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "both").write_text('{"n": 1}\n<book id="b"></book>')

@@ -26,6 +26,11 @@ def test_a_commit_that_fails_changes_no_table(spark, tmp_path):
     assert not store.has("first") and store.read(LOG).isEmpty()
 
 
+def test_a_table_name_cannot_leave_its_commit():
+    with pytest.raises(ValueError, match="no table name"):
+        Table("../elsewhere", ENTRY)
+
+
 def test_commit_names_match_exactly(spark, tmp_path):
     store = Store(spark, tmp_path)
     with store.commit("job-10"):

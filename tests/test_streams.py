@@ -1,5 +1,6 @@
 """Streaming jobs give the same result when their input comes in batches and they crash in between."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -223,6 +224,8 @@ def test_a_watched_folder_has_every_file_once_in_both_tables(spark, rig):
     (landing / "a.json").write_text('{"id":1}\n{"id":')
     start().awaitTermination()
     (landing / "b.json").write_text('{"id":2}\n{"name"')
+    # A file that is moved into place keeps its date, which may be long past.
+    os.utime(landing / "b.json", (START.timestamp(), START.timestamp()))
     rig.crash(start, after_commit=False)
     rig.crash(start, after_commit=True)
     start().awaitTermination()
