@@ -150,7 +150,7 @@ def _dedup(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("--hours keeps no ledger, so it cannot start from one")
     incoming, output = open_topic(spark, args.source).stream(), open_topic(spark, args.target)
     store = Store(spark, args.store)
-    if args.ledger and not store.parts(LEDGER):
+    if args.ledger and not store.has_table(LEDGER):
         start_ledger(store, conform(spark.read.parquet(args.ledger), SEEN_DIGEST))
     if args.hours is not None:
         query = dedup.deduplicate_expiring(incoming, output, store, _schedule(args), timedelta(hours=args.hours))

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksieve.graph.edges import MAX_ITERATIONS, NotConverged, at_both_ends, both_ways, ends, links
+from sparksieve.graph.edges import MAX_ITERATIONS, NotConverged, both_ways, ends, links, relabelled
 from sparksieve.graph.in_task import label_partitions, weak_labels
 from sparksieve.operators.relational import where_present, with_group_facts
 from sparksieve.storage.scratch import save, save_counted
@@ -66,8 +66,7 @@ def _contract_until(
     steps = []
     for iteration in range(max_iterations):
         steps.append(save(both_ways(edges).groupBy("src").agg(choose(iteration)).toDF("id", "component")))
-        between_groups = at_both_ends(edges, steps[-1]).selectExpr("src_value AS src", "dst_value AS dst")
-        edges, count = save_counted(links(between_groups))
+        edges, count = save_counted(links(relabelled(edges, steps[-1])))
         if count <= max_links:
             return steps, edges
     raise NotConverged(f"components were still merging after {max_iterations} iterations")
@@ -111,17 +110,3 @@ def _by_stars(edges: DataFrame, max_iterations: int) -> DataFrame:
             centres = ends(edges).join(downward.toDF("id", "centre"), "id", "left")
             return centres.selectExpr("id", "coalesce(centre, id) AS component")
     raise NotConverged(f"components were still merging after {max_iterations} iterations")
-
-
-def relabel(labels: DataFrame, known_ends: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """The rows of ``labels`` that ``new_edges`` add or change; ``known_ends`` are their ends' labels so far.
-
-    Each known component stands in as its label, so the earlier edges are never needed again.
-    """
-    current = ends(new_edges).join(known_ends, "id", "left")
-    current = save(current.selectExpr("id", "coalesce(component, id) AS component", "component IS NULL AS is_new"))
-    between_groups = at_both_ends(new_edges, current.drop("is_new")).selectExpr("src_value AS src", "dst_value AS dst")
-    merged = connected_components(between_groups).toDF("component", "merged")
-    moved = labels.join(merged.where("component != merged"), "component")
-    added = current.where("is_new").drop("is_new").join(merged, "component")
-    return moved.unionByName(added).selectExpr("id", "merged AS component")

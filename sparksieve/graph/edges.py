@@ -46,3 +46,8 @@ def neighbour_counts(distinct_links: DataFrame) -> DataFrame:
 def at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Join ``values``, of an id and one more column, onto edges as ``src_value`` and ``dst_value``."""
     return edges.join(values.toDF("src", "src_value"), "src").join(values.toDF("dst", "dst_value"), "dst")
+
+
+def relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges between the labels of their ends; ``labels`` has an id and its label."""
+    return at_both_ends(edges, labels).selectExpr("src_value AS src", "dst_value AS dst")

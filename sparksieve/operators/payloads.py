@@ -4,9 +4,12 @@ A message is identified by the SHA-256 of its value alone: keys play no role and
 Wherever the payload itself is not needed, only its 32-byte digest is shuffled.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +47,19 @@ def first_occurrences(messages: DataFrame) -> DataFrame:
     return with_digest(messages).groupBy("digest").agg(F.min("msg_seq").alias("msg_seq"))
 
 
+def thin_repeats(digested: DataFrame) -> DataFrame:
+    """Keep one row of each digest per Arrow batch, so that a hot payload does not flood one task.
+
+    ``dropDuplicates`` on a stream shuffles every row, because it has no partial step as it has on a table.
+    """
+
+    def first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    return digested.mapInArrow(first_of_each_digest, digested.schema)
+
+
 def messages_at(messages: DataFrame, places: DataFrame) -> DataFrame:
     """The messages whose ``msg_seq`` is in ``places``. That key is unique, however hot a payload is."""
     return messages.join(places, "msg_seq", "left_semi")

@@ -1,7 +1,7 @@
 """How the accounts on an address follow each other in time.
 
 One gateway may carry a third of all logins, so nothing here orders an address's logins in one task.
-They are cut into slots of time, and only per-slot summaries are ever ordered by address.
+They are cut into slots of time, or thinned out before they are shuffled.
 """
 
 from datetime import timedelta
@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparksieve.functions.times import DAY, floor_div, micros, micros_between, slot_number
-from sparksieve.operators.relational import attach, where_present, with_group_facts
+from sparksieve.operators.relational import where_present, with_group_facts
 
 SWITCH_TIME = timedelta(minutes=5)
-SESSION_GAP = timedelta(minutes=30)
 
 
 def complete_logins(logins: DataFrame) -> DataFrame:
@@ -74,59 +73,17 @@ def shared_within_days(logins: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def login_activity(logins: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Logins as activity rows, in slots as long as ``gap``: no session can begin inside such a slot."""
-    return complete_logins(logins).select(
-        "ip",
-        slot_number("login_time", gap).alias("slot"),
-        "person_id",
-        F.col("login_time").alias("first_login"),
-        F.col("login_time").alias("last_login"),
-        F.lit(1).cast("long").alias("logins"),
-    )
-
-
-def merge_activity(activity: DataFrame) -> DataFrame:
-    """Fold activity rows into one per address, slot and account."""
-    return activity.groupBy("ip", "slot", "person_id").agg(
-        F.min("first_login").alias("first_login"),
-        F.max("last_login").alias("last_login"),
-        F.sum("logins").alias("logins"),
-    )
-
-
-def shared_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The sessions in which several accounts were active. A pause of more than ``gap`` ends a session."""
-    slots = activity.groupBy("ip", "slot").agg(
-        F.min("first_login").alias("start"),
-        F.max("last_login").alias("end"),
-        F.min("person_id").alias("low_id"),
-        F.max("person_id").alias("high_id"),
-    )
-    by_time = Window.partitionBy("ip").orderBy("slot")
-    goes_on = micros_between(F.lag("end").over(by_time), "start") <= micros(gap)
-    session = Window.partitionBy("ip", "session_start")
-    shared_slots = (
-        slots.withColumn("opening", F.when(goes_on, None).otherwise(F.col("start")))
-        .withColumn("session_start", F.max("opening").over(by_time))
-        .withColumn("is_shared", F.min("low_id").over(session) != F.max("high_id").over(session))
-        .where("is_shared")
-        .select("ip", "slot", "session_start")
-    )
-    return attach(activity, shared_slots, ["ip", "slot"]).groupBy("ip", "session_start").agg(
-        F.max("last_login").alias("session_end"),
-        F.sum("logins").alias("login_count"),
-        F.count_distinct("person_id").alias("account_count"),
-    )
-
-
 def first_uses(logins: DataFrame) -> DataFrame:
     """Each account's earliest login from each address."""
     return logins.groupBy("ip", "person_id").agg(F.min("login_time").alias("login_time"))
 
 
-def sharing_alerts(uses: DataFrame) -> DataFrame:
-    """From ``first_uses``, per address with several accounts: the first two, since when, and how many."""
+def sharing_alerts(uses: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Per address with several accounts: the first two, since when each has used it, and how many there are.
+
+    ``uses`` are ``first_uses`` that include each address's first two, and the ``account_count`` of its
+    rows in ``tallies`` adds up to its accounts. Spark keeps two uses per address and task before it shuffles.
+    """
     place = F.row_number().over(Window.partitionBy("ip").orderBy("login_time", "person_id"))
     is_first, is_second = F.col("place") == 1, F.col("place") == 2
     first_two = (
@@ -136,8 +93,9 @@ def sharing_alerts(uses: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(is_first, F.col("person_id"))).alias("first_id"),
             F.max(F.when(is_second, F.col("person_id"))).alias("second_id"),
+            F.min("login_time").alias("used_since"),
             F.max("login_time").alias("shared_since"),
         )
     )
-    counts = uses.groupBy("ip").agg(F.count("*").alias("account_count"))
+    counts = tallies.groupBy("ip").agg(F.sum("account_count").alias("account_count"))
     return first_two.join(counts.where("account_count > 1"), "ip")

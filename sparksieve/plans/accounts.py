@@ -18,6 +18,7 @@ from sparksieve.plans.workspace import Workspace
 from sparksieve.sources.tables import load_table, stream_table
 from sparksieve.storage.scratch import save, save_measured
 from sparksieve.streaming import logins as login_streams
+from sparksieve.streaming.sessions import SESSIONS, track_shared_sessions
 
 # Verdicts from this time on are held out to test the classifier.
 TEST_PERIOD_START = datetime(2025, 3, 24, tzinfo=timezone.utc)
@@ -164,7 +165,7 @@ def stream_shared_ip_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alerts on shared addresses, once their job has caught up with the logins."""
     workspace, logins = Workspace(spark), stream_table(spark, tables_dir, "logins")
     login_streams.alert_on_shared_addresses(logins, workspace.store, workspace.schedule()).awaitTermination()
-    return workspace.store.read(login_streams.ALERTS)
+    return workspace.store.read(login_streams.ALERTS).drop("used_since")
 
 
 def stream_new_ip_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,5 +179,5 @@ def stream_new_ip_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sessions in which several accounts used one address, once their job has caught up."""
     workspace, logins = Workspace(spark), stream_table(spark, tables_dir, "logins")
-    login_streams.track_shared_sessions(logins, workspace.store, workspace.schedule()).awaitTermination()
-    return workspace.store.read(login_streams.SESSIONS)
+    track_shared_sessions(logins, workspace.store, workspace.schedule()).awaitTermination()
+    return workspace.store.read(SESSIONS)

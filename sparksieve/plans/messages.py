@@ -25,8 +25,8 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "raw_messages")
 
 
-def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "raw_messages")
+def _message_stream(spark: SparkSession, tables_dir: str, ordered: bool = False) -> DataFrame:
+    return stream_table(spark, tables_dir, "raw_messages", ordered=ordered)
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def daily_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first message of each payload that the ledger does not know, as the deduplication job publishes it."""
     workspace = Workspace(spark)
-    output, messages = workspace.topic("unique"), _message_stream(spark, tables_dir)
+    output, messages = workspace.topic("unique"), _message_stream(spark, tables_dir, ordered=True)
     start_ledger(workspace.store, _ledger(spark, tables_dir))
     dedup.deduplicate(messages, output, workspace.store, workspace.schedule()).awaitTermination()
     return _readable(output.read())
@@ -146,7 +146,7 @@ def stream_dedup_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_expiring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages that pass when each payload is held back for 24 hours after it has passed."""
     workspace = Workspace(spark)
-    output, messages = workspace.topic("throttled"), _message_stream(spark, tables_dir)
+    output, messages = workspace.topic("throttled"), _message_stream(spark, tables_dir, ordered=True)
     dedup.deduplicate_expiring(messages, output, workspace.store, workspace.schedule()).awaitTermination()
     return output.read().select("msg_seq", "arrived_at", "msg_value")
 

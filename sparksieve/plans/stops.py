@@ -98,7 +98,7 @@ def stream_stops_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedup_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Avro topic of the job that drops redelivered JSON messages and validates the rest."""
-    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True)
+    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True, ordered=True)
     output = workspace.topic("avro", BINARY_MESSAGE)
     deduplicate_to_avro(messages, STOP_MESSAGE, output, workspace.store, workspace.schedule()).awaitTermination()
     return output.read().select("msg_seq", _key_hex(), _avro_hex())
@@ -106,7 +106,7 @@ def stream_dedup_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_line_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarter-hour totals of each line, once their job has caught up with the JSON topic."""
-    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True)
+    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True, ordered=True)
     stop_streams.track_ridership(messages, workspace.store, workspace.schedule()).awaitTermination()
     return workspace.store.read(stop_streams.RIDERSHIP)
 

@@ -5,27 +5,52 @@ occupy all cores by itself is then dealt out to them; a larger one is never shuf
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sparksieve.schemas import TABLES, conform
 from sparksieve.storage.paths import escape_glob
-from sparksieve.storage.sizing import core_count, leaves_cores_idle
+from sparksieve.storage.sizing import MEGABYTE, core_count, leaves_cores_idle
+
+# How much of a backlog one micro-batch takes on, so that a failure repeats only minutes of work.
+BATCH_BYTES_PER_CORE = 1024 * MEGABYTE
 
 
 def _deal_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(core_count(rows), *rows.columns[:2])
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table, checked against its declared schema."""
-    stored = spark.read.parquet(f"{tables_dir}/{name}.parquet")
-    rows = conform(stored, TABLES[name])
+def read_parquet(spark: SparkSession, path: str, schema: StructType, spread: bool = False) -> DataFrame:
+    """Read a Parquet file or folder, checked against a declared schema."""
+    stored = spark.read.parquet(escape_glob(path))
+    rows = conform(stored, schema)
     return _deal_out(rows) if spread and leaves_cores_idle(stored) else rows
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table in place as a stream: first all that it holds, then any file that is added."""
-    stored = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, spread: bool = False, ordered: bool = False
+) -> DataFrame:
+    """Read a Parquet file or folder in place as a stream: first all that it holds, then any file that is added.
+
+    A backlog comes in batches of a bounded size. Its files are in no particular order, though, so a job
+    that needs earlier rows before later ones asks for ``ordered`` and gets the backlog in one batch.
+    """
+    stored = spark.read.parquet(escape_glob(path))
+    reader = spark.readStream.schema(stored.schema)
+    if not ordered:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * core_count(stored))
     # A file stream needs a folder or a glob, and a table may be a single file.
-    pattern = f"{escape_glob(str(tables_dir))}/{{{name}.parquet}}"
-    rows = conform(spark.readStream.schema(stored.schema).parquet(pattern), TABLES[name])
+    folder, slash, name = escape_glob(path).rstrip("/").rpartition("/")
+    rows = conform(reader.parquet(f"{folder}{slash}{{{name}}}"), schema)
     return _deal_out(rows) if spread and leaves_cores_idle(stored) else rows
+
+
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """``read_parquet`` for one of the declared tables."""
+    return read_parquet(spark, f"{tables_dir}/{name}.parquet", TABLES[name], spread)
+
+
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, spread: bool = False, ordered: bool = False
+) -> DataFrame:
+    """``stream_parquet`` for one of the declared tables."""
+    return stream_parquet(spark, f"{tables_dir}/{name}.parquet", TABLES[name], spread, ordered)

@@ -4,19 +4,27 @@ A message is a row of ``msg_seq`` (its place in the topic), ``msg_key`` (bytes),
 bytes) and ``arrived_at``.
 """
 
-from typing import Protocol
+from typing import NamedTuple, Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparksieve.schemas import TEXT_MESSAGE, conform
+from sparksieve.schemas import TEXT_MESSAGE
 from sparksieve.storage.paths import escape_glob
 from sparksieve.storage.store import Store, Table
 
 _KAFKA_PARTITION_BITS = 16
 
 
+class Publication(NamedTuple):
+    """Messages that were published together, and the name under which they were."""
+
+    name: str
+    messages: DataFrame
+
+
 class Topic(Protocol):
     """What the streaming jobs read from and publish to."""
 
@@ -29,6 +37,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, name: str | None = None) -> None:
         """Append messages. ``name`` identifies them, so that a retry can be told from new ones."""
 
+    def last_publication(self) -> Publication | None:
+        """What was published last, if the topic can tell."""
+
 
 class FolderTopic:
     """A topic in a shared folder. Each publication appears whole and, if it is named, only once."""
@@ -46,7 +57,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, name: str | None = None) -> None:
         """Append messages. New ones get a place and a time; forwarded ones keep those they have."""
-        if name and self._store.has(name):
+        if name and self._store.has_commit(name):
             return
         lacking = set(self._table.schema.names) - set(messages.columns)
         if "msg_seq" in lacking:
@@ -54,12 +65,17 @@ class FolderTopic:
         if "arrived_at" in lacking:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
         with self._store.commit(name) as commit:
-            commit.append(self._table, conform(messages, self._table.schema))
+            commit.append(self._table, messages)
+
+    def last_publication(self) -> Publication | None:
+        part = next(self._store.parts(self._table), None)
+        if part is None:
+            return None
+        return Publication(self._store.commits()[part.since], self._store.scan(self._table, part))
 
     def _next_place(self) -> int:
-        reader = self._store.spark.read.schema(self._table.schema)
-        for folder in reversed(self._store.parts(self._table)):
-            last = reader.parquet(escape_glob(folder)).agg(F.max("msg_seq")).first()[0]
+        for part in self._store.parts(self._table):
+            (last,) = self._store.scan(self._table, part).agg(F.max("msg_seq")).first()
             if last is not None:
                 return last + 1
         return 0
@@ -81,31 +97,40 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 class KafkaTopic:
-    """A Kafka topic, through the ``spark-sql-kafka`` package. That sink delivers at least once."""
+    """A Kafka topic, through the ``spark-sql-kafka`` package and with its ``options``. It delivers at least once."""
 
     def __init__(
-        self, spark: SparkSession, servers: str, topic: str, schema: StructType = TEXT_MESSAGE, **options: str
+        self, spark: SparkSession, servers: str, name: str, schema: StructType = TEXT_MESSAGE, **options: str
     ) -> None:
+        self.name = name
+        self.options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest", **options}
         self._spark = spark
-        self._topic = topic
         self._schema = schema
-        self._options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest", **options}
 
     def read(self) -> DataFrame:
-        records = self._spark.read.load(format="kafka", subscribe=self._topic, **self._options)
+        records = self._spark.read.load(format="kafka", subscribe=self.name, **self.options)
         return from_kafka_records(records, self._schema)
 
     def stream(self) -> DataFrame:
-        records = self._spark.readStream.load(format="kafka", subscribe=self._topic, **self._options)
+        records = self._spark.readStream.load(format="kafka", subscribe=self.name, **self.options)
         return from_kafka_records(records, self._schema)
 
     def publish(self, messages: DataFrame, name: str | None = None) -> None:
-        to_kafka_records(messages).write.save(format="kafka", topic=self._topic, **self._options)
+        to_kafka_records(messages).write.save(format="kafka", topic=self.name, **self.options)
+
+    def last_publication(self) -> None:
+        """Kafka does not record which messages were published together."""
 
 
 def open_topic(spark: SparkSession, address: str, schema: StructType = TEXT_MESSAGE) -> Topic:
-    """The topic at ``kafka://<servers>/<topic>``, or in the folder of any other address."""
-    if address.startswith("kafka://"):
-        servers, _, topic = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(spark, servers, topic, schema)
-    return FolderTopic(spark, address, schema)
+    """The topic at ``kafka://<servers>/<topic>``, or in the folder of any other address.
+
+    A Kafka address may end in options of the connector, such as ``?maxOffsetsPerTrigger=1000000``.
+    """
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, address, schema)
+    location, _, options = address.removeprefix("kafka://").partition("?")
+    servers, _, name = location.partition("/")
+    if not servers or not name:
+        raise ValueError(f"{address!r} is not kafka://<servers>/<topic>")
+    return KafkaTopic(spark, servers, name, schema, **dict(parse_qsl(options)))

@@ -1,14 +1,17 @@
 """The few file system operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import re
-from collections.abc import Iterator
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,11 +20,22 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def glob_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The paths under ``folder`` that match ``pattern``, from the last in alphabetical order to the first."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in ``folder`` that match a glob pattern; none if there is no such folder."""
     file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    for status in reversed(file_system.globStatus(location) or []):
-        yield status.getPath().toString()
+    found = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not found:
+        return []
+    # Fetching the paths one by one would take a round trip to the JVM for each.
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(found).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0"))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 class NewFolder:
@@ -42,10 +56,3 @@ class NewFolder:
         """Remove the folder now."""
         self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder another path."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")

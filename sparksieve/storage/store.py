@@ -1,14 +1,15 @@
 """The Parquet tables that a job maintains, changed all at once or not at all.
 
-Everything that a load or micro-batch writes goes into one hidden folder, which is then renamed into
-place::
+A load has to write its good rows and its errors together, and a stream job its result and what it
+remembers. So everything that a load or micro-batch writes goes into one hidden folder, which is then
+renamed into place::
 
-    <store>/0000000001-<commit name>/<table>/          rows added by that commit
-    <store>/0000000002-<commit name>/<table>.full/     the whole table as of that commit
+    <store>/0000000007-<commit name>/<table>/            the rows of that commit
+    <store>/0000000008-<commit name>/<table>.since-5/    the rows of commits 5 to 8, merged
 
-So a job that is stopped halfway leaves nothing behind that a reader would see, and a job that
-finds its commit's name knows that its work is done. Nothing is overwritten or deleted. Like a
-streaming checkpoint, a store needs atomic renames and has one writer at a time.
+A job that is stopped halfway leaves nothing behind that a reader would see, and a job that finds its
+commit's name knows that its work is done. Nothing that was committed is overwritten or deleted. Like
+a streaming checkpoint, a store needs atomic renames and has one writer at a time.
 """
 
 import re
@@ -17,20 +18,28 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparksieve.functions.columns import quoted
 from sparksieve.schemas import conform
 from sparksieve.storage import paths
-from sparksieve.storage.scratch import write_parquet
+from sparksieve.storage.scratch import save_counted, write_parquet
 from sparksieve.storage.sizing import estimated_bytes
 
-_FULL = ".full"
+# The most 64-bit key hashes that a lookup broadcasts.
+MAX_BROADCAST_KEYS = 2_000_000
+# Counting a lookup's keys pays off once the table is this many times as large as they are.
+_SCREENING_RATIO = 10
 _NUMBER_DIGITS = 10
-_NARROWING_RATIO = 10
+_SINCE = ".since-"
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another job changed a store while this one was working from its earlier state."""
 
 
 @dataclass(frozen=True)
@@ -39,7 +48,7 @@ class Table:
 
     ``merge`` folds any mix of stored and new rows into the table's rows, and must give the same
     answer in whatever portions it gets them. Without it, the rows upserted for a ``key`` replace
-    all earlier rows of that key.
+    all earlier rows of that key, and without either, rows are simply added.
     """
 
     name: str
@@ -62,70 +71,112 @@ class Table:
             return parts[0]
         if self.merge:
             return self.merge(reduce(DataFrame.unionByName, parts))
+        if not self.key:
+            return reduce(DataFrame.unionByName, parts)
         numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
         rank = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))
         rows = reduce(DataFrame.unionByName, numbered).withColumn("_rank", rank)
         return rows.where("_rank = 1").drop("_part", "_rank")
 
 
+class Part(NamedTuple):
+    """A folder with a table's rows from the commit numbered ``since`` up to its own."""
+
+    folder: str
+    since: int
+
+
+def _screened(parts: list[DataFrame], keys: DataFrame) -> list[DataFrame]:
+    """Drop rows that cannot have one of ``keys`` during the scan, so that a large table is not shuffled for a few."""
+    if sum(map(estimated_bytes, parts)) < _SCREENING_RATIO * estimated_bytes(keys):
+        return parts
+    key_hash = F.xxhash64(*[F.col(name).cast(parts[0].schema[name].dataType) for name in keys.columns])
+    hashes, count = save_counted(keys.select(key_hash.alias("_key_hash")).distinct())
+    if count > MAX_BROADCAST_KEYS:
+        return parts
+    return [part.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi") for part in parts]
+
+
 class Store:
-    """A folder of tables. An upserted table is rewritten once it has ``max_parts`` pieces."""
+    """A folder of tables. The newer parts of an upserted table are merged once it has ``max_parts``."""
 
     def __init__(self, spark: SparkSession, path: str, max_parts: int = 16) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.max_parts = max_parts
 
-    def _newest_first(self, pattern: str) -> Iterator[str]:
-        return paths.glob_backwards(self.spark, self.path, f"{'[0-9]' * _NUMBER_DIGITS}-{pattern}")
+    def commits(self) -> dict[int, str]:
+        """The names of the completed commits by their number, oldest first."""
+        folders = paths.list_names(self.spark, self.path, "[0-9]" * _NUMBER_DIGITS + "-*")
+        return {int(number): name for number, _, name in (folder.partition("-") for folder in folders)}
 
-    def has(self, name: str) -> bool:
+    def has_commit(self, name: str) -> bool:
         """Whether a commit of this name was completed."""
-        return any(self._newest_first(paths.escape_glob(name)))
-
-    def parts(self, table: Table) -> list[str]:
-        """The folders that make up a table now, oldest first. Its other folders may be deleted."""
-        found = []
-        for folder in self._newest_first(f"*/{{{table.name},{table.name}{_FULL}}}"):
-            found.append(folder)
-            if folder.endswith(_FULL):
-                break
-        return found[::-1]
-
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        return name in self.commits().values()
+
+    def has_table(self, table: Table) -> bool:
+        """Whether any commit has written to a table."""
+        return any(self.parts(table))
+
+    def _folder(self, number: int, name: str) -> str:
+        return f"{self.path}/{number:0{_NUMBER_DIGITS}d}-{name}"
+
+    def parts(self, table: Table) -> Iterator[Part]:
+        """The folders that make up a table now, newest first. Its other folders may be deleted."""
+        part = None
+        for number, name in reversed(self.commits().items()):
+            if part and number >= part.since:
+                continue
+            commit = self._folder(number, name)
+            if found := paths.list_names(self.spark, commit, f"{table.name}{{,{_SINCE}*}}"):
+                part = Part(f"{commit}/{found[-1]}", int(found[-1].partition(_SINCE)[2] or number))
+                yield part
+
+    def scan(self, table: Table, *parts: Part) -> DataFrame:
+        """The rows in some parts of a table, as they were written."""
+        return self.spark.read.schema(table.schema).parquet(*[paths.escape_glob(part.folder) for part in parts])
+
+    def read(self, table: Table, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """A table as it is now; later commits don't change the result.
 
-        ``matching`` has some of the key's columns and restricts the result to their values. It applies
-        before anything is shuffled, so a small batch can look its keys up in a large table.
+        ``matching`` keeps the rows that equal one of its own in the columns that it has, and ``where``
+        those that meet a condition. Both apply before the parts are merged, so that a small batch can
+        look its keys up in a large table. They must keep all stored rows that a wanted row is merged from.
         """
-        folders = [paths.escape_glob(folder) for folder in self.parts(table)]
-        reader = self.spark.read.schema(table.schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        combines = table.key or table.merge
-        parts = [reader.parquet(folder) for folder in folders] if combines else [reader.parquet(*folders)]
+        parts = list(self.parts(table))[::-1]
+        if not parts:
+            return self.scan(table).limit(0)
+        scans = [self.scan(table, part) for part in parts] if table.key or table.merge else [self.scan(table, *parts)]
+        if where is not None:
+            scans = [scan.where(where) for scan in scans]
         if matching is not None:
-            parts = [part.join(matching, matching.columns, "left_semi") for part in parts]
-        return table.combine(parts).select(*map(quoted, table.schema.names))
+            scans = [scan.join(matching, matching.columns, "left_semi") for scan in _screened(scans, matching)]
+        return table.combine(scans).select(*map(quoted, table.schema.names))
 
     def unknown(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not in a table. A table far larger than they are is narrowed to their keys first."""
-        if not self.parts(table):
+        """The rows whose key is not in a table."""
+        parts = list(self.parts(table))
+        if not parts:
             return rows
-        stored = self.read(table)
-        if _NARROWING_RATIO * estimated_bytes(rows) < estimated_bytes(stored):
-            stored = self.read(table, matching=rows.select(*table.key))
+        (stored,) = _screened([self.scan(table, *parts)], rows.select(*table.key))
         return rows.join(stored, list(table.key), "left_anti")
 
     @contextmanager
     def commit(self, name: str | None = None) -> Iterator["Commit"]:
         """Collect writes, at most one per table, and make them visible when the block ends."""
-        pending = paths.NewFolder(self.spark, f"{self.path}/_pending-{uuid.uuid4().hex}").uri
-        commit = Commit(self, name or uuid.uuid4().hex, pending)
-        yield commit
-        newest = next(self._newest_first("*"), None)
-        number = int(newest.rpartition("/")[2][:_NUMBER_DIGITS]) + 1 if newest else 1
-        paths.rename(self.spark, pending, f"{self.path}/{number:0{_NUMBER_DIGITS}d}-{commit.name}")
+        name = name or uuid.uuid4().hex
+        if not re.fullmatch(r"[\w.-]+", name):
+            raise ValueError(f"{name!r} is no commit name: use letters, digits, dots, hyphens or underscores")
+        last = max(self.commits(), default=0)
+        pending = paths.NewFolder(self.spark, f"{self.path}/_pending-{uuid.uuid4().hex}")
+        try:
+            yield Commit(self, name, pending.uri)
+            if max(self.commits(), default=0) != last:
+                raise ConcurrentCommit(f"another job has written to {self.path}; run this one again")
+            paths.rename(self.spark, pending.uri, self._folder(last + 1, name))
+        except Exception:
+            pending.remove()
+            raise
 
 
 class Commit:
@@ -136,20 +187,29 @@ class Commit:
         self._store = store
         self._folder = folder
 
-    def _write(self, table: Table, rows: DataFrame, suffix: str) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> DataFrame:
         return write_parquet(conform(rows, table.schema), f"{self._folder}/{table.name}{suffix}")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        return self._write(table, rows, "")
+        return self._write(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, _FULL)
+        return self._write(table, rows, f"{_SINCE}0")
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Merge rows into a table. As a rule only they are written, and reading does the merge."""
-        written = self.append(table, table.merge(rows) if table.merge else rows)
-        if len(self._store.parts(table)) >= self._store.max_parts:
-            self.replace(table, table.combine([self._store.read(table), written]))
+        written = self._write(table, table.merge(rows) if table.merge else rows)
+        parts = list(self._store.parts(table))[::-1]
+        if len(parts) >= self._store.max_parts:
+            self._merge_newer_parts(table, parts, written)
         return written
+
+    def _merge_newer_parts(self, table: Table, parts: list[Part], written: DataFrame) -> None:
+        """A part is rewritten only when the later ones have outgrown it, so small batches never rewrite the bulk."""
+        scans = [*[self._store.scan(table, part) for part in parts], written]
+        sizes = [estimated_bytes(scan) for scan in scans]
+        outgrown = (index for index in range(len(parts)) if sizes[index] <= sum(sizes[index + 1 :]))
+        first = next(outgrown, len(parts) - 1)
+        self._write(table, table.combine(scans[first:]), f"{_SINCE}{parts[first].since}")

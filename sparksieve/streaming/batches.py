@@ -6,6 +6,7 @@ gets a name that is the same on every attempt, under which topics and stores acc
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,8 @@ from sparksieve.sources.topics import Topic
 from sparksieve.storage.scratch import scratch_scope
 from sparksieve.storage.store import Commit, Store
 
+Update = Callable[[DataFrame, Commit], None]
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -47,18 +50,17 @@ def publish_stream(messages: DataFrame, output: Topic, schedule: Schedule) -> St
     return for_each_batch(messages, schedule, output.publish)
 
 
-def maintain(
-    stream: DataFrame, store: Store, schedule: Schedule, update: Callable[[DataFrame, Commit], None]
-) -> StreamingQuery:
+def commit_once(store: Store, update: Update, batch: DataFrame, name: str) -> None:
+    """Have ``update`` turn a batch into a commit of ``store``, unless an earlier attempt has."""
+    if not store.has_commit(name):
+        with store.commit(name) as commit:
+            update(batch, commit)
+
+
+def maintain(stream: DataFrame, store: Store, schedule: Schedule, update: Update) -> StreamingQuery:
     """Start a query in which ``update`` turns each batch into one commit of ``store``.
 
     ``update`` always finds the store as the previous batch left it. If it also publishes to a topic
     under the commit's name, a stop between the two loses and repeats nothing.
     """
-
-    def commit_once(batch: DataFrame, name: str) -> None:
-        if not store.has(name):
-            with store.commit(name) as commit:
-                update(batch, commit)
-
-    return for_each_batch(stream, schedule, commit_once)
+    return for_each_batch(stream, schedule, partial(commit_once, store, update))

@@ -1,16 +1,40 @@
 """Keeping connected components current as edges arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparksieve.graph.components import connected_components, relabel
-from sparksieve.graph.edges import ends
+from sparksieve.graph.components import connected_components
+from sparksieve.graph.edges import ends, relabelled
 from sparksieve.operators.relational import where_present
 from sparksieve.schemas import LONG, record
+from sparksieve.storage.scratch import save
 from sparksieve.storage.store import Commit, Store, Table
 from sparksieve.streaming.batches import Schedule, maintain
 
-LABELS = Table("labels", record(id=LONG, component=LONG), ("id",))
+
+def _latest_labels(labels: DataFrame) -> DataFrame:
+    """A label is only ever replaced by a smaller one."""
+    return labels.groupBy("id").agg(F.min("component").alias("component"))
+
+
+LABELS = Table("labels", record(id=LONG, component=LONG), ("id",), _latest_labels)
+
+
+def _changed_labels(store: Store, edges: DataFrame) -> DataFrame:
+    """The labels that new edges add or change.
+
+    Each known component stands in as its label, so the earlier edges are never needed again. Of the stored
+    labels, only those of the edges' ends and of the components that are absorbed are shuffled.
+    """
+    touched = ends(edges)
+    current = touched.join(store.read(LABELS, matching=touched), "id", "left")
+    current = save(current.selectExpr("id", "coalesce(component, id) AS component", "component IS NULL AS is_new"))
+    merged = connected_components(save(relabelled(edges, current.drop("is_new")))).toDF("component", "merged")
+
+    absorbed = store.read(LABELS, matching=merged.where("component != merged").select("component"))
+    changing = absorbed.unionByName(current.where("is_new").drop("is_new"))
+    return changing.join(merged, "component").selectExpr("id", "merged AS component")
 
 
 def track_components(edges: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -20,10 +44,6 @@ def track_components(edges: DataFrame, store: Store, schedule: Schedule) -> Stre
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        if store.parts(LABELS):
-            changes = relabel(store.read(LABELS), store.read(LABELS, matching=ends(batch)), batch)
-        else:
-            changes = connected_components(batch)
-        commit.upsert(LABELS, changes)
+        commit.upsert(LABELS, _changed_labels(store, batch) if store.has_table(LABELS) else connected_components(batch))
 
     return maintain(where_present(edges.select("src", "dst"), "src", "dst"), store, schedule, update)

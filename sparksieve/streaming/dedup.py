@@ -1,6 +1,5 @@
 """Passing each payload of a topic on only once. Batches must arrive in the topic's order."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,46 +8,59 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sparksieve.functions.times import DAY, micros
-from sparksieve.jobs.ledger import LEDGER, record_digests
-from sparksieve.operators.payloads import first_occurrences, messages_at, once_per_period, with_digest
+from sparksieve.jobs.ledger import LEDGER, merge_into_ledger, record_digests
+from sparksieve.operators.payloads import first_occurrences, messages_at, once_per_period, thin_repeats, with_digest
 from sparksieve.schemas import BINARY, TIMESTAMP, record
 from sparksieve.sources.topics import Topic
 from sparksieve.storage.scratch import save, save_measured
 from sparksieve.storage.store import Commit, Store, Table
-from sparksieve.streaming.batches import Schedule, for_each_batch, maintain
+from sparksieve.streaming.batches import Schedule, commit_once, for_each_batch, maintain
 from sparksieve.streaming.relay import publish_as_avro
 
 HELD_BACK = Table("held_back", record(digest=BINARY, arrived_at=TIMESTAMP))
 
 
-def _pass_new_payloads(
-    messages: DataFrame, store: Store, schedule: Schedule, pass_on: Callable[[DataFrame, Commit], None]
-) -> StreamingQuery:
-    def update(batch: DataFrame, commit: Commit) -> None:
-        new = save(store.unknown(LEDGER, first_occurrences(batch)))
-        pass_on(messages_at(batch, new), commit)
-        record_digests(commit, new)
+def _admit_new_payloads(store: Store, batch: DataFrame, commit: Commit) -> DataFrame:
+    """Enter a batch's unknown payloads in the ledger, and return the first message of each."""
+    new = save(store.unknown(LEDGER, first_occurrences(batch)))
+    record_digests(commit, new)
+    return messages_at(batch, new)
 
-    return maintain(messages, store, schedule, update)
+
+def _catch_up_ledger(output: Topic, store: Store) -> None:
+    """Enter the payloads that an earlier run published just before it was stopped."""
+    last = output.last_publication()
+    if last and not store.has_commit(last.name):
+        merge_into_ledger(store, last.messages, last.name)
 
 
 def deduplicate(messages: DataFrame, output: Topic, store: Store, schedule: Schedule) -> StreamingQuery:
     """Publish the first message of each payload that is not in the store's ``LEDGER``, and enter it there.
 
-    The ledger outlives the checkpoint, so reading the whole topic again passes nothing twice.
+    The ledger outlives the checkpoint, so reading the whole topic again passes nothing twice. That also
+    holds if the checkpoint is lost after a stop between writing the output and the ledger, as long as
+    no other job publishes to ``output``.
     """
-    return _pass_new_payloads(messages, store, schedule, lambda new, commit: output.publish(new, commit.name))
+
+    def update(batch: DataFrame, commit: Commit) -> None:
+        output.publish(_admit_new_payloads(store, batch, commit), commit.name)
+
+    def process(batch: DataFrame, name: str) -> None:
+        _catch_up_ledger(output, store)
+        commit_once(store, update, batch, name)
+
+    return for_each_batch(messages, schedule, process)
 
 
 def deduplicate_to_avro(
     messages: DataFrame, schema: StructType, output: Topic, store: Store, schedule: Schedule
 ) -> StreamingQuery:
-    """``deduplicate`` JSON messages and publish them as Avro; each invalid payload is quarantined once."""
+    """Publish the first JSON message of each payload as Avro; each invalid payload is quarantined once."""
 
-    def convert(new: DataFrame, commit: Commit) -> None:
-        publish_as_avro(new, schema, output, commit)
+    def update(batch: DataFrame, commit: Commit) -> None:
+        publish_as_avro(_admit_new_payloads(store, batch, commit), schema, output, commit)
 
-    return _pass_new_payloads(messages, store, schedule, convert)
+    return maintain(messages, store, schedule, update)
 
 
 def deduplicate_in_state(messages: DataFrame, output: Topic, schedule: Schedule) -> StreamingQuery:
@@ -62,7 +74,7 @@ def deduplicate_in_state(messages: DataFrame, output: Topic, schedule: Schedule)
         # The state advances only if the batch is computed, even when its messages are already published.
         output.publish(save(new), name)
 
-    return for_each_batch(with_digest(messages).dropDuplicates(["digest"]), schedule, publish)
+    return for_each_batch(thin_repeats(with_digest(messages)).dropDuplicates(["digest"]), schedule, publish)
 
 
 def deduplicate_expiring(

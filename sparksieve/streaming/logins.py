@@ -1,11 +1,9 @@
-"""Tables that are kept up to date from a stream of logins.
+"""Tables about addresses that are kept up to date from a stream of logins.
 
 Logins may come in any order and none is dropped for being late, so there is no watermark. A batch
 writes only the rows of the addresses or accounts that it touches.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparksieve.operators import timeline
 from sparksieve.operators.relational import where_present
 from sparksieve.schemas import LOGIN, LONG, STRING, TIMESTAMP, record
+from sparksieve.storage.scratch import save
 from sparksieve.storage.store import Commit, Store, Table
 from sparksieve.streaming.batches import Schedule, maintain
 
@@ -25,7 +24,9 @@ def _add_up_visits(visits: DataFrame) -> DataFrame:
 
 FIRST_USES = Table("first_uses", LOGIN, ("ip", "person_id"), timeline.first_uses)
 ALERTS = Table(
-    "alerts", record(ip=STRING, first_id=LONG, second_id=LONG, shared_since=TIMESTAMP, account_count=LONG), ("ip",)
+    "alerts",
+    record(ip=STRING, first_id=LONG, second_id=LONG, used_since=TIMESTAMP, shared_since=TIMESTAMP, account_count=LONG),
+    ("ip",),
 )
 OTHER_ADDRESSES = Table(
     "other_addresses",
@@ -33,33 +34,37 @@ OTHER_ADDRESSES = Table(
     ("person_id", "ip"),
     _add_up_visits,
 )
-ACTIVITY = Table(
-    "activity",
-    record(ip=STRING, slot=LONG, person_id=LONG, first_login=TIMESTAMP, last_login=TIMESTAMP, logins=LONG),
-    ("ip", "slot", "person_id"),
-    timeline.merge_activity,
-)
-SESSIONS = Table(
-    "sessions",
-    record(ip=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, login_count=LONG, account_count=LONG),
-    ("ip",),
-)
 
 
-def _upsert_and_read_addresses(store: Store, commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
-    """Upsert rows, and return everything that the table now holds on their addresses."""
-    written = commit.upsert(table, rows)
-    if not store.parts(table):
-        return written
-    return table.combine([store.read(table, matching=written.select("ip")), written])
+def _revised_alerts(store: Store, uses: DataFrame) -> DataFrame:
+    """The alerts of the addresses in a batch's first ``uses``, given what the store knows about them.
+
+    An alert's first two accounts can only be overtaken by accounts of the batch, and its count only grows
+    by those that are new. So the other accounts of a busy gateway are never looked at again.
+    """
+    addresses = uses.select("ip").distinct()
+    alerts = save(store.read(ALERTS, matching=addresses))
+    sole_uses = save(store.read(FIRST_USES, matching=addresses.join(alerts, "ip", "left_anti")))
+
+    leaders = alerts.selectExpr(
+        "ip", "stack(2, first_id, used_since, second_id, shared_since) AS (person_id, login_time)"
+    )
+    contenders = timeline.first_uses(uses.unionByName(sole_uses).unionByName(leaders))
+    uncounted = store.unknown(FIRST_USES, uses).unionByName(sole_uses)
+    tallies = uncounted.selectExpr("ip", "1L AS account_count").union(alerts.select("ip", "account_count"))
+    return timeline.sharing_alerts(contenders, tallies)
 
 
 def alert_on_shared_addresses(logins: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
     """Keep a row in ``ALERTS`` for each address from its second account on. Late logins revise it."""
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        uses = _upsert_and_read_addresses(store, commit, FIRST_USES, batch)
-        commit.upsert(ALERTS, timeline.sharing_alerts(uses))
+        uses = commit.upsert(FIRST_USES, batch)
+        if store.has_table(FIRST_USES):
+            alerts = _revised_alerts(store, uses)
+        else:
+            alerts = timeline.sharing_alerts(uses, uses.selectExpr("ip", "1L AS account_count"))
+        commit.upsert(ALERTS, alerts)
 
     return maintain(timeline.complete_logins(logins), store, schedule, update)
 
@@ -75,18 +80,3 @@ def track_other_addresses(logins: DataFrame, persons: DataFrame, store: Store, s
         commit.upsert(OTHER_ADDRESSES, visits.join(accounts, "person_id").where("NOT ip <=> first_ip"))
 
     return maintain(where_present(logins, "person_id", "ip"), store, schedule, update)
-
-
-def track_shared_sessions(
-    logins: DataFrame, store: Store, schedule: Schedule, gap: timedelta = timeline.SESSION_GAP
-) -> StreamingQuery:
-    """Keep the sessions with several accounts in ``SESSIONS``. A late login may join two into one.
-
-    The sessions of each touched address replace its earlier ones. ``gap`` must stay the same for a store.
-    """
-
-    def update(batch: DataFrame, commit: Commit) -> None:
-        activity = _upsert_and_read_addresses(store, commit, ACTIVITY, batch)
-        commit.upsert(SESSIONS, timeline.shared_sessions(activity, gap))
-
-    return maintain(timeline.login_activity(logins, gap), store, schedule, update)

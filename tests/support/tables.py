@@ -53,3 +53,9 @@ def assert_same_rows(result, expected):
     unexpected, missing = list((found - wanted).elements()), list((wanted - found).elements())
     if unexpected or missing:
         raise AssertionError(f"{len(unexpected)} unexpected: {unexpected[:4]}\n{len(missing)} missing: {missing[:4]}")
+
+
+def executed_plan(df):
+    """The physical plan as adaptive execution finally ran it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

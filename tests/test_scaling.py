@@ -12,7 +12,7 @@ from sparksieve.operators.relational import first_per_key, with_group_facts
 from sparksieve.operators.similarity import similar_sets
 from sparksieve.plans import accounts, stops
 from sparksieve.session import temporary_settings
-from tests.support.tables import assert_same_rows, frame, rows
+from tests.support.tables import assert_same_rows, executed_plan, frame, rows
 
 # Thresholds under which a few megabytes behave as terabytes would.
 AS_IF_LARGE = {
@@ -37,11 +37,6 @@ def skewed(spark, as_if_large):
     return spark.range(0, 90_000, 1, 16).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
 
 
-def executed_plan(df):
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def test_group_facts_are_joined_with_the_hot_key_split(skewed):
     assert "skew=true" in executed_plan(with_group_facts(skewed, ["key"], rows=F.count("*")))
 

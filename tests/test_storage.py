@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from sparksieve.schemas import BINARY_MESSAGE, LONG, STRING, TEXT_MESSAGE, SchemaMismatch, record
+from sparksieve.session import temporary_settings
 from sparksieve.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from sparksieve.storage.paths import NewFolder
 from sparksieve.storage.scratch import new_folder, save, scratch_scope
-from sparksieve.storage.store import Store, Table
-from tests.support.tables import assert_same_rows, frame, rows
+from sparksieve.storage.store import ConcurrentCommit, Store, Table
+from tests.support.tables import assert_same_rows, executed_plan, frame, rows
 
 ENTRY = record(name=STRING, amount=LONG)
 LOG = Table("log", ENTRY)
@@ -23,7 +24,14 @@ def test_a_commit_that_fails_changes_no_table(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), store.commit("first") as commit:
         commit.append(LOG, frame(spark, [("a", 1)], ENTRY))
         raise ZeroDivisionError
-    assert not store.has("first") and store.read(LOG).isEmpty()
+    assert not store.has_commit("first") and store.read(LOG).isEmpty()
+    assert not any(tmp_path.iterdir())
+
+
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    with pytest.raises(ConcurrentCommit), Store(spark, tmp_path).commit("slow"), Store(spark, tmp_path).commit("fast"):
+        pass
+    assert Store(spark, tmp_path).commits() == {1: "fast"}
 
 
 def test_a_table_name_cannot_leave_its_commit():
@@ -35,7 +43,7 @@ def test_commit_names_match_exactly(spark, tmp_path):
     store = Store(spark, tmp_path)
     with store.commit("job-10"):
         pass
-    assert store.has("job-10") and not any(map(store.has, ["10", "job-1", "job-*"]))
+    assert store.has_commit("job-10") and not any(map(store.has_commit, ["10", "job-1", "job-*"]))
 
 
 def test_upserts_merge_before_and_after_a_rewrite(spark, tmp_path):
@@ -44,13 +52,39 @@ def test_upserts_merge_before_and_after_a_rewrite(spark, tmp_path):
         with store.commit() as commit:
             for table in (LATEST, TOTALS):
                 commit.upsert(table, frame(spark, [("every", amount), (f"rest{amount % 3}", amount)], ENTRY))
-    assert len(store.parts(TOTALS)) == 2
+    assert len(list(store.parts(TOTALS))) == 2
     assert_same_rows(store.read(TOTALS), [("every", 10), ("rest0", 3), ("rest1", 5), ("rest2", 2)])
     assert_same_rows(store.read(LATEST), [("every", 4), ("rest0", 3), ("rest1", 4), ("rest2", 2)])
     assert rows(store.read(TOTALS, matching=frame(spark, [("rest1",)], "name string"))) == [("rest1", 5)]
     assert rows(store.unknown(TOTALS, frame(spark, [("every", 0), ("new", 0)], ENTRY))) == [("new", 0)]
 
 
+def numbered_entries(spark, count):
+    return spark.range(count).selectExpr("string(id) AS name", "id AS amount")
+
+
+def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tmp_path):
+    store = Store(spark, tmp_path, max_parts=3)
+    for count in (50_000, 3, 2, 2, 1, 1, 1):
+        with store.commit() as commit:
+            commit.upsert(TOTALS, numbered_entries(spark, count))
+    *newer, oldest = store.parts(TOTALS)
+    assert len(newer) <= 2 and oldest.folder.endswith(f"-{store.commits()[1]}/totals")
+    assert_same_rows(store.read(TOTALS).where("length(name) = 1 AND name < '4'"), zip("0123", (0, 4, 4, 3)))
+
+
+@pytest.mark.parametrize(("max_keys", "is_broadcast"), [(2, True), (1, False)])
+def test_a_lookup_broadcasts_its_keys_only_if_they_are_few(spark, tmp_path, monkeypatch, max_keys, is_broadcast):
+    monkeypatch.setattr("sparksieve.storage.store.MAX_BROADCAST_KEYS", max_keys)
+    store, wanted = Store(spark, tmp_path), frame(spark, [("7", 0), ("new", 0)], ENTRY)
+    with store.commit() as commit:
+        commit.replace(TOTALS, numbered_entries(spark, 50_000))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found, unknown = store.read(TOTALS, matching=wanted.select("name")), store.unknown(TOTALS, wanted)
+        assert (rows(found), rows(unknown)) == ([("7", 7)], [("new", 0)])
+        assert ("Broadcast" in executed_plan(found)) == ("Broadcast" in executed_plan(unknown)) == is_broadcast
+
+
 def test_rows_of_the_wrong_type_are_not_stored(spark, tmp_path):
     with pytest.raises(SchemaMismatch), Store(spark, tmp_path).commit() as commit:
         commit.append(LOG, frame(spark, [("a", "1")], "name string, amount string"))
@@ -76,7 +110,15 @@ def test_kafka_records_map_to_messages_and_back(spark):
         assert messages.schema.simpleString() == schema.simpleString()
         assert messages.select("msg_seq").distinct().count() == 3
         assert rows(to_kafka_records(messages)) == rows(records.select("key", "value"))
-    assert isinstance(open_topic(spark, "kafka://broker.example:9092/stops"), KafkaTopic)
+
+
+def test_a_kafka_address_names_servers_topic_and_options(spark):
+    topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/stops?maxOffsetsPerTrigger=500")
+    assert isinstance(topic, KafkaTopic) and topic.name == "stops"
+    assert topic.options["kafka.bootstrap.servers"] == "a.example:9092,b.example:9092"
+    assert topic.options["maxOffsetsPerTrigger"] == "500"
+    with pytest.raises(ValueError, match="is not kafka://"):
+        open_topic(spark, "kafka://a.example:9092")
 
 
 def test_saved_results_lie_in_the_sessions_checkpoint_folder(spark):

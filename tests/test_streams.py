@@ -11,14 +11,14 @@ from sparksieve.functions.text import lower_hex
 from sparksieve.jobs.ledger import LEDGER, start_ledger
 from sparksieve.jobs.quarantine import REJECTED_RECORDS, REJECTED_TEXT
 from sparksieve.operators.payloads import once_per_period, with_digest
-from sparksieve.plans import accounts_sql, companies_sql, messages_sql, stops_sql
+from sparksieve.plans import accounts, accounts_sql, companies_sql, messages_sql, stops_sql
 from sparksieve.schemas import BINARY_MESSAGE, LOGIN, NAME_LINE, STOP_MESSAGE, TABLES, TEXT_MESSAGE
 from sparksieve.sources.files import Folder
 from sparksieve.sources.tables import load_table
 from sparksieve.sources.topics import FolderTopic
 from sparksieve.storage import paths
 from sparksieve.storage.store import Store
-from sparksieve.streaming import components, dedup, files, logins, relay, stops
+from sparksieve.streaming import components, dedup, files, logins, relay, sessions, stops
 from sparksieve.streaming.batches import Schedule
 from tests.support import plain
 from tests.support.odd_tables import START
@@ -110,6 +110,16 @@ def test_deduplication_with_a_ledger(spark, rig):
     rig.assert_gives(ledger, f"SELECT digest_hex, processed FROM ({messages_sql.SEEN_LEDGER_MERGE})")
 
 
+def test_nothing_passes_twice_if_the_position_is_lost_between_output_and_ledger(spark, rig):
+    source = FolderTopic(spark, rig.folder / "source")
+    source.publish(load_table(spark, rig.tables.path, "raw_messages"))
+    start_ledger(rig.store, load_table(spark, rig.tables.path, "seen_digests"))
+    rig.crash(lambda: dedup.deduplicate(source.stream(), rig.text, rig.store, rig.schedule), after_commit=False)
+    assert not rig.text.read().isEmpty()
+    dedup.deduplicate(source.stream(), rig.text, rig.store, Schedule(rig.folder / "new checkpoint")).awaitTermination()
+    rig.assert_gives(readable(rig.text), messages_sql.STREAM_DEDUP_LEDGER)
+
+
 def test_deduplication_in_the_state_store(rig):
     rig.replay(lambda stream: dedup.deduplicate_in_state(stream, rig.text, rig.schedule), "raw_messages")
     rig.assert_gives(rig.text.read().select("msg_value"), messages_sql.STREAM_DEDUP_IN_STATE)
@@ -182,7 +192,7 @@ def test_latest_stops(rig):
 
 def test_alerts(rig):
     rig.replay(lambda stream: logins.alert_on_shared_addresses(stream, rig.store, rig.schedule), "logins")
-    rig.assert_gives(rig.store.read(logins.ALERTS), accounts_sql.STREAM_SHARED_IP_ALERTS)
+    rig.assert_gives(rig.store.read(logins.ALERTS).drop("used_since"), accounts_sql.STREAM_SHARED_IP_ALERTS)
 
 
 def test_other_addresses(spark, rig):
@@ -192,17 +202,42 @@ def test_other_addresses(spark, rig):
 
 
 def test_sessions(rig):
-    rig.replay(lambda stream: logins.track_shared_sessions(stream, rig.store, rig.schedule), "logins")
-    rig.assert_gives(rig.store.read(logins.SESSIONS), accounts_sql.STREAM_IP_SESSIONS)
+    rig.replay(lambda stream: sessions.track_shared_sessions(stream, rig.store, rig.schedule), "logins")
+    rig.assert_gives(rig.store.read(sessions.SESSIONS), accounts_sql.STREAM_IP_SESSIONS)
 
 
 def test_a_late_login_joins_two_sessions(rig):
+    def start(stream):
+        return sessions.track_shared_sessions(stream, rig.store, rig.schedule)
+
     middle, end = START + timedelta(minutes=30), START + timedelta(minutes=60)
-    apart = [(1, "x", START), (2, "x", START), (2, "x", end), (3, "x", end)]
-    rig.feed(
-        lambda stream: logins.track_shared_sessions(stream, rig.store, rig.schedule), LOGIN, apart, [(1, "x", middle)]
-    )
-    assert rows(rig.store.read(logins.SESSIONS)) == [("x", START, end, 5, 3)]
+    rig.feed(start, LOGIN, [(1, "x", START), (2, "x", START), (2, "x", end), (3, "x", end)], [(1, "x", middle)])
+    assert rows(rig.store.read(sessions.SESSIONS)) == [("x", START, end, 5, 3)]
+
+
+def test_sessions_of_one_account_each_can_become_a_shared_one(rig):
+    def start(stream):
+        return sessions.track_shared_sessions(stream, rig.store, rig.schedule)
+
+    middle, end = START + timedelta(minutes=30), START + timedelta(minutes=60)
+    rig.feed(start, LOGIN, [(2, "x", START)], [(3, "x", end)], [(None, "x", middle)], [(1, "x", middle)])
+    assert rows(rig.store.read(sessions.SESSIONS)) == [("x", START, end, 3, 3)]
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (accounts.stream_ip_sessions, accounts_sql.STREAM_IP_SESSIONS),
+        (accounts.stream_shared_ip_alerts, accounts_sql.STREAM_SHARED_IP_ALERTS),
+    ],
+    ids=["sessions", "alerts"],
+)
+def test_a_backlog_of_files_is_taken_in_bounded_batches(spark, sample_tables, tmp_path, monkeypatch, query, statement):
+    load_table(spark, sample_tables.path, "logins").repartition(4).write.parquet(f"{tmp_path}/logins.parquet")
+    monkeypatch.setattr("sparksieve.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    result = query(spark, str(tmp_path))
+    assert len({os.path.dirname(file) for file in result.inputFiles()}) == 4
+    assert_same_rows(result, rows(sample_tables.sql(statement)))
 
 
 def test_components(rig):
