@@ -60,7 +60,8 @@ def reciprocal_pairs(edges: DataFrame) -> DataFrame:
     """The pairs ``low_id < high_id`` with suits in both directions: each side's number of them, and its first."""
     by_low = F.col("src") < F.col("dst")
     pair = F.least("src", "dst").alias("low_id"), F.greatest("src", "dst").alias("high_id")
-    pairs = edges.where("src != dst").groupBy(*pair).agg(
+    opposed = edges.where("src != dst")
+    pairs = opposed.groupBy(*pair).agg(
         F.count_if(by_low).alias("low_suits"),
         F.count_if(~by_low).alias("high_suits"),
         F.min(F.when(by_low, F.col("filed_at"))).alias("low_first"),

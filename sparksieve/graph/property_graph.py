@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksieve.graph.components import connected_components
@@ -11,6 +11,8 @@ from sparksieve.graph.edges import degrees, ends
 from sparksieve.operators.relational import where_present, with_group_facts
 from sparksieve.schemas import EDGE_LINE
 from sparksieve.sources.json_reader import expand_json_column
+from sparksieve.storage.paths import escape_glob
+from sparksieve.storage.scratch import write_parquet
 
 
 class IdCollision(ValueError):
@@ -40,6 +42,17 @@ class Graph:
         edges = where_present(edges, "src", "dst")
         return cls(ends(edges), edges)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Graph":
+        """Read a stored graph."""
+        folder = escape_glob(path)
+        return cls(spark.read.parquet(f"{folder}/vertices"), spark.read.parquet(f"{folder}/edges"))
+
+    def save(self, path: str) -> "Graph":
+        """Store the tables ``vertices`` and ``edges`` under a new path, and return the graph as read from there."""
+        edges = write_parquet(self.edges, f"{path}/edges")
+        return Graph(write_parquet(self.vertices, f"{path}/vertices"), edges)
+
     def with_default_vertices(self, **defaults: object) -> "Graph":
         """Add a vertex with ``defaults`` for each edge end that has none, and mark it ``is_default``.
 

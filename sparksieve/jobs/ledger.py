@@ -21,7 +21,8 @@ def record_digests(commit: Commit, new: DataFrame) -> None:
     commit.upsert(LEDGER, new.select("digest", F.lit(1).alias("processed"), F.now().alias("processed_at")))
 
 
-def merge_into_ledger(store: Store, messages: DataFrame, commit_name: str | None = None) -> None:
-    """Add the digests of these messages' payloads that the ledger lacks; its other rows stay as they are."""
+def merge_into_ledger(store: Store, messages: DataFrame, commit_name: str | None = None) -> DataFrame:
+    """Add the digests of these messages' payloads that the ledger lacks, and return just the added rows."""
     with store.commit(commit_name) as commit:
         record_digests(commit, store.unknown(LEDGER, with_digest(messages).select("digest").distinct()))
+    return store.read_commit(LEDGER, commit.name)

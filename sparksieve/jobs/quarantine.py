@@ -1,11 +1,11 @@
-"""The tables in which jobs keep what they reject."""
+"""The tables in which jobs keep what they reject: an ``ERROR_RECORD`` each, and where it came from."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from sparksieve.schemas import BINARY, ERROR_RECORD, LONG, STRING, record
 from sparksieve.sources.quarantine import ReadResult
-from sparksieve.storage.store import Table
+from sparksieve.storage.store import Commit, Table
 
 _MESSAGE_ORIGIN = record(msg_seq=LONG, msg_key=BINARY)
 
@@ -21,6 +21,9 @@ def rejected_records(load: ReadResult) -> DataFrame:
     return load.errors_with("_file_path").withColumnRenamed("_file_path", "file_path")
 
 
-def rejected_messages(parsed: ReadResult) -> DataFrame:
-    """The errors among parsed messages, as rows of ``REJECTED_TEXT`` or ``REJECTED_BYTES``."""
-    return parsed.errors_with(*_MESSAGE_ORIGIN.names)
+def quarantine_messages(commit: Commit, parsed: ReadResult) -> Table:
+    """Append the bad messages with their raw value to ``REJECTED_TEXT`` or ``REJECTED_BYTES``, and return that."""
+    errors = parsed.errors_with(*_MESSAGE_ORIGIN.names)
+    table = REJECTED_BYTES if errors.schema["value"].dataType == BINARY else REJECTED_TEXT
+    commit.append(table, errors)
+    return table

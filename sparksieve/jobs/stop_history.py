@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparksieve.jobs.quarantine import REJECTED_BYTES, REJECTED_TEXT, rejected_messages
+from sparksieve.jobs.quarantine import quarantine_messages
 from sparksieve.operators.messages import read_avro_messages, read_json_messages
 from sparksieve.operators.ridership import with_table_names
 from sparksieve.schemas import INT, LONG, STOP, STOP_MESSAGE, STRING, TIMESTAMP, record
@@ -63,7 +63,7 @@ def merge_stop_messages(store: Store, json_messages: DataFrame, avro_messages: D
         store.commit() as commit,
     ):
         commit.upsert(HISTORY, _updates(from_json, JSON_TOPIC).union(_updates(from_avro, AVRO_TOPIC)))
-        commit.append(REJECTED_TEXT, rejected_messages(from_json))
-        commit.append(REJECTED_BYTES, rejected_messages(from_avro))
+        quarantine_messages(commit, from_json)
+        quarantine_messages(commit, from_avro)
         places = [parsed.judged.select("origin", "msg_seq") for parsed in (from_json, from_avro)]
         commit.upsert(MERGED_MESSAGES, places[0].union(places[1]))

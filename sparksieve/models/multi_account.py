@@ -72,6 +72,11 @@ def train(reviewed: DataFrame, path: str) -> LogisticRegressionModel:
     """
     examples = _with_vector(reviewed).withColumn("label", F.col("multi_account").cast("double"))
     LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples).save(path)
+    return load(path)
+
+
+def load(path: str) -> LogisticRegressionModel:
+    """Read a stored model."""
     return LogisticRegressionModel.load(path)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparksieve.functions.times import utc_date
-from sparksieve.operators.ordering import sort_balanced
-from sparksieve.operators.relational import project, rows_on_shared_keys, where_present, with_group_facts
+from sparksieve.operators.ordering import sort_and_repeat
+from sparksieve.operators.relational import count_by, project, rows_on_shared_keys, where_present, with_group_facts
+from sparksieve.storage.scratch import save
 
 # An address with more accounts than this is a public gateway, and no evidence of a common owner.
 MAX_PRIVATE_ACCOUNTS = 20
@@ -25,14 +26,22 @@ def address_uses(logins: DataFrame) -> DataFrame:
 
 
 def logins_with_user_names(logins: DataFrame, persons: DataFrame) -> DataFrame:
-    """``ip`` and ``user_name`` for each pair of a login and a row of its person."""
+    """``ip`` and ``user_name`` for each pair of a login and a row of its person.
+
+    Both sides go straight from their scans into the join, so adaptive execution can split a busy account.
+    """
     return logins.join(user_names(persons), "person_id").select("ip", "user_name")
 
 
 def multi_account_report(logins: DataFrame, persons: DataFrame) -> DataFrame:
-    """Every login from an address that more than one account uses, with its user name, ordered by ip."""
-    suspects = rows_on_shared_keys(logins, "ip", "person_id")
-    return sort_balanced(logins_with_user_names(suspects, persons), "ip")
+    """Every login from an address that more than one account uses, with its user name, ordered by ip.
+
+    Logins are counted per address and account first. The joins and the sort work on those counts, which
+    turn back into one row per login only at the very end.
+    """
+    uses = save(count_by(where_present(logins, "ip"), "ip", "person_id", name="logins"))
+    suspects = rows_on_shared_keys(uses, "ip", "person_id").join(user_names(persons), "person_id")
+    return sort_and_repeat(suspects, ["ip"], "logins").select("ip", "user_name")
 
 
 def exposure(logins: DataFrame, persons: DataFrame) -> DataFrame:
@@ -51,7 +60,8 @@ def exposure(logins: DataFrame, persons: DataFrame) -> DataFrame:
         .where("person_id = last_id")
         .select("person_id", F.lit(True).alias("is_own"))
     )
-    activity = per_address.unionByName(sole_users, allowMissingColumns=True).groupBy("person_id").agg(
+    evidence = per_address.unionByName(sole_users, allowMissingColumns=True)
+    activity = evidence.groupBy("person_id").agg(
         F.sum("logins").alias("login_count"),
         F.count("ip").alias("ip_count"),
         (F.count("ip") - F.count("is_own")).alias("shared_ip_count"),
@@ -104,7 +114,8 @@ def signup_address_reuse(logins: DataFrame, persons: DataFrame) -> DataFrame:
 
 def address_usage(logins: DataFrame) -> DataFrame:
     """Per non-null address: its ``login_count``, ``account_count`` and ``day_count`` of UTC dates."""
-    return where_present(logins, "ip").groupBy("ip").agg(
+    addressed = where_present(logins, "ip")
+    return addressed.groupBy("ip").agg(
         F.count("*").alias("login_count"),
         F.count_distinct("person_id").alias("account_count"),
         F.count_distinct(utc_date("login_time")).alias("day_count"),

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparksieve.functions.csv_text import CsvDialect
 from sparksieve.functions.text import ascii_lower, sha256_hex
+from sparksieve.functions.times import utc_date
 from sparksieve.operators.relational import attach, first_per_key, where_present, with_group_facts
 from sparksieve.sources.files import FileArchive
 from sparksieve.sources.quarantine import ReadResult
@@ -16,17 +17,37 @@ from sparksieve.storage.scratch import save
 
 def reconcile(files: DataFrame, loads: Mapping[str, ReadResult]) -> DataFrame:
     """Per file in the folders of ``loads``: its good and corrupt records, and a status that sums them up."""
-    verdicts = [load.judged.select(F.col("_file_path").alias("file_path"), "_error_message") for load in loads.values()]
-    counts = reduce(DataFrame.union, verdicts).groupBy("file_path").agg(
+    verdicts = reduce(DataFrame.union, [load.judged.select("_file_path", "_error_message") for load in loads.values()])
+    counts = verdicts.groupBy(F.col("_file_path").alias("file_path")).agg(
         F.count_if(F.col("_error_message").isNull()).alias("good_records"),
         F.count("_error_message").alias("corrupt_records"),
     )
     no_good, no_corrupt = F.col("good_records") == 0, F.col("corrupt_records") == 0
     status = F.when(no_good & no_corrupt, "empty").when(no_corrupt, "clean").when(no_good, "failed")
-    expected = files.where(F.col("folder").isin(*loads)).select("file_path", "folder")
+    expected = files.where(F.col("folder").isin(*loads)).select("file_path", "folder", "landed_at")
     return expected.join(counts, "file_path", "left").fillna(0).withColumn("status", status.otherwise("partial"))
 
 
+def daily_rates(reconciled: DataFrame, factor: int = 2, min_corrupt: int = 10) -> DataFrame:
+    """From ``reconcile``, per folder and UTC day: the share of corrupt records, and that of its other days.
+
+    A day ``is_degraded`` if it has at least ``min_corrupt`` such records and ``factor`` times the usual share.
+    """
+    days = reconciled.groupBy("folder", utc_date("landed_at").alias("landing_day")).agg(
+        F.count("*").alias("files"),
+        F.sum(F.col("good_records") + F.col("corrupt_records")).alias("records"),
+        F.sum("corrupt_records").alias("corrupt_records"),
+    )
+
+    def on_other_days(count: str) -> Column:
+        return F.sum(count).over(Window.partitionBy("folder")) - F.col(count)
+
+    share = F.try_divide("corrupt_records", "records")
+    usual_share = F.try_divide(on_other_days("corrupt_records"), on_other_days("records"))
+    is_degraded = F.coalesce((F.col("corrupt_records") >= min_corrupt) & (share >= factor * usual_share), F.lit(False))
+    return days.withColumns({"corrupt_share": share, "usual_share": usual_share, "is_degraded": is_degraded})
+
+
 def _names_only_in(layout: str, other: str) -> Column:
     return F.array_join(F.sort_array(F.array_except(F.split(layout, ","), F.split(other, ","))), ",")
 
@@ -34,7 +55,8 @@ def _names_only_in(layout: str, other: str) -> Column:
 def header_drift(files: DataFrame) -> DataFrame:
     """Per folder and CSV header layout: its files, and the columns it lacks or adds to the usual layout."""
     layout = ascii_lower(F.array_join(CsvDialect().names(F.col("_text")), ","))
-    layouts = FileArchive(files).headers().groupBy("folder", layout.alias("layout")).agg(
+    headers = FileArchive(files).headers()
+    layouts = headers.groupBy("folder", layout.alias("layout")).agg(
         F.count("*").alias("file_count"), F.min("landed_at").alias("first_landed")
     )
     layouts = where_present(save(layouts), "layout")

@@ -31,12 +31,18 @@ def read_avro_messages(messages: DataFrame, schema: StructType) -> ReadResult:
     return ReadResult.of(decode_avro(messages, "msg_value", schema), "msg_value")
 
 
-def to_avro_messages(parsed: ReadResult, schema: StructType) -> DataFrame:
+def rewrite_as_json(parsed: ReadResult, schema: StructType) -> DataFrame:
+    """The good messages of ``parsed`` with JSON values, under their own keys, places and times."""
+    value = F.to_json(F.struct(*map(quoted, schema.names)), _UTC_MILLISECONDS)
+    return parsed.success_with(*ENVELOPE).select(*ENVELOPE, value.alias("msg_value"))
+
+
+def rewrite_as_avro(parsed: ReadResult, schema: StructType) -> DataFrame:
     """The good messages of ``parsed`` with Avro values, under their own keys, places and times."""
     return parsed.success_with(*ENVELOPE).select(*ENVELOPE, encode_avro(schema).alias("msg_value"))
 
 
-def to_avro_messages_or_fail(parsed: ReadResult, schema: StructType) -> DataFrame:
-    """Like ``to_avro_messages``, but a corrupt message fails the job with its ``msg_seq``."""
+def rewrite_as_avro_or_fail(parsed: ReadResult, schema: StructType) -> DataFrame:
+    """Like ``rewrite_as_avro``, but a corrupt message fails the job with its ``msg_seq``."""
     failure = F.raise_error(F.concat_ws(" ", "_error_message", F.lit("at msg_seq"), "msg_seq"))
     return parsed.base.select(*ENVELOPE, F.coalesce(encode_avro(schema), failure).alias("msg_value"))

@@ -64,7 +64,7 @@ def recover_multiline(source: FileSource, schema: StructType, dialect: CsvDialec
     # Among candidates that overlap one after the other, the first wins, and so every second one.
     in_file = Window.partitionBy("_file_path").orderBy("run")
     starts_chain = ~F.lag("run").over(in_file).eqNullSafe(F.col("run") - 1)
-    recovered = (
+    recovered = save(
         candidates.withColumn("chain", F.max(F.when(starts_chain, F.col("run"))).over(in_file))
         .where("(run - chain) % 2 = 0")
         .drop("run", "chain")

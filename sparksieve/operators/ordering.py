@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from sparksieve.functions.times import floor_div
 from sparksieve.operators.relational import attach, count_by
 from sparksieve.storage.scratch import save
+from sparksieve.storage.sizing import shuffle_partitions
+
+# The most copies of one row that a task makes, and the most that stay folded into one row during a sort.
+_COPIES_PER_TASK = 1_000_000
+_COPIES_PER_SORTED_ROW = 16
 
 
 def sort_balanced(df: DataFrame, *keys: str) -> DataFrame:
@@ -15,45 +20,68 @@ def sort_balanced(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*keys, F.spark_partition_id())
 
 
-def sort_with_rank(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Sort by ``keys`` and add each row's rank: 1 plus the number of rows that sort strictly earlier.
+def _in_lots(df: DataFrame, copies: str, size: int) -> DataFrame:
+    """Cut each row into rows that stand for at most ``size`` of its copies, told apart by ``_lot``."""
+    lots = df.withColumn("_lot", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(size))))
+    return lots.withColumn(copies, F.least(F.col(copies) - F.col("_lot"), F.lit(size)))
 
-    The distinct keys are cut into ranges, counted up within each range, and shifted by the totals of
-    the earlier ranges. The ranges come from a sample, so they are saved to keep them fixed.
+
+def sort_and_repeat(df: DataFrame, keys: Sequence[str], copies: str) -> DataFrame:
+    """Each row as often as its positive column ``copies`` says, sorted by ``keys``.
+
+    Rows are sorted in small lots and repeated only afterwards, so the sort moves a fraction of them and
+    still balances its output. A row with very many copies is first shared out among the tasks.
     """
-    counts = count_by(df, *keys, name="_rows").repartitionByRange(*keys)
-    counts = save(counts.withColumn("_range", F.spark_partition_id()))
-    # One row per partition: small enough for a single window and for a broadcast.
-    totals = counts.groupBy("_range").agg(F.sum("_rows").alias("_rows"))
-    earlier = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
-    shifts = F.broadcast(totals.select("_range", earlier.alias("_shift")))
-    within = F.sum("_rows").over(Window.partitionBy("_range").orderBy(*keys)) - F.col("_rows")
-    ranks = counts.join(shifts, "_range").select(*keys, (F.col("_shift") + within + 1).alias(name))
-    return sort_balanced(attach(df, ranks, keys), name).select(name, *df.columns)
+    shared_out = _in_lots(df, copies, _COPIES_PER_TASK).repartition(shuffle_partitions(df), *df.columns, "_lot")
+    lots = sort_balanced(_in_lots(shared_out, copies, _COPIES_PER_SORTED_ROW).drop("_lot"), *keys)
+    return _in_lots(lots, copies, 1).drop(copies, "_lot")
+
+
+def _in_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """Cut the rows into consecutive ranges of similar size, numbered by ``_range``.
+
+    The ranges come from a sample, so the rows are saved to keep them fixed.
+    """
+    return save(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
 def with_running_total(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], section: Column, value: str, name: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], section: Column, value: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over each key's rows up to and including this one.
 
     ``section`` cuts a key's rows into consecutive stretches of ``order``, such as the hour of a time.
     Stretches are summed separately and then shifted, so a hot key is shared among tasks.
     """
-    df = df.withColumn("_section", section)
-    totals = df.groupBy(*keys, "_section").agg(F.sum(value).alias("_total"))
+    placed = df.withColumn("_section", section)
+    totals = placed.groupBy(*keys, "_section").agg(F.sum(value).alias("_total"))
     earlier = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_section")) - F.col("_total")
-    shifts = totals.select(*keys, "_section", earlier.alias("_shift"))
-    so_far = Window.partitionBy(*keys, "_section").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    shifted = attach(df, shifts, [*keys, "_section"])
-    return shifted.select(*df.columns[:-1], (F.col("_shift") + F.sum(value).over(so_far)).alias(name))
+    shifts = totals.select(*keys, "_section", earlier.alias("_amount"), F.lit(False).alias("_is_row"))
+
+    # Each stretch gets its shift as a row ahead of its own, which takes one shuffle where a join would take two.
+    rows = placed.withColumns({"_amount": value, "_is_row": F.lit(True)})
+    in_stretch = Window.partitionBy(*keys, "_section").orderBy("_is_row", *order)
+    so_far = F.sum("_amount").over(in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = rows.unionByName(shifts, allowMissingColumns=True).withColumn(name, so_far)
+    return summed.where("_is_row").select(*df.columns, name)
+
+
+def sort_with_rank(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Sort by ``keys`` and add each row's rank: 1 plus the number of rows that sort strictly earlier.
+
+    The distinct keys are counted up range by range. Only the ranges' totals, one row per partition, meet.
+    """
+    counts = _in_ranges(count_by(df, *keys, name="_rows"), *keys)
+    counts = with_running_total(counts, [], keys, F.col("_range"), F.col("_rows"), "_so_far")
+    ranks = counts.select(*keys, (F.col("_so_far") - F.col("_rows") + 1).alias(name))
+    return sort_balanced(attach(df, ranks, keys), name).select(name, *df.columns)
 
 
 def list_members(df: DataFrame, group: str, member: str, sep: str = ", ") -> DataFrame:
     """Per group, its ``member_count`` and its non-null ``members`` as one sorted string.
 
     A large group is sorted and joined in ranges by many tasks, and only the finished pieces meet.
-    The string itself still has to fit in a row (2 GB); for larger groups keep one row per member.
+    The string itself still has to fit in a row (2 GB); ``list_member_pages`` has no such limit.
     """
     ranges = df.select(group, member).repartitionByRange(group, member)
     names = F.sort_array(F.collect_list(member))
@@ -69,6 +97,17 @@ def list_members(df: DataFrame, group: str, member: str, sep: str = ", ") -> Dat
     )
 
 
+def list_member_pages(df: DataFrame, group: str, member: str, page_size: int, sep: str = ", ") -> DataFrame:
+    """``list_members`` for groups of any size: one row per ``page`` of ``page_size`` sorted members, from page 1."""
+    if page_size < 1:
+        raise ValueError("page_size must be positive")
+    ranges = _in_ranges(df.select(group, member), group, member)
+    numbered = with_running_total(ranges, [group], [member], F.col("_range"), F.lit(1), "_place")
+    return numbered.groupBy(group, (floor_div(F.col("_place") - 1, page_size) + 1).alias("page")).agg(
+        F.count("*").alias("member_count"), F.array_join(F.sort_array(F.collect_list(member)), sep).alias("members")
+    )
+
+
 def split_by_time(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Cut rows into equally long periods, to replay them in order. Rows without a time are in the first."""
     time = F.unix_micros(column)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparksieve.functions.columns import with_computed
 from sparksieve.functions.text import lower_hex, sha256_bytes, sha256_hex
-from sparksieve.functions.times import micros, micros_between, utc_date
+from sparksieve.functions.times import floor_div, micros, micros_between, utc_date
 from sparksieve.operators.relational import attach, count_by, where_present
 from sparksieve.storage.scratch import save, save_counted
 
@@ -78,6 +78,26 @@ def repeat_report(messages: DataFrame) -> DataFrame:
     return repeats.where("copies > 1").select(lower_hex("digest").alias("digest_hex"), *repeats.columns[1:])
 
 
+def repeat_delays(messages: DataFrame) -> DataFrame:
+    """How many ``repeats`` arrive ``within_minutes`` (1, 2, 4 and so on) of their payload's first arrival.
+
+    Each is counted under the least such limit, and ``share_so_far`` includes the shorter ones.
+    """
+    arrivals = save(with_digest(messages).select("digest", F.unix_micros("arrived_at").alias("time")))
+    payloads = arrivals.groupBy("digest").agg(F.min("time").alias("first_time"), F.count("*").alias("copies"))
+    repeated = payloads.where("copies > 1")
+    minutes = -floor_div(F.col("first_time") - F.col("time"), micros(timedelta(minutes=1)))
+    copies = attach(arrivals, repeated, ["digest"]).select(minutes.alias("minutes"), F.lit(1).alias("repeats"))
+    # One copy of each payload, with no delay, is its first and no repeat.
+    delays = copies.union(repeated.selectExpr("0", "-1"))
+    limit = F.expr("if(minutes <= 1, 1L, shiftleft(1L, length(bin(minutes - 1))))")
+    limits = delays.groupBy(limit.alias("within_minutes")).agg(F.sum("repeats").alias("repeats")).where("repeats > 0")
+    # There is at most one row per power of two, so one task can take them all.
+    so_far = Window.orderBy("within_minutes")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return limits.withColumn("share_so_far", F.sum("repeats").over(so_far) / F.sum("repeats").over(overall))
+
+
 def daily_report(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per UTC day of arrival: how many messages were null, in the ledger, repeats, or passed."""
     per_day = messages.groupBy(

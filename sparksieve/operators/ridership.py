@@ -39,18 +39,25 @@ def check_same_stops(sent: DataFrame, received: DataFrame) -> None:
         raise ValueError(f"the {after['stops']} stops received are not the {before['stops']} stops sent")
 
 
-def is_plausible(count: str) -> Column:
+def _is_plausible(count: str) -> Column:
     """Whether a passenger count can be true."""
     return F.col(count).between(0, MAX_PASSENGERS)
 
 
+def counted_boardings(stops: DataFrame) -> DataFrame:
+    """The line, time and boardings of each distinct stop whose boardings can be true."""
+    counted = stops.where(_is_plausible("passenger_on"))
+    return counted.select("event_uuid", "line_code", "stop_time", "passenger_on").distinct()
+
+
 def _if_sound(count: Column) -> Column:
-    return F.when(is_plausible("passenger_on") & is_plausible("passengers_off"), count).otherwise(0)
+    return F.when(_is_plausible("passenger_on") & _is_plausible("passengers_off"), count).otherwise(0)
 
 
 def hourly_ridership(stops: DataFrame) -> DataFrame:
     """Per line and UTC hour: its distinct stops, trains and faults, and the passengers of the sound stops."""
-    return stops.distinct().groupBy("line_code", slot_start("stop_time", HOUR).alias("hour_start")).agg(
+    timed = stops.distinct().withColumn("hour_start", slot_start("stop_time", HOUR))
+    return timed.groupBy("line_code", "hour_start").agg(
         F.count("*").alias("stop_count"),
         F.count_distinct("train_id").alias("train_count"),
         F.sum(1 - _if_sound(F.lit(1))).alias("faulty_stops"),
@@ -69,7 +76,7 @@ def occupancy(stops: DataFrame) -> DataFrame:
     )
     changes = changes.distinct().withColumn("day", utc_date("stop_time"))
     order, hour = ["stop_time", "event_uuid"], slot_number("stop_time", HOUR)
-    return with_running_total(changes, ["train_id", "day"], order, hour, "net_change", "aboard").drop("day")
+    return with_running_total(changes, ["train_id", "day"], order, hour, F.col("net_change"), "aboard").drop("day")
 
 
 def topic_health(messages: DataFrame) -> DataFrame:

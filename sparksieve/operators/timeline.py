@@ -29,7 +29,7 @@ def switches(logins: DataFrame, within: timedelta = SWITCH_TIME) -> DataFrame:
     slot_length = max(12 * reach, 1)
     time = F.unix_micros("login_time")
     own_slot = floor_div(time, slot_length)
-    slots = F.array_distinct(F.array(own_slot, floor_div(time + reach, slot_length)))
+    slots = F.sequence(own_slot, floor_div(time + reach, slot_length))
     order = Window.partitionBy("slot", "ip").orderBy("login_time", "person_id")
     return (
         complete_logins(logins)
@@ -53,19 +53,21 @@ def shared_within_days(logins: DataFrame, days: int = 7) -> DataFrame:
     if not 1 <= days <= 32:
         raise ValueError("days must be between 1 and 32")
     lead, block_days = days - 1, 64 - days
-    day = F.col("day")
-    blocks = F.array_distinct(F.array(floor_div(day, block_days), floor_div(day + lead, block_days)))
+    day = slot_number("login_time", DAY)
+    blocks = F.sequence(floor_div(day, block_days), floor_div(day + lead, block_days))
     calendars = (
         complete_logins(logins)
-        .withColumn("day", slot_number("login_time", DAY))
         .withColumn("block", F.explode(blocks))
+        .withColumn("bit", (day - F.col("block") * block_days + lead).cast("int"))
         .groupBy("ip", "block", "person_id")
-        .agg(F.expr(f"bit_or(shiftleft(1L, int(day - block * {block_days} + {lead}))) AS used"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS used"))
     )
     shared = with_group_facts(calendars, ["ip", "block"], accounts=F.count("*"), active=F.bit_or("used"))
+    first_used, last_used = "bit_count(used ^ (used - 1)) - 1", "length(bin(used)) - 1"
+    in_reach = F.expr(f"sequence(greatest({first_used}, {lead}), least({last_used} + {lead}, 62))")
     return (
         shared.where("accounts > 1")
-        .withColumn("bit", F.expr(f"explode(sequence({lead}, 62))"))
+        .withColumn("bit", F.explode(in_reach))
         .where(f"getbit(active, bit) = 1 AND (shiftright(used, bit - {lead}) & {2**days - 1}) != 0")
         .groupBy("ip", F.expr(f"date_from_unix_date(int(block * {block_days} + bit - {lead})) AS login_day"))
         .agg(F.expr("count_if(getbit(used, bit) = 1) AS day_accounts"), F.count("*").alias("window_accounts"))

@@ -1,4 +1,8 @@
-"""Persons, their logins, and the accounts that may have one owner."""
+"""Persons, their logins, and the accounts that may have one owner.
+
+Text compares exactly, addresses included. Both tables may repeat rows, and a login may lack any field
+or belong to a deleted account. An address with more than 20 accounts counts as a public gateway.
+"""
 
 from datetime import datetime, timezone
 
@@ -33,90 +37,99 @@ def _logins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def persons_with_street_number(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows of the persons whose optional street number is set."""
+    """Keep the rows of the persons whose optional street number is set."""
     return where_present(_persons(spark, tables_dir), "street_number")
 
 
 def gender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The persons with a street number, counted by gender."""
+    """Count the rows of the persons with a street number by gender, null being one."""
     return count_by(persons_with_street_number(spark, tables_dir), "gender", name="person_count")
 
 
 def city_gender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The persons with a street number, counted by city and gender."""
+    """Count the rows of the persons with a street number by city and gender, null being a value of either."""
     return count_by(persons_with_street_number(spark, tables_dir), "city", "gender", name="person_count")
 
 
 def sorted_name_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The persons with a street number in order of last and first name, nulls first, each with its rank."""
+    """List the persons with a street number by last and first name, nulls first. Equal names share a rank."""
     names = persons_with_street_number(spark, tables_dir).select("last_name", "first_name", "gender")
     return sort_with_rank(names, ["last_name", "first_name"], "sort_rank")
 
 
 def login_user_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The address and user name of every login of a known person."""
+    """Attach the user name to the address of every login of a known person. Nothing is deduplicated."""
     return addresses.logins_with_user_names(_logins(spark, tables_dir), _persons(spark, tables_dir))
 
 
 def distinct_ip_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which accounts have used which addresses, null being a value of either."""
+    """List which accounts have used which addresses, null being a value of either."""
     return _logins(spark, tables_dir).select("ip", "person_id").distinct()
 
 
 def shared_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The addresses from which more than one account has logged in, and how many have."""
+    """Find the addresses from which more than one account has logged in, null being one, and count them."""
     return shared_keys(_logins(spark, tables_dir), "ip", "person_id").withColumnRenamed("members", "account_count")
 
 
 def shared_ip_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Potential multiple accounts: every login from a shared address with its user name, ordered by address."""
+    """Report potential multiple accounts: every login from a shared address with its user name, by address.
+
+    Anonymous logins and those of deleted accounts make an address shared too, but are not listed.
+    """
     return addresses.multi_account_report(_logins(spark, tables_dir), _persons(spark, tables_dir))
 
 
 def duplicate_person_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each person's fingerprint of name and address, and the other accounts that have the same."""
+    """Find persons who registered twice, by a fingerprint of their name and address.
+
+    Each id comes with the number of ids that have its fingerprint, and the least of them.
+    """
     duplicates = identity.duplicate_registrations(_persons(spark, tables_dir))
     return duplicates.select("id", "fingerprint", "account_count", "first_id")
 
 
 def account_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each account's logins and shared addresses, including unused accounts and those without a person."""
+    """Reconcile persons and logins per account: unused accounts, deleted ones, and use of shared addresses."""
     return addresses.exposure(_logins(spark, tables_dir), _persons(spark, tables_dir))
 
 
 def account_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pairs of accounts that share private addresses."""
+    """List the pairs of accounts that share addresses other than gateways, as evidence of one owner."""
     return addresses.pairs_on_private_addresses(_logins(spark, tables_dir))
 
 
 def account_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The logins that follow another account's on the same address within five minutes."""
+    """Find the logins that directly follow another account's on the same address within five minutes."""
     return timeline.switches(_logins(spark, tables_dir))
 
 
 def signup_ip_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each account, how many others signed up or logged in from its sign-up address."""
+    """Show for each account how many others signed up or logged in from its sign-up address."""
     return addresses.signup_address_reuse(_logins(spark, tables_dir), _persons(spark, tables_dir))
 
 
 def shared_ips_rolling_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The days on which an address had been used by several accounts within the trailing week."""
+    """Find the UTC days on which an address had been used by several accounts within the trailing week.
+
+    An address that was merely handed on to someone else later does not count.
+    """
     shared = timeline.shared_within_days(_logins(spark, tables_dir), days=7)
     return shared.withColumnRenamed("window_accounts", "week_accounts")
 
 
 def account_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rings of accounts that shared private addresses link, directly or through others."""
+    """Group accounts into rings that shared addresses other than gateways link, directly or through others."""
     return identity.rings(_logins(spark, tables_dir), _persons(spark, tables_dir))
 
 
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each account's owner, by chains of matching e-mails and matching names with addresses."""
+    """Resolve accounts to owners, by chains of equal e-mails and equal names with addresses."""
     return identity.owners(_persons(spark, tables_dir))
 
 
 def approx_persons_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The number of accounts behind each address, estimated from a stored sketch."""
+    """Estimate the accounts behind each address from a stored sketch, into which later logins can be merged."""
     store = Workspace(spark).store
     summarise_logins(store, _logins(spark, tables_dir))
     estimates = store.read(ACCOUNTS_PER_ADDRESS).select("ip", "row_count", distinct_estimate())
@@ -124,18 +137,24 @@ def approx_persons_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_heavy_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gateways: addresses with about 0.2% of all logins or more."""
+    """Spot the gateways in bounded memory: all addresses with 0.2% of the logins, and none below 0.1%."""
     return heavy_hitters(_logins(spark, tables_dir), "ip", share=0.002).toDF("ip", "approx_logins")
 
 
 def approx_similar_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pairs of accounts, of three addresses or more, that have at least 60% of their addresses in common."""
+    """Find the pairs of accounts that have at least 60% of their addresses in common, gateways included.
+
+    Accounts with fewer than three addresses say too little and are left out. No pair is missed.
+    """
     uses = addresses.address_uses(_logins(spark, tables_dir))
     return similar_sets(uses, "person_id", "ip", threshold=0.6, min_size=3)
 
 
 def multi_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every account's probability of having an owner with others, learned from the earlier verdicts only."""
+    """Learn from moderators' verdicts which accounts belong to owners of several, and score every account.
+
+    Verdicts from ``TEST_PERIOD_START`` on influence no score, so that the model can be judged on them.
+    """
     persons, reviews = _persons(spark, tables_dir), load_table(spark, tables_dir, "account_reviews")
     is_earlier = F.col("reviewed_at") < TEST_PERIOD_START
     accounts = persons.selectExpr("id AS person_id").distinct().join(reviews, "person_id", "full").select(
@@ -152,24 +171,24 @@ def multi_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ip_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each address's usage, and which of four learned kinds of address it is."""
+    """Group addresses by their logins, accounts and days of use into four kinds, such as homes and gateways."""
     return cluster_addresses(save(addresses.address_usage(_logins(spark, tables_dir))))
 
 
 def login_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each login's surprise, given its account's usual addresses and hours."""
+    """Score each login by how unusual its address and hour are for its account, to spot takeovers."""
     return score_logins(_logins(spark, tables_dir), _persons(spark, tables_dir))
 
 
 def stream_shared_ip_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alerts on shared addresses, once their job has caught up with the logins."""
+    """Raise an alert when a second account logs in from an address, keep it current, and show the alerts."""
     workspace, logins = Workspace(spark), stream_table(spark, tables_dir, "logins")
     login_streams.alert_on_shared_addresses(logins, workspace.store, workspace.schedule()).awaitTermination()
     return workspace.store.read(login_streams.ALERTS).drop("used_since")
 
 
 def stream_new_ip_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each account's use of addresses other than its sign-up address, once that job has caught up."""
+    """Track from the login stream how often, and since when, accounts use other addresses than at sign-up."""
     workspace, logins = Workspace(spark), stream_table(spark, tables_dir, "logins")
     persons = _persons(spark, tables_dir)
     login_streams.track_other_addresses(logins, persons, workspace.store, workspace.schedule()).awaitTermination()
@@ -177,7 +196,7 @@ def stream_new_ip_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sessions in which several accounts used one address, once their job has caught up."""
+    """Group each address's logins into sessions without pauses over 30 minutes, and show those of several accounts."""
     workspace, logins = Workspace(spark), stream_table(spark, tables_dir, "logins")
     track_shared_sessions(logins, workspace.store, workspace.schedule()).awaitTermination()
     return workspace.store.read(SESSIONS)

@@ -1,4 +1,8 @@
-"""Companies and the graphs of their disputes: by numeric id in ``suits``, by name in ``suit_lines``."""
+"""Companies and the graphs of their disputes: by numeric id in ``suits``, by name in ``suit_lines``.
+
+A dispute is an edge if it names both parties, who need not be in the register ``companies``. Names compare
+exactly. A component ignores the direction and kind of its edges, and is labelled by its least id or name.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +11,15 @@ from sparksieve.functions.text import concat_columns, java_string_hash
 from sparksieve.graph import disputes, measures
 from sparksieve.graph.components import connected_components
 from sparksieve.graph.cycles import strongly_connected
+from sparksieve.graph.edges import degrees
 from sparksieve.graph.property_graph import Graph, edges_from_json, parse_edge_lines
 from sparksieve.jobs.company_register import merge_suit_lines, start_register
-from sparksieve.operators.ordering import list_members, split_by_time
+from sparksieve.operators.ordering import list_member_pages, list_members, split_by_time
 from sparksieve.operators.relational import project, with_group_facts
 from sparksieve.plans.workspace import Workspace
 from sparksieve.sources.json_reader import read_json_column
 from sparksieve.sources.tables import load_table
-from sparksieve.storage.scratch import save
+from sparksieve.storage.scratch import cached, save
 from sparksieve.streaming.components import LABELS, track_components
 
 
@@ -39,7 +44,10 @@ def _named_components(spark: SparkSession, tables_dir: str, method: str) -> Data
 
 
 def concat_null_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each company's columns run together: as ``normal``, null if any is, and as ``ws``, with nulls left out."""
+    """Run each company's columns together as text both ways, to show what a null does to such a key.
+
+    ``normal`` is null if any column is, and ``ws`` leaves the nulls out.
+    """
     companies = load_table(spark, tables_dir, "companies")
     return companies.select(
         "company_id",
@@ -49,131 +57,163 @@ def concat_null_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suits_as_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every suit under the column names of an edge table."""
+    """Give every suit the column names of an edge table."""
     return project(load_table(spark, tables_dir, "suits"), {"src_id": "src", "dst_id": "dst", "kind": "type"})
 
 
 def suit_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw JSON dispute as a typed edge, or marked as blank or corrupt."""
+    """Turn the raw JSON disputes into a typed edge table, marking each line as good, blank or corrupt.
+
+    In a good line, a member that is absent or no string gives null.
+    """
     return parse_edge_lines(_suit_lines(spark, tables_dir), "raw_line").withColumnRenamed("type", "kind")
 
 
 def suit_lines_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The well-formed JSON disputes with all their members, under a schema inferred from them."""
+    """Read the well-formed JSON disputes with all their members, under a schema inferred from them."""
     return read_json_column(_suit_lines(spark, tables_dir), "raw_line").success_with("line_id")
 
 
 def graph_from_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each name in the JSON disputes, with the number that it filed and that were filed against it."""
-    return Graph.from_edges(_named_edges(spark, tables_dir)).degrees()
+    """Store the JSON disputes as a graph keyed by name, and count each name's outgoing and incoming edges."""
+    with cached(_named_edges(spark, tables_dir)) as edges:
+        return Graph(degrees(edges), edges).save(Workspace(spark).path("graph")).vertices
 
 
 def company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vertices of the JSON disputes: every name at either end, once."""
+    """List the vertices of the JSON disputes: every name at either end, once."""
     return Graph.from_edges(_named_edges(spark, tables_dir)).vertices
 
 
 def company_hash_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each name's 32-bit Java hash, and how many names have it: above 1, that id would merge companies."""
-    graph = Graph.from_edges(_named_edges(spark, tables_dir)).with_hashed_ids(java_string_hash, allow_collisions=True)
-    return project(graph.vertices, {"name": "company_name", "id": "vertex_id", "names_with_id": "names_with_id"})
+    """Store the JSON disputes re-keyed by each name's 32-bit Java hash, and expose the names that collide.
+
+    Where ``names_with_id`` is above 1, a tool that needs numeric ids would take several companies for one.
+    """
+    with cached(_named_edges(spark, tables_dir)) as edges:
+        hashed = Graph.from_edges(edges).with_hashed_ids(java_string_hash, allow_collisions=True)
+        vertices = hashed.save(Workspace(spark).path("graph")).vertices
+    return project(vertices, {"name": "company_name", "id": "vertex_id", "names_with_id": "names_with_id"})
 
 
 def hashed_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The JSON disputes re-keyed by 64-bit hashes of the names, after a check that none collide."""
+    """Re-key the JSON disputes by 64-bit hashes of the names, and fail if any two collide."""
     return Graph.from_edges(save(_named_edges(spark, tables_dir))).with_hashed_ids().edges
 
 
 def graph_default_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The registered companies, and a stand-in for each party to a suit that is not registered."""
+    """Complete the register with a stand-in for each party that it lacks, so that every edge has both its ends."""
     vertices = _graph_by_id(spark, tables_dir).with_default_vertices(**disputes.UNKNOWN_COMPANY).vertices
     return vertices.selectExpr("id AS vertex_id", "company_name", "sector", "is_default")
 
 
 def components_numeric_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each registered company with its connected component."""
+    """Label each registered company with its connected component.
+
+    A company without suits is a component of its own. Unregistered parties connect others but get no row.
+    """
     labelled = _graph_by_id(spark, tables_dir).components()
     return labelled.selectExpr("id AS company_id", "company_name", "sector", "component")
 
 
 def components_by_name(spark: SparkSession, tables_dir: str, method: str = "contraction") -> DataFrame:
-    """Each name in the JSON disputes with its connected component and that component's size."""
+    """Label each name in the JSON disputes with its connected component and that component's size.
+
+    Every ``method`` of ``connected_components`` gives the same rows.
+    """
     return with_group_facts(_named_components(spark, tables_dir, method), ["component"], component_size=F.count("*"))
 
 
 def components_by_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``components_by_name`` by large-star and small-star steps."""
+    """Find ``components_by_name`` by large-star and small-star steps."""
     return components_by_name(spark, tables_dir, "star")
 
 
 def components_by_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``components_by_name`` by spreading the least label."""
+    """Find ``components_by_name`` by spreading the least label."""
     return components_by_name(spark, tables_dir, "propagation")
 
 
 def company_groups_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The groups of names that the JSON disputes connect, each with its list of members."""
+    """Find the groups of companies that the raw JSON disputes connect, and list each one's names in order.
+
+    The lines are parsed into an edge table, whose ends are the vertices.
+    """
     return list_members(_named_components(spark, tables_dir, "contraction"), "component", "id")
 
 
+def company_group_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the groups of ``company_groups_from_json`` in pages of 100 names, which works for groups of any size."""
+    return list_member_pages(_named_components(spark, tables_dir, "contraction"), "component", "id", page_size=100)
+
+
 def company_groups_numeric_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The groups of registered companies that suits connect, each with its list of names."""
+    """Find the groups of companies that suits connect, and list the registered names of each in order.
+
+    ``company_count`` includes registered companies without a name.
+    """
     groups = list_members(_graph_by_id(spark, tables_dir).components(), "component", "company_name")
     return groups.withColumnRenamed("member_count", "company_count")
 
 
 def component_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each group of connected companies: its size, its suits, their dates and its best-connected member."""
+    """Describe each group of connected companies: its size, its suits, their dates and its best-connected member."""
     return disputes.summarise_components(_graph_by_id(spark, tables_dir))
 
 
 def components_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The connected components of each kind of suit on its own."""
+    """Find the connected components of each kind of suit on its own. Suits without a kind are left out."""
     suits = load_table(spark, tables_dir, "suits", spread=True)
     return disputes.components_per_kind(suits).withColumnRenamed("id", "company_id")
 
 
 def company_register_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The id of each name, after the JSON disputes were merged into copies of the register and the suits."""
+    """Merge the JSON disputes into copies of the register and the suits, and show the id of each name.
+
+    A registered name keeps its least id. An unknown one is registered under an id that nothing else has.
+    """
     store = Workspace(spark).store
     start_register(store, load_table(spark, tables_dir, "companies"), load_table(spark, tables_dir, "suits"))
     return merge_suit_lines(store, _suit_lines(spark, tables_dir))
 
 
 def reciprocal_suits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pairs of companies that have each filed against the other: how often, and first when."""
+    """Find the pairs of companies that have each filed against the other: how often, and first when."""
     return disputes.reciprocal_pairs(_suit_edges(spark, tables_dir))
 
 
 def suit_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each company's opponents, and the triangles of mutual disputes that it is in."""
+    """Count each company's distinct opponents, and the pairs of them that are in dispute with each other too."""
     return measures.triangle_counts(_suit_edges(spark, tables_dir)).withColumnRenamed("id", "company_id")
 
 
 def company_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How central each company is as a target of suits, after ten iterations of PageRank."""
+    """Rank companies by how central they are as targets of suits, in ten iterations of PageRank."""
     return measures.page_rank(_suit_edges(spark, tables_dir), iterations=10).withColumnRenamed("id", "company_id")
 
 
 def company_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each company is from the best-connected one, and through whom."""
+    """Show how far each reachable company is from the one with most opponents, and through whom."""
     edges = _suit_edges(spark, tables_dir)
     return measures.shortest_hops(edges, measures.best_connected(edges)).withColumnRenamed("id", "company_id")
 
 
 def suit_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The groups of companies whose suits lead from each of them to every other."""
+    """Find the groups of two or more companies whose suits lead from each of them to every other."""
     return strongly_connected(_suit_edges(spark, tables_dir)).toDF("company_id", "group_id", "group_size")
 
 
 def company_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each company's closely knit community, after five iterations of label propagation."""
+    """Split the graph, its giant component included, into closely knit communities by five votes among neighbours."""
     labels = measures.label_propagation(_suit_edges(spark, tables_dir), iterations=5)
     return with_group_facts(labels, ["community"], community_size=F.count("*")).withColumnRenamed("id", "company_id")
 
 
 def stream_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored component labels, after the suits were streamed in two batches with a restart between."""
+    """Keep component labels current as suits arrive, and show the stored labels.
+
+    The suits arrive in two batches, between which the job is stopped and resumed.
+    """
     workspace, suits = Workspace(spark), _suit_edges(spark, tables_dir)
     feed = workspace.topic("suits", suits.select("src", "dst").schema)
     for delivery in split_by_time(suits, "filed_at", 2):

@@ -66,6 +66,14 @@ FROM ({COMPONENTS_BY_NAME})
 GROUP BY component
 """
 
+COMPANY_GROUP_PAGES = f"""
+SELECT component, page, count(*) AS member_count, string_agg(id, ', ' ORDER BY id) AS members
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY component ORDER BY id) + 99) // 100 AS page FROM ({COMPONENTS_BY_NAME})
+)
+GROUP BY component, page
+"""
+
 COMPANY_GROUPS_NUMERIC_IDS = f"""
 SELECT component, count(*) AS company_count,
     coalesce(string_agg(company_name, ', ' ORDER BY company_name), '') AS members

@@ -1,7 +1,10 @@
 """Loading and auditing the delivered files in ``landing_files``.
 
-Every reader takes its files from that table or from a folder alike. The queries that stand for a
-load of a live landing folder first restore that folder; the others read the table in place.
+Every reader takes its files from that table or from a folder alike. The loads restore a landing folder
+and run the job that a live delivery gets, so their result is what that job's tables hold. The reports
+read the table in place.
+
+Everywhere, lines end in LF, CRLF or CR, blank lines are no records, and repeated records all count.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +14,8 @@ from pyspark.sql.types import StructType
 from sparksieve.functions.csv_text import CsvDialect
 from sparksieve.functions.json_text import json_members
 from sparksieve.jobs.account_report import report_from_exports
-from sparksieve.jobs.audited_load import AUDIT_LOG, load_with_audit
 from sparksieve.jobs.file_upserts import CATALOG, merge_books, merge_person_exports, start_persons
+from sparksieve.jobs.loads import AUDIT_LOG, load_files, load_with_audit, loaded_records
 from sparksieve.jobs.quarantine import REJECTED_RECORDS, rejected_records
 from sparksieve.operators import deliveries
 from sparksieve.operators.multiline import recover_multiline
@@ -22,15 +25,17 @@ from sparksieve.plans.workspace import Workspace
 from sparksieve.schemas import BOOK_ELEMENT, BOOK_LINE, LOGIN_EXPORT, NAME_LINE, PERSON_EXPORT
 from sparksieve.session import FEW_LISTING_TASKS, temporary_settings
 from sparksieve.sources.csv_reader import read_csv, read_mixed_csv, read_typed_csv
-from sparksieve.sources.files import FileArchive, FileSource, Folder, restored_folder
+from sparksieve.sources.files import FileArchive, FileSource, Folder
 from sparksieve.sources.json_reader import read_json
 from sparksieve.sources.quarantine import ReadResult
+from sparksieve.sources.restore import restore, restore_into, restored_folder
 from sparksieve.sources.tables import load_table
 from sparksieve.sources.xml_reader import read_xml
 from sparksieve.storage.scratch import new_folder, save
-from sparksieve.streaming.files import load_new_json_files, loaded_records
+from sparksieve.streaming.files import load_new_json_files
 
 MIXED_COLUMNS = ("id", "title", "author", "description", "edition")
+# The senders of the files with differing headers write a missing value as "true".
 MIXED_DIALECT = CsvDialect(null_value="true")
 
 
@@ -42,8 +47,8 @@ def _archived(spark: SparkSession, tables_dir: str, folder: str) -> FileArchive:
     return _archive(spark, tables_dir).folder(folder)
 
 
-def _restored(spark: SparkSession, tables_dir: str, folder: str) -> Folder:
-    return _archived(spark, tables_dir, folder).restore()
+def _restored(spark: SparkSession, tables_dir: str, *folders: str) -> list[Folder]:
+    return restore(FileArchive(load_table(spark, tables_dir, "landing_files")), *folders)
 
 
 def _read_names(files: FileSource) -> ReadResult:
@@ -61,15 +66,27 @@ def _read_book_lines(files: FileSource) -> ReadResult:
 _READERS = {"names_json": _read_names, "books_xml": _read_book_elements, "books_csv": _read_book_lines}
 
 
-def _both_sides(load: ReadResult, *fields: str) -> DataFrame:
-    return load.base.selectExpr(
-        "_file_path AS file_path", *fields, "_error_message AS error_message", "_corrupt_record AS raw_text"
-    )
+def _stored_sides(spark: SparkSession, load: ReadResult) -> DataFrame:
+    """Store a load, and return its good records and its errors as rows of one table."""
+    store = Workspace(spark).store
+    good = store.read(load_files(store, load))
+    good = good.select(F.col("_file_path").alias("file_path"), F.struct("*").alias("record"))
+    errors = store.read(REJECTED_RECORDS).selectExpr("file_path", "error_message", "value AS raw_text")
+    return good.unionByName(errors, allowMissingColumns=True)
+
 
+def _with_errors(spark: SparkSession, load: ReadResult, *fields: str) -> DataFrame:
+    """``_stored_sides`` with these fields of the good records. One that no file had is null."""
+    found = load.success.columns
+    values = [F.col("record")[name] if name in found else F.lit(None).cast("string") for name in fields]
+    columns = ["file_path", *fields, "error_message", "raw_text"]
+    return _stored_sides(spark, load).select("file_path", *values, "error_message", "raw_text").toDF(*columns)
 
-def _with_status(files: FileSource, schema: StructType) -> DataFrame:
-    status = "coalesce(substring_index(_error_message, ':', 1), 'good') AS status"
-    return read_typed_csv(files, schema).base.selectExpr("_file_path AS file_path", status, *schema.names)
+
+def _with_status(spark: SparkSession, files: FileSource, schema: StructType) -> DataFrame:
+    status = "coalesce(substring_index(error_message, ':', 1), 'good') AS status"
+    lines = _with_errors(spark, read_typed_csv(files, schema), *schema.names)
+    return lines.selectExpr("file_path", status, *schema.names)
 
 
 def _as_json(load: ReadResult) -> DataFrame:
@@ -80,62 +97,87 @@ def _as_json(load: ReadResult) -> DataFrame:
 
 
 def json_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the JSON name files: its id and name, or its raw text if it is malformed or mistyped."""
-    return _both_sides(_read_names(_restored(spark, tables_dir, "names_json")), *NAME_LINE.names)
+    """Load the JSON name files, setting bad lines aside instead of failing.
+
+    A good line gives its ``id`` and ``name``, either of which may be absent. A line that is not exactly
+    one object, or has one of the two with another type, gives an error message and its raw text.
+    """
+    (files,) = _restored(spark, tables_dir, "names_json")
+    return _with_errors(spark, _read_names(files), *NAME_LINE.names)
 
 
 def xml_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every book element of the XML files: its fields, or its raw text if it is malformed or its price is."""
-    books = _read_book_elements(_restored(spark, tables_dir, "books_xml"))
-    return _both_sides(books, *BOOK_ELEMENT.names).withColumnRenamed("_id", "book_id")
+    """Load the ``book`` elements of the XML files, setting bad ones aside without losing their neighbours.
+
+    A good element gives its trimmed values, with empty ones as null. One that is not well-formed, or whose
+    price is no decimal number, gives an error message and its raw text.
+    """
+    (files,) = _restored(spark, tables_dir, "books_xml")
+    return _with_errors(spark, _read_book_elements(files), *BOOK_ELEMENT.names).withColumnRenamed("_id", "book_id")
 
 
 def csv_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the CSV book files: its fields, or its raw text if it or its file's header is wrong."""
-    return _both_sides(_read_book_lines(_restored(spark, tables_dir, "books_csv")), *BOOK_LINE.names)
+    """Load the CSV book files, setting ragged and badly quoted lines aside.
+
+    Fields bind by position, so all lines of a file with another header are set aside too, rather than
+    loaded into the wrong columns.
+    """
+    (files,) = _restored(spark, tables_dir, "books_csv")
+    return _with_errors(spark, _read_book_lines(files), *BOOK_LINE.names)
 
 
 def csv_headerless_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The CSV book files as three columns of text, with header lines as data and malformed lines set aside."""
-    lines = read_csv(_archived(spark, tables_dir, "books_csv"), width=3)
-    return _both_sides(lines, "_c0 AS c0", "_c1 AS c1", "_c2 AS c2")
+    """Load the CSV book files as three columns of text, with header lines as data and malformed lines set aside."""
+    (files,) = _restored(spark, tables_dir, "books_csv")
+    names = {"_c0": "c0", "_c1": "c1", "_c2": "c2"}
+    return _with_errors(spark, read_csv(files, width=len(names)), *names).withColumnsRenamed(names)
 
 
 def csv_mixed_header_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the CSV files with differing headers, aligned by name, or its raw text if it is malformed."""
-    lines = read_mixed_csv(_archived(spark, tables_dir, "mixed_csv"), dialect=MIXED_DIALECT)
-    found = lines.success.columns
-    return _both_sides(lines, *[name if name in found else f"string(NULL) AS {name}" for name in MIXED_COLUMNS])
+    """Load CSV files whose columns are reordered, missing or extra into one table, aligned by name.
+
+    The stored table has every column that any header names. The result shows ``MIXED_COLUMNS`` of the
+    good lines, and the raw text of those that don't fit their own file's header.
+    """
+    (files,) = _restored(spark, tables_dir, "mixed_csv")
+    return _with_errors(spark, read_mixed_csv(files, dialect=MIXED_DIALECT), *MIXED_COLUMNS)
 
 
 def person_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the person exports: a typed person, or the reason why it was rejected."""
-    return _with_status(_archived(spark, tables_dir, "persons_csv"), PERSON_EXPORT)
+    """Load the person exports as typed records, binding their columns by name.
+
+    Each line has a ``status``: good, or bad_header, bad_line or bad_value if it went into quarantine.
+    """
+    (files,) = _restored(spark, tables_dir, "persons_csv")
+    return _with_status(spark, files, PERSON_EXPORT)
 
 
 def login_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the login exports: a typed login, or the reason why it was rejected."""
-    logins = _with_status(_archived(spark, tables_dir, "logins_csv"), LOGIN_EXPORT)
-    return logins.withColumnRenamed("timestamp", "login_time")
+    """Load the login exports as typed records, binding their columns by name and reading times as UTC.
+
+    Each line has a ``status``: good, or bad_header, bad_line or bad_value if it went into quarantine.
+    """
+    (files,) = _restored(spark, tables_dir, "logins_csv")
+    return _with_status(spark, files, LOGIN_EXPORT).withColumnRenamed("timestamp", "login_time")
 
 
 def json_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the JSON name files under an inferred schema: its whole record, or its raw text."""
+    """Read the JSON name files under an inferred schema: each line's whole record, or its raw text."""
     return _as_json(read_json(_archived(spark, tables_dir, "names_json")))
 
 
 def xml_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every book element under an inferred schema: its whole record, or its raw text."""
+    """Read the XML book files under an inferred schema: each element's whole record, or its raw text."""
     return _as_json(read_xml(_archived(spark, tables_dir, "books_xml"), row_tag="book"))
 
 
 def csv_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the CSV book files, with the header and the column types found in the data."""
+    """Read the CSV book files with the header and the column types found in the data."""
     return _as_json(read_csv(_archived(spark, tables_dir, "books_csv"), header=True, infer_types=True))
 
 
 def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The good and the corrupt side of the JSON name files, taken from one cached parse that is then released."""
+    """Take the good and the corrupt side of the JSON name files from one cached parse, and release it."""
     with _read_names(_archived(spark, tables_dir, "names_json")) as names:
         good = names.success.selectExpr("'success' AS side", "*")
         corrupt = names.errors.selectExpr("'errors' AS side", "value")
@@ -143,58 +185,81 @@ def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit records of the login exports: each rejected line with its file and the reason."""
+    """List the rejected lines of the login exports with their file and the reason, to send back to their sender."""
     logins = read_typed_csv(_archived(spark, tables_dir, "logins_csv"), LOGIN_EXPORT)
     return rejected_records(logins).select("file_path", "error_message", "value")
 
 
 def error_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit table after one run has loaded the JSON, XML and CSV feeds into tables of their own."""
-    archive, store = _archive(spark, tables_dir), Workspace(spark).store
-    load_with_audit(store, {folder: read(archive.folder(folder)) for folder, read in _READERS.items()})
+    """Load the JSON, XML and CSV feeds in one run, and show the one audit table that holds all their errors."""
+    store, folders = Workspace(spark).store, _restored(spark, tables_dir, *_READERS)
+    load_with_audit(store, {name: read(folder) for (name, read), folder in zip(_READERS.items(), folders)})
     return store.read(AUDIT_LOG).select("application_name", "error_message", "value")
 
 
 def multi_account_report_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The logins on addresses that several accounts use, with user names, straight from the CSV exports."""
-    archive = _archive(spark, tables_dir)
-    persons, logins = archive.folder("persons_csv").restore(), archive.folder("logins_csv").restore()
+    """Report the logins on addresses that several accounts use, straight from the CSV exports.
+
+    Only lines that fit their schema count. A person who was exported twice is listed twice per login.
+    """
+    persons, logins = _restored(spark, tables_dir, "persons_csv", "logins_csv")
     return report_from_exports(persons, logins, Workspace(spark).store)
 
 
 def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each top-level member in the well-formed JSON name lines: its type, and how often it is there and set."""
+    """Profile the members of the drifting JSON name feed, to decide which schema to declare for it.
+
+    Per top-level member of the well-formed lines: the type that holds all its values, and how often it is
+    present and not null.
+    """
     lines = _archived(spark, tables_dir, "names_json").lines()
     return deliveries.profile_members(json_members(lines, "_text"))
 
 
-def file_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each JSON, XML and CSV book file: how many records its load accepts and quarantines."""
+def _reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = _archive(spark, tables_dir)
     loads = {folder: read(archive.folder(folder)) for folder, read in _READERS.items()}
     loads["mixed_csv"] = read_mixed_csv(archive.folder("mixed_csv"), BOOK_LINE, dialect=MIXED_DIALECT)
     return deliveries.reconcile(archive.files, loads)
 
 
+def file_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for each name and book file: its good and corrupt records, and empty, clean, partial or failed."""
+    return _reconciled(spark, tables_dir).drop("landed_at")
+
+
+def daily_quarantine_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the share of corrupt records per feed and UTC day, and mark the days on which it jumps."""
+    return deliveries.daily_rates(_reconciled(spark, tables_dir))
+
+
 def csv_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The header layouts of each CSV folder, and how they differ from its usual one."""
+    """Show the header layouts of each CSV folder, since when each arrives, and how it differs from the usual one."""
     files = load_table(spark, tables_dir, "landing_files")
     return deliveries.header_drift(files.where(F.col("folder").endswith("_csv")))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each file, whether its text had landed in its folder before, and under which path."""
+    """Recognise files whose text had landed in their folder before, so that it is loaded only once."""
     return deliveries.redeliveries(load_table(spark, tables_dir, "landing_files"))
 
 
 def csv_multiline_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The CSV book records that were broken over several lines inside a quoted field, put together again."""
+    """Win back the CSV book records that were only broken over several lines inside a quoted field.
+
+    Each comes with its first line and its number of lines. The other corrupt lines stay in quarantine.
+    """
     recovery = recover_multiline(_archived(spark, tables_dir, "books_csv"), BOOK_LINE)
+    with Workspace(spark).store.commit() as commit:
+        commit.append(REJECTED_RECORDS, recovery.errors.withColumnRenamed("_file_path", "file_path"))
     return recovery.recovered.withColumnRenamed("_file_path", "file_path")
 
 
 def corrupt_record_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every quarantined JSON and XML record: the repairs that were tried, and the record if it loads now."""
+    """Mend the syntax of the quarantined JSON and XML records, and load them again.
+
+    Per record: the repairs that changed it, and its text and fields if it loads now. No value is guessed.
+    """
     archive = _archive(spark, tables_dir)
     names = repair_json(rejected_records(_read_names(archive.folder("names_json"))), NAME_LINE)
     books = repair_xml(rejected_records(_read_book_elements(archive.folder("books_xml"))), BOOK_ELEMENT, "book")
@@ -214,7 +279,10 @@ def corrupt_record_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def book_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue of the latest version of each book, after the XML files were merged in two loads."""
+    """Merge the XML deliveries, in two loads, into a catalogue of the latest version of each book.
+
+    ``versions`` counts a book's good records. A corrupt newer record does not displace a good one.
+    """
     books, store = _archived(spark, tables_dir, "books_xml"), Workspace(spark).store
     for delivery in split_by_time(books.files, "landed_at", 2):
         merge_books(store, FileArchive(delivery))
@@ -224,23 +292,28 @@ def book_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def person_export_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A copy of the persons after the CSV exports were merged into it, with what happened to each."""
+    """Apply the CSV exports to a copy of the persons, and tell who was inserted, updated or left unchanged."""
     store = Workspace(spark).store
     start_persons(store, load_table(spark, tables_dir, "persons"))
     return merge_person_exports(store, _archived(spark, tables_dir, "persons_csv"))
 
 
 def stream_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per JSON name file, what a folder watcher stored. It is stopped and resumed between two deliveries."""
+    """Watch a folder into which the JSON name files land, and sum up per file what was stored.
+
+    The files land in two deliveries, between which the watcher is stopped and resumed.
+    """
     workspace, landing = Workspace(spark), new_folder(spark, "landing")
     store, watched = workspace.store, restored_folder(spark, landing)
-    for delivery in split_by_time(_archived(spark, tables_dir, "names_json").files, "landed_at", 2):
-        FileArchive(delivery).restore_into(landing)
+    names = FileArchive(load_table(spark, tables_dir, "landing_files")).folder("names_json")
+    for delivery in split_by_time(names.files, "landed_at", 2):
+        restore_into(FileArchive(delivery), {"names_json": landing})
         with temporary_settings(spark, FEW_LISTING_TASKS):
             load_new_json_files(watched, NAME_LINE, store, workspace.schedule()).awaitTermination()
+
     good = store.read(loaded_records(NAME_LINE)).selectExpr("_file_path AS file_path", "true AS is_good", "id")
-    corrupt = store.read(REJECTED_RECORDS).selectExpr("file_path", "false", "NULL")
-    return good.union(corrupt).groupBy("file_path").agg(
+    lines = good.union(store.read(REJECTED_RECORDS).selectExpr("file_path", "false", "NULL"))
+    return lines.groupBy("file_path").agg(
         F.count_if("is_good").alias("good_records"),
         F.count_if(~F.col("is_good")).alias("corrupt_records"),
         F.count_distinct("id").alias("distinct_ids"),

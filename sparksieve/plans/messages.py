@@ -1,4 +1,8 @@
-"""Relaying, hashing and deduplicating the topic ``raw_messages``, with ``seen_digests`` as the ledger so far."""
+"""Relaying, hashing and deduplicating the topic ``raw_messages``, with ``seen_digests`` as the ledger so far.
+
+The topic delivers at least once. A message is known by its value alone, byte for byte: the empty string
+is a payload, null is none, and keys are passed through unchanged. Results show keys and digests in hex.
+"""
 
 from datetime import datetime, timezone
 
@@ -38,7 +42,7 @@ def _readable(messages: DataFrame) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Everything that a subscriber to the topic receives, null values included."""
+    """Subscribe to the topic and keep everything that arrives, null values included."""
     workspace = Workspace(spark)
     received = workspace.topic("received")
     publish_stream(_message_stream(spark, tables_dir), received, workspace.schedule()).awaitTermination()
@@ -46,12 +50,12 @@ def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages_with_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored messages whose value is not null."""
+    """Keep the stored messages whose value is not null."""
     return _readable(payloads.drop_null_values(_messages(spark, tables_dir)))
 
 
 def topic_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The copy of the topic that the relay job makes, which lacks the messages without a value."""
+    """Copy the topic to another, without the messages whose value is null."""
     workspace = Workspace(spark)
     output = workspace.topic("relayed")
     relay.relay(_message_stream(spark, tables_dir), output, workspace.schedule()).awaitTermination()
@@ -59,7 +63,10 @@ def topic_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hash_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic that the hashing job publishes: each payload's SHA-256 under its own key."""
+    """Publish each payload's SHA-256 in its place, under the same key.
+
+    Consumers can then tell repeats apart without receiving the payloads. Nothing is deduplicated.
+    """
     workspace = Workspace(spark)
     output = workspace.topic("hashed")
     relay.hash_payloads(_message_stream(spark, tables_dir), output, workspace.schedule()).awaitTermination()
@@ -67,7 +74,7 @@ def stream_hash_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The size and the SHA-256 of each message's value."""
+    """Give the size in UTF-8 bytes and the SHA-256 of each stored value; both are null for a null one."""
     return _messages(spark, tables_dir).select(
         "msg_seq",
         F.octet_length("msg_value").cast("long").alias("value_bytes"),
@@ -76,35 +83,47 @@ def payload_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unseen_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages whose payload is not in the ledger, every copy included."""
+    """Keep the messages whose payload is not in the ledger. The ledger stays as it is, so all copies stay."""
     return _readable(payloads.unseen(payloads.with_digest(_messages(spark, tables_dir)), _ledger(spark, tables_dir)))
 
 
 def seen_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A copy of the ledger after the messages' digests were merged into it, with the new ones marked."""
-    store, seen = Workspace(spark).store, _ledger(spark, tables_dir)
-    start_ledger(store, seen)
-    merge_into_ledger(store, _messages(spark, tables_dir))
-    return store.read(LEDGER).join(seen.selectExpr("digest", "true AS was_there"), "digest", "left").select(
+    """Merge the messages' digests into a copy of the ledger, and show it with the new ones marked.
+
+    Known digests keep their processing time. That of the new ones is the clock's, and is stored but not shown.
+    """
+    store = Workspace(spark).store
+    start_ledger(store, _ledger(spark, tables_dir))
+    kept = store.read(LEDGER).withColumn("is_new", F.lit(False))
+    added = merge_into_ledger(store, _messages(spark, tables_dir)).withColumn("is_new", F.lit(True))
+    return kept.union(added).select(
         lower_hex("digest").alias("digest_hex"),
-        F.col("was_there").isNull().alias("is_new"),
+        "is_new",
         "processed",
-        F.when(F.col("was_there"), F.col("processed_at")).alias("kept_processed_at"),
+        F.when(~F.col("is_new"), F.col("processed_at")).alias("kept_processed_at"),
     )
 
 
 def payload_repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payloads that were delivered more than once, under how many keys, and what the repeats cost."""
+    """Show the payloads that came more than once, under how many keys, and the bytes that the repeats cost."""
     return payloads.repeat_report(_messages(spark, tables_dir))
 
 
+def payload_repeat_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how long after a payload's first arrival its repeats come, to choose how long to hold payloads back."""
+    return payloads.repeat_delays(_messages(spark, tables_dir))
+
+
 def daily_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What deduplication does with each day's messages: null, in the ledger, repeated or passed."""
+    """Account for every message of each UTC day: dropped as null, known to the ledger, repeated, or passed."""
     return payloads.daily_report(_messages(spark, tables_dir), _ledger(spark, tables_dir))
 
 
 def stream_dedup_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first message of each payload that the ledger does not know, as the deduplication job publishes it."""
+    """Publish the first message of each payload that the ledger does not know, and remember it there.
+
+    First means lowest ``msg_seq``. Nothing expires, so no value is ever published twice.
+    """
     workspace = Workspace(spark)
     output, messages = workspace.topic("unique"), _message_stream(spark, tables_dir, ordered=True)
     start_ledger(workspace.store, _ledger(spark, tables_dir))
@@ -113,7 +132,7 @@ def stream_dedup_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_in_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each payload once, as deduplication in Spark's state store publishes it."""
+    """Publish each payload once, remembering digests in Spark's state store instead of a ledger."""
     workspace = Workspace(spark)
     output = workspace.topic("unique")
     dedup.deduplicate_in_state(_message_stream(spark, tables_dir), output, workspace.schedule()).awaitTermination()
@@ -121,10 +140,10 @@ def stream_dedup_in_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What three runs of deduplication pass, and which run does.
+    """Rehearse a stop, a restart and a full replay of deduplication, and show which run passed each message.
 
-    The first stops at ``RESTART_TIME`` and the second resumes there. The third has lost its reading
-    position and gets the whole topic again, but still has the ledger.
+    Run 1 stops at ``RESTART_TIME`` and run 2 resumes there. Run 3 has lost its reading position and gets the
+    whole topic again, but still has the ledger, and so passes nothing.
     """
     workspace, messages = Workspace(spark), _messages(spark, tables_dir)
     incoming = workspace.topic("incoming")
@@ -144,7 +163,10 @@ def stream_dedup_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_expiring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages that pass when each payload is held back for 24 hours after it has passed."""
+    """Deduplicate with bounded state: hold a payload back for 24 hours after each time it has passed.
+
+    Time is the broker's ``arrived_at``. Copies that are held back do not extend the period.
+    """
     workspace = Workspace(spark)
     output, messages = workspace.topic("throttled"), _message_stream(spark, tables_dir, ordered=True)
     dedup.deduplicate_expiring(messages, output, workspace.store, workspace.schedule()).awaitTermination()
@@ -152,7 +174,10 @@ def stream_dedup_expiring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distinct payloads of each day and up to it, estimated from one stored sketch per day."""
+    """Estimate the distinct payloads of each UTC day and up to it, to size the ledger.
+
+    Both come from one stored sketch per day, so a new day needs no earlier message.
+    """
     store = Workspace(spark).store
     summarise_payloads(store, _messages(spark, tables_dir))
     return store.read(PAYLOADS_PER_DAY).select(
@@ -164,7 +189,10 @@ def approx_distinct_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_seen_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each payload may be in the ledger, judged from a stored Bloom filter alone."""
+    """Screen the payloads against a stored Bloom filter of the ledger, so that most new ones need no lookup.
+
+    ``maybe_seen`` is true for every payload in the ledger, and for about 0.2% of the others.
+    """
     summary = BloomFilter.build(_ledger(spark, tables_dir), "digest").save(Workspace(spark).path("filter"))
     screened = summary.probe(payloads.with_digest(_messages(spark, tables_dir)), "digest", "maybe_seen")
     return screened.select("msg_seq", "maybe_seen")

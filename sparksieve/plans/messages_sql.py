@@ -66,3 +66,18 @@ SELECT min(msg_seq) AS msg_seq, arrived_at, msg_value
 FROM passes JOIN raw_messages USING (msg_value, arrived_at)
 GROUP BY ALL
 """
+
+PAYLOAD_REPEAT_DELAYS = """
+WITH delays AS (
+    SELECT epoch_us(arrived_at) - epoch_us(first(arrived_at) OVER copies) AS delay
+    FROM raw_messages
+    WHERE msg_value IS NOT NULL
+    WINDOW copies AS (PARTITION BY msg_value ORDER BY arrived_at, msg_seq)
+    QUALIFY row_number() OVER copies > 1
+),
+limits AS (SELECT 1::BIGINT << range AS within_minutes FROM range(34))
+SELECT within_minutes, count(*) AS repeats,
+    sum(repeats) OVER (ORDER BY within_minutes) / sum(repeats) OVER () AS share_so_far
+FROM delays ASOF JOIN limits ON delay <= within_minutes * 60000000
+GROUP BY within_minutes
+"""

@@ -1,4 +1,8 @@
-"""Train stops: the table ``train_stops``, and the topics ``stop_json`` and ``stop_avro``."""
+"""Train stops: the table ``train_stops``, and the topics ``stop_json`` and ``stop_avro``.
+
+A message is valid if it holds all six fields of ``schemas.STOP_MESSAGE`` with their types. Messages carry
+times in UTC milliseconds, rounded down. Results show keys and Avro values in hex.
+"""
 
 from datetime import datetime, timezone
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparksieve.functions.avro import encode_avro
 from sparksieve.functions.text import lower_hex
+from sparksieve.jobs.loads import load_messages
 from sparksieve.jobs.quarantine import REJECTED_TEXT
 from sparksieve.jobs.stop_history import HISTORY, merge_stop_messages, start_history
 from sparksieve.models.boardings import BoardingModel
@@ -20,7 +25,7 @@ from sparksieve.storage.scratch import save
 from sparksieve.streaming import stops as stop_streams
 from sparksieve.streaming.batches import publish_stream
 from sparksieve.streaming.dedup import deduplicate_to_avro
-from sparksieve.streaming.relay import json_to_avro
+from sparksieve.streaming.relay import avro_to_json, json_to_avro
 
 # Stops from this time on are forecast from those before it.
 FORECAST_START = datetime(2025, 3, 24, tzinfo=timezone.utc)
@@ -46,35 +51,41 @@ def _avro_hex() -> Column:
     return lower_hex("msg_value").alias("avro_hex")
 
 
-def _with_validity(parsed: ReadResult) -> DataFrame:
-    stops = ridership.with_table_names(parsed.base)
-    return stops.selectExpr("msg_seq", "_error_message IS NULL AS is_valid", *STOP.names)
+def _with_validity(spark: SparkSession, parsed: ReadResult) -> DataFrame:
+    """Store the stops and quarantine the other messages, and return a row for each of both."""
+    store = Workspace(spark).store
+    decoded, rejected = map(store.read, load_messages(store, parsed))
+    stops = ridership.with_table_names(decoded).selectExpr("msg_seq", "true AS is_valid", *STOP.names)
+    return stops.unionByName(rejected.selectExpr("msg_seq", "false AS is_valid"), allowMissingColumns=True)
 
 
 def publish_stops_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic that holds every stop as a JSON message, keyed by its line."""
+    """Publish every stop as a JSON message keyed by its line, and show the topic. Repeated rows are sent again."""
     topic = Workspace(spark).topic("json")
     topic.publish(ridership.stops_as_json(_stops(spark, tables_dir, spread=True)))
     return topic.read().select(_key_text(), "msg_value")
 
 
 def stop_json_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every JSON message as a typed stop, or marked invalid if a field is missing or mistyped."""
-    return _with_validity(read_json_messages(_json_messages(spark, tables_dir), STOP_MESSAGE))
+    """Parse the JSON messages into typed stops, quarantining those with a missing or mistyped field."""
+    return _with_validity(spark, read_json_messages(_json_messages(spark, tables_dir), STOP_MESSAGE))
 
 
 def stops_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stop as a bare Avro datum."""
+    """Encode every stop as a bare Avro datum, without a header or schema id."""
     return _stops(spark, tables_dir, spread=True).select("event_uuid", lower_hex(encode_avro(STOP)).alias("avro_hex"))
 
 
 def avro_to_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every Avro message as a typed stop, or marked invalid if it cannot be decoded."""
-    return _with_validity(read_avro_messages(load_table(spark, tables_dir, "stop_avro"), STOP_MESSAGE))
+    """Decode the Avro messages into typed stops, quarantining the raw bytes of those that cannot be."""
+    return _with_validity(spark, read_avro_messages(load_table(spark, tables_dir, "stop_avro"), STOP_MESSAGE))
 
 
 def stream_json_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the conversion job makes of each JSON message: an Avro message, or an error in quarantine."""
+    """Convert the JSON topic into an Avro topic under the same keys.
+
+    The result has a row per message: its Avro value, or the error with which it went into quarantine.
+    """
     workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True)
     output = workspace.topic("avro", BINARY_MESSAGE)
     json_to_avro(messages, STOP_MESSAGE, output, workspace.schedule(), workspace.store).awaitTermination()
@@ -82,8 +93,16 @@ def stream_json_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     return output.read().select("msg_seq", _key_hex(), _avro_hex()).unionByName(rejected, allowMissingColumns=True)
 
 
+def stream_avro_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert the Avro topic into a JSON topic for consumers without the schema; undecodable messages are set aside."""
+    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_avro")
+    output = workspace.topic("json")
+    avro_to_json(messages, STOP_MESSAGE, output, workspace.schedule(), workspace.store).awaitTermination()
+    return output.read().select("msg_seq", _key_hex(), "msg_value")
+
+
 def stream_stops_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stops after they went through a JSON and an Avro topic. Fails if they are not the stops that went in."""
+    """Send the stops through a JSON and an Avro topic and decode them. Fails unless the same stops come out."""
     workspace = Workspace(spark)
     as_json, as_avro = workspace.topic("json"), workspace.topic("avro", BINARY_MESSAGE)
     messages = ridership.stops_as_json(stream_table(spark, tables_dir, "train_stops", spread=True))
@@ -97,7 +116,10 @@ def stream_stops_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Avro topic of the job that drops redelivered JSON messages and validates the rest."""
+    """Ingest the JSON topic in one job: drop redelivered payloads, validate the rest and publish them as Avro.
+
+    A correction is another payload, so it passes.
+    """
     workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True, ordered=True)
     output = workspace.topic("avro", BINARY_MESSAGE)
     deduplicate_to_avro(messages, STOP_MESSAGE, output, workspace.store, workspace.schedule()).awaitTermination()
@@ -105,14 +127,17 @@ def stream_dedup_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_line_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarter-hour totals of each line, once their job has caught up with the JSON topic."""
+    """Keep quarter-hour passenger totals per line from the JSON topic, counting each event's first message.
+
+    One that arrives more than an hour after its stop is counted as late and left out of the totals.
+    """
     workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True, ordered=True)
     stop_streams.track_ridership(messages, workspace.store, workspace.schedule()).awaitTermination()
     return workspace.store.read(stop_streams.RIDERSHIP)
 
 
 def stream_train_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each train's latest stop, once that job has caught up with the Avro topic."""
+    """Keep each train's latest stop from the Avro topic. A late, older stop never overwrites a newer one."""
     workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_avro")
     stop_streams.track_latest_stops(messages, workspace.store, workspace.schedule()).awaitTermination()
     fields = [name for name in STOP.names if name != "train_id"]
@@ -120,7 +145,10 @@ def stream_train_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A copy of the stops after both topics were merged into it: each event once, as last corrected."""
+    """Merge both topics into a copy of the stops, so that each event appears once, as last corrected.
+
+    ``origin`` names the table of the winning version, and ``updates`` counts the event's valid messages.
+    """
     store = Workspace(spark).store
     start_history(store, _stops(spark, tables_dir))
     merge_stop_messages(store, _json_messages(spark, tables_dir), load_table(spark, tables_dir, "stop_avro"))
@@ -128,30 +156,29 @@ def stop_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_topic_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per key of the JSON topic: invalid payloads, wrong keys, and the bytes that Avro would save."""
+    """Check the JSON topic key by key: invalid payloads, keys that are not the line, and the size as Avro."""
     health = ridership.topic_health(_json_messages(spark, tables_dir))
     return health.select(_key_hex(), *health.columns[1:])
 
 
 def line_hourly_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The boardings and alightings of each line by hour, without faulty sensor counts."""
+    """Total the boardings and alightings of each line by UTC hour, without repeats and faulty sensor counts."""
     return ridership.hourly_ridership(_stops(spark, tables_dir))
 
 
 def train_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The number of people aboard each train after every stop."""
+    """Add up the passengers aboard each train after every stop, from zero each UTC day and without faulty counts."""
     return ridership.occupancy(_stops(spark, tables_dir))
 
 
 def approx_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per line, the median and the 95th and 99th percentile of how long its JSON messages take to arrive."""
+    """Estimate the median, 95th and 99th percentile of each line's message delay, to choose how long to wait."""
     return ridership.delivery_lag(_json_messages(spark, tables_dir))
 
 
 def boarding_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The actual and the predicted boardings of the stops from ``FORECAST_START`` on."""
-    stops = _stops(spark, tables_dir).where(ridership.is_plausible("passenger_on"))
-    stops = stops.select("event_uuid", "line_code", "stop_time", "passenger_on").distinct()
+    """Learn boardings by line and time from the stops before ``FORECAST_START``, and predict them for the rest."""
+    stops = ridership.counted_boardings(_stops(spark, tables_dir))
     is_past = F.col("stop_time") < FORECAST_START
     model = BoardingModel.fit(stops.where(is_past), Workspace(spark).path("model"))
     return model.predict(stops.where(~is_past)).select("event_uuid", "passenger_on", "predicted_on")

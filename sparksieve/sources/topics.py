@@ -68,10 +68,8 @@ class FolderTopic:
             commit.append(self._table, messages)
 
     def last_publication(self) -> Publication | None:
-        part = next(self._store.parts(self._table), None)
-        if part is None:
-            return None
-        return Publication(self._store.commits()[part.since], self._store.scan(self._table, part))
+        name = next(reversed(self._store.commits().values()), None)
+        return Publication(name, self._store.read_commit(self._table, name)) if name else None
 
     def _next_place(self) -> int:
         for part in self._store.parts(self._table):

@@ -53,6 +53,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a block. It keeps its lineage, so it survives their loss."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a path that does not exist yet, and return it as read from there."""
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)

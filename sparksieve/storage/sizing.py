@@ -16,6 +16,11 @@ def core_count(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many partitions a shuffle has, before adaptive execution merges small ones."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a Parquet scan is worth sharing out, but may well have fewer row groups than there are cores."""
     return MEGABYTE // 4 < estimated_bytes(scan) < core_count(scan) * 32 * MEGABYTE
@@ -23,8 +28,7 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
 
 def partition_count(scan: DataFrame) -> int:
     """The session's shuffle partitions, or fewer for a small scan. Spark does not merge those of a cached plan."""
-    most = int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(most, max(core_count(scan), estimated_bytes(scan) // MEGABYTE))
+    return min(shuffle_partitions(scan), max(core_count(scan), estimated_bytes(scan) // MEGABYTE))
 
 
 def pack_small_files(rows: DataFrame, file_bytes: int) -> DataFrame:

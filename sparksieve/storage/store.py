@@ -153,6 +153,11 @@ class Store:
             scans = [scan.join(matching, matching.columns, "left_semi") for scan in _screened(scans, matching)]
         return table.combine(scans).select(*map(quoted, table.schema.names))
 
+    def read_commit(self, table: Table, name: str) -> DataFrame:
+        """The rows that the commit of this name appended or upserted to a table."""
+        number = {found: number for number, found in self.commits().items()}[name]
+        return self.scan(table, Part(f"{self._folder(number, name)}/{table.name}", number))
+
     def unknown(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in a table."""
         parts = list(self.parts(table))

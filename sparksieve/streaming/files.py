@@ -2,28 +2,20 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from sparksieve.jobs.quarantine import REJECTED_RECORDS, rejected_records
-from sparksieve.schemas import STRING
+from sparksieve.jobs.loads import write_file_load
 from sparksieve.sources.files import Folder
 from sparksieve.sources.json_reader import read_json_column
 from sparksieve.storage.sizing import estimated_bytes, pack_small_files
-from sparksieve.storage.store import Commit, Store, Table
+from sparksieve.storage.store import Commit, Store
 from sparksieve.streaming.batches import Schedule, maintain
 
 
-def loaded_records(schema: StructType) -> Table:
-    """The table of good records that ``load_new_json_files`` appends to."""
-    return Table("loaded_records", StructType([StructField("_file_path", STRING), *schema]))
-
-
 def load_new_json_files(landing: Folder, schema: StructType, store: Store, schedule: Schedule) -> StreamingQuery:
     """Load each JSON-lines file once: into ``loaded_records`` and ``REJECTED_RECORDS`` in one commit."""
 
     def update(lines: DataFrame, commit: Commit) -> None:
-        with read_json_column(pack_small_files(lines, estimated_bytes(lines)), "_text", schema) as load:
-            commit.append(loaded_records(schema), load.success_with("_file_path"))
-            commit.append(REJECTED_RECORDS, rejected_records(load))
+        write_file_load(commit, read_json_column(pack_small_files(lines, estimated_bytes(lines)), "_text", schema))
 
     return maintain(landing.stream_lines(), store, schedule, update)

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sparksieve.jobs.quarantine import REJECTED_TEXT, rejected_messages
-from sparksieve.operators.messages import read_json_messages, to_avro_messages, to_avro_messages_or_fail
+from sparksieve.jobs.quarantine import quarantine_messages
+from sparksieve.operators.messages import (
+    read_avro_messages,
+    read_json_messages,
+    rewrite_as_avro,
+    rewrite_as_avro_or_fail,
+    rewrite_as_json,
+)
 from sparksieve.operators.payloads import drop_null_values, hash_values
 from sparksieve.sources.topics import Topic
 from sparksieve.storage.store import Commit, Store
@@ -25,8 +31,8 @@ def hash_payloads(messages: DataFrame, output: Topic, schedule: Schedule) -> Str
 def publish_as_avro(messages: DataFrame, schema: StructType, output: Topic, commit: Commit) -> None:
     """Publish the JSON messages that fit ``schema`` as Avro, and put the others in ``REJECTED_TEXT``."""
     with read_json_messages(messages, schema) as parsed:
-        output.publish(to_avro_messages(parsed, schema), commit.name)
-        commit.append(REJECTED_TEXT, rejected_messages(parsed))
+        output.publish(rewrite_as_avro(parsed, schema), commit.name)
+        quarantine_messages(commit, parsed)
 
 
 def json_to_avro(
@@ -34,7 +40,22 @@ def json_to_avro(
 ) -> StreamingQuery:
     """Convert JSON messages of ``schema`` to Avro. A bad one stops the job, unless there is a ``quarantine``."""
     if quarantine is None:
-        return publish_stream(to_avro_messages_or_fail(read_json_messages(messages, schema), schema), output, schedule)
-    return maintain(
-        messages, quarantine, schedule, lambda batch, commit: publish_as_avro(batch, schema, output, commit)
-    )
+        return publish_stream(rewrite_as_avro_or_fail(read_json_messages(messages, schema), schema), output, schedule)
+
+    def update(batch: DataFrame, commit: Commit) -> None:
+        publish_as_avro(batch, schema, output, commit)
+
+    return maintain(messages, quarantine, schedule, update)
+
+
+def avro_to_json(
+    messages: DataFrame, schema: StructType, output: Topic, schedule: Schedule, quarantine: Store
+) -> StreamingQuery:
+    """Convert Avro messages of ``schema`` to JSON, and put those that cannot be decoded in ``REJECTED_BYTES``."""
+
+    def update(batch: DataFrame, commit: Commit) -> None:
+        with read_avro_messages(batch, schema) as parsed:
+            output.publish(rewrite_as_json(parsed, schema), commit.name)
+            quarantine_messages(commit, parsed)
+
+    return maintain(messages, quarantine, schedule, update)

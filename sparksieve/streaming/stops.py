@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sparksieve.functions.times import HOUR, micros, micros_between, slot_start
-from sparksieve.jobs.quarantine import REJECTED_BYTES, REJECTED_TEXT, rejected_messages
+from sparksieve.jobs.quarantine import quarantine_messages
 from sparksieve.operators.messages import read_avro_messages, read_json_messages
 from sparksieve.operators.relational import first_per_key
 from sparksieve.operators.ridership import with_table_names
@@ -65,7 +65,7 @@ def track_ridership(
 
     def update(batch: DataFrame, commit: Commit) -> None:
         with read_json_messages(batch, STOP_MESSAGE) as parsed:
-            commit.append(REJECTED_TEXT, rejected_messages(parsed))
+            quarantine_messages(commit, parsed)
             stops = with_table_names(parsed.success_with("msg_seq", "arrived_at"))
             firsts = first_per_key(stops, ["event_uuid"], "msg_seq")
             new = save(store.unknown(COUNTED_EVENTS, firsts))
@@ -87,6 +87,6 @@ def track_latest_stops(messages: DataFrame, store: Store, schedule: Schedule) ->
         with read_avro_messages(batch, STOP_MESSAGE) as parsed:
             stops = with_table_names(parsed.success_with("msg_seq", "arrived_at"))
             commit.upsert(LATEST_STOPS, stops.where("stop_time <= arrived_at"))
-            commit.append(REJECTED_BYTES, rejected_messages(parsed))
+            quarantine_messages(commit, parsed)
 
     return maintain(messages, store, schedule, update)

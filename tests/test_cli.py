@@ -5,10 +5,12 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
-from sparksieve.cli import main
-from sparksieve.schemas import BINARY_MESSAGE, PERSON_EXPORT
+from sparksieve.cli import COMMANDS, main
+from sparksieve.plans import accounts_sql, companies_sql, stops_sql
+from sparksieve.schemas import BINARY_MESSAGE, PERSON_EXPORT, STOP
 from sparksieve.sources.topics import FolderTopic
 from tests.support import plain
+from tests.support.stops import latest_stops, merged_history
 from tests.support.tables import assert_same_rows, rows
 
 
@@ -23,6 +25,41 @@ def stored(spark, tmp_path):
     return lambda table: spark.read.parquet(f"{tmp_path}/store/*/{table}")
 
 
+@pytest.fixture
+def exported(run, spark, tmp_path):
+    def export(table):
+        run(f"export {table} --store ~/store --output ~/exported-{table}")
+        return spark.read.parquet(f"{tmp_path}/exported-{table}")
+
+    return export
+
+
+@pytest.fixture
+def table_path(odd_tables):
+    return lambda name: f"{odd_tables.path}/{name}.parquet"
+
+
+def test_every_command_explains_itself(capsys):
+    for command in COMMANDS:
+        with pytest.raises(SystemExit, match="0"):
+            main([command.name, "--help"])
+        assert command.run.__doc__.splitlines()[0] in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("export alerts --store ~/store", "has no table alerts"),
+        ("load-csv ~ --headers typed --store ~/store --table t", "needs a --schema"),
+        ("dedup ~/a ~/b --store ~/store --checkpoint ~/c --hours 1 --ledger ~/l", "keeps no ledger"),
+    ],
+)
+def test_arguments_that_do_not_go_together_are_refused(run, capsys, command, message):
+    with pytest.raises(SystemExit, match="2"):
+        run(command)
+    assert message in capsys.readouterr().err
+
+
 def test_query(run, odd_tables, capsys):
     run("query gender_counts", odd_tables.path)
     assert "person_count" in capsys.readouterr().out
@@ -34,6 +71,7 @@ def test_query(run, odd_tables, capsys):
         ("load-json --option allowSingleQuotes=true", "{'n': 1}\n{"),
         ("load-xml --row-tag row", "<row><n>1</n></row><row>"),
         ("load-csv --headers same --sep ; --infer-types", "n\n1\n2;3"),
+        ("load-permissive csv --option comment=# --option inferSchema=true", "# note\n1\n2,3"),
     ],
 )
 def test_loads(run, stored, tmp_path, command, text):
@@ -48,6 +86,14 @@ def test_a_wholly_corrupt_delivery_is_still_audited(run, stored, tmp_path):
     assert stored("audit_log").count() == 2
 
 
+def test_repaired_records_are_loaded_and_the_rest_stay_errors(run, exported, tmp_path):
+    (tmp_path / "input").write_text('{"n": 1}\n{"n": 2,}\nnot json')
+    run("load-json ~/input --store ~/first --table numbers")
+    run("repair ~/first --store ~/store --table numbers --schema", "n int")
+    assert rows(exported("numbers")) == [(2,)]
+    assert rows(exported("audit_log").select("value")) == [("not json",)]
+
+
 def test_watch_and_merge_books(run, stored, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "both").write_text('{"n": 1}\n<book id="b"></book>')
@@ -70,15 +116,71 @@ def test_components(run, tmp_path):
     (tmp_path / "edges").write_text('{"source":"c","target":"b"}\n{"source":"a","target":"b"}')
     run("components ~/edges --output ~/labels")
     assert_same_rows(pq.read_table(tmp_path / "labels"), [("a", "a"), ("b", "a"), ("c", "a")])
+    run("groups ~/edges --page-size 2 --method star --output ~/groups")
+    assert_same_rows(pq.read_table(tmp_path / "groups"), [("a", 1, 2, "a, b"), ("a", 2, 1, "c")])
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "table", "statement"),
+    [
+        ("track-alerts", ["logins"], "alerts", accounts_sql.STREAM_SHARED_IP_ALERTS),
+        ("track-addresses", ["persons", "logins"], "other_addresses", accounts_sql.STREAM_NEW_IP_LOGINS),
+        ("track-sessions", ["logins"], "shared_sessions", accounts_sql.STREAM_IP_SESSIONS),
+        ("track-components", ["suits"], "labels", companies_sql.STREAM_COMPONENTS),
+    ],
+    ids=["alerts", "addresses", "sessions", "components"],
+)
+def test_tracking_a_table(run, exported, table_path, odd_tables, command, inputs, table, statement):
+    run(f"{command} --store ~/store --checkpoint ~/position", *map(table_path, inputs))
+    expected = odd_tables.sql(statement)
+    assert_same_rows(exported(table).drop("used_since"), rows(expected))
+
+
+def test_a_store_is_started_only_once(run, exported, table_path, odd_tables, tmp_path):
+    arguments = table_path("suit_lines"), "--start", table_path("companies"), table_path("suits")
+    run("merge-register --store ~/store --output ~/first", *arguments)
+    run("merge-register --store ~/store --output ~/second", *arguments)
+    first, second = (pq.read_table(tmp_path / name)["registered_id"].null_count for name in ("first", "second"))
+    assert first > 0 and second == 0
+    assert exported("companies").count() == len(odd_tables.records("companies")) + first
+
+
+def test_models_are_trained_by_one_command_and_applied_by_another(run, table_path, odd_tables, tmp_path):
+    evidence = table_path("persons"), table_path("logins")
+    run("train-classifier --model ~/classifier", *evidence, table_path("account_reviews"))
+    run("score-accounts --model ~/classifier --output ~/scores", *evidence)
+    scores = dict(rows(pq.read_table(tmp_path / "scores")))
+    assert scores.keys() == {person["id"] for person in odd_tables.records("persons")}
+    assert all(0 <= score <= 1 for score in scores.values())
+
+    run("train-forecast --model ~/boardings", table_path("train_stops"))
+    run("forecast --model ~/boardings --output ~/forecast", table_path("train_stops"))
+    predicted = pq.read_table(tmp_path / "forecast")["predicted_on"].to_pylist()
+    assert len(predicted) == len(odd_tables.records("train_stops")) and min(predicted) >= 0
+
+
+def test_tables_kept_from_the_stop_topics(spark, run, exported, table_path, odd_tables, tmp_path):
+    FolderTopic(spark, tmp_path / "json").publish(spark.read.parquet(table_path("stop_json")))
+    FolderTopic(spark, tmp_path / "avro", BINARY_MESSAGE).publish(spark.read.parquet(table_path("stop_avro")))
+    run("track-ridership ~/json --store ~/store --checkpoint ~/c1")
+    run("track-trains ~/avro --store ~/store --checkpoint ~/c2")
+    run("merge-stops ~/json ~/avro --store ~/store --start", table_path("train_stops"))
+
+    assert_same_rows(exported("ridership"), rows(odd_tables.sql(stops_sql.STREAM_LINE_RIDERSHIP)))
+    latest = [stop[:2] for stop in latest_stops(odd_tables)]
+    assert_same_rows(exported("latest_stops").select("train_id", "msg_seq"), latest)
+    assert_same_rows(exported("history").select(*STOP.names, "origin", "updates"), merged_history(odd_tables))
 
 
 def test_a_chain_of_topics(spark, run, odd_tables, tmp_path):
     run("publish-stops", f"{odd_tables.path}/train_stops.parquet", "~/json")
     run("relay ~/json ~/copy --checkpoint ~/c1")
     run("dedup ~/copy ~/unique --store ~/store --checkpoint ~/c2 --ledger", f"{odd_tables.path}/seen_digests.parquet")
-    run("hash ~/unique ~/hashes --checkpoint ~/c3")
+    run("hash-payloads ~/unique ~/hashes --checkpoint ~/c3")
     run("json-to-avro ~/unique ~/avro --checkpoint ~/c4")
     run("ingest-stops ~/json ~/ingested --store ~/ingest --checkpoint ~/c5")
+    run("avro-to-json ~/avro ~/decoded --quarantine ~/undecodable --checkpoint ~/c6")
+    run("dedup-in-state ~/json ~/once --checkpoint ~/c7")
 
     stops = {tuple(stop.values()) for stop in odd_tables.records("train_stops")}
     hashes = [(sha256(plain.stop_to_json(stop).encode()).hexdigest(),) for stop in stops]
@@ -86,3 +188,6 @@ def test_a_chain_of_topics(spark, run, odd_tables, tmp_path):
     for name in ("avro", "ingested"):
         messages = FolderTopic(spark, tmp_path / name, BINARY_MESSAGE).read().select("msg_key", "msg_value")
         assert_same_rows(messages, [(stop[2].encode(), plain.stop_to_avro(stop)) for stop in stops])
+    for name in ("decoded", "once"):
+        values = FolderTopic(spark, tmp_path / name).read().select("msg_value")
+        assert_same_rows(values, [(plain.stop_to_json(stop),) for stop in stops])

@@ -127,10 +127,11 @@ def corrupt_records(tables, *folders):
     ],
 )
 def test_every_record_lands_on_its_side(spark, tables, query, folder, read, width):
+    def side(text, record):
+        return (*record, None, None) if record else (*[None] * width, "Corrupt record", text)
+
     expected = [
-        (file["file_path"], *record, None, None) if record else (
-            file["file_path"], *[None] * width, "Corrupt record", text
-        )
+        (file["file_path"], *side(text, record))
         for file in tables.files(folder)
         for text, record in read(file["file_text"])
     ]
@@ -215,10 +216,8 @@ def test_inferred_json_keeps_every_well_formed_line(spark, tables):
 
 
 @pytest.mark.parametrize(
-    ("query", "folder", "title_at"), [
-        (files.xml_inferred_load, "books_xml", 2),
-        (files.csv_inferred_load, "books_csv", 1),
-    ]
+    ("query", "folder", "title_at"),
+    [(files.xml_inferred_load, "books_xml", 2), (files.csv_inferred_load, "books_csv", 1)],
 )
 def test_inferred_loads_agree_with_the_declared_schemas(spark, sample_tables, query, folder, title_at):
     judged = [line for file in sample_tables.files(folder) for line in READERS[folder](file["file_text"])]
@@ -237,6 +236,24 @@ def test_reconciliation(spark, tables):
     assert_same_rows(files.file_load_reconciliation(spark, tables.path), expected)
 
 
+def test_daily_rates(spark, tables):
+    expected = []
+    for folder, read in (READERS | {"mixed_csv": read_mixed_lines}).items():
+        landed, records, corrupt = Counter(), Counter(), Counter()
+        for file in tables.files(folder):
+            day, judged = file["landed_at"].date(), read(file["file_text"])
+            landed[day] += 1
+            records[day] += len(judged)
+            corrupt[day] += sum(not record for _, record in judged)
+        for day in landed:
+            share = corrupt[day] / records[day] if records[day] else None
+            others = records.total() - records[day]
+            usual = (corrupt.total() - corrupt[day]) / others if others else None
+            is_degraded = corrupt[day] >= 10 and usual is not None and share >= 2 * usual
+            expected.append((folder, day, landed[day], records[day], corrupt[day], share, usual, is_degraded))
+    assert_same_rows(files.daily_quarantine_rates(spark, tables.path), expected)
+
+
 def test_header_drift(spark, tables):
     landings = defaultdict(lambda: defaultdict(list))
     for file in tables.records("landing_files"):

@@ -126,6 +126,16 @@ def test_colliding_ids_are_refused(spark):
     assert rows(graph.with_hashed_ids(java_string_hash, allow_collisions=True).edges) == [(2112, 2112, "claim")]
 
 
+def test_a_stored_graph_keeps_repeated_edges_and_their_types(spark, tmp_path):
+    edges = [("a", "b", "claim"), ("a", "b", "claim"), ("b", "b", None)]
+    folder = str(tmp_path / "graph [1]")
+    Graph.from_edges(frame(spark, [*edges, ("c", None, None)], "src string, dst string, type string")).save(folder)
+    stored = Graph.load(spark, folder)
+    assert_same_rows(stored.vertices, [("a",), ("b",)])
+    assert_same_rows(stored.edges, edges)
+    assert_same_rows(stored.degrees(), [("a", 2, 0), ("b", 1, 3)])
+
+
 def test_inferred_edges_have_the_same_ends(spark, sample_tables):
     inferred = companies.suit_lines_inferred(spark, sample_tables.path).select("source", "target").dropna()
     assert_same_rows(inferred, name_pairs(sample_tables))

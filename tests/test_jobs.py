@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparksieve.jobs import company_register, file_upserts, ledger, stop_history
-from sparksieve.jobs.audited_load import AUDIT_LOG, load_with_audit
+from sparksieve.jobs.loads import AUDIT_LOG, load_messages, load_with_audit
 from sparksieve.jobs.quarantine import REJECTED_BYTES, REJECTED_RECORDS, REJECTED_TEXT
+from sparksieve.operators.messages import read_avro_messages
 from sparksieve.operators.ridership import check_same_stops
-from sparksieve.schemas import BOOK_ELEMENT, COMPANY, NAME_LINE, PERSON_EXPORT, SUIT, SUIT_LINE
+from sparksieve.schemas import BOOK_ELEMENT, COMPANY, NAME_LINE, PERSON_EXPORT, STOP, SUIT, SUIT_LINE
 from sparksieve.sources.csv_reader import read_typed_csv
 from sparksieve.sources.files import FileArchive
 from sparksieve.sources.json_reader import read_json
@@ -51,6 +52,12 @@ def test_an_audited_load_fills_one_table_per_feed_and_one_log(table, store):
     assert errors == sum(load.errors.count() for load in loads.values())
 
 
+def test_undecodable_messages_are_quarantined_with_their_raw_bytes(odd_tables, table, store):
+    _, rejected = load_messages(store, read_avro_messages(table("stop_avro"), STOP))
+    values = [message["msg_value"] for message in odd_tables.records("stop_avro")]
+    assert_same_rows(store.read(rejected).select("value"), [(v,) for v in values if not plain.stop_from_avro(v)])
+
+
 def test_books_may_come_newest_first_and_again(table, store, other_store):
     books = FileArchive(table("landing_files")).folder("books_xml")
     file_upserts.merge_books(store, FileArchive(books.files.where(F.col("landed_at") > START)))

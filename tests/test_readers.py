@@ -7,11 +7,21 @@ from pyspark.sql.types import StructType
 
 from sparksieve.functions.csv_text import CsvDialect
 from sparksieve.operators.multiline import recover_multiline
-from sparksieve.schemas import BOOK_LINE, ERROR_RECORD, LOGIN, LOGIN_EXPORT, NAME_LINE, SchemaMismatch, conform
+from sparksieve.schemas import (
+    BOOK_LINE,
+    ERROR_RECORD,
+    LANDED_FILE,
+    LOGIN,
+    LOGIN_EXPORT,
+    NAME_LINE,
+    SchemaMismatch,
+    conform,
+)
 from sparksieve.session import temporary_settings
 from sparksieve.sources.csv_reader import read_csv, read_mixed_csv, read_typed_csv
 from sparksieve.sources.files import FileArchive, Folder
 from sparksieve.sources.json_reader import read_json
+from sparksieve.sources.restore import restore_into
 from sparksieve.sources.xml_reader import read_xml
 from tests.support import plain
 from tests.support.tables import assert_same_rows, rows
@@ -124,15 +134,7 @@ def test_mixed_headers_are_aligned_by_name(folder):
 def test_csv_types_are_inferred_under_another_dialect(folder):
     source = folder("a|b|c|d|e|f|g\n1|1|1|true|2020-01-31|'x|''y'|\n2|3000000000|1.5|FALSE||7|\nragged")
     result = read_csv(source, header=True, infer_types=True, dialect=CsvDialect(sep="|", quote="'"))
-    assert [kind for _, kind in result.success.dtypes] == [
-        "int",
-        "bigint",
-        "double",
-        "boolean",
-        "date",
-        "string",
-        "string",
-    ]
+    assert [kind for _, kind in result.success.dtypes] == "int bigint double boolean date string string".split()
     assert rows(result.success)[0] == (1, 1, 1.0, True, date(2020, 1, 31), "x|'y", None)
 
 
@@ -182,8 +184,8 @@ def test_large_xml_files_are_split_and_keep_cut_records_as_written(spark, folder
 def test_restoring_stays_inside_its_folder(spark, tmp_path):
     target = tmp_path / "with space"
     target.mkdir()
-    files = spark.createDataFrame([("../escape", "a\r\né")], "file_path string, file_text string")
-    FileArchive(files).restore_into(f"file:{target}")
+    files = spark.createDataFrame([("../escape", "feed", None, "a\r\né"), ("b", "other", None, "")], LANDED_FILE)
+    restore_into(FileArchive(files), {"feed": f"file:{target}"})
     assert [(path.parent, path.read_bytes()) for path in tmp_path.rglob("*.txt")] == [(target, "a\r\né".encode())]
 
 

@@ -1,17 +1,27 @@
 """Properties of the physical plans that only matter on large or skewed data."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from sparksieve.graph.fanout import Fanout
-from sparksieve.operators.ordering import list_members, sort_balanced, sort_with_rank
+from sparksieve.operators.messages import read_json_messages
+from sparksieve.operators.ordering import (
+    list_member_pages,
+    list_members,
+    sort_and_repeat,
+    sort_balanced,
+    sort_with_rank,
+)
 from sparksieve.operators.relational import first_per_key, with_group_facts
 from sparksieve.operators.similarity import similar_sets
-from sparksieve.plans import accounts, stops
+from sparksieve.plans import accounts
+from sparksieve.schemas import STOP_MESSAGE
 from sparksieve.session import temporary_settings
+from sparksieve.sources.tables import load_table
 from tests.support.tables import assert_same_rows, executed_plan, frame, rows
 
 # Thresholds under which a few megabytes behave as terabytes would.
@@ -51,6 +61,13 @@ def test_sorting_spreads_a_hot_key(skewed):
     assert placed["partition"].value_counts(normalize=True).max() < 0.2
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark, as_if_large):
+    counted = frame(spark, [("b", 2_500_001), (None, 16), ("a", 17), ("c", 1)], "key string, copies long")
+    placed = sort_and_repeat(counted, ["key"], "copies").withColumn("partition", F.spark_partition_id()).toPandas()
+    assert placed["key"].tolist() == [None] * 16 + ["a"] * 17 + ["b"] * 2_500_001 + ["c"]
+    assert placed["partition"].value_counts(normalize=True).max() < 0.45
+
+
 def test_a_hubs_value_reaches_all_its_edges_from_many_tasks(spark, skewed):
     with Fanout(skewed.selectExpr("key AS src", "id AS dst"), edges_per_salt=500) as fanout:
         received = fanout.send(spark.range(5000).selectExpr("id", "id AS sender"))
@@ -69,6 +86,15 @@ def test_member_lists_are_put_together_from_ranges(spark, as_if_large):
     assert_same_rows(list_members(members, "team", "name"), [(1, 3001, ", ".join(sorted(names[1:]))), (2, 1, "")])
 
 
+def test_pages_continue_across_ranges(skewed):
+    members = defaultdict(list)
+    for name, key in sorted((str(number), key) for number, key in rows(skewed)):
+        members[key].append(name)
+    pages = [(key, at, names[at : at + 70]) for key, names in members.items() for at in range(0, len(names), 70)]
+    expected = [(key, at // 70 + 1, len(names), ", ".join(names)) for key, at, names in pages]
+    assert_same_rows(list_member_pages(skewed.selectExpr("key", "string(id) AS id"), "key", "id", 70), expected)
+
+
 @pytest.mark.parametrize(("threshold", "min_size", "max_ranked"), [(0.6, 3, 99), (0.3, 1, 5), (1.0, 2, 99)])
 def test_similar_sets_are_found_exactly(spark, threshold, min_size, max_ranked):
     rng = random.Random(5)
@@ -95,5 +121,5 @@ def test_filters_and_projections_reach_the_scan(spark, sample_tables):
 
 
 def test_messages_are_parsed_once_however_they_are_filtered(spark, sample_tables):
-    parsed = stops.stop_json_to_records(spark, sample_tables.path).where("is_valid AND train_id > 0")
-    assert executed_plan(parsed).count("from_json(") == 1
+    parsed = read_json_messages(load_table(spark, sample_tables.path, "stop_json"), STOP_MESSAGE)
+    assert executed_plan(parsed.success.where("trainId > 0")).count("from_json(") == 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparksieve.functions.text import lower_hex
 from sparksieve.jobs.ledger import LEDGER, start_ledger
+from sparksieve.jobs.loads import loaded_records
 from sparksieve.jobs.quarantine import REJECTED_RECORDS, REJECTED_TEXT
 from sparksieve.operators.payloads import once_per_period, with_digest
 from sparksieve.plans import accounts, accounts_sql, companies_sql, messages_sql, stops_sql
@@ -22,8 +23,8 @@ from sparksieve.streaming import components, dedup, files, logins, relay, sessio
 from sparksieve.streaming.batches import Schedule
 from tests.support import plain
 from tests.support.odd_tables import START
+from tests.support.stops import first_valid_as_avro, latest_stops
 from tests.support.tables import assert_same_rows, frame, rows
-from tests.test_stop_queries import first_valid_as_avro, latest_stops
 
 
 class Rig:
@@ -264,5 +265,5 @@ def test_a_watched_folder_has_every_file_once_in_both_tables(spark, rig):
     rig.crash(start, after_commit=False)
     rig.crash(start, after_commit=True)
     start().awaitTermination()
-    assert_same_rows(rig.store.read(files.loaded_records(NAME_LINE)).select("id"), [(1,), (2,)])
+    assert_same_rows(rig.store.read(loaded_records(NAME_LINE)).select("id"), [(1,), (2,)])
     assert_same_rows(rig.store.read(REJECTED_RECORDS).select("value"), [('{"id":',), ('{"name"',)])
