@@ -8,7 +8,7 @@ it is, and only those rows are ever put in order.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparksieve.functions.times import micros, micros_between, slot_number
@@ -31,11 +31,14 @@ def _slot_totals(logins: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _with_earlier_end(spans: DataFrame) -> DataFrame:
-    """Add the latest end of the address's earlier spans. Of spans that start together, the fullest is first."""
+def _spans_up_to(last: int) -> WindowSpec:
+    """An address's spans up to this many rows from the current. Of spans that start together, the fullest is first."""
     in_order = Window.partitionBy("ip").orderBy("session_start", F.desc("login_count"))
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return spans.withColumn("earlier_end", F.max("session_end").over(earlier))
+    return in_order.rowsBetween(Window.unboundedPreceding, last)
+
+
+def _with_earlier_end(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("earlier_end", F.max("session_end").over(_spans_up_to(-1)))
 
 
 def extend_sessions(known: DataFrame, logins: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -44,9 +47,8 @@ def extend_sessions(known: DataFrame, logins: DataFrame, gap: timedelta = SESSIO
     spans = _with_earlier_end(spans.unionByName(known.withColumn("is_new", F.lit(False))))
     goes_on = micros_between("earlier_end", "session_start") <= micros(gap)
     opening = F.when(goes_on, None).otherwise(F.col("session_start"))
-    so_far = Window.partitionBy("ip").orderBy("session_start")
     return (
-        spans.withColumn("session_start", F.max(opening).over(so_far))
+        spans.withColumn("session_start", F.max(opening).over(_spans_up_to(Window.currentRow)))
         .groupBy(*SESSION_KEY)
         .agg(
             F.max("session_end").alias("session_end"),

@@ -7,6 +7,9 @@ read the table in place.
 Everywhere, lines end in LF, CRLF or CR, blank lines are no records, and repeated records all count.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +26,7 @@ from sparksieve.operators.ordering import split_by_time
 from sparksieve.operators.repair import repair_json, repair_xml
 from sparksieve.plans.workspace import Workspace
 from sparksieve.schemas import BOOK_ELEMENT, BOOK_LINE, LOGIN_EXPORT, NAME_LINE, PERSON_EXPORT
-from sparksieve.session import FEW_LISTING_TASKS, temporary_settings
+from sparksieve.session import SMALL_FILE_SETTINGS, temporary_settings
 from sparksieve.sources.csv_reader import read_csv, read_mixed_csv, read_typed_csv
 from sparksieve.sources.files import FileArchive, FileSource, Folder
 from sparksieve.sources.json_reader import read_json
@@ -47,8 +50,12 @@ def _archived(spark: SparkSession, tables_dir: str, folder: str) -> FileArchive:
     return _archive(spark, tables_dir).folder(folder)
 
 
-def _restored(spark: SparkSession, tables_dir: str, *folders: str) -> list[Folder]:
-    return restore(FileArchive(load_table(spark, tables_dir, "landing_files")), *folders)
+@contextmanager
+def _landed(spark: SparkSession, tables_dir: str, *folders: str) -> Iterator[list[Folder]]:
+    """These folders as real files, with the session set up to read many small ones."""
+    restored = restore(FileArchive(load_table(spark, tables_dir, "landing_files")), *folders)
+    with temporary_settings(spark, SMALL_FILE_SETTINGS):
+        yield restored
 
 
 def _read_names(files: FileSource) -> ReadResult:
@@ -102,8 +109,8 @@ def json_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     A good line gives its ``id`` and ``name``, either of which may be absent. A line that is not exactly
     one object, or has one of the two with another type, gives an error message and its raw text.
     """
-    (files,) = _restored(spark, tables_dir, "names_json")
-    return _with_errors(spark, _read_names(files), *NAME_LINE.names)
+    with _landed(spark, tables_dir, "names_json") as (files,):
+        return _with_errors(spark, _read_names(files), *NAME_LINE.names)
 
 
 def xml_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,8 +119,8 @@ def xml_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     A good element gives its trimmed values, with empty ones as null. One that is not well-formed, or whose
     price is no decimal number, gives an error message and its raw text.
     """
-    (files,) = _restored(spark, tables_dir, "books_xml")
-    return _with_errors(spark, _read_book_elements(files), *BOOK_ELEMENT.names).withColumnRenamed("_id", "book_id")
+    with _landed(spark, tables_dir, "books_xml") as (files,):
+        return _with_errors(spark, _read_book_elements(files), *BOOK_ELEMENT.names).withColumnRenamed("_id", "book_id")
 
 
 def csv_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,15 +129,15 @@ def csv_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     Fields bind by position, so all lines of a file with another header are set aside too, rather than
     loaded into the wrong columns.
     """
-    (files,) = _restored(spark, tables_dir, "books_csv")
-    return _with_errors(spark, _read_book_lines(files), *BOOK_LINE.names)
+    with _landed(spark, tables_dir, "books_csv") as (files,):
+        return _with_errors(spark, _read_book_lines(files), *BOOK_LINE.names)
 
 
 def csv_headerless_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the CSV book files as three columns of text, with header lines as data and malformed lines set aside."""
-    (files,) = _restored(spark, tables_dir, "books_csv")
     names = {"_c0": "c0", "_c1": "c1", "_c2": "c2"}
-    return _with_errors(spark, read_csv(files, width=len(names)), *names).withColumnsRenamed(names)
+    with _landed(spark, tables_dir, "books_csv") as (files,):
+        return _with_errors(spark, read_csv(files, width=len(names)), *names).withColumnsRenamed(names)
 
 
 def csv_mixed_header_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +146,8 @@ def csv_mixed_header_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stored table has every column that any header names. The result shows ``MIXED_COLUMNS`` of the
     good lines, and the raw text of those that don't fit their own file's header.
     """
-    (files,) = _restored(spark, tables_dir, "mixed_csv")
-    return _with_errors(spark, read_mixed_csv(files, dialect=MIXED_DIALECT), *MIXED_COLUMNS)
+    with _landed(spark, tables_dir, "mixed_csv") as (files,):
+        return _with_errors(spark, read_mixed_csv(files, dialect=MIXED_DIALECT), *MIXED_COLUMNS)
 
 
 def person_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,8 +155,8 @@ def person_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each line has a ``status``: good, or bad_header, bad_line or bad_value if it went into quarantine.
     """
-    (files,) = _restored(spark, tables_dir, "persons_csv")
-    return _with_status(spark, files, PERSON_EXPORT)
+    with _landed(spark, tables_dir, "persons_csv") as (files,):
+        return _with_status(spark, files, PERSON_EXPORT)
 
 
 def login_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,8 +164,8 @@ def login_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each line has a ``status``: good, or bad_header, bad_line or bad_value if it went into quarantine.
     """
-    (files,) = _restored(spark, tables_dir, "logins_csv")
-    return _with_status(spark, files, LOGIN_EXPORT).withColumnRenamed("timestamp", "login_time")
+    with _landed(spark, tables_dir, "logins_csv") as (files,):
+        return _with_status(spark, files, LOGIN_EXPORT).withColumnRenamed("timestamp", "login_time")
 
 
 def json_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,8 +199,9 @@ def export_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the JSON, XML and CSV feeds in one run, and show the one audit table that holds all their errors."""
-    store, folders = Workspace(spark).store, _restored(spark, tables_dir, *_READERS)
-    load_with_audit(store, {name: read(folder) for (name, read), folder in zip(_READERS.items(), folders)})
+    store = Workspace(spark).store
+    with _landed(spark, tables_dir, *_READERS) as folders:
+        load_with_audit(store, {name: read(folder) for (name, read), folder in zip(_READERS.items(), folders)})
     return store.read(AUDIT_LOG).select("application_name", "error_message", "value")
 
 
@@ -202,8 +210,8 @@ def multi_account_report_from_csv(spark: SparkSession, tables_dir: str) -> DataF
 
     Only lines that fit their schema count. A person who was exported twice is listed twice per login.
     """
-    persons, logins = _restored(spark, tables_dir, "persons_csv", "logins_csv")
-    return report_from_exports(persons, logins, Workspace(spark).store)
+    with _landed(spark, tables_dir, "persons_csv", "logins_csv") as (persons, logins):
+        return report_from_exports(persons, logins, Workspace(spark).store)
 
 
 def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +316,7 @@ def stream_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = FileArchive(load_table(spark, tables_dir, "landing_files")).folder("names_json")
     for delivery in split_by_time(names.files, "landed_at", 2):
         restore_into(FileArchive(delivery), {"names_json": landing})
-        with temporary_settings(spark, FEW_LISTING_TASKS):
+        with temporary_settings(spark, SMALL_FILE_SETTINGS):
             load_new_json_files(watched, NAME_LINE, store, workspace.schedule()).awaitTermination()
 
     good = store.read(loaded_records(NAME_LINE)).selectExpr("_file_path AS file_path", "true AS is_good", "id")

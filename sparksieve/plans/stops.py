@@ -39,6 +39,10 @@ def _json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "stop_json", spread=True)
 
 
+def _avro_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "stop_avro", spread=True)
+
+
 def _key_text() -> Column:
     return F.col("msg_key").cast("string").alias("key_text")
 
@@ -78,7 +82,7 @@ def stops_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avro_to_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the Avro messages into typed stops, quarantining the raw bytes of those that cannot be."""
-    return _with_validity(spark, read_avro_messages(load_table(spark, tables_dir, "stop_avro"), STOP_MESSAGE))
+    return _with_validity(spark, read_avro_messages(_avro_messages(spark, tables_dir), STOP_MESSAGE))
 
 
 def stream_json_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +99,7 @@ def stream_json_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_avro_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert the Avro topic into a JSON topic for consumers without the schema; undecodable messages are set aside."""
-    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_avro")
+    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_avro", spread=True)
     output = workspace.topic("json")
     avro_to_json(messages, STOP_MESSAGE, output, workspace.schedule(), workspace.store).awaitTermination()
     return output.read().select("msg_seq", _key_hex(), "msg_value")
@@ -138,7 +142,7 @@ def stream_line_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_train_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each train's latest stop from the Avro topic. A late, older stop never overwrites a newer one."""
-    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_avro")
+    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_avro", spread=True)
     stop_streams.track_latest_stops(messages, workspace.store, workspace.schedule()).awaitTermination()
     fields = [name for name in STOP.names if name != "train_id"]
     return workspace.store.read(stop_streams.LATEST_STOPS).select("train_id", "msg_seq", *fields)
@@ -151,7 +155,7 @@ def stop_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = Workspace(spark).store
     start_history(store, _stops(spark, tables_dir))
-    merge_stop_messages(store, _json_messages(spark, tables_dir), load_table(spark, tables_dir, "stop_avro"))
+    merge_stop_messages(store, _json_messages(spark, tables_dir), _avro_messages(spark, tables_dir))
     return store.read(HISTORY).select(*STOP.names, "origin", "updates")
 
 

@@ -5,15 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# A file stream looks up each new file in a task of its own, unless their number is limited.
-FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+SMALL_FILE_SETTINGS = {
+    # By default every 32 files get a task, and with it an output file, however small they are.
+    "spark.sql.files.openCostInBytes": "64k",
+    # A file stream looks up each new file in a task of its own, unless their number is limited.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
 DEFAULT_SETTINGS = {
-    **FEW_LISTING_TASKS,
+    **SMALL_FILE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Joins on hot keys are laid out so that adaptive execution can split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Digests that are never forgotten would outgrow the heap, where stream state is kept by default.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from sparksieve.functions.columns import with_computed
 from sparksieve.functions.xml_text import split_elements
 from sparksieve.operators.relational import attach
-from sparksieve.storage.sizing import MEGABYTE, estimated_bytes, pack_small_files
+from sparksieve.storage.sizing import MEGABYTE
 
 ORIGIN = ("_file_path", "_landed_at")
 HeaderParser = Callable[[Column], Column]
 
 _FILLED_LINE = r"(?<![^\r\n])[ \t]*+[^\r\n]++"
 _WHOLE_FILE_BYTES = 16 * MEGABYTE
-# By default a file stream silently skips a file that is dated a week before the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
+_COMPRESSED_NAME = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_STREAM_OPTIONS = {
+    "maxFilesPerTrigger": "100000",
+    # By default a file stream silently skips a file that is dated a week before the newest one it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 class FileSource(Protocol):
@@ -81,9 +85,10 @@ class FileArchive:
 class Folder:
     """UTF-8 files under folders, globs or single paths; ``options`` are Spark's file source options.
 
-    Files may have any size. Where a record depends on its place in the file, files of up to
-    ``whole_file_bytes`` are read in one piece, which needs no shuffle. Larger ones are still split
-    among tasks, and a first pass over them notes each split's line count and first line.
+    Files may have any size. Those of up to ``whole_file_bytes`` are read in one piece, which is the cheapest
+    way to open many and needs no shuffle. Larger and compressed ones are read line by line, split among
+    tasks where they can be. If a record depends on its place in such a file, a first pass notes each
+    split's line count and first line. ``session.SMALL_FILE_SETTINGS`` suit folders of many small files.
     """
 
     def __init__(
@@ -97,26 +102,47 @@ class Folder:
         self._spark = spark
         self._paths = [str(path) for path in paths]
         self._options = options
-        self._is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+        self._is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
         self._origin = (
             describe_path(F.col("_metadata.file_path")).alias("_file_path"),
             F.col("_metadata.file_modification_time").alias("_landed_at"),
         )
 
-    def _scan(self, **options: str) -> DataFrame:
-        return self._spark.read.options(**self._options, **options).format("text").load(self._paths)
+    def _scan(self, file_format: str = "text", **options: str) -> DataFrame:
+        return self._spark.read.options(**self._options, **options).format(file_format).load(self._paths)
 
     def _filled(self, scan: DataFrame) -> DataFrame:
         return scan.where(F.col("value").rlike(r"[^ \t]"))
 
-    def _small_files(self) -> tuple[FileArchive, bool]:
-        """The files that are read in one piece, and whether those are all. The listing alone tells."""
-        scan = self._scan(wholetext="true")
-        # The line reader drops a byte order mark, so the whole-file reader has to as well.
-        text = F.when(F.col("value").startswith("\ufeff"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
-        small = scan.where(self._is_small).select(*self._origin, text).toDF("file_path", "landed_at", "file_text")
-        are_all = scan.where(~self._is_small).rdd.getNumPartitions() == 0
-        return FileArchive(pack_small_files(small, estimated_bytes(scan))), are_all
+    def _read(self, small: Callable[[FileArchive], DataFrame], large: Callable[[], DataFrame]) -> DataFrame:
+        """The records of the small files and, if the listing has any, of the large ones."""
+        scan, content = self._scan("binaryFile"), F.col("content").cast("string")
+        # The line reader drops a byte order mark, so this one has to as well.
+        text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+        files = scan.where(self._is_small).select(*self._origin, text).toDF("file_path", "landed_at", "file_text")
+        records = small(FileArchive(files))
+        return records.union(large()) if scan.where(~self._is_small).rdd.getNumPartitions() else records
+
+    def lines(self) -> DataFrame:
+        return self._read(FileArchive.lines, self._large_lines)
+
+    def headers(self) -> DataFrame:
+        return self._read(lambda small: small.headers().select("_text"), self._large_headers)
+
+    def lines_under_header(self, parse_header: HeaderParser) -> DataFrame:
+        return self._read(
+            lambda small: small.lines_under_header(parse_header), lambda: self._large_lines_under_header(parse_header)
+        )
+
+    def elements(self, tag: str) -> DataFrame:
+        return self._read(lambda small: small.elements(tag), lambda: self._large_elements(tag))
+
+    def stream_lines(self) -> DataFrame:
+        """``lines`` as a stream that takes each file once, when it appears, however it is dated."""
+        reader = self._spark.readStream.format("text").options(**_STREAM_OPTIONS | self._options)
+        streams = [self._filled(reader.load(path)).select(*self._origin, "value") for path in self._paths]
+        return reduce(DataFrame.union, streams).withColumnRenamed("value", "_text")
 
     def _large_files(self, scan: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the large files, and for each split what it takes to place them in their file."""
@@ -144,33 +170,12 @@ class Folder:
             F.sum("bytes").over(file).alias("file_bytes"),
         )
 
-    def lines(self) -> DataFrame:
-        scan = self._scan()
-        lines = self._filled(scan).select(*self._origin, F.col("value").alias("_text"))
-        return pack_small_files(lines, estimated_bytes(scan))
-
-    def stream_lines(self) -> DataFrame:
-        """``lines`` as a stream that takes each file once, when it appears, however it is dated."""
-        reader = self._spark.readStream.format("text").option("maxFileAge", _ANY_FILE_AGE).options(**self._options)
-        streams = [self._filled(reader.load(path)).select(*self._origin, "value") for path in self._paths]
-        return reduce(DataFrame.union, streams).withColumnRenamed("value", "_text")
+    def _large_lines(self) -> DataFrame:
+        return self._filled(self._scan()).where(~self._is_small).select(*self._origin, "value")
 
-    def headers(self) -> DataFrame:
-        small, are_all = self._small_files()
-        headers = small.headers().select("_text")
-        if are_all:
-            return headers
+    def _large_headers(self) -> DataFrame:
         _, splits = self._large_files(self._filled(self._scan()))
-        return headers.union(splits.dropDuplicates(["_file_path"]).select("first_text"))
-
-    def lines_under_header(self, parse_header: HeaderParser) -> DataFrame:
-        small, are_all = self._small_files()
-        lines = small.lines_under_header(parse_header)
-        return lines if are_all else lines.union(self._large_lines_under_header(parse_header))
-
-    def elements(self, tag: str) -> DataFrame:
-        small, are_all = self._small_files()
-        return small.elements(tag) if are_all else small.elements(tag).union(self._large_elements(tag))
+        return splits.dropDuplicates(["_file_path"]).select("first_text")
 
     def _large_lines_under_header(self, parse_header: HeaderParser) -> DataFrame:
         rows, splits = self._large_files(self._filled(self._scan()))

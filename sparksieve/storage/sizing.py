@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 MEGABYTE = 1024 * 1024
-_MAX_TASKS = 2**31 - 1
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -29,8 +28,3 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
 def partition_count(scan: DataFrame) -> int:
     """The session's shuffle partitions, or fewer for a small scan. Spark does not merge those of a cached plan."""
     return min(shuffle_partitions(scan), max(core_count(scan), estimated_bytes(scan) // MEGABYTE))
-
-
-def pack_small_files(rows: DataFrame, file_bytes: int) -> DataFrame:
-    """Give each task a few megabytes at least. Spark starts one for every 32 files, however small they are."""
-    return rows.coalesce(min(max(core_count(rows), file_bytes // (4 * MEGABYTE)), _MAX_TASKS))

@@ -14,7 +14,7 @@ a streaming checkpoint, a store needs atomic renames and has one writer at a tim
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -42,6 +42,10 @@ class ConcurrentCommit(RuntimeError):
     """Another job changed a store while this one was working from its earlier state."""
 
 
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table, and how the rows that are upserted into it combine.
@@ -63,7 +67,7 @@ class Table:
     @classmethod
     def insert_only(cls, name: str, schema: StructType, *key: str) -> "Table":
         """A table that is only given rows whose key it lacks, so that there is nothing to merge."""
-        return cls(name, schema, key, merge=lambda rows: rows)
+        return cls(name, schema, key, merge=_as_they_are)
 
     def combine(self, parts: list[DataFrame]) -> DataFrame:
         """The table's rows, given what each commit wrote, oldest first."""
@@ -86,15 +90,34 @@ class Part(NamedTuple):
     since: int
 
 
-def _screened(parts: list[DataFrame], keys: DataFrame) -> list[DataFrame]:
+def _few_key_hashes(keys: DataFrame, stored: list[DataFrame]) -> DataFrame | None:
+    """The hashes of ``keys`` as a broadcast, if they are few enough for one and far smaller than ``stored``."""
+    if sum(map(estimated_bytes, stored)) < _SCREENING_RATIO * estimated_bytes(keys):
+        return None
+    typed = [F.col(name).cast(stored[0].schema[name].dataType) for name in keys.columns]
+    hashes, count = save_counted(keys.select(F.xxhash64(*typed).alias("_key_hash")).distinct())
+    return F.broadcast(hashes) if count <= MAX_BROADCAST_KEYS else None
+
+
+def _has_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*key) == F.col("_key_hash")
+
+
+def _screened(stored: list[DataFrame], keys: DataFrame) -> list[DataFrame]:
     """Drop rows that cannot have one of ``keys`` during the scan, so that a large table is not shuffled for a few."""
-    if sum(map(estimated_bytes, parts)) < _SCREENING_RATIO * estimated_bytes(keys):
-        return parts
-    key_hash = F.xxhash64(*[F.col(name).cast(parts[0].schema[name].dataType) for name in keys.columns])
-    hashes, count = save_counted(keys.select(key_hash.alias("_key_hash")).distinct())
-    if count > MAX_BROADCAST_KEYS:
-        return parts
-    return [part.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi") for part in parts]
+    hashes = _few_key_hashes(keys, stored)
+    return stored if hashes is None else [part.join(hashes, _has_hash(keys.columns), "left_semi") for part in stored]
+
+
+def _whole_table(table: Table, stored: list[DataFrame]) -> DataFrame:
+    """Combine all parts. Where the later ones change few rows of a large first, its others bypass the merge."""
+    bulk, *later = stored
+    if later and table.key and table.merge is not _as_they_are:
+        hashes = _few_key_hashes(reduce(DataFrame.union, later).select(*table.key), [bulk])
+        if hashes is not None:
+            changed, unchanged = (bulk.join(hashes, _has_hash(table.key), how) for how in ("left_semi", "left_anti"))
+            return unchanged.unionByName(table.combine([changed, *later]))
+    return table.combine(stored)
 
 
 class Store:
@@ -149,9 +172,12 @@ class Store:
         scans = [self.scan(table, part) for part in parts] if table.key or table.merge else [self.scan(table, *parts)]
         if where is not None:
             scans = [scan.where(where) for scan in scans]
-        if matching is not None:
-            scans = [scan.join(matching, matching.columns, "left_semi") for scan in _screened(scans, matching)]
-        return table.combine(scans).select(*map(quoted, table.schema.names))
+        if matching is None:
+            rows = _whole_table(table, scans)
+        else:
+            key = matching.columns
+            rows = table.combine([scan.join(matching, key, "left_semi") for scan in _screened(scans, matching)])
+        return rows.select(*map(quoted, table.schema.names))
 
     def read_commit(self, table: Table, name: str) -> DataFrame:
         """The rows that the commit of this name appended or upserted to a table."""
@@ -203,9 +229,12 @@ class Commit:
         """Make ``rows`` the whole table."""
         return self._write(table, rows, f"{_SINCE}0")
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Merge rows into a table. As a rule only they are written, and reading does the merge."""
-        written = self._write(table, table.merge(rows) if table.merge else rows)
+    def upsert(self, table: Table, rows: DataFrame, is_merged: bool = False) -> DataFrame:
+        """Merge rows into a table. As a rule only they are written, and reading does the rest.
+
+        They are first merged among themselves, unless the caller knows that there is nothing left to merge.
+        """
+        written = self._write(table, table.merge(rows) if table.merge and not is_merged else rows)
         parts = list(self._store.parts(table))[::-1]
         if len(parts) >= self._store.max_parts:
             self._merge_newer_parts(table, parts, written)

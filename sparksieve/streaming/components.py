@@ -44,6 +44,7 @@ def track_components(edges: DataFrame, store: Store, schedule: Schedule) -> Stre
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        commit.upsert(LABELS, _changed_labels(store, batch) if store.has_table(LABELS) else connected_components(batch))
+        labels = _changed_labels(store, batch) if store.has_table(LABELS) else connected_components(batch)
+        commit.upsert(LABELS, labels, is_merged=True)
 
     return maintain(where_present(edges.select("src", "dst"), "src", "dst"), store, schedule, update)

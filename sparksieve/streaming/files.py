@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from sparksieve.jobs.loads import write_file_load
 from sparksieve.sources.files import Folder
 from sparksieve.sources.json_reader import read_json_column
-from sparksieve.storage.sizing import estimated_bytes, pack_small_files
 from sparksieve.storage.store import Commit, Store
 from sparksieve.streaming.batches import Schedule, maintain
 
@@ -16,6 +15,6 @@ def load_new_json_files(landing: Folder, schema: StructType, store: Store, sched
     """Load each JSON-lines file once: into ``loaded_records`` and ``REJECTED_RECORDS`` in one commit."""
 
     def update(lines: DataFrame, commit: Commit) -> None:
-        write_file_load(commit, read_json_column(pack_small_files(lines, estimated_bytes(lines)), "_text", schema))
+        write_file_load(commit, read_json_column(lines, "_text", schema))
 
     return maintain(landing.stream_lines(), store, schedule, update)

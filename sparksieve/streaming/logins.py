@@ -77,6 +77,6 @@ def track_other_addresses(logins: DataFrame, persons: DataFrame, store: Store, s
         visits = batch.groupBy("person_id", "ip").agg(
             F.count("*").alias("login_count"), F.min("login_time").alias("first_seen")
         )
-        commit.upsert(OTHER_ADDRESSES, visits.join(accounts, "person_id").where("NOT ip <=> first_ip"))
+        commit.upsert(OTHER_ADDRESSES, visits.join(accounts, "person_id").where("NOT ip <=> first_ip"), is_merged=True)
 
     return maintain(where_present(logins, "person_id", "ip"), store, schedule, update)

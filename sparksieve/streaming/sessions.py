@@ -48,7 +48,8 @@ def track_shared_sessions(
 
     def update(batch: DataFrame, commit: Commit) -> None:
         known = _sessions_in_reach(store, batch, gap)
-        shared = commit.upsert(ALL_SESSIONS, extend_sessions(known, batch, gap)).where("low_id != high_id")
+        changed = commit.upsert(ALL_SESSIONS, extend_sessions(known, batch, gap), is_merged=True)
+        shared = changed.where("low_id != high_id")
 
         # A session of one account has no stored members, so that account joins when the session becomes shared.
         sole_users = known.where("low_id = high_id").select("low_id", "ip", "session_start").toDF(*LOGIN.names)
@@ -58,6 +59,7 @@ def track_shared_sessions(
         newcomers = commit.upsert(MEMBERS, newcomers.withColumnRenamed("session_start", "login_time"))
 
         members = members.unionByName(newcomers.withColumnRenamed("login_time", "session_start"))
-        commit.upsert(SESSIONS, shared.join(count_by(members, *SESSION_KEY, name="account_count"), SESSION_KEY))
+        counts = count_by(members, *SESSION_KEY, name="account_count")
+        commit.upsert(SESSIONS, shared.join(counts, SESSION_KEY), is_merged=True)
 
     return maintain(complete_logins(logins), store, schedule, update)

@@ -1,5 +1,6 @@
 """The quarantining readers on folders of files. All records, sound or corrupted, are made up for the tests."""
 
+import gzip
 from datetime import date, datetime, timezone
 
 import pytest
@@ -157,6 +158,15 @@ def test_a_byte_order_mark_is_no_part_of_the_header(folder, whole_file_bytes):
         assert rows(result.success.select(*BOOK_LINE.names)) == [("1", "a", "b")]
 
 
+def test_compressed_and_plain_files_load_together(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"id,title\r\n1,a\r\n \r\n2"))
+    (tmp_path / "b.csv").write_bytes(b"by,id\rc,3")
+    source = Folder(spark, tmp_path)
+    assert_same_rows(read_mixed_csv(source).success, [(None, "1", "a"), ("c", "3", None)])
+    assert_same_rows(read_csv(source).success, [("id", "title"), ("1", "a"), ("by", "id"), ("c", "3")])
+    assert raw_texts(read_csv(source)) == ["2"]
+
+
 def test_large_csv_files_are_split_and_still_numbered(spark, tmp_path, folder, odd_tables):
     texts = [file["file_text"] for file in odd_tables.files("books_csv")] + ["\n" * 600 + "late header\nline"]
     expected = [

@@ -71,6 +71,7 @@ def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tmp_path):
     *newer, oldest = store.parts(TOTALS)
     assert len(newer) <= 2 and oldest.folder.endswith(f"-{store.commits()[1]}/totals")
     assert_same_rows(store.read(TOTALS).where("length(name) = 1 AND name < '4'"), zip("0123", (0, 4, 4, 3)))
+    assert store.read(TOTALS).count() == 50_000 and "LeftAnti, BuildRight" in executed_plan(store.read(TOTALS))
 
 
 @pytest.mark.parametrize(("max_keys", "is_broadcast"), [(2, True), (1, False)])
