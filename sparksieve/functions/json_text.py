@@ -103,9 +103,7 @@ def parse_json_loosely(
     return df.withColumn("_record", item.dropFields(_END_MARK) if schema else F.when(item.isNotNull(), F.struct()))
 
 
-def parse_json(
-    df: DataFrame, column: str, schema: StructType, options: Mapping[str, str] | None = None
-) -> DataFrame:
+def parse_json(df: DataFrame, column: str, schema: StructType, options: Mapping[str, str] | None = None) -> DataFrame:
     """Parse ``column`` as one standard JSON object of a declared schema.
 
     Adds ``_well_formed``; ``_record``, in which absent and mistyped members are null; and ``_valid``,

@@ -9,20 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksieve.graph.edges import MAX_ITERATIONS, NotConverged, both_ways, ends, links, relabelled
+from sparksieve.graph.edges import MAX_ITERATIONS, MAX_TASK_EDGES, NotConverged, both_ways, ends, links, relabelled
 from sparksieve.graph.in_task import label_partitions, weak_labels
 from sparksieve.operators.relational import where_present, with_group_facts
-from sparksieve.storage.scratch import save, save_counted
+from sparksieve.storage.scratch import save, save_counted, save_measured, save_outcome
 
 METHODS = ("contraction", "star", "propagation")
-MAX_TASK_LINKS = 1_000_000
 
 
 def connected_components(
     edges: DataFrame,
     method: str = "contraction",
     max_iterations: int = MAX_ITERATIONS,
-    max_task_links: int = MAX_TASK_LINKS,
+    max_task_links: int = MAX_TASK_EDGES,
 ) -> DataFrame:
     """Per ``id`` at an end of an edge: its ``component``, the least id it reaches ignoring direction.
 
@@ -33,21 +32,21 @@ def connected_components(
     ``star``
         Alternates large-star and small-star steps (Kiveris et al., SoCC 2014). Needs no Python.
     ``propagation``
-        Spreads the least label from group to neighbouring group. Needs no Python either, and few
-        iterations, except that a path whose ids ascend along it takes one per vertex.
+        Spreads the least label from group to neighbouring group, and along chains of labels by pointer
+        jumping (Shiloach and Vishkin, 1982). Needs no Python either.
 
     ``edges`` is read more than once; edges with a null end are ignored. Raises ``NotConverged``
     rather than return unfinished labels.
     """
     edges = where_present(edges.select("src", "dst"), "src", "dst")
-    if method == "contraction":
-        return save(_by_contraction(edges, max_iterations, max_task_links))
-    if method == "star":
-        return save(_by_stars(edges, max_iterations))
-    if method == "propagation":
-        steps, _ = _contract_until(edges, 0, lambda _: _least_neighbour(), max_iterations)
-        return save(_follow(steps))
-    raise ValueError(f"method must be one of {', '.join(METHODS)}")
+    algorithms = {
+        "contraction": lambda: _by_contraction(edges, max_iterations, max_task_links),
+        "star": lambda: _by_stars(edges, max_iterations),
+        "propagation": lambda: _by_propagation(edges, max_iterations),
+    }
+    if method not in algorithms:
+        raise ValueError(f"method must be one of {', '.join(METHODS)}")
+    return save_outcome(edges.sparkSession, algorithms[method])
 
 
 def _least_neighbour() -> Column:
@@ -59,13 +58,17 @@ def _random_neighbour(seed: int) -> Column:
     return F.when(F.min(other) < own, F.min_by("dst", other)).otherwise(F.col("src"))
 
 
+def _chosen_labels(edges: DataFrame, choice: Column) -> DataFrame:
+    return save(both_ways(edges).groupBy("src").agg(choice).toDF("id", "component"))
+
+
 def _contract_until(
-    edges: DataFrame, max_links: int, choose: Callable[[int], Column], max_iterations: int
+    edges: DataFrame, max_links: int, label: Callable[[DataFrame, int], DataFrame], max_iterations: int
 ) -> tuple[list[DataFrame], DataFrame]:
-    """Merge vertices into chosen neighbours; return each step's labels, and the links left between groups."""
+    """Merge vertices by each iteration's labels; return those labels, and the links left between groups."""
     steps = []
     for iteration in range(max_iterations):
-        steps.append(save(both_ways(edges).groupBy("src").agg(choose(iteration)).toDF("id", "component")))
+        steps.append(label(edges, iteration))
         edges, count = save_counted(links(relabelled(edges, steps[-1])))
         if count <= max_links:
             return steps, edges
@@ -82,10 +85,10 @@ def _follow(steps: list[DataFrame]) -> DataFrame:
 
 
 def _by_contraction(edges: DataFrame, max_iterations: int, max_task_links: int) -> DataFrame:
-    def choose(iteration: int) -> Column:
-        return _random_neighbour(iteration) if iteration else _least_neighbour()
+    def label(remaining: DataFrame, iteration: int) -> DataFrame:
+        return _chosen_labels(remaining, _random_neighbour(iteration) if iteration else _least_neighbour())
 
-    (first, *random_steps), rest = _contract_until(edges, max_task_links, choose, max_iterations)
+    (first, *random_steps), rest = _contract_until(edges, max_task_links, label, max_iterations)
     groups = label_partitions(rest.coalesce(1), weak_labels)
     if random_steps:
         # Each component's least id survives the first step, but random steps label by any vertex.
@@ -94,6 +97,21 @@ def _by_contraction(edges: DataFrame, max_iterations: int, max_task_links: int)
     return _follow([first, groups])
 
 
+def _by_propagation(edges: DataFrame, max_iterations: int) -> DataFrame:
+    def label(remaining: DataFrame, _: int) -> DataFrame:
+        labels = _chosen_labels(remaining, _least_neighbour())
+        for _ in range(max_iterations):
+            jumped = labels.join(labels.toDF("component", "onward"), "component")
+            jumped, moves = save_measured(jumped, F.count_if(F.col("onward") != F.col("component")))
+            if not moves:
+                return labels
+            labels = jumped.selectExpr("id", "onward AS component")
+        raise NotConverged(f"labels were still spreading after {max_iterations} iterations")
+
+    steps, _ = _contract_until(edges, 0, label, max_iterations)
+    return _follow(steps)
+
+
 def _with_least(edges: DataFrame) -> DataFrame:
     return with_group_facts(edges, ["src"], least=_least_neighbour())
 

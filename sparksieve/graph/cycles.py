@@ -11,20 +11,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksieve.graph.components import connected_components
-from sparksieve.graph.edges import MAX_ITERATIONS, NotConverged, arcs, at_both_ends, degrees, ends
+from sparksieve.graph.edges import MAX_ITERATIONS, MAX_TASK_EDGES, NotConverged, arcs, at_both_ends, degrees, ends
 from sparksieve.graph.in_task import label_partitions, strong_labels
+from sparksieve.graph.pieces import split_pieces
 from sparksieve.operators.relational import with_group_facts
-from sparksieve.storage.scratch import save, save_counted, save_measured
-from sparksieve.storage.sizing import core_count
-
-MAX_TASK_ARCS = 1_000_000
+from sparksieve.storage.scratch import save, save_counted, save_measured, save_outcome
 
 
 def strongly_connected(
-    edges: DataFrame, max_iterations: int = MAX_ITERATIONS, max_task_arcs: int = MAX_TASK_ARCS
+    edges: DataFrame, max_iterations: int = MAX_ITERATIONS, max_task_arcs: int = MAX_TASK_EDGES
 ) -> DataFrame:
     """Per ``id`` in a group of two or more: the group's least id as ``component``, and its ``size``."""
+    labels = save_outcome(edges.sparkSession, lambda: _find_groups(edges, max_iterations, max_task_arcs))
+    return with_group_facts(labels, ["component"], size=F.count("*")).where("size > 1")
+
+
+def _find_groups(edges: DataFrame, max_iterations: int, max_task_arcs: int) -> DataFrame:
+    """The ``component`` of every ``id`` on a cycle, and of some that are on none."""
     found = []
 
     def cut(large: DataFrame, origins: DataFrame) -> tuple[DataFrame, int]:
@@ -37,16 +40,12 @@ def strongly_connected(
         hub = degrees(remaining).orderBy(F.least("in_edges", "out_edges").desc(), "id").limit(1)
         remaining, count = cut(remaining, hub.select("id", F.lit(0).alias("colour")))
 
-    is_large = F.col("size") > max_task_arcs
     for seed in range(max_iterations):
-        pieces, large_count = save_measured(_with_pieces(remaining), F.count_if(is_large))
-        tasks = max(core_count(edges), 2 * (count - large_count) // max(max_task_arcs, 1))
-        found.append(label_partitions(pieces.where(~is_large).repartition(tasks, "piece"), strong_labels))
-        if not large_count:
-            labels = save(reduce(DataFrame.union, found))
-            return with_group_facts(labels, ["component"], size=F.count("*")).where("size > 1")
-        large = pieces.where(is_large).select("src", "dst")
-        remaining, count = cut(large, ends(large).selectExpr("id", f"struct(xxhash64({seed}, id), id) AS colour"))
+        small, large = split_pieces(remaining, max_task_arcs)
+        found.append(label_partitions(small, strong_labels))
+        if large is None:
+            return reduce(DataFrame.union, found)
+        remaining, _ = cut(large, ends(large).selectExpr("id", f"struct(xxhash64({seed}, id), id) AS colour"))
     raise NotConverged(f"cycles were still unresolved after {max_iterations} iterations")
 
 
@@ -58,12 +57,6 @@ def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
     return save_counted(from_passable.join(passable.toDF("dst"), "dst", "left_semi"))
 
 
-def _with_pieces(edges: DataFrame) -> DataFrame:
-    """Add each edge's connected component as ``piece``, and that component's edge count as ``size``."""
-    placed = edges.join(connected_components(edges).toDF("src", "piece"), "src")
-    return with_group_facts(placed, ["piece"], size=F.count("*"))
-
-
 def _spread_colours(edges: DataFrame, origins: DataFrame, max_iterations: int) -> DataFrame:
     """Per ``id``: the least colour of an origin that reaches it (``above``), and of one it reaches (``below``)."""
     colours = save(origins.selectExpr("id", "colour AS above", "colour AS below"))

@@ -1,7 +1,7 @@
 """Finishing steps for the pieces of a graph that are known to be small enough for a task.
 
-They spare the last, nearly empty iterations of a distributed algorithm. Both take the Arrow batches
-of ``src`` and ``dst`` in a partition and yield ``id`` and ``component``.
+They spare the last, nearly empty iterations of a distributed algorithm. Each takes the ``src`` and
+``dst`` of one partition, whose size the caller has bounded, with the vertices numbered in order of id.
 """
 
 import sys
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 Labeller = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+Solver = Callable[[np.ndarray, np.ndarray, pa.ChunkedArray], pa.Table]
 
 # These functions travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +30,13 @@ def _ranks(ids: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(ids, distinct).to_numpy().astype(np.int64)
 
 
+def _successors(src: np.ndarray, dst: np.ndarray, count: int) -> Callable[[int], list[int]]:
+    order = np.argsort(src)
+    targets = dst[order].tolist()
+    starts = np.searchsorted(src[order], np.arange(count + 1)).tolist()
+    return lambda vertex: targets[starts[vertex] : starts[vertex + 1]]
+
+
 def weak_labels(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
     """For each of ``count`` vertices, the least one that it is connected to."""
     label = np.arange(count)
@@ -43,9 +51,7 @@ def weak_labels(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
 
 def strong_labels(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
     """For each of ``count`` vertices, the least one that it shares a cycle with (Gabow, 2000)."""
-    order = np.argsort(src)
-    targets = dst[order].tolist()
-    starts = np.searchsorted(src[order], np.arange(count + 1)).tolist()
+    successors_of = _successors(src, dst, count)
     label, place, unlabelled, boundaries = [-1] * count, [-1] * count, [], []
     path = [(None, iter(range(count)))]
     while path:
@@ -55,7 +61,7 @@ def strong_labels(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
                 place[successor] = len(unlabelled)
                 boundaries.append(len(unlabelled))
                 unlabelled.append(successor)
-                path.append((successor, iter(targets[starts[successor] : starts[successor + 1]])))
+                path.append((successor, iter(successors_of(successor))))
                 break
             while label[successor] < 0 and boundaries[-1] > place[successor]:
                 boundaries.pop()
@@ -70,19 +76,45 @@ def strong_labels(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
     return np.array(label)
 
 
-def label_partitions(edges: DataFrame, labeller: Labeller) -> DataFrame:
-    """Apply ``labeller`` to the edges of each partition. The caller bounds the partitions' size."""
+def _search(src: np.ndarray, dst: np.ndarray, ids: pa.ChunkedArray) -> pa.Table:
+    neighbours_of = _successors(np.append(src, dst), np.append(dst, src), len(ids))
+    level = np.unique(src[src == dst]).tolist()
+    seen, found, hops = set(level), [], 0
+    while level:
+        # Going down the level, the least vertex is the last to claim a neighbour.
+        via = {other: vertex for vertex in reversed(level) for other in neighbours_of(vertex) if other not in seen}
+        level, hops = sorted(via), hops + 1
+        seen.update(level)
+        found += [(vertex, hops, via[vertex]) for vertex in level]
+    vertices, distances, vias = np.array(found, dtype=np.int32).reshape(-1, 3).T
+    return pa.table({"id": ids.take(vertices), "hops": distances, "via_id": ids.take(vias)})
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _solve_partitions(edges: DataFrame, solve: Solver, schema: StructType) -> DataFrame:
+    def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [batch for batch in batches if batch.num_rows]
         if batches:
-            ids = pa.chunked_array([batch[end] for end in ("src", "dst") for batch in batches])
-            ranks = _ranks(ids)
+            ends = pa.chunked_array([batch[end] for end in ("src", "dst") for batch in batches])
+            ranks = _ranks(ends)
             example = np.empty(ranks.max() + 1, dtype=np.int64)
             example[ranks] = np.arange(len(ranks))
-            labels = labeller(*np.split(ranks, 2), len(example))
-            yield from pa.table({"id": ids.take(example), "component": ids.take(example[labels])}).to_batches()
+            yield from solve(*np.split(ranks, 2), ends.take(example)).to_batches()
+
+    return edges.select("src", "dst").mapInArrow(solve_partition, schema)
+
+
+def label_partitions(edges: DataFrame, labeller: Labeller) -> DataFrame:
+    """Per ``id``: the ``component`` that ``labeller`` finds among the edges of its partition."""
+
+    def label(src: np.ndarray, dst: np.ndarray, ids: pa.ChunkedArray) -> pa.Table:
+        return pa.table({"id": ids, "component": ids.take(labeller(src, dst, len(ids)))})
+
+    id_type = edges.schema["src"].dataType
+    return _solve_partitions(edges, label, StructType().add("id", id_type).add("component", id_type))
+
 
+def search_partitions(edges: DataFrame) -> DataFrame:
+    """Search each partition from its vertices with a self-loop: per other ``id`` reached, ``hops`` and ``via_id``."""
     id_type = edges.schema["src"].dataType
-    schema = StructType().add("id", id_type).add("component", id_type)
-    return edges.select("src", "dst").mapInArrow(label, schema)
+    schema = StructType().add("id", id_type).add("hops", "integer").add("via_id", id_type)
+    return _solve_partitions(edges, _search, schema)

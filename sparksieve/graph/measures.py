@@ -1,7 +1,4 @@
-"""Triangles, PageRank, distances and communities of an edge table. Repeated edges and loops don't count."""
-
-from functools import reduce
-from itertools import count
+"""Triangles, PageRank and communities of an edge table. Repeated edges and loops don't count."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +6,7 @@ from pyspark.sql import functions as F
 from sparksieve.graph.edges import arcs, at_both_ends, both_ways, degrees, ends, links, neighbour_counts
 from sparksieve.graph.fanout import Fanout
 from sparksieve.operators.relational import count_by, first_per_key
-from sparksieve.storage.scratch import checkpoint, checkpoint_measured, save, save_counted, save_measured
+from sparksieve.storage.scratch import checkpoint, checkpoint_measured, save, save_measured
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -55,30 +52,6 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     return scores.select("id", "score")
 
 
-def best_connected(edges: DataFrame) -> DataFrame:
-    """The ``id`` with the most neighbours, the least on a tie; no row if there are no links."""
-    return neighbour_counts(links(edges)).orderBy(F.desc("neighbours"), "id").limit(1).select("id")
-
-
-def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per ``id`` that the ids of ``starts`` reach, ignoring direction: its ``hops`` and the least ``via_id``.
-
-    A neighbour of one level is in the level before, the same or the next. So only the last two levels
-    are checked, not everything that has been visited.
-    """
-    steps = both_ways(edges.where("src != dst"))
-    no_via = F.lit(None).cast(starts.schema["id"].dataType)
-    levels = [save(starts.select("id", F.lit(0).alias("hops"), no_via.alias("via_id")))]
-    for hops in count(1):
-        reached = steps.join(levels[-1].selectExpr("id AS src"), "src").groupBy("dst").agg(F.min("src").alias("via_id"))
-        recent = reduce(DataFrame.union, levels[-2:]).selectExpr("id AS dst")
-        new = reached.join(recent, "dst", "left_anti")
-        level, size = save_counted(new.selectExpr("dst AS id", f"{hops} AS hops", "via_id"))
-        if not size:
-            return reduce(DataFrame.union, levels)
-        levels.append(level)
-
-
 def label_propagation(edges: DataFrame, iterations: int = 5) -> DataFrame:
     """Per ``id`` with a neighbour: its ``community``.
 

@@ -1,0 +1,30 @@
+"""Telling the connected components that fit in a task from those that have to stay distributed."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparksieve.graph.components import connected_components
+from sparksieve.operators.relational import with_group_facts
+from sparksieve.storage.scratch import save_measured
+from sparksieve.storage.sizing import core_count
+
+
+class Pieces(NamedTuple):
+    """The edges of the ``small`` components, each whole in one partition, and of the ``large`` ones if any."""
+
+    small: DataFrame
+    large: DataFrame | None
+
+
+def split_pieces(edges: DataFrame, max_task_edges: int) -> Pieces:
+    """Split edges by whether their connected component has at most ``max_task_edges``."""
+    placed = edges.join(connected_components(edges).toDF("src", "piece"), "src")
+    is_small = F.col("size") <= max_task_edges
+    sized, (small_count, large_count) = save_measured(
+        with_group_facts(placed, ["piece"], size=F.count("*")), F.struct(F.count_if(is_small), F.count_if(~is_small))
+    )
+    tasks = max(core_count(edges), 2 * small_count // max(max_task_edges, 1))
+    small = sized.where(is_small).repartition(tasks, "piece").select("src", "dst")
+    return Pieces(small, sized.where(~is_small).select("src", "dst") if large_count else None)

@@ -2,10 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksieve.operators.relational import count_by
+from sparksieve.operators.relational import attach, count_by
 from sparksieve.storage.scratch import save_measured
 
 USAGE = ("login_count", "account_count", "day_count")
@@ -28,9 +28,12 @@ def cluster_addresses(usage: DataFrame, clusters: int = 4, unexplained: float =
     the same objective on far fewer rows. Up to ``starts`` random starts are tried, until one leaves at
     most the share ``unexplained`` of the points' scatter, and the tightest is kept.
     """
-    points, scatter = save_measured(count_by(usage, *USAGE, name="weight"), sum(map(_scatter, USAGE)))
-    if scatter is None:
-        return usage.withColumn("cluster_no", F.lit(0))
+    points = count_by(usage, *USAGE, name="weight")
+    points, (count, scatter) = save_measured(points, F.struct(F.count("*"), sum(map(_scatter, USAGE))))
+    if count <= clusters:
+        # Each point is then a cluster of its own, and Spark's k-means would fail on a single one.
+        number = F.row_number().over(Window.orderBy(*USAGE)) - 1
+        return attach(usage, points.select(*USAGE, number.alias("cluster_no")), USAGE)
     means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=30, tol=0.01)
     models = {}
     for seed in range(starts):

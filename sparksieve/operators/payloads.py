@@ -27,6 +27,12 @@ def drop_null_values(messages: DataFrame) -> DataFrame:
     return where_present(messages, "msg_value")
 
 
+def with_fingerprint(df: DataFrame, column: str) -> DataFrame:
+    """Add a text's UTF-8 size as ``value_bytes``, and its SHA-256 as ``digest_hex`` and as the 32 bytes ``digest``."""
+    size = F.octet_length(column).cast("long")
+    return df.withColumns({"value_bytes": size, "digest_hex": sha256_hex(column), "digest": sha256_bytes(column)})
+
+
 def hash_values(messages: DataFrame) -> DataFrame:
     """The messages that have a value, with its SHA-256 in hex in its place. Keys and repeats stay."""
     return drop_null_values(messages).withColumn("msg_value", sha256_hex("msg_value"))

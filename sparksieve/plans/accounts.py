@@ -157,7 +157,8 @@ def multi_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     persons, reviews = _persons(spark, tables_dir), load_table(spark, tables_dir, "account_reviews")
     is_earlier = F.col("reviewed_at") < TEST_PERIOD_START
-    accounts = persons.selectExpr("id AS person_id").distinct().join(reviews, "person_id", "full").select(
+    accounts = persons.selectExpr("id AS person_id").distinct().join(reviews, "person_id", "full")
+    accounts = accounts.select(
         "person_id",
         F.when(is_earlier, "train").when(~is_earlier, "test").otherwise("unreviewed").alias("split_name"),
         F.when(is_earlier, F.col("multi_account")).alias("multi_account"),

@@ -12,6 +12,7 @@ from sparksieve.graph import disputes, measures
 from sparksieve.graph.components import connected_components
 from sparksieve.graph.cycles import strongly_connected
 from sparksieve.graph.edges import degrees
+from sparksieve.graph.hops import best_connected, shortest_hops
 from sparksieve.graph.property_graph import Graph, edges_from_json, parse_edge_lines
 from sparksieve.jobs.company_register import merge_suit_lines, start_register
 from sparksieve.operators.ordering import list_member_pages, list_members, split_by_time
@@ -195,7 +196,7 @@ def company_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def company_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how far each reachable company is from the one with most opponents, and through whom."""
     edges = _suit_edges(spark, tables_dir)
-    return measures.shortest_hops(edges, measures.best_connected(edges)).withColumnRenamed("id", "company_id")
+    return shortest_hops(edges, best_connected(edges)).withColumnRenamed("id", "company_id")
 
 
 def suit_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:

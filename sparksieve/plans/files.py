@@ -73,21 +73,13 @@ def _read_book_lines(files: FileSource) -> ReadResult:
 _READERS = {"names_json": _read_names, "books_xml": _read_book_elements, "books_csv": _read_book_lines}
 
 
-def _stored_sides(spark: SparkSession, load: ReadResult) -> DataFrame:
-    """Store a load, and return its good records and its errors as rows of one table."""
+def _with_errors(spark: SparkSession, load: ReadResult, *fields: str) -> DataFrame:
+    """Store a load, and return its errors and these fields of its good records. One that no file had is null."""
     store = Workspace(spark).store
     good = store.read(load_files(store, load))
-    good = good.select(F.col("_file_path").alias("file_path"), F.struct("*").alias("record"))
+    values = [name if name in good.columns else f"string(NULL) AS {name}" for name in fields]
     errors = store.read(REJECTED_RECORDS).selectExpr("file_path", "error_message", "value AS raw_text")
-    return good.unionByName(errors, allowMissingColumns=True)
-
-
-def _with_errors(spark: SparkSession, load: ReadResult, *fields: str) -> DataFrame:
-    """``_stored_sides`` with these fields of the good records. One that no file had is null."""
-    found = load.success.columns
-    values = [F.col("record")[name] if name in found else F.lit(None).cast("string") for name in fields]
-    columns = ["file_path", *fields, "error_message", "raw_text"]
-    return _stored_sides(spark, load).select("file_path", *values, "error_message", "raw_text").toDF(*columns)
+    return good.selectExpr("_file_path AS file_path", *values).unionByName(errors, allowMissingColumns=True)
 
 
 def _with_status(spark: SparkSession, files: FileSource, schema: StructType) -> DataFrame:

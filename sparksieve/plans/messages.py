@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sparksieve.functions.text import lower_hex, sha256_hex
+from sparksieve.functions.text import lower_hex
 from sparksieve.jobs.ledger import LEDGER, merge_into_ledger, start_ledger
 from sparksieve.jobs.summaries import PAYLOADS_PER_DAY, summarise_payloads
 from sparksieve.operators import payloads
@@ -75,11 +75,8 @@ def stream_hash_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give the size in UTF-8 bytes and the SHA-256 of each stored value; both are null for a null one."""
-    return _messages(spark, tables_dir).select(
-        "msg_seq",
-        F.octet_length("msg_value").cast("long").alias("value_bytes"),
-        sha256_hex("msg_value").alias("digest_hex"),
-    )
+    fingerprinted = payloads.with_fingerprint(_messages(spark, tables_dir), "msg_value")
+    return fingerprinted.select("msg_seq", "value_bytes", "digest_hex")
 
 
 def unseen_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

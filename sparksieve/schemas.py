@@ -97,11 +97,9 @@ BOOK_ELEMENT = (
     .add("publish_date", STRING)
     .add("description", STRING)
 )
+# An export calls the password hash "password", and must give an id.
 PERSON_EXPORT = StructType(
-    [
-        StructField(field.name.removesuffix("_hash"), field.dataType, nullable=field.name != "id")
-        for field in PERSON
-    ]
+    [StructField(field.name.removesuffix("_hash"), field.dataType, nullable=field.name != "id") for field in PERSON]
 )
 LOGIN_EXPORT = record(person_id=LONG, ip=STRING).add("timestamp", TIMESTAMP, metadata=_UTC_SECONDS)
 STOP_MESSAGE = StructType(
@@ -119,9 +117,7 @@ _WIDENINGS = ([ByteType(), ShortType(), INT, LONG], [FloatType(), DoubleType()])
 
 
 def _fits(found: DataType, declared: DataType) -> bool:
-    return found == declared or any(
-        found in chain and declared in chain[chain.index(found) :] for chain in _WIDENINGS
-    )
+    return found == declared or any(found in chain and declared in chain[chain.index(found) :] for chain in _WIDENINGS)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

@@ -22,9 +22,7 @@ def read_json(source: FileSource, schema: StructType | None = None, **options: o
     return read_json_column(source.lines(), "_text", schema, **options)
 
 
-def read_json_column(
-    df: DataFrame, column: str, schema: StructType | None = None, **options: object
-) -> ReadResult:
+def read_json_column(df: DataFrame, column: str, schema: StructType | None = None, **options: object) -> ReadResult:
     """Turn a column of JSON strings into records; the other columns become their origin.
 
     A string is corrupt unless it is exactly one well-formed object. With a ``schema``, it is also

@@ -9,9 +9,7 @@ from sparksieve.sources.inference import as_options, infer_schema
 from sparksieve.sources.quarantine import ReadResult
 
 
-def read_xml(
-    source: FileSource, schema: StructType | None = None, *, row_tag: str, **options: object
-) -> ReadResult:
+def read_xml(source: FileSource, schema: StructType | None = None, *, row_tag: str, **options: object) -> ReadResult:
     """Load one record per ``row_tag`` element; attributes become fields that start with ``_``.
 
     Each element is parsed on its own, whereas Spark's file reader gives up on the rest of a file at

@@ -73,6 +73,13 @@ def save(df: DataFrame) -> DataFrame:
     return write_parquet(df, f"{new_folder(df.sparkSession, 'saved')}/rows")
 
 
+def save_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``save`` what ``compute`` returns, and remove the tables that it saved on the way there."""
+    folder = new_folder(spark, "saved")
+    with scratch_scope():
+        return write_parquet(compute(), f"{folder}/rows")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, and return that."""
     _shared_folder(df.sparkSession)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 MEGABYTE = 1024 * 1024
+# An estimate of a petabyte or more means that Spark has none, as for a batch from Kafka.
+UNKNOWN_BYTES = 2**50
 
 
 def estimated_bytes(df: DataFrame) -> int:

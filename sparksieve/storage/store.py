@@ -28,7 +28,7 @@ from sparksieve.functions.columns import quoted
 from sparksieve.schemas import conform
 from sparksieve.storage import paths
 from sparksieve.storage.scratch import save_counted, write_parquet
-from sparksieve.storage.sizing import estimated_bytes
+from sparksieve.storage.sizing import UNKNOWN_BYTES, estimated_bytes
 
 # The most 64-bit key hashes that a lookup broadcasts.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -91,8 +91,8 @@ class Part(NamedTuple):
 
 
 def _few_key_hashes(keys: DataFrame, stored: list[DataFrame]) -> DataFrame | None:
-    """The hashes of ``keys`` as a broadcast, if they are few enough for one and far smaller than ``stored``."""
-    if sum(map(estimated_bytes, stored)) < _SCREENING_RATIO * estimated_bytes(keys):
+    """The hashes of ``keys`` as a broadcast, unless they are too many for one or about as large as ``stored``."""
+    if sum(map(estimated_bytes, stored)) / _SCREENING_RATIO < estimated_bytes(keys) < UNKNOWN_BYTES:
         return None
     typed = [F.col(name).cast(stored[0].schema[name].dataType) for name in keys.columns]
     hashes, count = save_counted(keys.select(F.xxhash64(*typed).alias("_key_hash")).distinct())

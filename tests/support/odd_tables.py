@@ -151,7 +151,7 @@ def _person_export(rng):
     columns = rng.choice([PERSON_EXPORT.names, PERSON_EXPORT.names[::-1] + ["plan"]] * 3 + [PERSON_EXPORT.names[1:]])
 
     def field(column):
-        return rng.choice(NUMBER_TEXTS if column in ("id", "street_number") else ["", '""', "a", ' b ', '"c,""d"""'])
+        return rng.choice(NUMBER_TEXTS if column in ("id", "street_number") else ["", '""', "a", " b ", '"c,""d"""'])
 
     return [",".join(columns), *[",".join(map(field, columns)) for _ in range(12)], "1,short"]
 

@@ -12,6 +12,7 @@ from sparksieve.graph import in_task
 from sparksieve.graph.components import METHODS, connected_components
 from sparksieve.graph.cycles import strongly_connected
 from sparksieve.graph.edges import NotConverged
+from sparksieve.graph.hops import shortest_hops
 from sparksieve.graph.property_graph import Graph, IdCollision
 from sparksieve.plans import companies
 from tests.support import plain
@@ -54,10 +55,11 @@ def test_every_method_finds_the_components(spark, method):
     assert_same_rows(connected_components(edge_frame(spark, pairs), method), plain.components(pairs).items())
 
 
-@pytest.mark.parametrize("max_task_links", [0, 20])
-def test_contraction_needs_few_iterations_even_on_an_ascending_path(spark, max_task_links):
+@pytest.mark.parametrize(("method", "max_task_links"), [("contraction", 20), *[(method, 0) for method in METHODS]])
+def test_few_iterations_suffice_even_on_an_ascending_path(spark, method, max_task_links):
     pairs = path([f"v{number:04d}" for number in range(500)]) + [("a", "b")]
-    labels = connected_components(edge_frame(spark, pairs, "string"), max_iterations=20, max_task_links=max_task_links)
+    edges = edge_frame(spark, pairs, "string")
+    labels = connected_components(edges, method, max_iterations=20, max_task_links=max_task_links)
     assert_same_rows(labels, plain.components(pairs).items())
 
 
@@ -97,14 +99,26 @@ def test_communities(spark, tables):
     assert_same_rows(companies.company_communities(spark, tables.path), expected)
 
 
-def test_hops(spark, tables):
-    adjacent = plain.neighbours(suit_pairs(tables))
-    hops = plain.distances(adjacent, max(sorted(adjacent), key=lambda vertex: len(adjacent[vertex])))
-    expected = [
+def plain_hops(adjacent, start):
+    hops = plain.distances(adjacent, start)
+    return [
         (vertex, count, min((other for other in adjacent[vertex] if hops[other] == count - 1), default=None))
         for vertex, count in hops.items()
     ]
-    assert_same_rows(companies.company_hops(spark, tables.path), expected)
+
+
+def test_hops(spark, tables):
+    adjacent = plain.neighbours(suit_pairs(tables))
+    start = max(sorted(adjacent), key=lambda vertex: len(adjacent[vertex]))
+    assert_same_rows(companies.company_hops(spark, tables.path), plain_hops(adjacent, start))
+
+
+@pytest.mark.parametrize(("length", "max_task_links"), [(5000, 10_000), (9, 6)])
+def test_long_chains_are_searched_to_their_end(spark, length, max_task_links):
+    ring = path([0, *range(100, 100 + length), 0])
+    pairs = [*random_pairs(4, 40, 55), *ring, *path([0, 50, 51, 52]), (0, 1), (0, None), (60, 61), (51, 51)]
+    hops = shortest_hops(edge_frame(spark, pairs), spark.range(1), first_levels=1, max_task_links=max_task_links)
+    assert_same_rows(hops, plain_hops(plain.neighbours(pairs), 0))
 
 
 def test_java_hash_ids(spark, tables):

@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from sparksieve.models.address_clusters import cluster_addresses
 from sparksieve.models.boardings import BoardingModel
 from sparksieve.models.login_habits import score_logins
 from sparksieve.plans import accounts, stops
@@ -86,6 +87,13 @@ def test_address_clusters_are_tight(spark, tables):
     assert sum(scatter(points[numbers == number]) for number in range(4)) <= 0.25 * scatter(points)
 
 
+@pytest.mark.parametrize(("login_counts", "expected"), [([1, 1], [0, 0]), ([9, 1, 9], [1, 0, 1])])
+def test_fewer_kinds_of_usage_than_clusters(spark, login_counts, expected):
+    usage = [(ip, count, 1, 1) for ip, count in enumerate(login_counts)]
+    clustered = cluster_addresses(frame(spark, usage, "ip int, login_count long, account_count long, day_count long"))
+    assert_same_rows(clustered.select("ip", "cluster_no"), enumerate(expected))
+
+
 def test_strange_addresses_and_hours_each_raise_the_score(spark):
     usual = [(1, "home", START + timedelta(days=day, hours=9)) for day in range(30)]
     night, morning = START + timedelta(hours=3), START + timedelta(hours=9, minutes=1)
