@@ -1,6 +1,7 @@
 """Run sparksieve's jobs. A TOPIC is a folder or kafka://SERVERS/NAME; a STORE is a folder of tables."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 
@@ -39,6 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("sparksieve").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
     except UsageError as error:

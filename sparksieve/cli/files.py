@@ -30,11 +30,12 @@ _TABLE = Argument("--table", "the table for the good rows", required=True)
 _SCHEMA = Argument("--schema", "such as 'id bigint, name string'; inferred if left out")
 _REQUIRED_SCHEMA = Argument("--schema", "such as 'id bigint, name string'", required=True)
 _OPTION = Argument("--option", "KEY=VALUE for Spark's reader", action="append", default=[], type=_key_and_value)
-_LOAD = (PATHS, STORE, _TABLE, _SCHEMA)
+_ERROR_LIMIT = Argument("--max-error-share", "load nothing if more than this share is corrupt, such as 0.2", type=float)
+_LOAD = (PATHS, STORE, _TABLE, _SCHEMA, _ERROR_LIMIT)
 
 
 def _store_load(spark: SparkSession, args: Namespace, load: ReadResult) -> None:
-    load_with_audit(Store(spark, args.store), {args.table: load})
+    load_with_audit(Store(spark, args.store), {args.table: load}, args.max_error_share)
 
 
 @command(*_LOAD, _OPTION)
@@ -90,6 +91,7 @@ def load_permissive(spark: SparkSession, args: Namespace) -> None:
     STORE,
     _TABLE,
     _REQUIRED_SCHEMA,
+    _ERROR_LIMIT,
     Argument("--row-tag", "the element that is one row, if the records are XML and not JSON"),
 )
 def repair(spark: SparkSession, args: Namespace) -> None:

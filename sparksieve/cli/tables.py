@@ -35,8 +35,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
 @command(Argument("table", "its name in the store, such as alerts or rejected_records"), STORE, OUTPUT)
 def export(spark: SparkSession, args: Namespace) -> None:
     """Read a stored table as it is now, with all its upserts merged."""
-    store, table = Store(spark, args.store), UPSERTED_TABLES.get(args.table, Table(args.table, StructType()))
-    folders = [escape_glob(part.folder) for part in store.parts(table)]
+    store = Store(spark, args.store)
+    folders = [escape_glob(part.folder) for part in store.parts(Table(args.table, StructType()))]
     if not folders:
         raise UsageError(f"{args.store} has no table {args.table}")
-    deliver(store.read(table) if table.key else spark.read.parquet(*folders, mergeSchema=True), args)
+    written, table = spark.read.parquet(*folders, mergeSchema=True), UPSERTED_TABLES.get(args.table)
+    # A load may have given its table one of these names too.
+    deliver(store.read(table) if table and written.columns == table.schema.names else written, args)

@@ -4,6 +4,7 @@ All of them find neighbours' minima by aggregation, which is partial before the
 them back from saved tables, which lets adaptive execution split hubs. No adjacency list is built.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from sparksieve.storage.scratch import save, save_counted, save_measured, save_o
 
 METHODS = ("contraction", "star", "propagation")
 
+_log = logging.getLogger(__name__)
+
 
 def connected_components(
     edges: DataFrame,
@@ -70,6 +73,7 @@ def _contract_until(
     for iteration in range(max_iterations):
         steps.append(label(edges, iteration))
         edges, count = save_counted(links(relabelled(edges, steps[-1])))
+        _log.info("iteration %d left %d links between groups", iteration + 1, count)
         if count <= max_links:
             return steps, edges
     raise NotConverged(f"components were still merging after {max_iterations} iterations")

@@ -1,5 +1,6 @@
 """Storing both sides of a load. Its input is parsed once, and the good rows and the errors appear together."""
 
+import logging
 from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import replace
@@ -7,6 +8,7 @@ from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sparksieve.jobs.quarantine import REJECTED_RECORDS, quarantine_messages, rejected_records
@@ -16,6 +18,12 @@ from sparksieve.storage.store import Commit, Store, Table
 
 AUDIT_LOG = Table("audit_log", ERROR_RECORD)
 
+_log = logging.getLogger(__name__)
+
+
+class TooManyErrors(ValueError):
+    """So much of a feed is corrupt that its sender or its declared schema is probably wrong."""
+
 
 def loaded_records(schema: StructType) -> Table:
     """The table of the good records of files, each with its ``_file_path``."""
@@ -50,16 +58,30 @@ def load_messages(store: Store, parsed: ReadResult) -> tuple[Table, Table]:
         return table, quarantine_messages(commit, parsed)
 
 
-def load_with_audit(store: Store, loads: Mapping[str, ReadResult]) -> dict[str, Table]:
+def _check_error_share(name: str, load: ReadResult, limit: float) -> None:
+    records, errors = load.judged.agg(F.count("*"), F.count("_error_message")).first()
+    _log.info("%s has %d records, of which %d are corrupt", name, records, errors)
+    if errors > limit * records:
+        raise TooManyErrors(f"{errors} of the {records} records of {name} are corrupt; nothing was loaded")
+
+
+def load_with_audit(
+    store: Store, loads: Mapping[str, ReadResult], max_error_share: float | None = None
+) -> dict[str, Table]:
     """Append each load's good rows to the table of its name, and all errors to ``AUDIT_LOG``.
 
-    All errors of the run have one time. Returns the tables of good rows; a feed in which no field could
-    be inferred gets none.
+    All errors of the run have one time. If more than ``max_error_share`` of any feed is corrupt, this raises
+    ``TooManyErrors`` and changes nothing. Returns the tables of good rows; a feed in which no field could be
+    inferred gets none.
     """
     now = datetime.now(timezone.utc)
     tables = {name: Table(name, load.success.schema) for name, load in loads.items() if load.success.columns}
     with ExitStack() as persisted, store.commit() as commit:
-        for name, table in tables.items():
-            commit.append(table, persisted.enter_context(loads[name]).success)
+        for name, load in loads.items():
+            persisted.enter_context(load)
+            if max_error_share is not None:
+                _check_error_share(name, load, max_error_share)
+            if name in tables:
+                commit.append(tables[name], load.success)
         commit.append(AUDIT_LOG, reduce(DataFrame.union, [replace(load, time=now).errors for load in loads.values()]))
     return tables

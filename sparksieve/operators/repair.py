@@ -51,12 +51,19 @@ def _close_brackets(text: Column) -> Column:
     return F.concat(text, F.aggregate(F.split(brackets, ""), F.lit(""), track))
 
 
+# The repairs of a JSON line in the order in which they are tried, each under an example of what it mends.
 JSON_RULES: Mapping[str, Rule] = {
+    # {"id: 1}
     "close_name_quote": _replacing(r'\A(\s*+\{\s*+"\w++)(?=:)', '$1"'),
+    # {"path": "c:\dir"}
     "escape_backslash": _replacing(r'\G((?:[^\\]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)\\(?=.*")', r"$1\\\\"),
+    # {"id": 1 "name": "a"}
     "insert_comma": _outside_strings(rf'(?<=[\w"\]}}])(\s*+{_STRING}\s*+:)', ",$3"),
+    # {"id": 1,}
     "drop_trailing_comma": _outside_strings(r",(?=\s*+[\]}])", ""),
+    # {"id": 1, "name": "cut o
     "drop_cut_value": _drop_cut_member,
+    # {"tags": ["a"]
     "close_brackets": _close_brackets,
 }
 
@@ -72,7 +79,7 @@ def _escape_attribute_quotes(text: Column) -> Column:
 
 
 def xml_rules(row_tag: str) -> Mapping[str, Rule]:
-    """The repairs of a ``row_tag`` element, in the order in which they are tried."""
+    """The repairs of a ``row_tag`` element, in the order in which they are tried, each under an example."""
 
     def close_element(text: Column) -> Column:
         whole_children = F.regexp_extract(text, r"(?s)\A(?:.*</[\w:.-]++>|[^>]*+>)", 0)
@@ -81,12 +88,16 @@ def xml_rules(row_tag: str) -> Mapping[str, Rule]:
 
     entity = r"&(?:amp|lt|gt|quot|apos|#\d++|#x\p{XDigit}++);"
     return {
+        # <row size="5" disk">
         "escape_attribute_quote": _escape_attribute_quotes,
+        # <title>salt & pepper</title>
         "escape_ampersand": _replacing(rf"\G((?:{_CDATA}|{entity}|[^&])*+)&", "$1&amp;"),
+        # <title>a</titel>
         "match_end_tag": _replacing(
             rf"(<([\w:.-]++)(?:\s[^<>]*+)?(?<!/)>(?:[^<]++|{_CDATA})*+)</(?!\2\s*+>|\Q{row_tag}\E>)[\w:.-]++>",
             "$1</$2>",
         ),
+        # <row><title>a</title><price>1
         "drop_cut_value": close_element,
     }
 

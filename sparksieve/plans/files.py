@@ -2,12 +2,12 @@
 
 Every reader takes its files from that table or from a folder alike. The loads restore a landing folder
 and run the job that a live delivery gets, so their result is what that job's tables hold. The reports
-read the table in place.
+read the table in place, and so do the loads beyond ``MAX_RESTORED_FILES``.
 
 Everywhere, lines end in LF, CRLF or CR, blank lines are no records, and repeated records all count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from sparksieve.plans.workspace import Workspace
 from sparksieve.schemas import BOOK_ELEMENT, BOOK_LINE, LOGIN_EXPORT, NAME_LINE, PERSON_EXPORT
 from sparksieve.session import SMALL_FILE_SETTINGS, temporary_settings
 from sparksieve.sources.csv_reader import read_csv, read_mixed_csv, read_typed_csv
-from sparksieve.sources.files import FileArchive, FileSource, Folder
+from sparksieve.sources.files import FileArchive, FileSource
 from sparksieve.sources.json_reader import read_json
 from sparksieve.sources.quarantine import ReadResult
 from sparksieve.sources.restore import restore, restore_into, restored_folder
@@ -37,6 +37,8 @@ from sparksieve.sources.xml_reader import read_xml
 from sparksieve.storage.scratch import new_folder, save
 from sparksieve.streaming.files import load_new_json_files
 
+# One machine holds the listing of a folder, whereas a table of files can have any number of rows.
+MAX_RESTORED_FILES = 100_000
 MIXED_COLUMNS = ("id", "title", "author", "description", "edition")
 # The senders of the files with differing headers write a missing value as "true".
 MIXED_DIALECT = CsvDialect(null_value="true")
@@ -51,11 +53,15 @@ def _archived(spark: SparkSession, tables_dir: str, folder: str) -> FileArchive:
 
 
 @contextmanager
-def _landed(spark: SparkSession, tables_dir: str, *folders: str) -> Iterator[list[Folder]]:
-    """These folders as real files, with the session set up to read many small ones."""
-    restored = restore(FileArchive(load_table(spark, tables_dir, "landing_files")), *folders)
-    with temporary_settings(spark, SMALL_FILE_SETTINGS):
-        yield restored
+def _landed(spark: SparkSession, tables_dir: str, *folders: str) -> Iterator[Sequence[FileSource]]:
+    """These folders as real files, with the session set up for many small ones; or in place if they are too many."""
+    archive = FileArchive(load_table(spark, tables_dir, "landing_files"))
+    if archive.files.where(F.col("folder").isin(*folders)).count() > MAX_RESTORED_FILES:
+        yield [archive.folder(folder) for folder in folders]
+    else:
+        restored = restore(archive, *folders)
+        with temporary_settings(spark, SMALL_FILE_SETTINGS):
+            yield restored
 
 
 def _read_names(files: FileSource) -> ReadResult:

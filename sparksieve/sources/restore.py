@@ -59,8 +59,9 @@ def restore_into(archive: FileArchive, targets: Mapping[str, str]) -> None:
 
 
 def restored_folder(spark: SparkSession, uri: str) -> Folder:
-    """A folder that files are restored into, in which they go by their archived paths."""
-    return Folder(spark, escape_glob(uri), describe_path=_archived_path, recursiveFileLookup="true")
+    """A folder that files are restored into. They go by their archived paths, and give the same records."""
+    path = escape_glob(uri)
+    return Folder(spark, path, drop_byte_order_mark=False, describe_path=_archived_path, recursiveFileLookup="true")
 
 
 def restore(archive: FileArchive, *folders: str) -> list[Folder]:

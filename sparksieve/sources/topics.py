@@ -34,8 +34,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The topic as a stream, from its first message."""
 
-    def publish(self, messages: DataFrame, name: str | None = None) -> None:
-        """Append messages. ``name`` identifies them, so that a retry can be told from new ones."""
+    def publish(self, messages: DataFrame, name: str | None = None) -> bool:
+        """Append messages, unless their ``name`` shows them to be a retry. Returns whether they were appended."""
 
     def last_publication(self) -> Publication | None:
         """What was published last, if the topic can tell."""
@@ -55,10 +55,10 @@ class FolderTopic:
         pattern = f"{escape_glob(self._store.path)}/[0-9]*/{self._table.name}"
         return self._store.spark.readStream.schema(self._table.schema).parquet(pattern)
 
-    def publish(self, messages: DataFrame, name: str | None = None) -> None:
+    def publish(self, messages: DataFrame, name: str | None = None) -> bool:
         """Append messages. New ones get a place and a time; forwarded ones keep those they have."""
         if name and self._store.has_commit(name):
-            return
+            return False
         lacking = set(self._table.schema.names) - set(messages.columns)
         if "msg_seq" in lacking:
             messages = messages.withColumn("msg_seq", F.monotonically_increasing_id() + self._next_place())
@@ -66,6 +66,7 @@ class FolderTopic:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
         with self._store.commit(name) as commit:
             commit.append(self._table, messages)
+        return True
 
     def last_publication(self) -> Publication | None:
         name = next(reversed(self._store.commits().values()), None)
@@ -113,8 +114,9 @@ class KafkaTopic:
         records = self._spark.readStream.load(format="kafka", subscribe=self.name, **self.options)
         return from_kafka_records(records, self._schema)
 
-    def publish(self, messages: DataFrame, name: str | None = None) -> None:
+    def publish(self, messages: DataFrame, name: str | None = None) -> bool:
         to_kafka_records(messages).write.save(format="kafka", topic=self.name, **self.options)
+        return True
 
     def last_publication(self) -> None:
         """Kafka does not record which messages were published together."""

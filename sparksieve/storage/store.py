@@ -12,6 +12,7 @@ commit's name knows that its work is done. Nothing that was committed is overwri
 a streaming checkpoint, a store needs atomic renames and has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -37,6 +38,8 @@ _SCREENING_RATIO = 10
 _NUMBER_DIGITS = 10
 _SINCE = ".since-"
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job changed a store while this one was working from its earlier state."""
@@ -208,6 +211,7 @@ class Store:
         except Exception:
             pending.remove()
             raise
+        _log.info("committed %s", self._folder(last + 1, name))
 
 
 class Commit:

@@ -4,6 +4,7 @@ After a stop, Spark hands over the unfinished batch again, with the same rows. E
 gets a name that is the same on every attempt, under which topics and stores accept it only once.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +18,8 @@ from sparksieve.storage.store import Commit, Store
 
 Update = Callable[[DataFrame, Commit], None]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -52,9 +55,11 @@ def publish_stream(messages: DataFrame, output: Topic, schedule: Schedule) -> St
 
 def commit_once(store: Store, update: Update, batch: DataFrame, name: str) -> None:
     """Have ``update`` turn a batch into a commit of ``store``, unless an earlier attempt has."""
-    if not store.has_commit(name):
-        with store.commit(name) as commit:
-            update(batch, commit)
+    if store.has_commit(name):
+        _log.info("skipping batch %s, which %s has already", name, store.path)
+        return
+    with store.commit(name) as commit:
+        update(batch, commit)
 
 
 def maintain(stream: DataFrame, store: Store, schedule: Schedule, update: Update) -> StreamingQuery:

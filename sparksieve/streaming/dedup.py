@@ -71,8 +71,9 @@ def deduplicate_in_state(messages: DataFrame, output: Topic, schedule: Schedule)
     """
 
     def publish(new: DataFrame, name: str) -> None:
-        # The state advances only if the batch is computed, even when its messages are already published.
-        output.publish(save(new), name)
+        if not output.publish(new, name):
+            # The state advances only if the batch is computed, even when its messages are already published.
+            new.write.format("noop").mode("append").save()
 
     return for_each_batch(thin_repeats(with_digest(messages)).dropDuplicates(["digest"]), schedule, publish)
 

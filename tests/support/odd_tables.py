@@ -174,8 +174,8 @@ def _landing_files(rng):
     for folder, content in contents.items():
         endings = ["\n", "\r\n", "\r", "\n \t\n"]
         texts = ["".join(rng.choice(endings) + line for line in content()) + rng.choice(["", "\n"]) for _ in range(10)]
-        texts += ["", "", " \n", content()[0], texts[0]]
-        names = ["_hidden", "../up", "a b%20#?.gz", "é\U0001f600", "long" * 70, *map(str, range(10))]
+        texts += ["", "", " \n", content()[0], texts[0], "\ufeff" + texts[1].lstrip()]
+        names = ["_hidden", "../up", "a b%20#?.gz", "é\U0001f600", "long" * 70, *map(str, range(11))]
         files += [
             (f"{folder}/{name}", folder, START + timedelta(rng.randrange(3)), text) for name, text in zip(names, texts)
         ]

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sparksieve.cli import COMMANDS, main
+from sparksieve.jobs.loads import TooManyErrors
 from sparksieve.plans import accounts_sql, companies_sql, stops_sql
 from sparksieve.schemas import BINARY_MESSAGE, PERSON_EXPORT, STOP
 from sparksieve.sources.topics import FolderTopic
@@ -86,6 +87,14 @@ def test_a_wholly_corrupt_delivery_is_still_audited(run, stored, tmp_path):
     assert stored("audit_log").count() == 2
 
 
+def test_a_delivery_with_too_many_errors_is_not_loaded(run, stored, tmp_path):
+    (tmp_path / "input").write_text('{"n": 1}\n{')
+    with pytest.raises(TooManyErrors, match="1 of the 2 records of numbers"):
+        run("load-json ~/input --store ~/store --table numbers --max-error-share 0.4")
+    run("load-json ~/input --store ~/store --table numbers --max-error-share 0.5")
+    assert stored("numbers").count() == stored("audit_log").count() == 1
+
+
 def test_repaired_records_are_loaded_and_the_rest_stay_errors(run, exported, tmp_path):
     (tmp_path / "input").write_text('{"n": 1}\n{"n": 2,}\nnot json')
     run("load-json ~/input --store ~/first --table numbers")

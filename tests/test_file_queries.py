@@ -175,6 +175,13 @@ def test_audit_log(spark, tables):
     assert_same_rows(files.error_audit_log(spark, tables.path), expected)
 
 
+def test_too_many_files_to_restore_are_loaded_in_place(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(files, "MAX_RESTORED_FILES", 3)
+    monkeypatch.delattr(files, "restore")
+    expected = [(text,) for _, text in corrupt_records(odd_tables, *READERS)]
+    assert_same_rows(files.error_audit_log(spark, odd_tables.path).select("value"), expected)
+
+
 def test_report_from_exports(spark, tables):
     logins, accounts, user_names = good_exports(tables, "logins_csv", LOGIN_FIELDS), defaultdict(set), defaultdict(list)
     for person_id, ip, _ in logins:
