@@ -19,6 +19,7 @@ from sparksieve.sources.csv_reader import read_typed_csv
 from sparksieve.sources.files import FileSource
 from sparksieve.sources.quarantine import ReadResult
 from sparksieve.sources.xml_reader import read_xml
+from sparksieve.storage.scratch import save
 from sparksieve.storage.store import Store, Table
 
 _VERSION = record(_landed_at=TIMESTAMP, _file_path=STRING, _position=LONG)
@@ -46,11 +47,13 @@ CATALOG = Table(
 PERSONS = Table("persons", StructType([*PERSON, *_VERSION]), ("id",), _merge_persons)
 
 
-def _merge_files(store: Store, load: ReadResult, table: Table, shape: Callable[[DataFrame], DataFrame]) -> None:
+def _merge_files(store: Store, load: ReadResult, table: Table, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Upsert the good records of the files that are new, and return the rows that this wrote."""
     with replace(load, judged=store.unknown(MERGED_FILES, load.judged)) as new, store.commit() as commit:
         commit.upsert(table, shape(new.success_with(*_VERSION.names)))
         commit.append(REJECTED_RECORDS, rejected_records(new))
         commit.upsert(MERGED_FILES, new.judged.select("_file_path").distinct())
+    return store.read_commit(table, commit.name)
 
 
 def merge_books(store: Store, files: FileSource) -> None:
@@ -77,7 +80,14 @@ def merge_person_exports(store: Store, files: FileSource) -> DataFrame:
     fields = F.struct(*PERSON.names)
     before = store.read(PERSONS).select("id", fields.alias("before"))
     exports = read_typed_csv(files, PERSON_EXPORT)
-    _merge_files(store, exports, PERSONS, lambda rows: rows.withColumnRenamed("password", "password_hash"))
-    outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != fields, "updated")
-    compared = store.read(PERSONS).join(before, "id", "left")
-    return compared.select(*PERSON.names, outcome.otherwise("unchanged").alias("outcome"))
+    exported = _merge_files(store, exports, PERSONS, lambda rows: rows.withColumnRenamed("password", "password_hash"))
+
+    # Only exported ids can have changed, so only their earlier rows are looked up.
+    ids = exported.selectExpr("id", "true AS is_exported")
+    earlier = save(ids.join(before.join(ids, "id", "left_semi"), "id", "left"))
+    outcome = (
+        F.when(F.col("is_exported") & F.col("before").isNull(), "inserted")
+        .when(F.col("before") != fields, "updated")
+        .otherwise("unchanged")
+    )
+    return store.read(PERSONS).join(earlier, "id", "left").select(*PERSON.names, outcome.alias("outcome"))

@@ -6,7 +6,6 @@ Wherever the payload itself is not needed, only its 32-byte digest is shuffled.
 
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,11 +14,9 @@ from pyspark.sql import functions as F
 
 from sparksieve.functions.columns import with_computed
 from sparksieve.functions.text import lower_hex, sha256_bytes, sha256_hex
-from sparksieve.functions.times import floor_div, micros, micros_between, utc_date
-from sparksieve.operators.relational import attach, count_by, where_present
-from sparksieve.storage.scratch import save, save_counted
-
-MAX_FOLDED_COPIES = 500_000
+from sparksieve.functions.times import floor_div, micros, utc_date
+from sparksieve.operators.relational import attach, where_present
+from sparksieve.storage.scratch import save
 
 
 def drop_null_values(messages: DataFrame) -> DataFrame:
@@ -126,51 +123,3 @@ def daily_report(messages: DataFrame, ledger: DataFrame) -> DataFrame:
         (copies_if(is_new) - passed).alias("repeats"),
         passed.alias("passed"),
     )
-
-
-def _due(arrivals: DataFrame, passed: DataFrame, period: timedelta, how: str) -> DataFrame:
-    """The arrivals that the last pass of their digest, in ``passed``, no longer holds back."""
-    waiting = attach(arrivals, passed.selectExpr("digest", "arrived_at AS passed_at"), ["digest"], how)
-    is_due = F.col("passed_at").isNull() | (micros_between("passed_at", "arrived_at") >= micros(period))
-    return waiting.where(is_due).drop("passed_at")
-
-
-def _passes_by_folding(arrivals: DataFrame, period: timedelta) -> DataFrame:
-    def take_if_due(passes: Column, copy: Column) -> Column:
-        waited = micros_between(F.element_at(passes, -1)["arrived_at"], copy["arrived_at"])
-        return F.when(waited >= micros(period), F.array_append(passes, copy)).otherwise(passes)
-
-    in_order = F.sort_array(F.collect_list(F.struct("arrived_at", "msg_seq")))
-    copies = arrivals.groupBy("digest").agg(in_order.alias("copies"))
-    return copies.select("digest", F.inline(F.aggregate("copies", F.slice("copies", 1, 1), take_if_due)))
-
-
-def _passes_by_stepping(arrivals: DataFrame, period: timedelta) -> DataFrame:
-    instants = save(arrivals.groupBy("digest", "arrived_at").agg(F.min("msg_seq").alias("msg_seq")))
-    steps, due = [], instants
-    while True:
-        step, count = save_counted(due.groupBy("digest").agg(F.min("arrived_at").alias("arrived_at")))
-        if not count:
-            return instants.join(reduce(DataFrame.union, steps), ["digest", "arrived_at"], "left_semi")
-        steps.append(step)
-        due = _due(instants, step, period, "inner")
-
-
-def once_per_period(
-    arrivals: DataFrame, last_passed: DataFrame, period: timedelta, max_folded: int = MAX_FOLDED_COPIES
-) -> DataFrame:
-    """The arrivals that pass when each pass holds its digest back for ``period``.
-
-    ``arrivals`` has ``digest``, ``arrived_at`` and ``msg_seq``; ``last_passed`` has the first two for
-    each digest's latest earlier pass. Whether a copy passes depends on the pass before it. Up to
-    ``max_folded`` copies of a digest are walked as one array. Hotter digests stay distributed, and
-    each of their passes is found by one aggregation, of which there is at most one per period spanned.
-    """
-    if period <= timedelta(0):
-        raise ValueError("period must be positive")
-    hot, hot_count = save_counted(count_by(arrivals, "digest").where(F.col("count") > max_folded))
-    due = _due(arrivals, last_passed, period, "left")
-    if not hot_count:
-        return _passes_by_folding(due, period)
-    folded = _passes_by_folding(due.join(hot, "digest", "left_anti"), period)
-    return folded.unionByName(_passes_by_stepping(due.join(hot, "digest", "left_semi"), period))

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from sparksieve.functions.times import DAY, micros
 from sparksieve.jobs.ledger import LEDGER, merge_into_ledger, record_digests
-from sparksieve.operators.payloads import first_occurrences, messages_at, once_per_period, thin_repeats, with_digest
+from sparksieve.operators.payloads import first_occurrences, messages_at, thin_repeats, with_digest
+from sparksieve.operators.throttling import once_per_period
 from sparksieve.schemas import BINARY, TIMESTAMP, record
 from sparksieve.sources.topics import Topic
 from sparksieve.storage.scratch import save, save_measured

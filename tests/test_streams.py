@@ -11,7 +11,8 @@ from sparksieve.functions.text import lower_hex
 from sparksieve.jobs.ledger import LEDGER, start_ledger
 from sparksieve.jobs.loads import loaded_records
 from sparksieve.jobs.quarantine import REJECTED_RECORDS, REJECTED_TEXT
-from sparksieve.operators.payloads import once_per_period, with_digest
+from sparksieve.operators.payloads import with_digest
+from sparksieve.operators.throttling import once_per_period
 from sparksieve.plans import accounts, accounts_sql, companies_sql, messages_sql, stops_sql
 from sparksieve.schemas import BINARY_MESSAGE, LOGIN, NAME_LINE, STOP_MESSAGE, TABLES, TEXT_MESSAGE
 from sparksieve.sources.files import Folder

@@ -7,8 +7,8 @@ from itertools import pairwise
 
 import pytest
 
-from sparksieve.operators.payloads import once_per_period
 from sparksieve.operators.sessions import extend_sessions
+from sparksieve.operators.throttling import once_per_period
 from sparksieve.operators.timeline import shared_within_days, switches
 from sparksieve.schemas import LOGIN
 from sparksieve.streaming.sessions import ALL_SESSIONS
@@ -63,10 +63,11 @@ def test_a_pause_ends_a_session_only_if_it_is_longer_than_the_gap(spark, seconds
     assert_same_rows(extend_sessions(frame(spark, [], ALL_SESSIONS.schema), frame(spark, logins, LOGIN), gap), expected)
 
 
-@pytest.mark.parametrize("max_folded", [0, 300, 1000])
-def test_an_earlier_pass_holds_back_hot_and_other_payloads_alike(spark, max_folded):
-    period, earlier = timedelta(seconds=30), {b"a": EPOCH - timedelta(seconds=70)}
-    arrivals = [(ip.encode(), time, seq) for seq, (_, ip, time) in enumerate(random_logins(timedelta(seconds=1), 50))]
+@pytest.mark.parametrize(("max_folded", "steps"), [(0, 50), (300, 50), (1000, 50), (16, 400)])
+def test_an_earlier_pass_holds_back_hot_and_other_payloads_alike(spark, max_folded, steps):
+    period, earlier = timedelta(seconds=30), {b"a": EPOCH - timedelta(seconds=steps + 20)}
+    logins = random_logins(timedelta(seconds=1), steps)
+    arrivals = [(ip.encode(), time, seq) for seq, (_, ip, time) in enumerate(logins)]
     last, expected = dict(earlier), []
     for digest, time, seq in sorted(arrivals):
         if digest not in last or time - last[digest] >= period:
