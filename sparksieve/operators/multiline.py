@@ -2,17 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparksieve.functions.columns import with_computed
 from sparksieve.functions.csv_text import CsvDialect
+from sparksieve.functions.times import floor_div
+from sparksieve.operators.ordering import with_running_total
+from sparksieve.operators.relational import with_group_facts
 from sparksieve.sources.csv_reader import read_csv_column
 from sparksieve.sources.files import FileSource
 from sparksieve.sources.quarantine import ReadResult
 from sparksieve.storage.scratch import save
 
+# A large file is shared among tasks in stretches of this many lines.
+LINES_PER_STRETCH = 100_000
 _STANDARD = CsvDialect()
 
 
@@ -24,6 +29,12 @@ class Recovery:
     errors: DataFrame
 
 
+def _counted_down_files(df: DataFrame, order: str, counts: Column, name: str) -> DataFrame:
+    """Add how many rows of its file, up to and including this one, meet ``counts``."""
+    stretch = floor_div(F.col(order), LINES_PER_STRETCH)
+    return with_running_total(df, ["_file_path"], [order], stretch, counts.cast("long"), name)
+
+
 def _runs(lines: DataFrame, quote: str) -> DataFrame:
     """The consecutive lines from each one with an odd number of quotes to the next such, joined by LF.
 
@@ -31,24 +42,28 @@ def _runs(lines: DataFrame, quote: str) -> DataFrame:
     balanced. So these runs are the only candidates, and each shares just its ends with its neighbours.
     """
     is_odd = (F.length("_text") - F.length(F.replace("_text", F.lit(quote)))) % 2 == 1
-    opened = F.count_if(is_odd).over(Window.partitionBy("_file_path").orderBy("_position"))
-    run = F.when(is_odd, F.array(F.col("opened") - 1, "opened")).otherwise(F.array("opened"))
+    runs = F.when(is_odd, F.array(F.col("opened") - 1, "opened")).otherwise(F.array("opened"))
+    lines = save(_counted_down_files(lines, "_position", is_odd, "opened").withColumn("_run", F.explode(runs)))
+
+    # Texts are collected only for runs that close and have no gap, not for all that follows an unclosed quote.
+    is_unbroken = (F.count_if(is_odd) == 2) & (F.max("_position") - F.min("_position") + 1 == F.count("*"))
+    lines = with_group_facts(lines, ["_file_path", "_run"], is_unbroken=is_unbroken).where("is_unbroken")
     in_order = F.sort_array(F.collect_list(F.struct("_position", "_text")))
-    return (
-        lines.withColumn("opened", opened)
-        .withColumn("run", F.explode(run))
-        .where("run > 0")
-        .groupBy("_file_path", "run")
-        .agg(
-            F.min("_position").alias("first_line"),
-            F.max("_position").alias("last_line"),
-            F.count("*").alias("line_count"),
-            F.array_join(in_order["_text"], "\n").alias("_text"),
-        )
-        .where("last_line - first_line + 1 = line_count")
+    return lines.groupBy("_file_path", "_run").agg(
+        F.min("_position").alias("first_line"),
+        F.count("*").alias("line_count"),
+        F.array_join(in_order["_text"], "\n").alias("_text"),
     )
 
 
+def _without_overlaps(candidates: DataFrame) -> DataFrame:
+    """Among candidates that overlap one after the other, the first wins, and so every second one."""
+    placed = _counted_down_files(candidates, "_run", F.lit(True), "_place")
+    chained = placed.withColumn("_chain", F.col("_run") - F.col("_place"))
+    chained = with_group_facts(chained, ["_file_path", "_chain"], _first_run=F.min("_run"))
+    return chained.where("(_run - _first_run) % 2 = 0").drop("_run", "_place", "_chain", "_first_run")
+
+
 def recover_multiline(source: FileSource, schema: StructType, dialect: CsvDialect = _STANDARD) -> Recovery:
     """Join corrupt lines that together are one record, in the files whose header names ``schema``.
 
@@ -60,15 +75,7 @@ def recover_multiline(source: FileSource, schema: StructType, dialect: CsvDialec
     corrupt = save(lines.where("NOT (_header AND is_whole)").select("_file_path", "_header", "_position", "_text"))
 
     runs = read_csv_column(_runs(corrupt.where("_header"), dialect.quote), "_text", schema, dialect=dialect)
-    candidates = runs.success_with("_file_path", "run", "first_line", "line_count")
-    # Among candidates that overlap one after the other, the first wins, and so every second one.
-    in_file = Window.partitionBy("_file_path").orderBy("run")
-    starts_chain = ~F.lag("run").over(in_file).eqNullSafe(F.col("run") - 1)
-    recovered = save(
-        candidates.withColumn("chain", F.max(F.when(starts_chain, F.col("run"))).over(in_file))
-        .where("(run - chain) % 2 = 0")
-        .drop("run", "chain")
-    )
+    recovered = save(_without_overlaps(save(runs.success_with("_file_path", "_run", "first_line", "line_count"))))
 
     used = recovered.selectExpr("_file_path", "explode(sequence(first_line, first_line + line_count - 1)) AS _position")
     left = corrupt.join(used, used.columns, "left_anti").withColumns({"_record": F.struct(), "_valid": F.lit(False)})

@@ -143,7 +143,7 @@ class Folder:
         return self._read(lambda small: small.elements(tag), lambda: self._large_elements(tag))
 
     def stream_lines(self) -> DataFrame:
-        """``lines`` as a stream that takes each file once, when it appears, however it is dated."""
+        """``lines`` as a stream that takes each file once, when it appears, however it is dated. Reads line by line."""
         reader = self._spark.readStream.format("text").options(**_STREAM_OPTIONS | self._options)
         streams = [self._filled(reader.load(path)).select(*self._origin, "value") for path in self._paths]
         return reduce(DataFrame.union, streams).withColumnRenamed("value", "_text")

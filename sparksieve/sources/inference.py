@@ -19,6 +19,22 @@ def _without_repeats(kind: DataType) -> DataType:
     return StructType([StructField(name, found) for name, found in types.items()])
 
 
+def with_distinct_names(kind: DataType) -> DataType:
+    """Spark's columns ignore case, so add underscores to all but one of the names that differ only in that."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(with_distinct_names(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    names, taken = {}, set()
+    # Lower case sorts last, and is the spelling that stays as it is.
+    for name in sorted(kind.names, reverse=True):
+        names[name] = name
+        while names[name].lower() in taken:
+            names[name] += "_"
+        taken.add(names[name].lower())
+    return StructType([StructField(names[field.name], with_distinct_names(field.dataType)) for field in kind])
+
+
 def infer_schema(texts: DataFrame, text_format: str, options: Mapping[str, str]) -> StructType:
     """The schema that Spark's ``json`` or ``xml`` reader infers from a single column of records.
 
@@ -29,8 +45,3 @@ def infer_schema(texts: DataFrame, text_format: str, options: Mapping[str, str])
     strings = getattr(texts._jdf, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
     reader = spark.read.options(**{**options, "mode": "PERMISSIVE"})._jreader
     return _without_repeats(DataFrame(getattr(reader, text_format)(strings), spark).schema)
-
-
-def as_options(options: Mapping[str, object]) -> dict[str, str]:
-    """Reader options as the strings that Spark expects."""
-    return {name: str(value).lower() if isinstance(value, bool) else str(value) for name, value in options.items()}

@@ -8,13 +8,17 @@ from pyspark.sql.types import StructType
 
 from sparksieve.functions.json_text import parse_json, parse_json_loosely
 from sparksieve.sources.files import FileSource
-from sparksieve.sources.inference import as_options, infer_schema
+from sparksieve.sources.inference import infer_schema, with_distinct_names
+from sparksieve.sources.options import as_record_options
 from sparksieve.sources.quarantine import ReadResult
 
 
-def _inferred_schema(df: DataFrame, column: str, options: Mapping[str, str]) -> StructType:
+def _parse_inferred(df: DataFrame, column: str, options: Mapping[str, str]) -> DataFrame:
+    """``parse_json_loosely`` under the schema of the well-formed objects."""
     objects = parse_json_loosely(df, column, StructType(), options).where(F.col("_record").isNotNull())
-    return infer_schema(objects.select(column), "json", options)
+    schema = infer_schema(objects.select(column), "json", options)
+    parsed = parse_json_loosely(df, column, schema, options)
+    return parsed.withColumn("_record", F.col("_record").cast(with_distinct_names(schema)))
 
 
 def read_json(source: FileSource, schema: StructType | None = None, **options: object) -> ReadResult:
@@ -32,14 +36,14 @@ def read_json_column(df: DataFrame, column: str, schema: StructType | None = Non
     ``options`` are those of Spark's JSON reader, except that ``mode`` is always permissive. One that
     relaxes the syntax, such as ``allowSingleQuotes``, also lets string fields take values of any type.
     """
-    options = as_options(options)
+    options = as_record_options(options)
     relaxed = any(
         name.lower().startswith(("allow", "primitivesasstring")) and value.lower() == "true"
         for name, value in options.items()
     )
     if schema is not None and not relaxed:
         return ReadResult.of(parse_json(df, column, schema, options).drop("_well_formed"), column)
-    parsed = parse_json_loosely(df, column, schema or _inferred_schema(df, column, options), options)
+    parsed = parse_json_loosely(df, column, schema, options) if schema else _parse_inferred(df, column, options)
     return ReadResult.of(parsed.withColumn("_valid", F.col("_record").isNotNull()), column)
 
 
@@ -50,8 +54,7 @@ def expand_json_column(df: DataFrame, column: str, schema: StructType | None = N
     all members of a string that is not one object. The schema is inferred unless it is given.
     """
     if schema is None:
-        parsed = parse_json_loosely(df, column, _inferred_schema(df, column, {}))
-        is_object = F.col("_record").isNotNull()
+        parsed, is_object = _parse_inferred(df, column, {}), F.col("_record").isNotNull()
     else:
         parsed, is_object = parse_json(df, column, schema), F.col("_well_formed")
     status = F.when(is_object, "good").when(F.col(column).rlike(r"[^ \t\r\n]"), "corrupt").otherwise("blank")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from sparksieve.functions.columns import quoted
 from sparksieve.schemas import STRING, record
 from sparksieve.sources.files import ORIGIN
-from sparksieve.sources.inference import as_options
+from sparksieve.sources.options import as_options
 from sparksieve.sources.quarantine import ReadResult
 
 # With Spark's defaults, a CSV file with reordered columns is bound by position without a word, and the rest of

@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 from sparksieve.functions.xml_text import parse_xml, parse_xml_loosely
 from sparksieve.schemas import STRING, record
 from sparksieve.sources.files import FileSource
-from sparksieve.sources.inference import as_options, infer_schema
+from sparksieve.sources.inference import infer_schema
+from sparksieve.sources.options import as_record_options
 from sparksieve.sources.quarantine import ReadResult
 
 
@@ -16,8 +17,9 @@ def read_xml(source: FileSource, schema: StructType | None = None, *, row_tag: s
     its first malformed element. An element is corrupt if it is not well-formed or a value does not
     fit ``schema``. Without a schema, one is inferred from the well-formed elements alone, which
     costs a pass over them. ``options`` are those of Spark's XML reader, except for ``mode``.
+    As in that reader, names match in any case unless ``spark.sql.caseSensitive`` is set.
     """
-    options = as_options(options)
+    options = as_record_options(options)
     elements = source.elements(row_tag)
     if schema is not None:
         return ReadResult.of(parse_xml(elements, "_text", row_tag, schema, options))

@@ -346,7 +346,7 @@ def test_person_upsert(spark, tables):
 def test_folder_watcher(spark, tables):
     expected = []
     for file in tables.files("names_json"):
-        records = [record for _, record in read_names(file["file_text"])]
+        records = [record for _, record in read_names(file["file_text"].removeprefix("\ufeff"))]
         ids = [record[0] for record in records if record]
         if records:
             expected.append((file["file_path"], len(ids), len(records) - len(ids), len(set(ids) - {None})))

@@ -82,6 +82,16 @@ def test_nested_json_passes_through(folder, declared):
     assert rows(result.success) == [("x", {"zone": 3}, 1.5, ["p", "q"])]
 
 
+def test_members_that_differ_only_in_case_each_get_a_column(folder):
+    result = read_json(folder('{"id":1,"at":[{"X":2,"x":3}]}\n{"Id":4,"ID":5}'))
+    assert rows(result.success.select("id", "Id_", "ID__", "at.X_")) == [(1, None, None, [2]), (None, 4, 5, None)]
+
+
+def test_options_that_would_be_ignored_are_refused(folder):
+    with pytest.raises(ValueError, match="only read_permissive takes multiLine$"):
+        read_json(folder("{}"), multiLine=True, encoding="UTF-8")
+
+
 def test_nested_and_required_members_are_checked(folder):
     result = read_json(folder('{"tags":[1]}\n{"tags":"one"}\n{}'), StructType.fromDDL("tags array<int> not null"))
     assert rows(result.success) == [([1],)]
@@ -171,7 +181,7 @@ def test_large_csv_files_are_split_and_still_numbered(spark, tmp_path, folder, o
     texts = [file["file_text"] for file in odd_tables.files("books_csv")] + ["\n" * 600 + "late header\nline"]
     expected = [
         (f"file:{tmp_path}/{number}.txt", lines[0], position, line)
-        for number, lines in enumerate(map(plain.lines, texts))
+        for number, lines in enumerate(plain.lines(text.removeprefix("\ufeff")) for text in texts)
         for position, line in enumerate(lines[1:], 2)
     ]
     with temporary_settings(
@@ -207,6 +217,14 @@ def test_recovery_leaves_the_other_lines_in_quarantine(folder):
     assert_same_rows(recovery.errors.select("value"), [('2,"open',), ('f",g',), ("4",)])
 
 
+def test_recovery_continues_across_the_stretches_of_a_file(folder, monkeypatch):
+    monkeypatch.setattr("sparksieve.operators.multiline.LINES_PER_STRETCH", 3)
+    # Any two of these lines make a record, so every second candidate has to give way.
+    recovery = recover_multiline(folder("id,title,description" + '\n",x,' * 9), BOOK_LINE)
+    assert_same_rows(recovery.recovered.select("first_line", "line_count"), [(2, 2), (4, 2), (6, 2), (8, 2)])
+    assert rows(recovery.errors.select("_position")) == [(10,)]
+
+
 def test_conform_binds_by_name_and_names_every_mismatch(spark):
     logins = spark.sql("SELECT current_timestamp() AS login_time, 'x' AS ip, 1 AS person_id, 0 AS extra")
     assert conform(logins, LOGIN).schema.simpleString() == LOGIN.simpleString()
