@@ -103,6 +103,7 @@ def signup_address_reuse(logins: DataFrame, persons: DataFrame) -> DataFrame:
     )
     has_logins = F.col("own_logins") > 0
     counted = with_group_facts(pairs, ["ip"], signups=F.count_if("signed_up"), users=F.count_if(has_logins))
+    # The second condition follows from the first, but lets Spark drop the other addresses before the join.
     return counted.where("signed_up AND signups > 0").select(
         F.col("person_id").alias("id"),
         F.col("ip").alias("first_ip"),

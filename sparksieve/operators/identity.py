@@ -38,6 +38,7 @@ def owners(persons: DataFrame) -> DataFrame:
     clues = F.array(comparable_email(), complete_fingerprint(*NAME_AND_ADDRESS))
     clues = where_present(persons.select("id", F.posexplode(clues).alias("rule", "clue")), "clue")
     matches = with_group_facts(clues, ["rule", "clue"], dst=F.min("id"), last_id=F.max("id"))
+    # The first condition drops the values that only one account has before the join.
     edges = matches.where("dst != last_id AND dst != id").selectExpr("id AS src", "dst")
     linked = with_group_facts(connected_components(save(edges)), ["component"], accounts=F.count("*"))
     return (

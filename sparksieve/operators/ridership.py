@@ -50,8 +50,12 @@ def counted_boardings(stops: DataFrame) -> DataFrame:
     return counted.select("event_uuid", "line_code", "stop_time", "passenger_on").distinct()
 
 
+def _is_sound() -> Column:
+    return _is_plausible("passenger_on") & _is_plausible("passengers_off")
+
+
 def _if_sound(count: Column) -> Column:
-    return F.when(_is_plausible("passenger_on") & _is_plausible("passengers_off"), count).otherwise(0)
+    return F.when(_is_sound(), count).otherwise(0)
 
 
 def hourly_ridership(stops: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def hourly_ridership(stops: DataFrame) -> DataFrame:
     return timed.groupBy("line_code", "hour_start").agg(
         F.count("*").alias("stop_count"),
         F.count_distinct("train_id").alias("train_count"),
-        F.sum(1 - _if_sound(F.lit(1))).alias("faulty_stops"),
+        F.count_if(~_is_sound()).alias("faulty_stops"),
         F.sum(_if_sound(F.col("passenger_on"))).alias("boarded"),
         F.sum(_if_sound(F.col("passengers_off"))).alias("alighted"),
     )

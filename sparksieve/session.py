@@ -14,6 +14,8 @@ SMALL_FILE_SETTINGS = {
 DEFAULT_SETTINGS = {
     **SMALL_FILE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, these timestamps have statistics, so filters on time can skip stored files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Joins on hot keys are laid out so that adaptive execution can split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,4 +1,4 @@
-"""Fitting the number of tasks to the size of a scan."""
+"""The sizes of scans, and the numbers of tasks that fit them."""
 
 from pyspark.sql import DataFrame
 

@@ -15,7 +15,7 @@ a streaming checkpoint, a store needs atomic renames and has one writer at a tim
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -28,13 +28,10 @@ from pyspark.sql.types import StructType
 from sparksieve.functions.columns import quoted
 from sparksieve.schemas import conform
 from sparksieve.storage import paths
-from sparksieve.storage.scratch import save_counted, write_parquet
-from sparksieve.storage.sizing import UNKNOWN_BYTES, estimated_bytes
+from sparksieve.storage.scratch import write_parquet
+from sparksieve.storage.screening import KeyScreen, screened
+from sparksieve.storage.sizing import estimated_bytes
 
-# The most 64-bit key hashes that a lookup broadcasts.
-MAX_BROADCAST_KEYS = 2_000_000
-# Counting a lookup's keys pays off once the table is this many times as large as they are.
-_SCREENING_RATIO = 10
 _NUMBER_DIGITS = 10
 _SINCE = ".since-"
 
@@ -93,33 +90,13 @@ class Part(NamedTuple):
     since: int
 
 
-def _few_key_hashes(keys: DataFrame, stored: list[DataFrame]) -> DataFrame | None:
-    """The hashes of ``keys`` as a broadcast, unless they are too many for one or about as large as ``stored``."""
-    if sum(map(estimated_bytes, stored)) / _SCREENING_RATIO < estimated_bytes(keys) < UNKNOWN_BYTES:
-        return None
-    typed = [F.col(name).cast(stored[0].schema[name].dataType) for name in keys.columns]
-    hashes, count = save_counted(keys.select(F.xxhash64(*typed).alias("_key_hash")).distinct())
-    return F.broadcast(hashes) if count <= MAX_BROADCAST_KEYS else None
-
-
-def _has_hash(key: Sequence[str]) -> Column:
-    return F.xxhash64(*key) == F.col("_key_hash")
-
-
-def _screened(stored: list[DataFrame], keys: DataFrame) -> list[DataFrame]:
-    """Drop rows that cannot have one of ``keys`` during the scan, so that a large table is not shuffled for a few."""
-    hashes = _few_key_hashes(keys, stored)
-    return stored if hashes is None else [part.join(hashes, _has_hash(keys.columns), "left_semi") for part in stored]
-
-
 def _whole_table(table: Table, stored: list[DataFrame]) -> DataFrame:
     """Combine all parts. Where the later ones change few rows of a large first, its others bypass the merge."""
     bulk, *later = stored
     if later and table.key and table.merge is not _as_they_are:
-        hashes = _few_key_hashes(reduce(DataFrame.union, later).select(*table.key), [bulk])
-        if hashes is not None:
-            changed, unchanged = (bulk.join(hashes, _has_hash(table.key), how) for how in ("left_semi", "left_anti"))
-            return unchanged.unionByName(table.combine([changed, *later]))
+        screen = KeyScreen.of(reduce(DataFrame.union, later).select(*table.key), [bulk])
+        if screen:
+            return screen.ruled_out(bulk).unionByName(table.combine([screen.possible(bulk), *later]))
     return table.combine(stored)
 
 
@@ -162,6 +139,13 @@ class Store:
         """The rows in some parts of a table, as they were written."""
         return self.spark.read.schema(table.schema).parquet(*[paths.escape_glob(part.folder) for part in parts])
 
+    def _scans(self, table: Table) -> list[DataFrame]:
+        """A table's oldest part and its later ones, which are scanned together unless their order matters."""
+        parts = list(self.parts(table))[::-1]
+        if len(parts) < 2 or (table.key and not table.merge):
+            return [self.scan(table, part) for part in parts]
+        return [self.scan(table, parts[0]), self.scan(table, *parts[1:])]
+
     def read(self, table: Table, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """A table as it is now; later commits don't change the result.
 
@@ -169,17 +153,16 @@ class Store:
         those that meet a condition. Both apply before the parts are merged, so that a small batch can
         look its keys up in a large table. They must keep all stored rows that a wanted row is merged from.
         """
-        parts = list(self.parts(table))[::-1]
-        if not parts:
+        scans = self._scans(table)
+        if not scans:
             return self.scan(table).limit(0)
-        scans = [self.scan(table, part) for part in parts] if table.key or table.merge else [self.scan(table, *parts)]
         if where is not None:
             scans = [scan.where(where) for scan in scans]
         if matching is None:
             rows = _whole_table(table, scans)
         else:
             key = matching.columns
-            rows = table.combine([scan.join(matching, key, "left_semi") for scan in _screened(scans, matching)])
+            rows = table.combine([scan.join(matching, key, "left_semi") for scan in screened(scans, matching)])
         return rows.select(*map(quoted, table.schema.names))
 
     def read_commit(self, table: Table, name: str) -> DataFrame:
@@ -192,7 +175,7 @@ class Store:
         parts = list(self.parts(table))
         if not parts:
             return rows
-        (stored,) = _screened([self.scan(table, *parts)], rows.select(*table.key))
+        (stored,) = screened([self.scan(table, *parts)], rows.select(*table.key))
         return rows.join(stored, list(table.key), "left_anti")
 
     @contextmanager

@@ -34,7 +34,7 @@ def _sessions_in_reach(store: Store, logins: DataFrame, gap: timedelta) -> DataF
     if not store.has_table(ALL_SESSIONS):
         return store.read(ALL_SESSIONS)
     (earliest,) = logins.agg(F.min(F.unix_micros("login_time"))).first()
-    is_recent = F.unix_micros("session_end") + micros(gap) >= F.lit(earliest)
+    is_recent = F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("long") - micros(gap))
     return save(store.read(ALL_SESSIONS, matching=logins.select("ip").distinct(), where=is_recent))
 
 

@@ -63,9 +63,9 @@ def test_sorting_spreads_a_hot_key(skewed):
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark, as_if_large):
     counted = frame(spark, [("b", 2_500_001), (None, 16), ("a", 17), ("c", 1)], "key string, copies long")
-    placed = sort_and_repeat(counted, ["key"], "copies").withColumn("partition", F.spark_partition_id()).toPandas()
-    assert placed["key"].tolist() == [None] * 16 + ["a"] * 17 + ["b"] * 2_500_001 + ["c"]
-    assert placed["partition"].value_counts(normalize=True).max() < 0.45
+    placed = sort_and_repeat(counted, ["key"], "copies").withColumn("partition", F.spark_partition_id()).toArrow()
+    assert placed["key"].to_pylist() == [None] * 16 + ["a"] * 17 + ["b"] * 2_500_001 + ["c"]
+    assert placed["partition"].to_pandas().value_counts(normalize=True).max() < 0.45
 
 
 def test_a_hubs_value_reaches_all_its_edges_from_many_tasks(spark, skewed):

@@ -76,7 +76,7 @@ def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tmp_path):
 
 @pytest.mark.parametrize(("max_keys", "is_broadcast"), [(2, True), (1, False)])
 def test_a_lookup_broadcasts_its_keys_only_if_they_are_few(spark, tmp_path, monkeypatch, max_keys, is_broadcast):
-    monkeypatch.setattr("sparksieve.storage.store.MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr("sparksieve.storage.screening.MAX_BROADCAST_KEYS", max_keys)
     store, wanted = Store(spark, tmp_path), frame(spark, [("7", 0), ("new", 0)], ENTRY)
     with store.commit() as commit:
         commit.replace(TOTALS, numbered_entries(spark, 50_000))
