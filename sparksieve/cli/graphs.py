@@ -13,7 +13,6 @@ from sparksieve.operators.ordering import list_member_pages
 from sparksieve.schemas import COMPANY, SUIT, SUIT_LINE
 from sparksieve.sources.files import Folder
 from sparksieve.sources.tables import read_parquet, stream_parquet
-from sparksieve.storage.scratch import save
 from sparksieve.storage.store import Store
 from sparksieve.streaming import components as component_stream
 
@@ -22,7 +21,7 @@ _METHOD = Argument("--method", "the algorithm; all give the same rows", choices=
 
 def _labels(spark: SparkSession, args: Namespace) -> DataFrame:
     edges = edges_from_json(Folder(spark, *args.paths).lines().select("_text"), "_text")
-    return connected_components(save(edges.select("src", "dst")), args.method)
+    return connected_components(edges, args.method)
 
 
 @command(PATHS, _METHOD, OUTPUT)

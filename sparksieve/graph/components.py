@@ -1,50 +1,40 @@
-"""Connected components by three methods that give the same rows.
-
-All of them find neighbours' minima by aggregation, which is partial before the shuffle, and join
-them back from saved tables, which lets adaptive execution split hubs. No adjacency list is built.
-"""
+"""Connected components by two methods that give the same rows. Both run as DataFrame jobs to the end."""
 
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksieve.graph.edges import MAX_ITERATIONS, MAX_TASK_EDGES, NotConverged, both_ways, ends, links, relabelled
-from sparksieve.graph.in_task import label_partitions, weak_labels
-from sparksieve.operators.relational import where_present, with_group_facts
+from sparksieve.graph.chains import follow_chains
+from sparksieve.graph.edges import MAX_ITERATIONS, NotConverged, both_ways, ends, links
+from sparksieve.operators.relational import where_present
 from sparksieve.storage.scratch import save, save_counted, save_measured, save_outcome
 
-METHODS = ("contraction", "star", "propagation")
+METHODS = ("star", "propagation")
+# A vertex with more edges than this is a hub, whose edges are shared among tasks.
+HUB_EDGES = 1_000_000
+_MAX_HUBS = 200_000
 
 _log = logging.getLogger(__name__)
 
 
 def connected_components(
-    edges: DataFrame,
-    method: str = "contraction",
-    max_iterations: int = MAX_ITERATIONS,
-    max_task_links: int = MAX_TASK_EDGES,
+    edges: DataFrame, method: str = "star", max_iterations: int = MAX_ITERATIONS, hub_edges: int = HUB_EDGES
 ) -> DataFrame:
     """Per ``id`` at an end of an edge: its ``component``, the least id it reaches ignoring direction.
 
-    ``contraction``
-        Merges every vertex into a neighbour, chosen at random after the first step, which shrinks any
-        graph by a constant factor per iteration (Bögeholz et al., ICDE 2020). Once at most
-        ``max_task_links`` links between merged groups remain, one task joins them. The fastest.
     ``star``
-        Alternates large-star and small-star steps (Kiveris et al., SoCC 2014). Needs no Python.
+        Alternates large-star and small-star steps (Kiveris et al., SoCC 2014). An iteration is two
+        shuffles and one written table, which also tells whether to stop. The faster method.
     ``propagation``
-        Spreads the least label from group to neighbouring group, and along chains of labels by pointer
-        jumping (Shiloach and Vishkin, 1982). Needs no Python either.
+        Merges every vertex into its least neighbour, along whole chains at once by pointer jumping
+        (Shiloach and Vishkin, 1982), and goes on with the links between the merged groups.
 
-    ``edges`` is read more than once; edges with a null end are ignored. Raises ``NotConverged``
-    rather than return unfinished labels.
+    Edges with a null end are ignored. Raises ``NotConverged`` rather than return unfinished labels.
     """
     edges = where_present(edges.select("src", "dst"), "src", "dst")
     algorithms = {
-        "contraction": lambda: _by_contraction(edges, max_iterations, max_task_links),
-        "star": lambda: _by_stars(edges, max_iterations),
+        "star": lambda: _by_stars(edges, max_iterations, hub_edges),
         "propagation": lambda: _by_propagation(edges, max_iterations),
     }
     if method not in algorithms:
@@ -52,83 +42,59 @@ def connected_components(
     return save_outcome(edges.sparkSession, algorithms[method])
 
 
-def _least_neighbour() -> Column:
-    return F.least("src", F.min("dst"))
-
-
-def _random_neighbour(seed: int) -> Column:
-    own, other = F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst")
-    return F.when(F.min(other) < own, F.min_by("dst", other)).otherwise(F.col("src"))
+def _with_least(edges: DataFrame, edge_count: int, hub_edges: int) -> DataFrame:
+    """Drop repeated edges, and add the ``least`` neighbour of ``src``. There are at most ``edge_count`` edges.
 
+    The edges of a hub never meet: its least neighbour is aggregated and broadcast, and they are grouped
+    by the partition that they come from.
+    """
+    hub_edges = max(hub_edges, edge_count // _MAX_HUBS)
+    degrees = edges.groupBy("src").agg(F.count("*").alias("degree"), F.min("dst").alias("hub_least"))
+    hubs = degrees.where((F.col("degree") > hub_edges) & F.lit(edge_count > hub_edges)).drop("degree")
+    share = F.when(F.col("hub_least").isNotNull(), F.spark_partition_id())
+    shared = edges.join(F.broadcast(hubs), "src", "left").withColumn("share", share)
 
-def _chosen_labels(edges: DataFrame, choice: Column) -> DataFrame:
-    return save(both_ways(edges).groupBy("src").agg(choice).toDF("id", "component"))
+    neighbours = Window.partitionBy("src", "share").orderBy("dst")
+    least = F.coalesce("hub_least", F.first("dst").over(neighbours)).alias("least")
+    is_repeat = F.lag("dst").over(neighbours).eqNullSafe(F.col("dst")).alias("is_repeat")
+    return shared.select(*edges.columns, least, is_repeat).where("NOT is_repeat")
 
 
-def _contract_until(
-    edges: DataFrame, max_links: int, label: Callable[[DataFrame, int], DataFrame], max_iterations: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """Merge vertices by each iteration's labels; return those labels, and the links left between groups."""
-    steps = []
+def _by_stars(edges: DataFrame, max_iterations: int, hub_edges: int) -> DataFrame:
+    given, count = save_counted(edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst"))
+    downward = given.where("src != dst")
     for iteration in range(max_iterations):
-        steps.append(label(edges, iteration))
-        edges, count = save_counted(links(relabelled(edges, steps[-1])))
-        _log.info("iteration %d left %d links between groups", iteration + 1, count)
-        if count <= max_links:
-            return steps, edges
+        large = _with_least(both_ways(downward), 2 * count, hub_edges).where("dst > src")
+        large = large.selectExpr("dst AS src", "least(src, least) AS dst", "least < src AS moved")
+        small = _with_least(large, count, hub_edges).selectExpr(
+            "if(dst = least, src, dst) AS src", "least AS dst", "moved OR dst != least AS moved"
+        )
+        small, (count, moves) = save_measured(small, F.expr("struct(count(*), count_if(moved))"))
+        downward = small.drop("moved")
+        _log.info("iteration %d moved %d of %d links", iteration + 1, moves, count)
+        if not moves:
+            stars = both_ways(downward.union(given.where("src = dst")))
+            return stars.groupBy("src").agg(F.least("src", F.min("dst"))).toDF("id", "component")
     raise NotConverged(f"components were still merging after {max_iterations} iterations")
 
 
-def _follow(steps: list[DataFrame]) -> DataFrame:
-    """Chain the steps' labels, from the last and smallest table to the first."""
-    labels = steps[-1]
-    for step in reversed(steps[:-1]):
-        onward = step.join(labels.toDF("component", "onward"), "component", "left")
-        labels = onward.selectExpr("id", "coalesce(onward, component) AS component")
-    return labels
-
-
-def _by_contraction(edges: DataFrame, max_iterations: int, max_task_links: int) -> DataFrame:
-    def label(remaining: DataFrame, iteration: int) -> DataFrame:
-        return _chosen_labels(remaining, _random_neighbour(iteration) if iteration else _least_neighbour())
-
-    (first, *random_steps), rest = _contract_until(edges, max_task_links, label, max_iterations)
-    groups = label_partitions(rest.coalesce(1), weak_labels)
-    if random_steps:
-        # Each component's least id survives the first step, but random steps label by any vertex.
-        groups = with_group_facts(save(_follow([*random_steps, groups])), ["component"], least=F.min("id"))
-        groups = groups.selectExpr("id", "least AS component")
-    return _follow([first, groups])
+def _merged(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace each vertex in ``column`` by the one that it was merged into, if any."""
+    joined = df.join(merges.toDF(column, "merged_into"), column, "left")
+    return joined.withColumn(column, F.coalesce("merged_into", column)).select(*df.columns)
 
 
 def _by_propagation(edges: DataFrame, max_iterations: int) -> DataFrame:
-    def label(remaining: DataFrame, _: int) -> DataFrame:
-        labels = _chosen_labels(remaining, _least_neighbour())
-        for _ in range(max_iterations):
-            jumped = labels.join(labels.toDF("component", "onward"), "component")
-            jumped, moves = save_measured(jumped, F.count_if(F.col("onward") != F.col("component")))
-            if not moves:
-                return labels
-            labels = jumped.selectExpr("id", "onward AS component")
-        raise NotConverged(f"labels were still spreading after {max_iterations} iterations")
-
-    steps, _ = _contract_until(edges, 0, label, max_iterations)
-    return _follow(steps)
-
-
-def _with_least(edges: DataFrame) -> DataFrame:
-    return with_group_facts(edges, ["src"], least=_least_neighbour())
-
-
-def _by_stars(edges: DataFrame, max_iterations: int) -> DataFrame:
-    downward = save(links(edges).selectExpr("dst AS src", "src AS dst"))
+    edges = save(edges)
+    remaining, steps = links(edges), []
     for _ in range(max_iterations):
-        large = _with_least(both_ways(downward)).where("dst > src").selectExpr("dst AS src", "least AS dst")
-        small = _with_least(large.distinct()).selectExpr("if(dst = least, src, dst) AS src", "least AS dst")
-        downward = save(small.distinct())
-        # Only stars are left when every vertex with a smaller neighbour has no other neighbour.
-        is_unsettled = F.bool_or(F.col("dst") < F.col("src")) & (F.count("*") > 1)
-        if both_ways(downward).groupBy("src").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty():
-            centres = ends(edges).join(downward.toDF("id", "centre"), "id", "left")
-            return centres.selectExpr("id", "coalesce(centre, id) AS component")
+        merges = follow_chains(remaining.groupBy("dst").agg(F.min("src"))).select("id", "end")
+        steps.append(merges)
+        remaining, count = save_counted(links(_merged(_merged(remaining, "src", merges), "dst", merges)))
+        if not count:
+            # The steps get smaller and smaller, so they are chained from the last to the first.
+            labels = steps.pop()
+            for earlier in reversed(steps):
+                labels = save(_merged(earlier, "end", labels).union(labels))
+            return _merged(ends(edges).withColumn("component", F.col("id")), "component", labels)
     raise NotConverged(f"components were still merging after {max_iterations} iterations")

@@ -1,9 +1,9 @@
 """Strongly connected components: groups of vertices that all reach each other along directed edges.
 
-No cycle leaves its connected component, so the components that are small are solved side by side,
-each inside a task. The large ones are cut by distributed searches until their pieces are small too:
-first from the biggest hub, which usually settles the one giant group, and then from all vertices at
-once (Slota et al., IPDPS 2014).
+Dead ends are trimmed. Then every vertex gets a random colour, and the least colours spread both along
+and against the edges. A vertex that receives the same colour both ways is in the group of that colour's
+origin, and an edge between differently coloured vertices is on no cycle, so each iteration settles some
+groups and cuts the rest of the graph into smaller parts (Yan et al., VLDB 2014).
 """
 
 from functools import reduce
@@ -11,83 +11,72 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksieve.graph.edges import MAX_ITERATIONS, MAX_TASK_EDGES, NotConverged, arcs, at_both_ends, degrees, ends
-from sparksieve.graph.in_task import label_partitions, strong_labels
-from sparksieve.graph.pieces import split_pieces
+from sparksieve.graph.chains import follow_chains
+from sparksieve.graph.edges import MAX_ITERATIONS, NotConverged, arcs, at_both_ends
 from sparksieve.operators.relational import with_group_facts
 from sparksieve.storage.scratch import save, save_counted, save_measured, save_outcome
 
 
-def strongly_connected(
-    edges: DataFrame, max_iterations: int = MAX_ITERATIONS, max_task_arcs: int = MAX_TASK_EDGES
-) -> DataFrame:
+def strongly_connected(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Per ``id`` in a group of two or more: the group's least id as ``component``, and its ``size``."""
-    labels = save_outcome(edges.sparkSession, lambda: _find_groups(edges, max_iterations, max_task_arcs))
-    return with_group_facts(labels, ["component"], size=F.count("*")).where("size > 1")
+    labels = save_outcome(edges.sparkSession, lambda: _find_groups(edges, max_iterations))
+    groups = with_group_facts(labels, ["origin"], component=F.min("id"), size=F.count("*"))
+    return groups.where("size > 1").drop("origin")
 
 
-def _find_groups(edges: DataFrame, max_iterations: int, max_task_arcs: int) -> DataFrame:
-    """The ``component`` of every ``id`` on a cycle, and of some that are on none."""
-    found = []
-
-    def cut(large: DataFrame, origins: DataFrame) -> tuple[DataFrame, int]:
-        colours = _spread_colours(large, origins, max_iterations)
-        found.append(_settled_groups(colours))
-        return _without_dead_ends(_unsettled_edges(large, colours))
-
-    remaining, count = _without_dead_ends(arcs(edges))
-    if count > max_task_arcs:
-        hub = degrees(remaining).orderBy(F.least("in_edges", "out_edges").desc(), "id").limit(1)
-        remaining, count = cut(remaining, hub.select("id", F.lit(0).alias("colour")))
-
+def _find_groups(edges: DataFrame, max_iterations: int) -> DataFrame:
+    """Every ``id`` on a cycle, and some that are on none, with one member of its group as ``origin``."""
+    remaining, count = save_counted(arcs(edges))
+    found = [remaining.toDF("id", "origin").limit(0)]
     for seed in range(max_iterations):
-        small, large = split_pieces(remaining, max_task_arcs)
-        found.append(label_partitions(small, strong_labels))
-        if large is None:
+        if count:
+            remaining, count = save_counted(_without_dead_ends(remaining))
+        if not count:
             return reduce(DataFrame.union, found)
-        remaining, _ = cut(large, ends(large).selectExpr("id", f"struct(xxhash64({seed}, id), id) AS colour"))
+        colours = _spread_colours(remaining, seed, max_iterations)
+        found.append(colours.where("above = below").select("id", "above"))
+        unsettled = colours.where("above != below").selectExpr("id", "struct(above, below)")
+        alike = at_both_ends(remaining, unsettled).where("src_value = dst_value")
+        remaining, count = save_counted(alike.select("src", "dst"))
     raise NotConverged(f"cycles were still unresolved after {max_iterations} iterations")
 
 
-def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges between vertices that have both a way in and a way out, and their number."""
-    edges = save(edges)
-    passable = save(degrees(edges).where("in_edges > 0 AND out_edges > 0").select("id"))
-    from_passable = edges.join(passable.toDF("src"), "src", "left_semi")
-    return save_counted(from_passable.join(passable.toDF("dst"), "dst", "left_semi"))
+def _routes(edges: DataFrame) -> DataFrame:
+    """The graph beside its reverse, as one graph whose vertices are structs of ``id`` and ``forward``."""
+    along = "struct(struct(src AS id, true AS forward) AS src, struct(dst AS id, true AS forward) AS dst)"
+    against = "struct(struct(dst AS id, false AS forward) AS src, struct(src AS id, false AS forward) AS dst)"
+    return edges.selectExpr(f"inline(array({along}, {against}))")
 
 
-def _spread_colours(edges: DataFrame, origins: DataFrame, max_iterations: int) -> DataFrame:
-    """Per ``id``: the least colour of an origin that reaches it (``above``), and of one it reaches (``below``)."""
-    colours = save(origins.selectExpr("id", "colour AS above", "colour AS below"))
-    new_above = new_below = colours
-    for _ in range(max_iterations):
-        down = edges.join(new_above.selectExpr("id AS src", "above"), "src").selectExpr("dst AS id", "above")
-        up = edges.join(new_below.selectExpr("id AS dst", "below"), "dst").selectExpr("src AS id", "below")
-        own = colours.selectExpr("*", "above AS old_above", "below AS old_below")
-        offers = own.unionByName(down, allowMissingColumns=True).unionByName(up, allowMissingColumns=True)
-        updated = offers.groupBy("id").agg(
-            F.min("above").alias("above"),
-            F.min("below").alias("below"),
-            F.expr("min(above) IS DISTINCT FROM min(old_above) AS above_changed"),
-            F.expr("min(below) IS DISTINCT FROM min(old_below) AS below_changed"),
-        )
-        updated, changes = save_measured(updated, F.expr("count_if(above_changed OR below_changed)"))
-        colours = updated.select("id", "above", "below")
-        if not changes:
-            return colours
-        new_above, new_below = updated.where("above_changed"), updated.where("below_changed")
-    raise NotConverged(f"colours were still spreading after {max_iterations} iterations")
-
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Drop the vertices with no way in, and all whose only way in comes from those; likewise for ways out."""
+    sides = _routes(edges).selectExpr("stack(2, dst, src, src, NULL) AS (vertex, way)")
+    ways = save(sides.groupBy("vertex").agg(F.count("way").alias("ways"), F.min("way").alias("way")))
+    closed = ways.where("ways = 0").select("vertex")
+    chains = follow_chains(ways.where("ways = 1").select("vertex", "way"))
+    dead = closed.union(chains.join(closed.toDF("end"), "end").select("id"))
+    dead = save(dead.select("vertex.id"))
+    return edges.join(dead.toDF("src"), "src", "left_anti").join(dead.toDF("dst"), "dst", "left_anti")
 
-def _settled_groups(colours: DataFrame) -> DataFrame:
-    """A vertex whose two colours agree both reaches and is reached by that colour's origin."""
-    settled = with_group_facts(colours.where("above = below"), ["above"], component=F.min("id"))
-    return settled.select("id", "component")
 
+def _spread_colours(edges: DataFrame, seed: int, max_iterations: int) -> DataFrame:
+    """Per ``id``: the vertex of least colour that reaches it (``above``), and that it reaches (``below``).
 
-def _unsettled_edges(edges: DataFrame, colours: DataFrame) -> DataFrame:
-    """Vertices on a cycle have the same colours, so an edge between different ones is on none."""
-    unsettled = ends(edges).join(colours, "id", "left").where("(above = below) IS NOT TRUE")
-    compared = at_both_ends(edges, save(unsettled.selectExpr("id", "struct(above, below) AS colours")))
-    return compared.where("src_value = dst_value").select("src", "dst")
+    Whatever reaches a colour's origin also reaches all that bear the colour, so they all hear of it at
+    once. That takes a colour round a long cycle in a logarithmic number of steps.
+    """
+    routes = _routes(edges)
+    vertices = routes.selectExpr("explode(array(src, dst)) AS vertex").distinct()
+    own_colour = f"struct(xxhash64({seed}, vertex.id) AS rank, vertex.id AS origin) AS colour"
+    colours = save(vertices.selectExpr("vertex", own_colour, "true AS changed"))
+    for _ in range(max_iterations):
+        shortcuts = colours.selectExpr("struct(colour.origin AS id, vertex.forward AS forward) AS src", "vertex AS dst")
+        offers = routes.union(shortcuts).join(colours.selectExpr("vertex AS src", "colour"), "src")
+        offers = offers.selectExpr("dst AS vertex", "colour", "true AS changed")
+        held = colours.withColumn("changed", F.lit(False))
+        best = held.union(offers).groupBy("vertex").agg(F.min(F.struct("colour", "changed")).alias("best"))
+        colours, changes = save_measured(best.select("vertex", "best.*"), F.count_if("changed"))
+        if not changes:
+            above, below = (F.expr(f"min(colour.origin) FILTER (WHERE {way} vertex.forward)") for way in ("", "NOT"))
+            return save(colours.groupBy("vertex.id").agg(above.alias("above"), below.alias("below")))
+    raise NotConverged(f"colours were still spreading after {max_iterations} iterations")

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from sparksieve.operators.relational import count_by
 
 MAX_ITERATIONS = 1000
-# The most edges that one task solves on its own.
-MAX_TASK_EDGES = 1_000_000
 
 
 class NotConverged(RuntimeError):

@@ -1,21 +1,15 @@
 """Distances from some vertices to all that they reach, ignoring direction.
 
-The search goes outwards one level per job, which suits the few levels of most graphs. Where it goes on
-for long, only thin chains are left as a rule. What has not been visited then falls into pieces, and the
-small ones are searched side by side, each inside a task.
+The search goes outwards one junction per job. A chain of vertices with two neighbours each is crossed
+in a single step, so its length does not add to the number of jobs.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksieve.graph.edges import MAX_TASK_EDGES, both_ways, links, neighbour_counts
-from sparksieve.graph.in_task import search_partitions
-from sparksieve.graph.pieces import split_pieces
-from sparksieve.storage.scratch import save, save_counted
-
-FIRST_LEVELS = 24
+from sparksieve.graph.chains import follow_chains
+from sparksieve.graph.edges import at_both_ends, both_ways, links, neighbour_counts
+from sparksieve.storage.scratch import save, save_measured, save_outcome
 
 
 def best_connected(edges: DataFrame) -> DataFrame:
@@ -23,49 +17,37 @@ def best_connected(edges: DataFrame) -> DataFrame:
     return neighbour_counts(links(edges)).orderBy(F.desc("neighbours"), "id").limit(1).select("id")
 
 
-def _levels(edges: DataFrame, frontier: DataFrame, distances: range) -> list[DataFrame]:
-    """``frontier`` and the levels at these distances, as far as there are any.
-
-    A neighbour of one level is in the level before, the same or the next. So only the last two levels
-    are checked, not everything that has been visited.
-    """
-    levels = [frontier]
-    for hops in distances:
-        offers = both_ways(edges).join(levels[-1].selectExpr("id AS src"), "src")
-        visited = reduce(DataFrame.union, levels[-2:]).selectExpr("NULL AS src", "id AS dst")
-        reached = offers.unionByName(visited).groupBy("dst")
-        reached = reached.agg(F.min("src").alias("via_id"), F.every(F.col("src").isNotNull()).alias("is_new"))
-        level, size = save_counted(reached.where("is_new").selectExpr("dst AS id", f"{hops} AS hops", "via_id"))
-        if not size:
-            break
-        levels.append(level)
-    return levels
-
-
-def _unexplored(edges: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The edges beyond these levels, with a self-loop to mark each vertex of the last."""
-    behind = reduce(DataFrame.union, levels[:-1]).select("id")
-    ahead = edges.join(behind.toDF("src"), "src", "left_anti").join(behind.toDF("dst"), "dst", "left_anti")
-    return save(links(ahead).unionByName(levels[-1].selectExpr("id AS src", "id AS dst")))
-
-
-def shortest_hops(
-    edges: DataFrame, starts: DataFrame, first_levels: int = FIRST_LEVELS, max_task_links: int = MAX_TASK_EDGES
-) -> DataFrame:
-    """Per ``id`` that the distinct ids of ``starts`` reach: its ``hops``, and its least neighbour one hop nearer.
-
-    Small pieces are looked for after ``first_levels`` levels, and again after twice as many each time.
-    """
-    edges = edges.select("src", "dst").where("src != dst")
-    no_via = F.lit(None).cast(starts.schema["id"].dataType)
-    frontier = save(starts.select("id", F.lit(0).alias("hops"), no_via.alias("via_id")))
-    found, depth, stretch = [frontier], 0, first_levels
-    while edges is not None:
-        levels = _levels(edges, frontier, range(depth + 1, depth + stretch + 1))
-        found += levels[1:]
-        if len(levels) <= stretch:
-            break
-        frontier, depth, stretch = levels[-1], depth + stretch, 2 * stretch
-        small, edges = split_pieces(_unexplored(edges, levels), max_task_links)
-        found.append(search_partitions(small).withColumn("hops", F.col("hops") + depth))
-    return reduce(DataFrame.union, found)
+def _stretches(neighbours: DataFrame, starts: DataFrame) -> DataFrame:
+    """For every way out of each ``src``: the next junction, dead end or start as ``dst``, and its ``length``."""
+    sides = neighbours.groupBy("src").agg(F.count("*").alias("ways"), F.min("dst").alias("a"), F.max("dst").alias("b"))
+    inner = sides.where("ways = 2").join(starts.toDF("src"), "src", "left_anti")
+    crossings = inner.selectExpr("src AS middle", "stack(2, a, b, b, a) AS (entry, exit)")
+    chains = follow_chains(
+        crossings.selectExpr("struct(entry AS src, middle AS dst)", "struct(middle AS src, exit AS dst)")
+    )
+    onward = neighbours.join(chains.selectExpr("id.*", "end.dst AS junction", "length"), ["src", "dst"], "left")
+    return save(onward.selectExpr("src", "coalesce(junction, dst) AS dst", "1 + coalesce(length, 0) AS length"))
+
+
+def _distances(stretches: DataFrame, starts: DataFrame) -> DataFrame:
+    """Offer each improved distance to the vertices whose stretches end there, until none improves."""
+    known, changes = starts.selectExpr("id", "0L AS hops", "true AS changed"), 1
+    while changes:
+        offers = stretches.join(known.where("changed").selectExpr("id AS dst", "hops"), "dst")
+        offers = offers.selectExpr("src AS id", "hops + length AS hops", "NULL AS held")
+        best = offers.union(known.selectExpr("id", "hops", "hops AS held")).groupBy("id")
+        best = best.agg(F.min("hops").alias("hops"), F.expr("min(hops) IS DISTINCT FROM min(held) AS changed"))
+        known, changes = save_measured(best, F.count_if("changed"))
+    return known.selectExpr("id", "int(hops) AS hops")
+
+
+def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per ``id`` that the distinct ids of ``starts`` reach: its ``hops``, and its least neighbour one hop nearer."""
+
+    def search() -> DataFrame:
+        neighbours, origins = both_ways(save(links(edges))), save(starts.select("id"))
+        distances = _distances(_stretches(neighbours, origins), origins)
+        nearer = at_both_ends(neighbours, distances).where("dst_value = src_value - 1")
+        return distances.join(nearer.groupBy("src").agg(F.min("dst")).toDF("id", "via_id"), "id", "left")
+
+    return save_outcome(edges.sparkSession, search)

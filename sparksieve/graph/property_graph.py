@@ -80,7 +80,7 @@ class Graph:
             raise IdCollision(f"{collision['name']!r} shares the id {collision['id']} with another vertex")
         return Graph(vertices, self.edges.withColumns({"src": hash_of("src"), "dst": hash_of("dst")}))
 
-    def components(self, method: str = "contraction") -> DataFrame:
+    def components(self, method: str = "star") -> DataFrame:
         """The vertices with their ``component``: the least id that they reach, ignoring direction.
 
         Edge ends that are not among the vertices get no row, but they connect others and can be the label.

@@ -8,7 +8,6 @@ from sparksieve.functions.text import ascii_lower, fields_fingerprint
 from sparksieve.graph.components import connected_components
 from sparksieve.operators.addresses import MAX_PRIVATE_ACCOUNTS, private_address_uses, user_names
 from sparksieve.operators.relational import where_present, with_group_facts
-from sparksieve.storage.scratch import save
 
 NAME_AND_ADDRESS = ("first_name", "last_name", "city", "street", "street_number")
 
@@ -40,7 +39,7 @@ def owners(persons: DataFrame) -> DataFrame:
     matches = with_group_facts(clues, ["rule", "clue"], dst=F.min("id"), last_id=F.max("id"))
     # The first condition drops the values that only one account has before the join.
     edges = matches.where("dst != last_id AND dst != id").selectExpr("id AS src", "dst")
-    linked = with_group_facts(connected_components(save(edges)), ["component"], accounts=F.count("*"))
+    linked = with_group_facts(connected_components(edges), ["component"], accounts=F.count("*"))
     return (
         persons.select("id")
         .distinct()
@@ -52,6 +51,6 @@ def owners(persons: DataFrame) -> DataFrame:
 def rings(logins: DataFrame, persons: DataFrame, max_accounts: int = MAX_PRIVATE_ACCOUNTS) -> DataFrame:
     """The accounts that chains of shared private addresses link, with their ring's least id and size."""
     uses = private_address_uses(logins, max_accounts).where("person_id != first_id")
-    labels = connected_components(save(uses.selectExpr("person_id AS src", "first_id AS dst")))
+    labels = connected_components(uses.selectExpr("person_id AS src", "first_id AS dst"))
     members = with_group_facts(labels.toDF("person_id", "ring_id"), ["ring_id"], ring_size=F.count("*"))
     return members.join(user_names(persons).distinct(), "person_id", "left")

@@ -37,14 +37,6 @@ def sort_and_repeat(df: DataFrame, keys: Sequence[str], copies: str) -> DataFram
     return _in_lots(lots, copies, 1).drop(copies, "_lot")
 
 
-def _in_ranges(df: DataFrame, *order: str) -> DataFrame:
-    """Cut the rows into consecutive ranges of similar size, numbered by ``_range``.
-
-    The ranges come from a sample, so the rows are saved to keep them fixed.
-    """
-    return save(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-
-
 def with_running_total(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], section: Column, value: Column, name: str
 ) -> DataFrame:
@@ -66,13 +58,21 @@ def with_running_total(
     return summed.where("_is_row").select(*df.columns, name)
 
 
+def with_sorted_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """``with_running_total`` where ``order`` has no natural sections: they are ranges of similar size.
+
+    The ranges come from a sample, so the rows are saved to keep them fixed. ``df`` is read twice.
+    """
+    ranges = save(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    return with_running_total(ranges, keys, order, F.col("_range"), value, name).drop("_range")
+
+
 def sort_with_rank(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Sort by ``keys`` and add each row's rank: 1 plus the number of rows that sort strictly earlier.
 
     The distinct keys are counted up range by range. Only the ranges' totals, one row per partition, meet.
     """
-    counts = _in_ranges(count_by(df, *keys, name="_rows"), *keys)
-    counts = with_running_total(counts, [], keys, F.col("_range"), F.col("_rows"), "_so_far")
+    counts = with_sorted_total(count_by(df, *keys, name="_rows"), [], keys, F.col("_rows"), "_so_far")
     ranks = counts.select(*keys, (F.col("_so_far") - F.col("_rows") + 1).alias(name))
     return sort_balanced(attach(df, ranks, keys), name).select(name, *df.columns)
 
@@ -101,8 +101,7 @@ def list_member_pages(df: DataFrame, group: str, member: str, page_size: int, se
     """``list_members`` for groups of any size: one row per ``page`` of ``page_size`` sorted members, from page 1."""
     if page_size < 1:
         raise ValueError("page_size must be positive")
-    ranges = _in_ranges(df.select(group, member), group, member)
-    numbered = with_running_total(ranges, [group], [member], F.col("_range"), F.lit(1), "_place")
+    numbered = with_sorted_total(df.select(group, member), [group], [member], F.lit(1), "_place")
     return numbered.groupBy(group, (floor_div(F.col("_place") - 1, page_size) + 1).alias("page")).agg(
         F.count("*").alias("member_count"), F.array_join(F.sort_array(F.collect_list(member)), sep).alias("members")
     )

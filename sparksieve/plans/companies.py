@@ -41,7 +41,7 @@ def _named_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _named_components(spark: SparkSession, tables_dir: str, method: str) -> DataFrame:
-    return connected_components(save(_named_edges(spark, tables_dir).drop("type")), method)
+    return connected_components(_named_edges(spark, tables_dir), method)
 
 
 def concat_null_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def components_numeric_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.selectExpr("id AS company_id", "company_name", "sector", "component")
 
 
-def components_by_name(spark: SparkSession, tables_dir: str, method: str = "contraction") -> DataFrame:
+def components_by_name(spark: SparkSession, tables_dir: str, method: str = "star") -> DataFrame:
     """Label each name in the JSON disputes with its connected component and that component's size.
 
     Every ``method`` of ``connected_components`` gives the same rows.
@@ -140,12 +140,12 @@ def company_groups_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The lines are parsed into an edge table, whose ends are the vertices.
     """
-    return list_members(_named_components(spark, tables_dir, "contraction"), "component", "id")
+    return list_members(_named_components(spark, tables_dir, "star"), "component", "id")
 
 
 def company_group_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the groups of ``company_groups_from_json`` in pages of 100 names, which works for groups of any size."""
-    return list_member_pages(_named_components(spark, tables_dir, "contraction"), "component", "id", page_size=100)
+    return list_member_pages(_named_components(spark, tables_dir, "star"), "component", "id", page_size=100)
 
 
 def company_groups_numeric_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

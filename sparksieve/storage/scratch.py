@@ -15,8 +15,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sparksieve.session import temporary_settings
 from sparksieve.storage import paths
 
+# Shuffle files otherwise stay until their plans are garbage-collected, so those of a loop would pile up.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -69,8 +73,9 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def save(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a Parquet table, and return that."""
-    return write_parquet(df, f"{new_folder(df.sparkSession, 'saved')}/rows")
+    """Compute ``df`` once into a Parquet table, and return that. The shuffle files on the way there are released."""
+    with temporary_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        return write_parquet(df, f"{new_folder(df.sparkSession, 'saved')}/rows")
 
 
 def save_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -30,7 +30,7 @@ def _changed_labels(store: Store, edges: DataFrame) -> DataFrame:
     touched = ends(edges)
     current = touched.join(store.read(LABELS, matching=touched), "id", "left")
     current = save(current.selectExpr("id", "coalesce(component, id) AS component", "component IS NULL AS is_new"))
-    merged = connected_components(save(relabelled(edges, current.drop("is_new")))).toDF("component", "merged")
+    merged = connected_components(relabelled(edges, current.drop("is_new"))).toDF("component", "merged")
 
     absorbed = store.read(LABELS, matching=merged.where("component != merged").select("component"))
     changing = absorbed.unionByName(current.where("is_new").drop("is_new"))

@@ -3,12 +3,11 @@
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sparksieve.functions.text import java_string_hash
-from sparksieve.graph import in_task
+from sparksieve.graph.chains import follow_chains
 from sparksieve.graph.components import METHODS, connected_components
 from sparksieve.graph.cycles import strongly_connected
 from sparksieve.graph.edges import NotConverged
@@ -55,36 +54,50 @@ def test_every_method_finds_the_components(spark, method):
     assert_same_rows(connected_components(edge_frame(spark, pairs), method), plain.components(pairs).items())
 
 
-@pytest.mark.parametrize(("method", "max_task_links"), [("contraction", 20), *[(method, 0) for method in METHODS]])
-def test_few_iterations_suffice_even_on_an_ascending_path(spark, method, max_task_links):
+@pytest.mark.parametrize("method", METHODS)
+def test_few_iterations_suffice_even_on_an_ascending_path(spark, method):
     pairs = path([f"v{number:04d}" for number in range(500)]) + [("a", "b")]
-    edges = edge_frame(spark, pairs, "string")
-    labels = connected_components(edges, method, max_iterations=20, max_task_links=max_task_links)
+    labels = connected_components(edge_frame(spark, pairs, "string"), method, max_iterations=20)
     assert_same_rows(labels, plain.components(pairs).items())
 
 
+def test_hubs_that_are_shared_among_tasks_keep_their_components(spark):
+    hubs = [(hub, leaf) for hub in (500, 750, 999) for leaf in range(hub % 7 + 501, 990, 7)]
+    pairs = [*random_pairs(5, 200, 180), *hubs, *hubs, *path(range(2000, 2040)), *[(3001, 3000)] * 30]
+    edges = edge_frame(spark, pairs).repartition(5)
+    assert_same_rows(connected_components(edges, hub_edges=3), plain.components(pairs).items())
+
+
 @pytest.mark.parametrize("method", METHODS)
 def test_unfinished_labels_are_never_returned(spark, method):
     with pytest.raises(NotConverged):
-        connected_components(edge_frame(spark, path(range(100))), method, max_iterations=1, max_task_links=0)
+        connected_components(edge_frame(spark, path(random.Random(6).sample(range(100), 100))), method, 1)
+
 
+def test_chains_are_followed_to_their_ends_and_circles_left_out(spark):
+    steps = [*path(range(41)), (50, 20), *path([60, 61, 62, 60]), (63, 60), (70, 70)]
+    expected = [(vertex, 40, 40 - vertex) for vertex in range(40)] + [(50, 40, 21)]
+    assert_same_rows(follow_chains(edge_frame(spark, steps)), expected)
 
-@pytest.mark.parametrize(("id_type", "convert", "max_task_arcs"), [("long", int, 0), ("string", str, 8)])
-def test_large_pieces_are_cut_until_their_cycles_are_found(spark, id_type, convert, max_task_arcs):
+
+@pytest.mark.parametrize(("id_type", "convert"), [("long", int), ("string", str)])
+def test_linked_cycles_are_told_apart(spark, id_type, convert):
     linked_cycles = path([100, 101, 102, 100, 103, 104, 103, 105])
     pairs = [tuple(map(convert, pair)) for pair in random_pairs(3, 25, 55) + linked_cycles]
-    groups = strongly_connected(edge_frame(spark, pairs, id_type), max_task_arcs=max_task_arcs)
-    assert_same_rows(groups, plain.cycle_groups(pairs))
+    assert_same_rows(strongly_connected(edge_frame(spark, pairs, id_type)), plain.cycle_groups(pairs))
+
+
+def test_few_iterations_suffice_for_a_long_cycle_a_chain_and_a_hub(spark):
+    hub = [pair for leaf in range(2001, 2200) for pair in [(2000, leaf), (leaf, 2000)][: 1 + leaf % 2]]
+    pairs = [*path([*range(400), 0]), *path([0, *range(1000, 1040), 2000]), *path(range(3000, 3040)), *hub]
+    assert_same_rows(strongly_connected(edge_frame(spark, pairs), max_iterations=40), plain.cycle_groups(pairs))
 
 
-def test_finishing_steps_on_many_small_graphs():
-    for seed in range(300):
-        pairs = random_pairs(seed, 20, 1 + seed % 45)
-        src, dst = np.array(pairs).T
-        alone = {vertex: vertex for vertex in range(20)}
-        on_cycles = {vertex: label for vertex, label, _ in plain.cycle_groups(pairs)}
-        assert dict(enumerate(in_task.weak_labels(src, dst, 20))) == alone | plain.components(pairs)
-        assert dict(enumerate(in_task.strong_labels(src, dst, 20))) == alone | on_cycles
+def test_many_small_graphs_side_by_side(spark):
+    pairs = [(20 * seed + a, 20 * seed + b) for seed in range(300) for a, b in random_pairs(seed, 20, 1 + seed % 45)]
+    edges = edge_frame(spark, pairs)
+    assert_same_rows(connected_components(edges), plain.components(pairs).items())
+    assert_same_rows(strongly_connected(edges), plain.cycle_groups(pairs))
 
 
 def test_page_rank(spark, tables):
@@ -113,11 +126,11 @@ def test_hops(spark, tables):
     assert_same_rows(companies.company_hops(spark, tables.path), plain_hops(adjacent, start))
 
 
-@pytest.mark.parametrize(("length", "max_task_links"), [(5000, 10_000), (9, 6)])
-def test_long_chains_are_searched_to_their_end(spark, length, max_task_links):
+@pytest.mark.parametrize("length", [5000, 9])
+def test_long_chains_are_searched_to_their_end(spark, length):
     ring = path([0, *range(100, 100 + length), 0])
     pairs = [*random_pairs(4, 40, 55), *ring, *path([0, 50, 51, 52]), (0, 1), (0, None), (60, 61), (51, 51)]
-    hops = shortest_hops(edge_frame(spark, pairs), spark.range(1), first_levels=1, max_task_links=max_task_links)
+    hops = shortest_hops(edge_frame(spark, pairs), spark.range(1))
     assert_same_rows(hops, plain_hops(plain.neighbours(pairs), 0))
 
 
