@@ -15,6 +15,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches only ``path``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -67,15 +67,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a path that does not exist yet, and return it as read from there."""
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    """Write ``df`` to a path that does not exist yet, release its shuffle files, and return it as read from there."""
+    with temporary_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(paths.escape_glob(path))
 
 
 def save(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a Parquet table, and return that. The shuffle files on the way there are released."""
-    with temporary_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        return write_parquet(df, f"{new_folder(df.sparkSession, 'saved')}/rows")
+    """Compute ``df`` once into a Parquet table, and return that."""
+    return write_parquet(df, f"{new_folder(df.sparkSession, 'saved')}/rows")
 
 
 def save_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -24,8 +24,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_dir):
+    return Tables(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -23,9 +23,9 @@ class Tables:
     def files(self, folder):
         return [file for file in self.records("landing_files") if file["folder"] == folder]
 
-    def sql(self, statement):
+    def sql(self, statement, names=TABLES):
         with duckdb.connect() as database:
-            for name in TABLES:
+            for name in names:
                 database.execute(f"CREATE VIEW {name} AS FROM '{self.path}/{name}.parquet'")
             return pa.table(database.sql(statement))
 
