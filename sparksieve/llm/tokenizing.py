@@ -1,8 +1,8 @@
 """Turning texts into token ids with a vocabulary file of the tokenizers library.
 
 A byte-level BPE never merges across word borders, and most words come again and again. So texts are cut
-at borders that its pre-tokenizer is certain to have, and the library encodes each distinct piece of a
-task only once. The ids are those of encoding the whole text. Other tokenizers get the texts uncut.
+at borders that its pre-tokenizer is certain to have, and the library encodes only the pieces that a
+worker has not met yet. The ids are those of encoding the whole text. Other tokenizers get the texts uncut.
 """
 
 import json
@@ -10,7 +10,6 @@ import os
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,14 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sparksieve.llm.arrays import binary_column, bytes_of, offsets_of, portions, text_portions
+from sparksieve.llm.arrays import binary_column, bytes_of, portions, text_portions
 
 ID_TYPE = "<u4"
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _BATCH_BYTES = 4 << 20
-_LIBRARY_CALL_BYTES = 64 << 10
-_REMEMBERED_BYTES = 16 << 20
+_LIBRARY_CALL_BYTES = 16 << 10
+_REMEMBERED_BYTES = 6 << 20
 
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:
@@ -52,23 +51,27 @@ class Encoded(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's broadcast ``definition``, and the ``end_id`` that follows every document."""
+    """A tokenizer's definition, ``shared`` with the workers, and the ``end_id`` that follows every document."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, end_id: int = 0) -> "Vocabulary":
         """Read a tokenizer's JSON file, by default ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        return cls(spark.sparkContext.broadcast(file.read_text("utf-8")), end_id)
+        return cls(spark.sparkContext.broadcast({"definition": file.read_text("utf-8")}), end_id)
+
+    def _encoder(self) -> "PieceEncoder":
+        """A worker keeps a broadcast value from task to task, and with it the encoder and all it remembers."""
+        if "encoder" not in self.shared.value:
+            self.shared.value["encoder"] = PieceEncoder(self.shared.value["definition"])
+        return self.shared.value["encoder"]
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Encode a task's rows of ``doc_id`` and non-null ``text``, in order, adding no token but ``end_id``."""
-        encoder = None
         for batch in text_portions(batches, _BATCH_BYTES):
-            encoder = encoder or PieceEncoder(self.definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = self._encoder().encode(batch["text"])
             yield Encoded(batch["doc_id"], np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
 
 
@@ -101,8 +104,6 @@ class PieceEncoder:
     """Encodes texts piece by piece, remembering the ids of a bounded number of pieces."""
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -137,6 +138,6 @@ class PieceEncoder:
     def _encode_new(self, pieces: pa.Array) -> Iterator[pa.Array]:
         for portion in portions(pc.binary_length(pieces).to_numpy(), _LIBRARY_CALL_BYTES):
             texts = pieces[portion].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            ids = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-            yield pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), ID_TYPE))
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(texts) + 1))
+            yield pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, ID_TYPE))
