@@ -1,7 +1,5 @@
 """The corpus tables, and the column expressions that several operators share."""
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -35,11 +33,6 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A to Z in lower case and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def row_key() -> Column:
     """A small key that is never null, and tells rows apart even if their ``doc_id`` is null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -9,7 +9,6 @@ the twice-seen filter a small table of the words that can match at all, and a pr
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksieve.functions.columns import using
+from sparksieve.functions.conversion import all_of
+from sparksieve.functions.text import ascii_lower, sha256_bytes
 from sparksieve.llm.arrays import run_offsets
-from sparksieve.llm.corpus import WHITE_SPACE, ascii_lower, row_key, unused_names, whole_text
+from sparksieve.llm.corpus import WHITE_SPACE, row_key, unused_names, whole_text
 from sparksieve.operators.relational import with_group_facts
 from sparksieve.storage.scratch import save_counted, save_outcome
 from sparksieve.storage.screening import MAX_BROADCAST_KEYS
@@ -34,7 +35,7 @@ def _marks(docs: DataFrame, min_chars: int) -> DataFrame:
     texts = docs.select(row_key().alias("row"), whole_text())
     lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     stripped = F.btrim("content", F.lit(WHITE_SPACE))
-    digest = F.unhex(F.sha2(ascii_lower(stripped), 256))
+    digest = sha256_bytes(ascii_lower(stripped))
     return lines.where(F.length(stripped) >= min_chars).select("row", "line", digest.alias("digest"))
 
 
@@ -91,7 +92,7 @@ def suspected_repeats(
     )
     twice_seen = partial.groupBy("shard").applyInArrow(_merge_shard, "word long, twice long")
     lanes = [F.shiftright("twice", lane * _LANE_BITS).bitwiseAND(2**_LANE_BITS - 1) != 0 for lane in range(_LANES)]
-    twice_seen, words = save_counted(twice_seen.where(reduce(lambda one, other: one & other, lanes)))
+    twice_seen, words = save_counted(twice_seen.where(all_of(lanes)))
     probed = placed.join(F.broadcast(twice_seen) if words <= max_broadcast_words else twice_seen, "word")
     return probed.where("twice & mask = mask").select(*marks.columns)
 
