@@ -14,6 +14,7 @@ import numpy as np
 FEATURES = 1 << 22
 
 _SELECTED_FEATURES = 4096
+_ENTRIES_PER_EXAMPLE = 16
 _PRIOR_DOCUMENTS = 4
 _PENALTY = 0.01
 _NEWTON_STEPS, _CONJUGATE_STEPS = 12, 25
@@ -33,7 +34,7 @@ class Examples(NamedTuple):
         numbers[features] = np.arange(len(features))
         renumbered = numbers[self.feature]
         kept = np.flatnonzero(renumbered >= 0)
-        return Examples(self.count, self.row[kept], renumbered[kept], self.value[kept])
+        return Examples(self.count, self.row[kept].astype(np.intp), renumbered[kept].astype(np.intp), self.value[kept])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
@@ -63,6 +64,7 @@ def _telling_features(examples: Examples, labels: np.ndarray) -> tuple[np.ndarra
     """The features that tell the classes apart best, with the size of their log-count ratio.
 
     Scaling by that ratio (Wang and Manning, ACL 2012) lets a few telling words outweigh a long text's noise.
+    Common words have a ratio near 1 and so hardly any say, yet make up most entries; the weakest are left out.
     """
     positive, negative = (
         np.bincount(examples.feature[(labels == label)[examples.row]], minlength=FEATURES).astype(np.int32)
@@ -74,7 +76,10 @@ def _telling_features(examples: Examples, labels: np.ndarray) -> tuple[np.ndarra
     surprise = np.abs(positive - share * (positive + negative)) / np.sqrt(positive + negative)
     best = np.argsort(-surprise, kind="stable")[:_SELECTED_FEATURES]
     ratio = (positive[best] / share + _PRIOR_DOCUMENTS) / (negative[best] / (1 - share) + _PRIOR_DOCUMENTS)
-    return features[best], np.abs(np.log(ratio))
+    scale = np.abs(np.log(ratio))
+    strongest = np.argsort(-scale, kind="stable")
+    strongest = strongest[np.cumsum((positive + negative)[best[strongest]]) <= _ENTRIES_PER_EXAMPLE * examples.count]
+    return features[best[strongest]], scale[strongest]
 
 
 def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
