@@ -6,14 +6,16 @@ from pyspark.sql import SparkSession
 
 from sparksieve.cli.command import PATHS, SCHEDULE, STORE, Argument, UsageError, command, schedule_of, schema_of
 from sparksieve.functions.csv_text import CsvDialect
-from sparksieve.jobs import file_upserts
+from sparksieve.jobs import file_upserts, landing_zone
 from sparksieve.jobs.loads import AUDIT_LOG, load_with_audit
 from sparksieve.operators.repair import repair_json, repair_xml
+from sparksieve.schemas import LANDED_FILE
 from sparksieve.sources.csv_reader import read_csv, read_mixed_csv, read_typed_csv
 from sparksieve.sources.files import Folder
 from sparksieve.sources.json_reader import read_json
 from sparksieve.sources.permissive_reader import FORMATS, read_permissive
 from sparksieve.sources.quarantine import ReadResult
+from sparksieve.sources.tables import read_parquet
 from sparksieve.sources.xml_reader import read_xml
 from sparksieve.storage.store import Store
 from sparksieve.streaming.files import load_new_json_files
@@ -111,3 +113,9 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 def merge_books(spark: SparkSession, args: Namespace) -> None:
     """Upsert XML deliveries into catalog, the latest version of each book."""
     file_upserts.merge_books(Store(spark, args.store), Folder(spark, *args.paths))
+
+
+@command(Argument("landing", "the Parquet table of delivered files"), STORE)
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load the new files of all feeds, each content once, into a table per feed and rejected_records."""
+    landing_zone.ingest_files(read_parquet(spark, args.landing, LANDED_FILE), Store(spark, args.store))

@@ -1,6 +1,7 @@
 """Helpers for naming and placing columns."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant_array(values: Sequence[str | int], kind: str) -> Column:
+    """An array literal. Unlike ``lit``, it takes one call into the JVM rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are evaluated once per row.
 

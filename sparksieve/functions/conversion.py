@@ -45,7 +45,11 @@ def convert(text: Column, field: StructField) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+    terms = list(conditions) or [F.lit(True)]
+    # Pairing the terms keeps the expression shallow, however many there are.
+    while len(terms) > 1:
+        terms = [reduce(and_, terms[start : start + 2]) for start in range(0, len(terms), 2)]
+    return terms[0]
 
 
 def all_fit(fields: Iterable[StructField], texts: Sequence[Column], record: Column) -> Column:

@@ -19,12 +19,13 @@ class CsvDialect:
     """How fields are separated, quoted and marked as null.
 
     Without a ``null_value`` all empty fields are null. With one, that text and unquoted empty fields
-    are null, while a quoted empty field is the empty string.
+    are null, while a quoted empty field is the empty string. An ``empty_value`` is what the latter reads as.
     """
 
     sep: str = ","
     quote: str = '"'
     null_value: str = ""
+    empty_value: str | None = None
 
     def __post_init__(self) -> None:
         if len(self.sep) != 1 or len(self.quote) != 1 or self.sep == self.quote:
@@ -48,7 +49,8 @@ class CsvDialect:
     def value(self, field: Column) -> Column:
         """The text of a field of ``split``, or null if it stands for null."""
         quoted_null = self.quote + self.null_value.replace(self.quote, self.quote * 2) + self.quote
-        return F.when(~field.isin("", self.null_value, quoted_null), self.unquote(field))
+        text = F.when(~field.isin("", self.null_value, quoted_null), self.unquote(field))
+        return text if self.empty_value is None else F.when(field == self.quote * 2, self.empty_value).otherwise(text)
 
     def names(self, header: Column) -> Column:
         """The column names in a header line, or null if it is not one record."""

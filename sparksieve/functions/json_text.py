@@ -3,8 +3,8 @@
 ``from_json`` on its own ignores whatever follows the first value, accepts single quotes and ``NaN``,
 and fills a string field from a value of any type. Two small rewrites of the text close these gaps:
 
-* The text is parsed inside an array, followed by an end mark that it cannot guess. It is exactly one
-  value only if that mark turns out to be the second element.
+* The text is parsed inside an array and followed by an end mark, and can guess the name of neither. It is
+  exactly one value only if that mark turns out to be the second element.
 * Every string, member names included, gets a tag after its opening quote. The tag tells ``"5"``
   from ``5`` after parsing.
 """
@@ -26,11 +26,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from sparksieve.functions.columns import using, with_computed
+from sparksieve.functions.columns import quoted, using, with_computed
 from sparksieve.functions.conversion import all_fit, all_of, convert
 
 _TAG = "s"
 _END_MARK = f"_end_{secrets.token_hex(8)}"
+_ITEMS = f"items_{secrets.token_hex(8)}"
+_LEXEME = r'(?s)"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^"\[\]{},:]++'
 _AFTER_OPENING_QUOTE = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_STRING = r'"([^"\\\x00-\x1f]*+)"'
 _PLAIN_INTEGER = r"(-?+(?:0|[1-9]\d*+))"
@@ -45,14 +47,14 @@ def _parse_enclosed(text: Column, kind: DataType, options: Mapping[str, str]) ->
     if isinstance(kind, StructType):
         kind = StructType([*kind, StructField(_END_MARK, StringType())])
     return F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(f'\n,{{"{_END_MARK}":"."}}]}}')),
-        StructType().add("items", ArrayType(kind)).add("failed", StringType()),
+        F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f'\n,{{"{_END_MARK}":"."}}]}}')),
+        StructType().add(_ITEMS, ArrayType(kind)).add("failed", StringType()),
         {**_STANDARD_SYNTAX, **options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "failed"},
     )
 
 
 def _only_item(enclosed: Column) -> Column:
-    items = enclosed["items"]
+    items = enclosed[_ITEMS]
     return F.when(enclosed["failed"].isNull() & F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
 
 
@@ -103,6 +105,37 @@ def parse_json_loosely(
     return df.withColumn("_record", item.dropFields(_END_MARK) if schema else F.when(item.isNotNull(), F.struct()))
 
 
+def _with_values_quoted(text: Column) -> Column:
+    """A well-formed object with each value that is neither a string nor null turned into a string of its text."""
+
+    def add(state: Column, lexeme: Column) -> Column:
+        depth, opens, closes = state["depth"], lexeme.isin("[", "{"), lexeme.isin("]", "}")
+        escaped = F.regexp_extract(F.to_json(F.array(lexeme)), r'(?s)\A\["(.*)"\]\z', 1)
+        written = (
+            F.when(opens & (depth == 1), F.concat(F.lit('"'), lexeme))
+            .when(closes & (depth == 2), F.concat(lexeme, F.lit('"')))
+            .when(depth > 1, escaped)
+            .otherwise(F.regexp_replace(lexeme, r"\A\s*+(?!null)([\w.+-]++)\s*+\z", '"$1"'))
+        )
+        depth = depth + opens.cast("int") - closes.cast("int")
+        return F.struct(depth.alias("depth"), F.concat(state["text"], written).alias("text"))
+
+    lexemes = F.regexp_extract_all(text, F.lit(_LEXEME), 0)
+    return F.aggregate(lexemes, F.expr("struct(0 AS depth, '' AS text)"), add)["text"]
+
+
+def with_texts_as_written(parsed: DataFrame, column: str) -> DataFrame:
+    """Give the string fields of ``_record`` other values as ``column`` spells them; Spark makes 1.5 of 1.50."""
+    texts = StructType([field for field in parsed.schema["_record"].dataType if field.dataType == StringType()])
+    if not texts:
+        return parsed
+    record = F.col("_record")
+    written = F.when(record.isNotNull(), F.from_json(_with_values_quoted(F.col(column)), texts))
+    for name in texts.names:
+        record = record.withField(quoted(name), F.coalesce(F.col("_written")[name], F.col("_record")[name]))
+    return with_computed(parsed, _written=written).withColumn("_record", record).drop("_written")
+
+
 def parse_json(df: DataFrame, column: str, schema: StructType, options: Mapping[str, str] | None = None) -> DataFrame:
     """Parse ``column`` as one standard JSON object of a declared schema.
 

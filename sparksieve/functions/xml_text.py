@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
 
 from sparksieve.functions.columns import with_computed
 from sparksieve.functions.conversion import all_fit, convert
@@ -46,18 +46,37 @@ def _is_checked(field: StructField) -> bool:
     return isinstance(field.dataType, StringType | NumericType) or "pattern" in field.metadata
 
 
+def _names_in(kind: DataType) -> set[str]:
+    if isinstance(kind, StructType):
+        return {name for field in kind for name in (field.name, *_names_in(field.dataType))}
+    return _names_in(kind.elementType) if isinstance(kind, ArrayType) else set()
+
+
+def _without_near_names(text: Column, names: set[str]) -> Column:
+    """Double each element and attribute name that is one of ``names`` in another case, which Spark would match."""
+    known = "|".join(map(re.escape, sorted(names)))
+    near_name = rf"(?<=[<\s/:])(?!(?:{known})[\s/>=])((?iu:{known}))(?=[\s/>=])"
+    content = r"""(?s:<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|>)[^<]*+|"[^"<]*+"|'[^'<]*+'"""
+    return F.regexp_replace(text, f"{content}|{near_name}", "$0$1")
+
+
 def parse_xml(
     df: DataFrame, column: str, tag: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Parse ``column`` as one ``tag`` element of a declared schema, adding ``_record`` and ``_valid``.
 
-    Empty values are null. Numbers are converted strictly, as Spark would read ``1,5`` as 15.
+    Names match exactly, and empty values are null. Numbers are converted strictly, as Spark would read ``1,5`` as 15.
     """
     as_text = StructType([StructField(f.name, StringType()) if _is_checked(f) else f for f in schema])
-    df = parse_xml_loosely(df, column, tag, as_text, options).withColumnRenamed("_record", "_texts")
+    prefix = {name.lower(): value for name, value in (options or {}).items()}.get("attributeprefix", "_")
+    names = {spelling for name in _names_in(schema) for spelling in (name, name.removeprefix(prefix))}
+    df = df.withColumn("_exact", _without_near_names(F.col(column), names))
+    df = parse_xml_loosely(df, "_exact", tag, as_text, options).withColumnRenamed("_record", "_texts").drop("_exact")
     texts, values = [], []
     for field in schema:
         text = F.col("_texts")[field.name]
+        if _is_checked(field) and field.dataType != StringType():
+            text = F.btrim(text, F.lit(" \t\r\n"))
         texts.append(F.nullif(text, F.lit("")) if _is_checked(field) else text)
         values.append((convert(texts[-1], field) if _is_checked(field) else text).alias(field.name))
     df = with_computed(df, _record=F.struct(*values))

@@ -25,9 +25,12 @@ class TooManyErrors(ValueError):
     """So much of a feed is corrupt that its sender or its declared schema is probably wrong."""
 
 
-def loaded_records(schema: StructType) -> Table:
-    """The table of the good records of files, each with its ``_file_path``."""
-    return Table("loaded_records", StructType([StructField("_file_path", STRING), *schema]))
+def loaded_records(schema: StructType, name: str = "loaded_records") -> Table:
+    """The table of the good records of files. Its first column is ``_file_path``, or a longer name if that is taken."""
+    origin, taken = "_file_path", {column.lower() for column in schema.names}
+    while origin in taken:
+        origin = f"_{origin}"
+    return Table(name, StructType([StructField(origin, STRING), *schema]))
 
 
 def decoded_messages(schema: StructType) -> Table:
@@ -39,7 +42,7 @@ def write_file_load(commit: Commit, load: ReadResult) -> Table:
     """Append a load of files to ``loaded_records``, which is returned, and to ``REJECTED_RECORDS``."""
     table = loaded_records(load.success.schema)
     with load:
-        commit.append(table, load.success_with("_file_path"))
+        commit.append(table, load.success_with(F.col("_file_path").alias(table.schema.names[0])))
         commit.append(REJECTED_RECORDS, rejected_records(load))
     return table
 

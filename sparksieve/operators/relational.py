@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksieve.functions.columns import ColumnOrName, quoted
+from sparksieve.functions.columns import ColumnOrName, constant_array, quoted
 
 
 def project(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -13,6 +13,14 @@ def project(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return df.selectExpr(*[f"{quoted(old)} AS {quoted(new)}" for old, new in names.items()])
 
 
+def to_long(wide: DataFrame, keys: Sequence[str], name: str, value: str) -> DataFrame:
+    """One row of ``keys``, column ``name`` and ``value`` per cell that is set. It suits thousands of columns."""
+    cells = [column for column in wide.columns if column not in keys]
+    rows = wide.selectExpr(*map(quoted, keys), f"posexplode(array({', '.join(map(quoted, cells))})) AS (_at, _cell)")
+    names = constant_array(cells, "string")[F.col("_at")]
+    return rows.where("_cell IS NOT NULL").select(*map(quoted, keys), names.alias(name), F.col("_cell").alias(value))
+
+
 def where_present(df: DataFrame, *columns: str) -> DataFrame:
     """The rows in which all ``columns`` are set. Unlike ``dropna``, this reaches the Parquet scan."""
     return df.where(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))

@@ -1,47 +1,47 @@
 """Loading and auditing the delivered files in ``landing_files``.
 
-Every reader takes its files from that table or from a folder alike. The loads restore a landing folder
-and run the job that a live delivery gets, so their result is what that job's tables hold. The reports
-read the table in place, and so do the loads beyond ``MAX_RESTORED_FILES``.
+Every reader takes its files from that table or from a folder alike. The queries read the table in place,
+and the loads run the job that a live delivery gets, so their result is what that job's tables hold.
 
 Everywhere, lines end in LF, CRLF or CR, blank lines are no records, and repeated records all count.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparksieve.functions.csv_text import CsvDialect
 from sparksieve.functions.json_text import json_members
 from sparksieve.jobs.account_report import report_from_exports
 from sparksieve.jobs.file_upserts import CATALOG, merge_books, merge_person_exports, start_persons
+from sparksieve.jobs.landing_zone import FEEDS, MIXED_COLUMNS, MIXED_DIALECT, daily_intake, ingest_files
 from sparksieve.jobs.loads import AUDIT_LOG, load_files, load_with_audit, loaded_records
+from sparksieve.jobs.person_history import PERSON_HISTORY, build_person_history, logins_per_version
 from sparksieve.jobs.quarantine import REJECTED_RECORDS, rejected_records
 from sparksieve.operators import deliveries
 from sparksieve.operators.multiline import recover_multiline
 from sparksieve.operators.ordering import split_by_time
 from sparksieve.operators.repair import repair_json, repair_xml
 from sparksieve.plans.workspace import Workspace
-from sparksieve.schemas import BOOK_ELEMENT, BOOK_LINE, LOGIN_EXPORT, NAME_LINE, PERSON_EXPORT
+from sparksieve.schemas import BOOK_ELEMENT, BOOK_LINE, LOGIN_EXPORT, NAME_LINE, PERSON_EXPORT, STRING, record
 from sparksieve.session import SMALL_FILE_SETTINGS, temporary_settings
 from sparksieve.sources.csv_reader import read_csv, read_mixed_csv, read_typed_csv
 from sparksieve.sources.files import FileArchive, FileSource
 from sparksieve.sources.json_reader import read_json
+from sparksieve.sources.option_reader import read_with_options
+from sparksieve.sources.permissive_reader import read_permissive
 from sparksieve.sources.quarantine import ReadResult
-from sparksieve.sources.restore import restore, restore_into, restored_folder
+from sparksieve.sources.restore import archived_path, restore_into, restored_folder
 from sparksieve.sources.tables import load_table
 from sparksieve.sources.xml_reader import read_xml
+from sparksieve.storage.paths import escape_glob
 from sparksieve.storage.scratch import new_folder, save
 from sparksieve.streaming.files import load_new_json_files
 
-# One machine holds the listing of a folder, whereas a table of files can have any number of rows.
-MAX_RESTORED_FILES = 100_000
-MIXED_COLUMNS = ("id", "title", "author", "description", "edition")
-# The senders of the files with differing headers write a missing value as "true".
-MIXED_DIALECT = CsvDialect(null_value="true")
+# The first run of ``landing_zone_ingest`` sees the files that landed before this time.
+FIRST_RUN_TIME = datetime(2025, 3, 17, tzinfo=timezone.utc)
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> FileArchive:
@@ -52,31 +52,8 @@ def _archived(spark: SparkSession, tables_dir: str, folder: str) -> FileArchive:
     return _archive(spark, tables_dir).folder(folder)
 
 
-@contextmanager
-def _landed(spark: SparkSession, tables_dir: str, *folders: str) -> Iterator[Sequence[FileSource]]:
-    """These folders as real files, with the session set up for many small ones; or in place if they are too many."""
-    archive = FileArchive(load_table(spark, tables_dir, "landing_files"))
-    if archive.files.where(F.col("folder").isin(*folders)).count() > MAX_RESTORED_FILES:
-        yield [archive.folder(folder) for folder in folders]
-    else:
-        restored = restore(archive, *folders)
-        with temporary_settings(spark, SMALL_FILE_SETTINGS):
-            yield restored
-
-
-def _read_names(files: FileSource) -> ReadResult:
-    return read_json(files, NAME_LINE)
-
-
-def _read_book_elements(files: FileSource) -> ReadResult:
-    return read_xml(files, BOOK_ELEMENT, row_tag="book")
-
-
-def _read_book_lines(files: FileSource) -> ReadResult:
-    return read_csv(files, BOOK_LINE, header=True)
-
-
-_READERS = {"names_json": _read_names, "books_xml": _read_book_elements, "books_csv": _read_book_lines}
+_read_names, _read_book_elements = FEEDS["names_json"], FEEDS["books_xml"]
+_READERS = {folder: FEEDS[folder] for folder in ("names_json", "books_xml", "books_csv")}
 
 
 def _with_errors(spark: SparkSession, load: ReadResult, *fields: str) -> DataFrame:
@@ -85,7 +62,7 @@ def _with_errors(spark: SparkSession, load: ReadResult, *fields: str) -> DataFra
     good = store.read(load_files(store, load))
     values = [name if name in good.columns else f"string(NULL) AS {name}" for name in fields]
     errors = store.read(REJECTED_RECORDS).selectExpr("file_path", "error_message", "value AS raw_text")
-    return good.selectExpr("_file_path AS file_path", *values).unionByName(errors, allowMissingColumns=True)
+    return good.selectExpr(f"{good.columns[0]} AS file_path", *values).unionByName(errors, allowMissingColumns=True)
 
 
 def _with_status(spark: SparkSession, files: FileSource, schema: StructType) -> DataFrame:
@@ -107,8 +84,8 @@ def json_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     A good line gives its ``id`` and ``name``, either of which may be absent. A line that is not exactly
     one object, or has one of the two with another type, gives an error message and its raw text.
     """
-    with _landed(spark, tables_dir, "names_json") as (files,):
-        return _with_errors(spark, _read_names(files), *NAME_LINE.names)
+    files = _archived(spark, tables_dir, "names_json")
+    return _with_errors(spark, _read_names(files), *NAME_LINE.names)
 
 
 def xml_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +94,8 @@ def xml_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     A good element gives its trimmed values, with empty ones as null. One that is not well-formed, or whose
     price is no decimal number, gives an error message and its raw text.
     """
-    with _landed(spark, tables_dir, "books_xml") as (files,):
-        return _with_errors(spark, _read_book_elements(files), *BOOK_ELEMENT.names).withColumnRenamed("_id", "book_id")
+    files = _archived(spark, tables_dir, "books_xml")
+    return _with_errors(spark, _read_book_elements(files), *BOOK_ELEMENT.names).withColumnRenamed("_id", "book_id")
 
 
 def csv_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,15 +104,15 @@ def csv_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     Fields bind by position, so all lines of a file with another header are set aside too, rather than
     loaded into the wrong columns.
     """
-    with _landed(spark, tables_dir, "books_csv") as (files,):
-        return _with_errors(spark, _read_book_lines(files), *BOOK_LINE.names)
+    files = _archived(spark, tables_dir, "books_csv")
+    return _with_errors(spark, FEEDS["books_csv"](files), *BOOK_LINE.names)
 
 
 def csv_headerless_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the CSV book files as three columns of text, with header lines as data and malformed lines set aside."""
     names = {"_c0": "c0", "_c1": "c1", "_c2": "c2"}
-    with _landed(spark, tables_dir, "books_csv") as (files,):
-        return _with_errors(spark, read_csv(files, width=len(names)), *names).withColumnsRenamed(names)
+    files = _archived(spark, tables_dir, "books_csv")
+    return _with_errors(spark, read_csv(files, width=len(names)), *names).withColumnsRenamed(names)
 
 
 def csv_mixed_header_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,8 +121,8 @@ def csv_mixed_header_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stored table has every column that any header names. The result shows ``MIXED_COLUMNS`` of the
     good lines, and the raw text of those that don't fit their own file's header.
     """
-    with _landed(spark, tables_dir, "mixed_csv") as (files,):
-        return _with_errors(spark, read_mixed_csv(files, dialect=MIXED_DIALECT), *MIXED_COLUMNS)
+    files = _archived(spark, tables_dir, "mixed_csv")
+    return _with_errors(spark, read_mixed_csv(files, expected=MIXED_COLUMNS, dialect=MIXED_DIALECT), *MIXED_COLUMNS)
 
 
 def person_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +130,8 @@ def person_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each line has a ``status``: good, or bad_header, bad_line or bad_value if it went into quarantine.
     """
-    with _landed(spark, tables_dir, "persons_csv") as (files,):
-        return _with_status(spark, files, PERSON_EXPORT)
+    files = _archived(spark, tables_dir, "persons_csv")
+    return _with_status(spark, files, PERSON_EXPORT)
 
 
 def login_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,8 +139,62 @@ def login_csv_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each line has a ``status``: good, or bad_header, bad_line or bad_value if it went into quarantine.
     """
-    with _landed(spark, tables_dir, "logins_csv") as (files,):
-        return _with_status(spark, files, LOGIN_EXPORT).withColumnRenamed("timestamp", "login_time")
+    files = _archived(spark, tables_dir, "logins_csv")
+    return _with_status(spark, files, LOGIN_EXPORT).withColumnRenamed("timestamp", "login_time")
+
+
+def reader_options_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load three feeds under reader options that change the values read, but cannot switch off the quarantine.
+
+    JSON scalars are text as written, XML values keep their outer white space, and CSV headers are skipped
+    unchecked while quoted empty fields get a marker. The request to drop malformed records is overridden.
+    """
+    untrimmed = {"rowTag": "book", "ignoreSurroundingSpaces": False}
+    feeds = [
+        ("names_json", "json", record(id=STRING, score=STRING), ("id", "score"), {"primitivesAsString": True}),
+        ("books_xml", "xml", BOOK_ELEMENT, ("_id", "description"), untrimmed),
+        ("books_csv", "csv", BOOK_LINE, ("id", "description"), {"header": True, "emptyValue": "(empty)"}),
+    ]
+    results = []
+    for folder, text_format, schema, shown, options in feeds:
+        files = _archived(spark, tables_dir, folder)
+        load = read_with_options(files, text_format, schema, mode="DROPMALFORMED", **options)
+        results.append(_with_errors(spark, load, *shown))
+    return reduce(DataFrame.union, results).toDF("file_path", "record_id", "value", "error_message", "raw_text")
+
+
+def csv_lenient_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the CSV book files with Spark's own reader and its options: values trimmed, doubled quotes undone.
+
+    That reader forgives stray quotes, so fewer lines are set aside than by ``csv_quarantine_load``. It needs
+    real files, so they are restored first.
+    """
+    landing = new_folder(spark, "landing")
+    restore_into(_archive(spark, tables_dir), {"books_csv": landing})
+    trimmed = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+    options = {"header": True, "enforceSchema": True, "escape": '"', "recursiveFileLookup": True, **trimmed}
+    with temporary_settings(spark, SMALL_FILE_SETTINGS):
+        load = read_permissive(spark, "csv", escape_glob(landing), schema=BOOK_LINE, **options)
+        return _with_errors(spark, load, *BOOK_LINE.names).withColumn("file_path", archived_path(F.col("file_path")))
+
+
+def landing_zone_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest all six feeds in three runs, and sum up per feed and day what the stored tables hold at the end.
+
+    The first run sees the files before ``FIRST_RUN_TIME`` and the others all, so the third finds nothing new.
+    """
+    files, store = load_table(spark, tables_dir, "landing_files"), Workspace(spark).store
+    for visible in (files.where(F.col("landed_at") < FIRST_RUN_TIME), files, files):
+        ingest_files(visible, store)
+    return daily_intake(store)
+
+
+def person_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build each account's history of versions from the exports, and count the logins made under each version."""
+    store = Workspace(spark).store
+    build_person_history(store, load_table(spark, tables_dir, "persons"), _archived(spark, tables_dir, "persons_csv"))
+    shown = ["id", "version_no", "valid_from", "valid_to", "user_name", "email", "password_hash"]
+    return logins_per_version(store.read(PERSON_HISTORY).select(*shown), load_table(spark, tables_dir, "logins"))
 
 
 def json_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,8 +229,7 @@ def export_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the JSON, XML and CSV feeds in one run, and show the one audit table that holds all their errors."""
     store = Workspace(spark).store
-    with _landed(spark, tables_dir, *_READERS) as folders:
-        load_with_audit(store, {name: read(folder) for (name, read), folder in zip(_READERS.items(), folders)})
+    load_with_audit(store, {name: read(_archived(spark, tables_dir, name)) for name, read in _READERS.items()})
     return store.read(AUDIT_LOG).select("application_name", "error_message", "value")
 
 
@@ -208,8 +238,8 @@ def multi_account_report_from_csv(spark: SparkSession, tables_dir: str) -> DataF
 
     Only lines that fit their schema count. A person who was exported twice is listed twice per login.
     """
-    with _landed(spark, tables_dir, "persons_csv", "logins_csv") as (persons, logins):
-        return report_from_exports(persons, logins, Workspace(spark).store)
+    archive = _archive(spark, tables_dir)
+    return report_from_exports(archive.folder("persons_csv"), archive.folder("logins_csv"), Workspace(spark).store)
 
 
 def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:

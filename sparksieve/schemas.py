@@ -134,6 +134,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
+    if list(found.items()) == [(field.name, field.dataType) for field in schema] and len(df.columns) == len(schema):
+        return df
     return df.selectExpr(
         *[
             quoted(field.name)

@@ -3,24 +3,30 @@
 Every line is judged on its own and in full, so an unclosed quote never swallows the lines after it,
 and the verdict does not depend on which columns are used later. The three readers differ in how
 they find a column's field: by position, by exact name, or by name in any of several layouts.
+
+A line's fields stay in arrays, one per type, until a single projection names them. So the plan hardly
+grows with the number of columns, and thousands of them load in seconds.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, StructField, StructType
 
-from sparksieve.functions.columns import using, with_computed
-from sparksieve.functions.conversion import all_fit, convert
+from sparksieve.functions.columns import constant_array, quoted, using, with_computed
+from sparksieve.functions.conversion import all_of, convert
 from sparksieve.functions.csv_text import CsvDialect
+from sparksieve.operators.relational import count_by
 from sparksieve.schemas import INT, LONG, STRING, TIMESTAMP
 from sparksieve.sources.files import FileSource
 from sparksieve.sources.quarantine import ReadResult
 
 BAD_HEADER, BAD_LINE, BAD_VALUE = "bad_header", "bad_line", "bad_value"
-# The most columns that Spark's own CSV reader accepts by default.
-MAX_COLUMNS = 20480
+# The fields under header names beyond the commonest so many share one column, as a map.
+MAX_COLUMNS = 4096
+OTHER_FIELDS = "_other_fields"
 
 _STANDARD = CsvDialect()
 _INFERABLE = (INT, LONG, DoubleType(), BooleanType(), DateType(), TIMESTAMP)
@@ -38,7 +44,8 @@ def _most_common(df: DataFrame, value: Column) -> object | None:
 
 def _layout(names: Column, schema: StructType) -> Column:
     """A header's width, and where it first names each column (-1 if nowhere)."""
-    places = F.transform(F.lit(schema.names), lambda name: F.array_position(names, name).cast("int") - 1)
+    wanted = constant_array(schema.names, "string")
+    places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
     return F.struct(F.array_size(names).alias("width"), places.alias("places"))
 
 
@@ -47,15 +54,37 @@ def _pick_fields(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     lines = with_computed(lines, _fields=dialect.split(F.col("_text")))
     picked = F.transform("_header.places", lambda place: dialect.value(F.get("_fields", place)))
     fits = F.array_size("_fields") == F.col("_header.width")
-    return with_computed(lines, _texts=F.when(fits, picked)).drop("_fields")
+    return with_computed(lines, _texts=F.when(fits, picked))
+
+
+def _convert_alike(field: StructField, places: Column, values: Column) -> tuple[Column, Column]:
+    """The ``_texts`` at some places as values of ``field``; and whether those, once they are ``values``, all fit."""
+    texts = F.col("_texts")
+
+    def is_misfit(place: Column, index: Column) -> Column:
+        return values[index].isNull() & (texts[place].isNotNull() | F.lit(not field.nullable))
+
+    return F.transform(places, lambda place: convert(texts[place], field)), F.size(F.filter(places, is_misfit)) == 0
 
 
 def _convert_fields(picked: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed ``_record``, and ``_valid``: were there fields, and do they all fit their types?"""
-    texts = [F.col("_texts")[index] for index in range(len(schema))]
-    record = F.struct(*[convert(text, field).alias(field.name) for text, field in zip(texts, schema)])
-    valid = F.col("_texts").isNotNull() & all_fit(schema, texts, F.col("_record"))
-    return with_computed(picked, _record=record).withColumn("_valid", valid)
+    alike = defaultdict(list)
+    for place, field in enumerate(schema):
+        alike[field.dataType, field.nullable, field.metadata.get("pattern")].append(place)
+    # Optional text always fits.
+    alike.pop((STRING, True, None), None)
+
+    sources, arrays, checks = [f"_texts[{place}]" for place in range(len(schema))], {}, [F.col("_texts").isNotNull()]
+    for places in alike.values():
+        name = f"_values_{len(arrays)}"
+        arrays[name], fits = _convert_alike(schema[places[0]], constant_array(places, "int"), F.col(name))
+        checks.append(fits)
+        for index, place in enumerate(places):
+            sources[place] = f"{name}[{index}]"
+    record = F.expr(f"struct({', '.join(f'{each} AS {quoted(name)}' for each, name in zip(sources, schema.names))})")
+    converted = with_computed(picked, **arrays) if arrays else picked
+    return with_computed(converted, _record=record, _valid=all_of(checks)).drop(*arrays)
 
 
 def _infer_types(picked: DataFrame, schema: StructType) -> StructType:
@@ -69,7 +98,7 @@ def _infer_types(picked: DataFrame, schema: StructType) -> StructType:
 
 def _pick_in_order(lines: DataFrame, width: int, dialect: CsvDialect) -> DataFrame:
     """``_pick_fields`` by position, for the lines whose ``_header`` is true."""
-    places = F.lit(list(range(width))).cast("array<int>")
+    places = constant_array(range(width), "int")
     layout = F.when(F.col("_header"), F.struct(F.lit(width).alias("width"), places.alias("places")))
     return _pick_fields(lines.withColumn("_header", layout), dialect)
 
@@ -77,7 +106,7 @@ def _pick_in_order(lines: DataFrame, width: int, dialect: CsvDialect) -> DataFra
 def _result(picked: DataFrame, schema: StructType, infer_types: bool) -> ReadResult:
     if infer_types:
         schema = _infer_types(picked, schema)
-    return ReadResult.of(_convert_fields(picked, schema).drop("_header", "_texts"))
+    return ReadResult.of(_convert_fields(picked, schema).drop("_header", "_fields", "_texts"))
 
 
 def read_csv(
@@ -85,6 +114,7 @@ def read_csv(
     schema: StructType | None = None,
     *,
     header: bool = False,
+    check_header: bool = True,
     width: int | None = None,
     infer_types: bool = False,
     dialect: CsvDialect = _STANDARD,
@@ -94,14 +124,15 @@ def read_csv(
     With ``header``, every file's first line must name exactly the columns of ``schema``, or else all
     its lines are corrupt; the schema defaults to the header that most lines stand under. Without,
     every line is data and the schema defaults to ``_c0``, ``_c1`` and so on: ``width`` columns, or as
-    many as most lines have. Undeclared columns are text, unless ``infer_types`` is set.
+    many as most lines have. Undeclared columns are text, unless ``infer_types`` is set. Without
+    ``check_header``, a header is skipped whatever it says.
     """
     if header:
         if schema is None:
             names = _most_common(source.lines_under_header(dialect.names), F.col("_header"))
             schema = _text_schema(names or [])
-        expected = F.lit(schema.names).cast("array<string>")
-        lines = source.lines_under_header(lambda line: dialect.names(line) == expected)
+        expected = constant_array(schema.names, "string")
+        lines = source.lines_under_header(lambda line: (dialect.names(line) == expected) | F.lit(not check_header))
     else:
         lines = source.lines().withColumn("_header", F.lit(True))
         if schema is None:
@@ -116,31 +147,53 @@ def read_csv_column(df: DataFrame, column: str, schema: StructType, *, dialect:
     return _result(_pick_in_order(lines, len(schema), dialect), schema, infer_types=False)
 
 
+def _other_fields(dialect: CsvDialect) -> Column:
+    """A line's fields at the places in ``_header.others``, as a map from their names."""
+    return F.transform_values("_header.others", lambda _, place: dialect.value(F.get("_fields", place)))
+
+
 def read_mixed_csv(
     source: FileSource,
     schema: StructType | None = None,
     *,
+    expected: Sequence[str] = (),
+    max_columns: int = MAX_COLUMNS,
+    keep_others: bool = False,
     infer_types: bool = False,
     dialect: CsvDialect = _STANDARD,
 ) -> ReadResult:
     """Load files whose headers differ, in one scan however many layouts there are.
 
     Columns match by name, whatever their case and order; of a repeated name the first counts, and a
-    column that a file lacks is null. The schema defaults to all header names, in lower case.
+    column that a file lacks is null. With ``keep_others``, fields that ``schema`` has no column for are kept in
+    the map ``OTHER_FIELDS``.
+
+    The schema defaults to all header names, in lower case. Files that lack their header can add any number
+    of those, so only ``max_columns`` become columns, the ``expected`` and the commonest ones first, and any
+    more are kept in that map.
     """
 
     def lower_names(line: Column) -> Column:
         return F.transform(dialect.names(line), lambda name: F.lower(name))
 
     if schema is None:
-        found = source.headers().select(F.explode(lower_names(F.col("_text")))).distinct()
-        names = [name for (name,) in found.take(MAX_COLUMNS + 1)]
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; declare a schema")
-        schema = _text_schema(sorted(names))
+        found = count_by(source.headers().select(F.explode(lower_names(F.col("_text"))).alias("name")), "name")
+        ranked = found.orderBy(~F.col("name").isin(list(expected)), F.desc("count"), "name").take(max_columns + 1)
+        schema = _text_schema(sorted({name for name, _ in ranked[:max_columns]} - {OTHER_FIELDS}))
+        keep_others |= len(schema) < len(ranked)
     wanted = _text_schema([name.lower() for name in schema.names])
-    lines = source.lines_under_header(lambda line: using(lower_names(line), lambda n: _layout(n, wanted)))
-    return _result(_pick_fields(lines, dialect), schema, infer_types)
+
+    def describe(names: Column) -> Column:
+        others = F.array_except(names, constant_array(wanted.names, "string"))
+        places = F.transform(others, lambda name: F.array_position(names, name).cast("int") - 1)
+        layout = _layout(names, wanted)
+        return layout.withField("others", F.map_from_arrays(others, places)) if keep_others else layout
+
+    picked = _pick_fields(source.lines_under_header(lambda line: using(lower_names(line), describe)), dialect)
+    parsed = _convert_fields(picked, _infer_types(picked, schema) if infer_types else schema)
+    if keep_others:
+        parsed = parsed.withColumn("_record", F.col("_record").withField(OTHER_FIELDS, _other_fields(dialect)))
+    return ReadResult.of(parsed.drop("_header", "_fields", "_texts"))
 
 
 def _header_problem(names: Column, schema: StructType) -> Column:
@@ -149,8 +202,9 @@ def _header_problem(names: Column, schema: StructType) -> Column:
     def listed(label: str, columns: Column) -> Column:
         return F.when(F.size(columns) > 0, F.concat(F.lit(label), F.array_join(columns, ", ")))
 
-    wanted = F.lit(schema.names)
+    wanted = constant_array(schema.names, "string")
     repeated = F.filter(wanted, lambda name: F.size(F.array_remove(names, name)) < F.size(names) - 1)
+    repeated = F.when(F.size(F.array_distinct(names)) < F.size(names), repeated)
     return F.coalesce(
         F.when(names.isNull(), "malformed header"),
         listed("missing columns: ", F.array_except(wanted, names)),
@@ -177,4 +231,4 @@ def read_typed_csv(source: FileSource, schema: StructType, *, dialect: CsvDialec
         .when(~F.col("_valid"), BAD_VALUE)
     )
     parsed = _convert_fields(_pick_fields(lines, dialect), schema).withColumn("_error_message", error)
-    return ReadResult.of(parsed.drop("_header", "_texts"), error=F.col("_error_message"))
+    return ReadResult.of(parsed.drop("_header", "_fields", "_texts"), error=F.col("_error_message"))

@@ -2,6 +2,9 @@
 
 Both sources give rows of ``_file_path``, ``_landed_at`` and the record's ``_text``. Lines end in LF,
 CRLF or CR, and lines of only spaces and tabs are skipped.
+
+A byte order mark at the start of a file's bytes tells their encoding and is no part of its text. An archive
+holds texts, not bytes, so every character in it counts.
 """
 
 from collections.abc import Callable
@@ -88,7 +91,7 @@ class Folder:
     Files may have any size. Those of up to ``whole_file_bytes`` are read in one piece, which is the cheapest
     way to open many and needs no shuffle. Larger and compressed ones are read line by line, split among
     tasks where they can be. If a record depends on its place in such a file, a first pass notes each
-    split's line count and first line. Spark's line reader always drops a byte order mark.
+    split's line count and first line.
 
     ``session.SMALL_FILE_SETTINGS`` suit folders of many small files.
     """
@@ -98,14 +101,12 @@ class Folder:
         spark: SparkSession,
         *paths: str,
         whole_file_bytes: int = _WHOLE_FILE_BYTES,
-        drop_byte_order_mark: bool = True,
         describe_path: Callable[[Column], Column] = lambda path: path,
         **options: str,
     ) -> None:
         self._spark = spark
         self._paths = [str(path) for path in paths]
         self._options = options
-        self._drop_byte_order_mark = drop_byte_order_mark
         is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
         self._is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
         self._origin = (
@@ -122,8 +123,7 @@ class Folder:
     def _read(self, small: Callable[[FileArchive], DataFrame], large: Callable[[], DataFrame]) -> DataFrame:
         """The records of the small files and, if the listing has any, of the large ones."""
         scan, text = self._scan("binaryFile"), F.col("content").cast("string")
-        if self._drop_byte_order_mark:
-            text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+        text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
         files = scan.where(self._is_small).select(*self._origin, text).toDF("file_path", "landed_at", "file_text")
         records = small(FileArchive(files))
         return records.union(large()) if scan.where(~self._is_small).rdd.getNumPartitions() else records

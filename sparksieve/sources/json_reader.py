@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparksieve.functions.json_text import parse_json, parse_json_loosely
+from sparksieve.functions.json_text import parse_json, parse_json_loosely, with_texts_as_written
 from sparksieve.sources.files import FileSource
 from sparksieve.sources.inference import infer_schema, with_distinct_names
 from sparksieve.sources.options import as_record_options
@@ -37,13 +37,14 @@ def read_json_column(df: DataFrame, column: str, schema: StructType | None = Non
     relaxes the syntax, such as ``allowSingleQuotes``, also lets string fields take values of any type.
     """
     options = as_record_options(options)
-    relaxed = any(
-        name.lower().startswith(("allow", "primitivesasstring")) and value.lower() == "true"
-        for name, value in options.items()
-    )
+    switched_on = [name.lower() for name, value in options.items() if value.lower() == "true"]
+    as_written = "primitivesasstring" in switched_on
+    relaxed = as_written or any(name.startswith("allow") for name in switched_on)
     if schema is not None and not relaxed:
         return ReadResult.of(parse_json(df, column, schema, options).drop("_well_formed"), column)
     parsed = parse_json_loosely(df, column, schema, options) if schema else _parse_inferred(df, column, options)
+    if as_written:
+        parsed = with_texts_as_written(parsed, column)
     return ReadResult.of(parsed.withColumn("_valid", F.col("_record").isNotNull()), column)
 
 

@@ -4,11 +4,14 @@ from collections.abc import Mapping
 
 # How the strict readers cut files into records, which no option changes.
 _FIXED = {"multiline": "false", "linesep": "\n", "encoding": "utf-8", "charset": "utf-8"}
+# Every reader quarantines, whatever these say.
+_OVERRIDDEN = ("mode", "columnnameofcorruptrecord")
 
 
 def as_options(options: Mapping[str, object]) -> dict[str, str]:
-    """Options as the strings that Spark expects."""
-    return {name: str(value).lower() if isinstance(value, bool) else str(value) for name, value in options.items()}
+    """Options as the strings that Spark expects, without those that would switch off the quarantine."""
+    kept = {name: value for name, value in options.items() if name.lower() not in _OVERRIDDEN}
+    return {name: str(value).lower() if isinstance(value, bool) else str(value) for name, value in kept.items()}
 
 
 def as_record_options(options: Mapping[str, object]) -> dict[str, str]:

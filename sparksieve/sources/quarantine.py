@@ -45,7 +45,7 @@ class ReadResult:
         """The corrupt records as ``schemas.ERROR_RECORD``, all stamped with the load's ``time``."""
         return self.errors_with()
 
-    def success_with(self, *origin: str) -> DataFrame:
+    def success_with(self, *origin: str | Column) -> DataFrame:
         """``success`` after some columns of origin, such as ``_file_path``."""
         return self.judged.where(F.col("_error_message").isNull()).select(*origin, "_record.*")
 

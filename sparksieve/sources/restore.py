@@ -15,25 +15,26 @@ from pyspark.sql import functions as F
 
 from sparksieve.sources.files import FileArchive, Folder
 from sparksieve.storage.paths import escape_glob
-from sparksieve.storage.scratch import new_folder
 
 # File systems limit the length of a name, so a longer one is cut into nested folders.
 _NAME_CHUNK = 200
 
 
-def _restored_name(archived_path: Column) -> Column:
-    digits = F.regexp_replace(F.hex(archived_path), f"(.{{{_NAME_CHUNK}}})(?=.)", "$1/")
+def _restored_name(path: Column) -> Column:
+    digits = F.regexp_replace(F.hex(path), f"(.{{{_NAME_CHUNK}}})(?=.)", "$1/")
     return F.concat(F.lit("/file-"), digits, F.lit(".txt"))
 
 
-def _archived_path(restored_path: Column) -> Column:
+def archived_path(restored_path: Column) -> Column:
+    """The path that a restored file has in the archive."""
     digits = F.substring_index(F.substring_index(restored_path, "/file-", -1), ".", 1)
     return F.unhex(F.replace(digits, F.lit("/"))).cast("string")
 
 
 def restore_into(archive: FileArchive, targets: Mapping[str, str]) -> None:
-    """Have the executors write the files of some archived folders, byte for byte, under each one's target URI.
+    """Have the executors write the files of some archived folders, as UTF-8, under each one's target URI.
 
+    A text that itself starts with U+FEFF gets a byte order mark before it, for readers to drop in its place.
     A task that is run again writes the same bytes to the same names.
     """
 
@@ -54,19 +55,12 @@ def restore_into(archive: FileArchive, targets: Mapping[str, str]) -> None:
 
     target = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))[F.col("folder")]
     uri = F.concat(target, _restored_name(F.col("file_path")))
-    files = archive.files.where(F.col("folder").isin(*targets)).select(uri.alias("uri"), "file_text")
+    text = F.regexp_replace("file_text", "\\A\ufeff", "\ufeff\ufeff")
+    files = archive.files.where(F.col("folder").isin(*targets)).select(uri.alias("uri"), text.alias("file_text"))
     files.mapInArrow(write_files, "uri string").write.format("noop").mode("append").save()
 
 
 def restored_folder(spark: SparkSession, uri: str) -> Folder:
     """A folder that files are restored into. They go by their archived paths, and give the same records."""
     path = escape_glob(uri)
-    return Folder(spark, path, drop_byte_order_mark=False, describe_path=_archived_path, recursiveFileLookup="true")
-
-
-def restore(archive: FileArchive, *folders: str) -> list[Folder]:
-    """Restore each of these archived folders to a new shared one, in a single pass over the archive."""
-    spark = archive.files.sparkSession
-    targets = {name: new_folder(spark, "restored") for name in folders}
-    restore_into(archive, targets)
-    return [restored_folder(spark, targets[name]) for name in folders]
+    return Folder(spark, path, describe_path=archived_path, recursiveFileLookup="true")

@@ -17,7 +17,7 @@ def read_xml(source: FileSource, schema: StructType | None = None, *, row_tag: s
     its first malformed element. An element is corrupt if it is not well-formed or a value does not
     fit ``schema``. Without a schema, one is inferred from the well-formed elements alone, which
     costs a pass over them. ``options`` are those of Spark's XML reader, except for ``mode``.
-    As in that reader, names match in any case unless ``spark.sql.caseSensitive`` is set.
+    The names of a declared schema match exactly, whatever ``spark.sql.caseSensitive`` says.
     """
     options = as_record_options(options)
     elements = source.elements(row_tag)

@@ -35,6 +35,7 @@ NAME_LINES = [
     '{"id":1} trailing',
     '{"id":1}{"id":2}',
     '{"id":1},{"_end_of_record":"."}]}',
+    '],"items":[{"id":7}',
     '[{"id":1}]',
     "null",
     "{'id':1}",
@@ -55,6 +56,8 @@ BOOK_ELEMENTS = [
     '<book id="b2"><price> -.5 </price><!-- note --><description>\u00a0kept\u00a0</description></book>',
     '<book id=""><extra><title>nested</title></extra></book>',
     "<book></book>",
+    '<book ID="1"><PRICE>ask</PRICE><title>T</title><Title>other</Title></book>',
+    '<book id="b5" Id="a Title = 1"><title><![CDATA[<Title>]]> ID="2"></title><!-- > " --><GENRE/></book>',
     '<book id="b1"><price>1,5</price></book>',
     '<book id="b3"><price>NaN</price></book>',
     '<book id="b3 12" wide"><title>Quote</title></book>',
@@ -179,7 +182,9 @@ def _landing_files(rng):
         files += [
             (f"{folder}/{name}", folder, START + timedelta(rng.randrange(3)), text) for name, text in zip(names, texts)
         ]
-    return files
+    # Every odd record occurs at least once, and so does a header that names an origin column.
+    whole = {"names_json": NAME_LINES, "books_xml": BOOK_ELEMENTS, "mixed_csv": ["_file_path,__FILE_PATH,id", "a,b,1"]}
+    return files + [(f"{folder}/all", folder, START, "\n".join(lines)) for folder, lines in whole.items()]
 
 
 def _suits(rng):

@@ -3,13 +3,18 @@
 import json
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import timedelta
 from hashlib import sha256
+from itertools import groupby
+from xml.etree import ElementTree
 
 import pytest
 
 from sparksieve.plans import files
 from sparksieve.schemas import PERSON_EXPORT
 from tests.support import plain
+from tests.support.odd_tables import START, write_tables
 from tests.support.tables import assert_same_rows, rows
 
 BOOK_COLUMNS = ["id", "title", "description"]
@@ -175,13 +180,6 @@ def test_audit_log(spark, tables):
     assert_same_rows(files.error_audit_log(spark, tables.path), expected)
 
 
-def test_too_many_files_to_restore_are_loaded_in_place(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(files, "MAX_RESTORED_FILES", 3)
-    monkeypatch.delattr(files, "restore")
-    expected = [(text,) for _, text in corrupt_records(odd_tables, *READERS)]
-    assert_same_rows(files.error_audit_log(spark, odd_tables.path).select("value"), expected)
-
-
 def test_report_from_exports(spark, tables):
     logins, accounts, user_names = good_exports(tables, "logins_csv", LOGIN_FIELDS), defaultdict(set), defaultdict(list)
     for person_id, ip, _ in logins:
@@ -214,12 +212,28 @@ def test_member_types(spark, tables):
     assert_same_rows(files.json_schema_inference(spark, tables.path), [profile(*item) for item in values.items()])
 
 
+def comparable(value):
+    """A JSON value without what inference may change: null members, the case of names, and the type of scalars."""
+    if isinstance(value, str):
+        with suppress(ValueError):
+            value = json.loads(value, parse_constant=int)
+    if isinstance(value, dict):
+        members = [(name.lower().rstrip("_"), comparable(each)) for name, each in value.items() if each is not None]
+        return frozenset(members)
+    if isinstance(value, list):
+        return tuple(map(comparable, value))
+    return value
+
+
 def test_inferred_json_keeps_every_well_formed_line(spark, tables):
     lines = [
         (file["file_path"], line) for file in tables.files("names_json") for line in plain.lines(file["file_text"])
     ]
-    expected = [(path, line if plain.json_object(line) is None else None) for path, line in lines]
-    assert_same_rows(files.json_inferred_load(spark, tables.path).drop("record"), expected)
+    loaded = rows(files.json_inferred_load(spark, tables.path))
+    found = [(path, record and comparable(json.loads(record)), text) for path, record, text in loaded]
+    objects = [(path, plain.json_object(line), line) for path, line in lines]
+    expected = [(path, None, line) if each is None else (path, comparable(each), None) for path, each, line in objects]
+    assert Counter(found) == Counter(expected)
 
 
 @pytest.mark.parametrize(
@@ -346,8 +360,82 @@ def test_person_upsert(spark, tables):
 def test_folder_watcher(spark, tables):
     expected = []
     for file in tables.files("names_json"):
-        records = [record for _, record in read_names(file["file_text"].removeprefix("\ufeff"))]
+        records = [record for _, record in read_names(file["file_text"])]
         ids = [record[0] for record in records if record]
         if records:
             expected.append((file["file_path"], len(ids), len(records) - len(ids), len(set(ids) - {None})))
     assert_same_rows(files.stream_file_quarantine(spark, tables.path), expected)
+
+
+def test_reader_options_change_values_but_not_the_quarantine(spark, tables):
+    def as_written(line):
+        found = json.loads(line, parse_int=str, parse_float=str)
+        return found.get("id"), found.get("score")
+
+    def untrimmed(text):
+        element = ElementTree.fromstring(text)
+        return element.get("id") or None, {child.tag: child.text for child in element}.get("description")
+
+    def marked(line):
+        return [value or ("(empty)" if was_quoted else None) for value, was_quoted in plain.csv_fields(line)][::2]
+
+    feeds = [
+        ("names_json", plain.lines, plain.json_object, as_written),
+        ("books_xml", plain.book_elements, plain.book_record, untrimmed),
+        ("books_csv", lambda text: plain.lines(text)[1:], three_fields, marked),
+    ]
+    expected = [
+        (file["file_path"], None, None, "Corrupt record", text)
+        if judge(text) is None
+        else (file["file_path"], *read(text), None, None)
+        for folder, split, judge, read in feeds
+        for file in tables.files(folder)
+        for text in split(file["file_text"])
+    ]
+    assert_same_rows(files.reader_options_load(spark, tables.path), expected)
+
+
+def test_every_option_of_the_lenient_load_takes_effect(spark, tmp_path):
+    # Made-up lines: another header, padded values, a doubled quote and a ragged line.
+    file = ("books_csv/" + "long" * 70, "books_csv", START, 'a,b,c\n 1 , padded ,"say ""hi"", twice"\n2,ragged')
+    expected = [("1", "padded", 'say "hi", twice', None, None), (None, None, None, "Corrupt record", "2,ragged")]
+    loaded = files.csv_lenient_load(spark, str(write_tables(tmp_path, {"landing_files": [file]})))
+    assert_same_rows(loaded, [(file[0], *row) for row in expected])
+
+
+def test_landing_zone_loads_each_content_once(spark, tables, monkeypatch):
+    def typed(fields):
+        return lambda text: [(None, status == "good") for status, _ in read_typed(text, fields)]
+
+    monkeypatch.setattr(files, "FIRST_RUN_TIME", START + timedelta(1))
+    exports = {"persons_csv": typed(PERSON_FIELDS), "logins_csv": typed(LOGIN_FIELDS)}
+    days = defaultdict(Counter)
+    for folder, read in (READERS | exports | {"mixed_csv": read_mixed_lines}).items():
+        texts = set()
+        for file in oldest_first(tables, folder):
+            text = file["file_text"]
+            outcomes = ["skipped"] if text in texts else ["loaded", *[bool(record) for _, record in read(text)]]
+            days[folder, file["landed_at"].date()].update(outcomes)
+            texts.add(text)
+    expected = [(*day, *[counts[kind] for kind in ("loaded", "skipped", True, False)]) for day, counts in days.items()]
+    assert_same_rows(files.landing_zone_ingest(spark, tables.path), expected)
+
+
+def test_person_versions_and_their_logins(spark, tables):
+    states, logins = defaultdict(dict), defaultdict(list)
+    for person in tables.records("persons"):
+        states[person["id"]][None] = tuple(person.values())
+    for file in oldest_first(tables, "persons_csv"):
+        for status, person in read_typed(file["file_text"], PERSON_FIELDS):
+            if status == "good":
+                states[person[0]][file["landed_at"]] = person
+    for login in tables.records("logins"):
+        if login["login_time"]:
+            logins[login["person_id"]].append((login["login_time"], login["ip"]))
+    expected = []
+    for key, timeline in states.items():
+        versions = [next(run) for _, run in groupby(timeline.items(), lambda state: state[1])]
+        for number, ((start, person), (stop, _)) in enumerate(zip(versions, [*versions[1:], (None, None)]), 1):
+            ips = [ip for time, ip in logins[key] if (not start or start <= time) and (not stop or time < stop)]
+            expected.append((key, number, start, stop, person[1], person[5], person[4], len(ips), len({*ips} - {None})))
+    assert_same_rows(files.person_version_history(spark, tables.path), expected)

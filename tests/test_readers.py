@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import date, datetime, timezone
+from functools import partial
 
 import pytest
 from pyspark.sql.types import StructType
@@ -19,11 +20,13 @@ from sparksieve.schemas import (
     conform,
 )
 from sparksieve.session import temporary_settings
-from sparksieve.sources.csv_reader import read_csv, read_mixed_csv, read_typed_csv
+from sparksieve.sources.csv_reader import OTHER_FIELDS, read_csv, read_mixed_csv, read_typed_csv
 from sparksieve.sources.files import FileArchive, Folder
 from sparksieve.sources.json_reader import read_json
-from sparksieve.sources.restore import restore_into
+from sparksieve.sources.option_reader import read_with_options
+from sparksieve.sources.restore import restore_into, restored_folder
 from sparksieve.sources.xml_reader import read_xml
+from sparksieve.streaming.batches import Schedule, for_each_batch
 from tests.support import plain
 from tests.support.tables import assert_same_rows, rows
 
@@ -230,3 +233,54 @@ def test_conform_binds_by_name_and_names_every_mismatch(spark):
     assert conform(logins, LOGIN).schema.simpleString() == LOGIN.simpleString()
     with pytest.raises(SchemaMismatch, match="ip is missing; person_id is string, not bigint"):
         conform(logins.selectExpr("login_time", "ip AS person_id"), LOGIN)
+
+
+def test_archive_small_files_split_files_and_the_stream_give_the_same_lines(spark, tmp_path):
+    texts = ['\ufeff{"id":1}\n' * 40, "\ufeff\ufeff", '\n\ufeff{"id":2}\r\n{"id":3}']
+    archive = FileArchive(spark.createDataFrame([(text[:3], "feed", None, text) for text in texts], LANDED_FILE))
+    landing, expected = f"file:{tmp_path}/landing", [(line,) for text in texts for line in plain.lines(text)]
+    restore_into(archive, {"feed": landing})
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        for source in (archive, Folder(spark, landing), Folder(spark, landing, whole_file_bytes=0)):
+            assert_same_rows(source.lines().select("_text"), expected)
+    streamed, lines = [], restored_folder(spark, landing).stream_lines().select("_text")
+    for_each_batch(lines, Schedule(tmp_path / "position"), lambda new, _: streamed.extend(rows(new))).awaitTermination()
+    assert sorted(streamed) == sorted(expected)
+
+
+def test_two_thousand_columns_load_with_every_reader(folder):
+    names, values = [f"c{number:04d}" for number in range(2000)], tuple(range(2000))
+    good = ",".join(map(str, values))
+    source = folder("\n".join([",".join(names), good, f"{good}x"]))
+    schema = StructType.fromDDL(", ".join(f"{name} {('int', 'long')[at % 2]}" for at, name in enumerate(names)))
+    for read in (partial(read_csv, header=True), read_typed_csv, read_mixed_csv):
+        result = read(source, schema)
+        assert rows(result.success) == [values] and raw_texts(result) == [f"{good}x"]
+
+
+@pytest.mark.parametrize("max_columns", [4096, 5])
+def test_files_without_a_header_never_abort_a_mixed_load(folder, max_columns):
+    source = folder("z\n1", *[f"a{number},b{number},c{number}\n1,2,3" for number in range(300)])
+    records = read_mixed_csv(source, expected=["z"], max_columns=max_columns).success.toArrow().to_pylist()
+    assert len(records[0]) == min(901, max_columns + 1) and "z" in records[0]
+    fields = [pair for record in records for pair in [*record.pop(OTHER_FIELDS, []), *record.items()] if pair[1]]
+    stray = [(f"{name}{number}", value) for number in range(300) for name, value in zip("abc", "123")]
+    assert sorted(fields) == sorted([("z", "1"), *stray])
+
+
+def test_json_values_can_be_read_as_written(folder):
+    values = ["1.50", "-1E+2", "true", '{ "a": [1.0, "x\\"]"] }', "[ ]"]
+    lines = [f'{{"v" : {value} }}' for value in [*values, "null", '"\\u0041 1"']]
+    options = {"primitivesAsString": True, "MODE": "FAILFAST", "columnNameOfCorruptRecord": "v"}
+    source = folder("\n".join([*lines, '{"v":tru}']))
+    result = read_with_options(source, "json", StructType.fromDDL("v string"), **options)
+    assert_same_rows(result.success, [(value,) for value in [*values, None, "A 1"]])
+    assert raw_texts(result) == ['{"v":tru}']
+
+
+def test_csv_options_are_honoured_or_refused(folder):
+    source = folder("n;t\n1;'a;b'\n2;-")
+    result = read_with_options(source, "csv", header=True, sep=";", quote="'", nullValue="-", inferSchema=True)
+    assert_same_rows(result.success, [(1, "a;b"), (2, None)])
+    with pytest.raises(ValueError, match="comment"):
+        read_with_options(source, "csv", comment="#")
