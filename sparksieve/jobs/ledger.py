@@ -7,7 +7,7 @@ from sparksieve.operators.payloads import with_digest
 from sparksieve.schemas import SEEN_DIGEST
 from sparksieve.storage.store import Commit, Store, Table
 
-LEDGER = Table.insert_only("ledger", SEEN_DIGEST, "digest")
+LEDGER = Table.insert_only("ledger", SEEN_DIGEST, "digest").bucketed()
 
 
 def start_ledger(store: Store, seen: DataFrame) -> None:

@@ -1,8 +1,8 @@
 """Letting a payload pass at most once per period.
 
 Whether a copy passes depends on the pass before it, so a payload's copies have to be walked in order.
-Up to a bound they are walked as one array. Of a hotter payload, only the copies near the start of each
-period are collected at a time, because that is where its passes are.
+Only the copies near the start of each period are collected at a time, because that is where the passes
+are. So no array grows with a payload's copies.
 
 Arrivals are rows of ``digest``, ``arrived_at`` and ``msg_seq``.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparksieve.functions.times import floor_div, micros, micros_between
-from sparksieve.operators.relational import attach, count_by
+from sparksieve.operators.relational import attach, with_group_facts
 from sparksieve.storage.scratch import save, save_counted
 
 MAX_FOLDED_COPIES = 500_000
@@ -59,35 +59,22 @@ def _certain_passes(due: DataFrame, period: timedelta, width: int) -> DataFrame:
     )
 
 
-def _passes_of_hot(arrivals: DataFrame, period: timedelta, width: int) -> list[DataFrame]:
-    """Settle ``_certain_passes``, and go on from each digest's last until no copy is due.
-
-    The tables of one row per hot digest are saved, so that Spark sees their size and does not shuffle the copies.
-    """
-    found, due = [], arrivals
-    while True:
-        starts, count = save_counted(due.groupBy("digest").agg(F.min("arrived_at").alias("start")))
-        if not count:
-            return found
-        found.append(save(_certain_passes(due.join(starts, "digest"), period, width)))
-        latest = save(found[-1].groupBy("digest").agg(F.max("arrived_at").alias("arrived_at")))
-        due = _due(arrivals, latest, period, "inner")
-
-
 def once_per_period(
     arrivals: DataFrame, last_passed: DataFrame, period: timedelta, max_folded: int = MAX_FOLDED_COPIES
 ) -> DataFrame:
     """The arrivals that pass when each pass holds its digest back for ``period``.
 
     ``last_passed`` has the ``digest`` and ``arrived_at`` of each digest's latest earlier pass. No array holds
-    more than ``max_folded`` copies, and the result does not depend on that bound.
+    more than ``max_folded`` copies, and the result does not depend on that bound: the walk goes on from each
+    digest's last certain pass until no copy is due.
     """
     if period <= timedelta(0):
         raise ValueError("period must be positive")
-    hot, hot_count = save_counted(count_by(arrivals, "digest").where(F.col("count") > max_folded))
-    due, passes = _due(arrivals, last_passed, period, "left"), []
-    if hot_count:
-        passes = _passes_of_hot(due.join(hot, "digest", "left_semi"), period, max(isqrt(max_folded), 1))
-        due = due.join(hot, "digest", "left_anti")
-    walked = due.groupBy("digest").agg(_walk(period).alias("passes")).select("digest", F.inline("passes"))
-    return reduce(DataFrame.unionByName, passes, walked)
+    found, due = [], _due(arrivals, last_passed, period, "left")
+    while True:
+        started = with_group_facts(due, ["digest"], start=F.min("arrived_at"))
+        found.append(save(_certain_passes(started, period, max(isqrt(max_folded), 1))))
+        latest = found[-1].groupBy("digest").agg(F.max("arrived_at").alias("arrived_at"))
+        due, count = save_counted(_due(due, latest, period, "inner"))
+        if not count:
+            return reduce(DataFrame.union, found)

@@ -29,8 +29,8 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "raw_messages")
 
 
-def _message_stream(spark: SparkSession, tables_dir: str, ordered: bool = False) -> DataFrame:
-    return stream_table(spark, tables_dir, "raw_messages", ordered=ordered)
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_table(spark, tables_dir, "raw_messages")
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def stream_dedup_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     First means lowest ``msg_seq``. Nothing expires, so no value is ever published twice.
     """
     workspace = Workspace(spark)
-    output, messages = workspace.topic("unique"), _message_stream(spark, tables_dir, ordered=True)
+    output, messages = workspace.topic("unique"), workspace.replay(_messages(spark, tables_dir), "msg_seq")
     start_ledger(workspace.store, _ledger(spark, tables_dir))
     dedup.deduplicate(messages, output, workspace.store, workspace.schedule()).awaitTermination()
     return _readable(output.read())
@@ -151,9 +151,9 @@ def stream_dedup_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
         dedup.deduplicate(stream, output, workspace.store, workspace.schedule(position)).awaitTermination()
 
     is_early = F.col("arrived_at") < RESTART_TIME
-    incoming.publish(messages.where(is_early))
+    incoming.publish_in_order(messages.where(is_early), "msg_seq")
     run(1, "kept")
-    incoming.publish(messages.where(~is_early))
+    incoming.publish_in_order(messages.where(~is_early), "msg_seq")
     run(2, "kept")
     run(3, "lost")
     return output.read().select("msg_seq", "run_no", "msg_value")
@@ -165,7 +165,8 @@ def stream_dedup_expiring(spark: SparkSession, tables_dir: str) -> DataFrame:
     Time is the broker's ``arrived_at``. Copies that are held back do not extend the period.
     """
     workspace = Workspace(spark)
-    output, messages = workspace.topic("throttled"), _message_stream(spark, tables_dir, ordered=True)
+    output = workspace.topic("throttled")
+    messages = workspace.replay(_messages(spark, tables_dir), "arrived_at", "msg_seq")
     dedup.deduplicate_expiring(messages, output, workspace.store, workspace.schedule()).awaitTermination()
     return output.read().select("msg_seq", "arrived_at", "msg_value")
 

@@ -124,7 +124,8 @@ def stream_dedup_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A correction is another payload, so it passes.
     """
-    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True, ordered=True)
+    workspace = Workspace(spark)
+    messages = workspace.replay(load_table(spark, tables_dir, "stop_json"), "msg_seq")
     output = workspace.topic("avro", BINARY_MESSAGE)
     deduplicate_to_avro(messages, STOP_MESSAGE, output, workspace.store, workspace.schedule()).awaitTermination()
     return output.read().select("msg_seq", _key_hex(), _avro_hex())
@@ -135,7 +136,8 @@ def stream_line_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One that arrives more than an hour after its stop is counted as late and left out of the totals.
     """
-    workspace, messages = Workspace(spark), stream_table(spark, tables_dir, "stop_json", spread=True, ordered=True)
+    workspace = Workspace(spark)
+    messages = workspace.replay(load_table(spark, tables_dir, "stop_json"), "msg_seq")
     stop_streams.track_ridership(messages, workspace.store, workspace.schedule()).awaitTermination()
     return workspace.store.read(stop_streams.RIDERSHIP)
 

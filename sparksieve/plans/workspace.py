@@ -1,6 +1,6 @@
 """Where a query keeps the topics, tables and checkpoints of the job that it runs."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparksieve.schemas import TEXT_MESSAGE
@@ -26,6 +26,12 @@ class Workspace:
         """A topic in the workspace."""
         return FolderTopic(self._spark, self.path(f"topic-{name}"), schema)
 
+    def replay(self, messages: DataFrame, *order: str) -> DataFrame:
+        """A table of messages as a stream whose bounded batches follow ``order``, however its files are arranged."""
+        topic = self.topic("replayed", messages.schema)
+        topic.publish_in_order(messages, *order)
+        return topic.stream()
+
     def schedule(self, name: str = "job") -> Schedule:
         """Run until caught up, from the position saved under ``name``."""
         return Schedule(self.path(f"checkpoint-{name}"))

@@ -9,10 +9,7 @@ from pyspark.sql.types import StructType
 
 from sparksieve.schemas import TABLES, conform
 from sparksieve.storage.paths import escape_glob
-from sparksieve.storage.sizing import MEGABYTE, core_count, leaves_cores_idle
-
-# How much of a backlog one micro-batch takes on, so that a failure repeats only minutes of work.
-BATCH_BYTES_PER_CORE = 1024 * MEGABYTE
+from sparksieve.storage.sizing import batch_bytes, core_count, leaves_cores_idle
 
 
 def _deal_out(rows: DataFrame) -> DataFrame:
@@ -26,18 +23,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, spread: boo
     return _deal_out(rows) if spread and leaves_cores_idle(stored) else rows
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, spread: bool = False, ordered: bool = False
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, spread: bool = False) -> DataFrame:
     """Read a Parquet file or folder in place as a stream: first all that it holds, then any file that is added.
 
     A backlog comes in batches of a bounded size. Its files are in no particular order, though, so a job
-    that needs earlier rows before later ones asks for ``ordered`` and gets the backlog in one batch.
+    that needs earlier rows before later ones reads a ``FolderTopic`` to which they were published in order.
     """
     stored = spark.read.parquet(escape_glob(path))
-    reader = spark.readStream.schema(stored.schema)
-    if not ordered:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * core_count(stored))
+    reader = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes(spark))
     # A file stream needs a folder or a glob, and a table may be a single file.
     folder, slash, name = escape_glob(path).rstrip("/").rpartition("/")
     rows = conform(reader.parquet(f"{folder}{slash}{{{name}}}"), schema)
@@ -49,8 +42,6 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     return read_parquet(spark, f"{tables_dir}/{name}.parquet", TABLES[name], spread)
 
 
-def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, spread: bool = False, ordered: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """``stream_parquet`` for one of the declared tables."""
-    return stream_parquet(spark, f"{tables_dir}/{name}.parquet", TABLES[name], spread, ordered)
+    return stream_parquet(spark, f"{tables_dir}/{name}.parquet", TABLES[name], spread)

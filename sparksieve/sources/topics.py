@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparksieve.schemas import TEXT_MESSAGE
-from sparksieve.storage.paths import escape_glob
+from sparksieve.storage.paths import date_in_order, escape_glob
+from sparksieve.storage.sizing import UNKNOWN_BYTES, batch_bytes, core_count, estimated_bytes, shuffle_partitions
 from sparksieve.storage.store import Store, Table
 
 _KAFKA_PARTITION_BITS = 16
@@ -42,7 +43,11 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic in a shared folder. Each publication appears whole and, if it is named, only once."""
+    """A topic in a shared folder. Each publication appears whole and, if it is named, only once.
+
+    A stream gets a backlog in batches of a bounded size: publications in their order, and the partitions of
+    a publication in theirs. File streams go by the files' dates, so publishing dates them in that order.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = TEXT_MESSAGE) -> None:
         self._store = Store(spark, path)
@@ -53,7 +58,8 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         pattern = f"{escape_glob(self._store.path)}/[0-9]*/{self._table.name}"
-        return self._store.spark.readStream.schema(self._table.schema).parquet(pattern)
+        reader = self._store.spark.readStream.schema(self._table.schema)
+        return reader.options(maxBytesPerTrigger=batch_bytes(self._store.spark), maxFileAge="36500d").parquet(pattern)
 
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
         """Append messages. New ones get a place and a time; forwarded ones keep those they have."""
@@ -66,8 +72,16 @@ class FolderTopic:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
         with self._store.commit(name) as commit:
             commit.append(self._table, messages)
+            date_in_order(self._store.spark, f"{commit.folder}/{self._table.name}", "*.parquet")
         return True
 
+    def publish_in_order(self, messages: DataFrame, *order: str) -> None:
+        """Append a table of messages so that no batch of a stream has one that sorts before an earlier batch's."""
+        size = estimated_bytes(messages)
+        files = core_count(messages) * (size // batch_bytes(self._store.spark) + 1)
+        files = files if size < UNKNOWN_BYTES else shuffle_partitions(messages)
+        self.publish(messages.repartitionByRange(files, *order))
+
     def last_publication(self) -> Publication | None:
         name = next(reversed(self._store.commits().values()), None)
         return Publication(name, self._store.read_commit(self._table, name)) if name else None

@@ -1,6 +1,7 @@
 """The few file system operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import re
+import time
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -44,16 +45,34 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def date_in_order(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Date the matching files a millisecond apart in the order of their names, and before any that is written later."""
+    for name in list_names(spark, folder, pattern):
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, time.time_ns() // 1_000_000, -1)
+        time.sleep(0.001)
+
+
 class NewFolder:
     """A folder that did not exist until now. Only such a folder can be removed, and only through this object."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._file_system, self._location = _locate(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
         self.uri: str = self._file_system.makeQualified(self._location).toString()
 
+    def rename_to(self, path: str) -> None:
+        """Give the folder another path."""
+        rename(self._spark, self.uri, path)
+        self.uri, (_, self._location) = qualified(self._spark, path), _locate(self._spark, path)
+
+    def remove_entry(self, name: str) -> None:
+        """Remove one of the names in the folder."""
+        self._file_system.delete(_locate(self._spark, f"{self.uri}/{name}")[1], True)
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._file_system.deleteOnExit(self._location)

@@ -1,10 +1,11 @@
 """The sizes of scans, and the numbers of tasks that fit them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 MEGABYTE = 1024 * 1024
 # An estimate of a petabyte or more means that Spark has none, as for a batch from Kafka.
 UNKNOWN_BYTES = 2**50
+BATCH_BYTES = "spark.sparksieve.batchBytes"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -17,6 +18,11 @@ def core_count(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch takes on: the setting ``BATCH_BYTES``, or a gigabyte per core."""
+    return int(spark.conf.get(BATCH_BYTES, None) or 1024 * MEGABYTE * spark.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """How many partitions a shuffle has, before adaptive execution merges small ones."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,8 +8,8 @@ renamed into place::
     <store>/0000000008-<commit name>/<table>.since-5/    the rows of commits 5 to 8, merged
 
 A job that is stopped halfway leaves nothing behind that a reader would see, and a job that finds its
-commit's name knows that its work is done. Nothing that was committed is overwritten or deleted. Like
-a streaming checkpoint, a store needs atomic renames and has one writer at a time.
+commit's name knows that its work is done. Nothing that was committed is overwritten, so a commit's
+folder is listed only once. Like a streaming checkpoint, a store needs atomic renames and has one writer at a time.
 """
 
 import logging
@@ -17,7 +17,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -28,9 +28,10 @@ from pyspark.sql.types import StructType
 from sparksieve.functions.columns import quoted
 from sparksieve.schemas import conform
 from sparksieve.storage import paths
+from sparksieve.storage.buckets import bucket_count, read_buckets, write_buckets
 from sparksieve.storage.scratch import write_parquet
 from sparksieve.storage.screening import KeyScreen, screened
-from sparksieve.storage.sizing import estimated_bytes
+from sparksieve.storage.sizing import estimated_bytes, shuffle_partitions
 
 _NUMBER_DIGITS = 10
 _SINCE = ".since-"
@@ -59,6 +60,7 @@ class Table:
     schema: StructType
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    is_bucketed: bool = False
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*", self.name):
@@ -69,6 +71,10 @@ class Table:
         """A table that is only given rows whose key it lacks, so that there is nothing to merge."""
         return cls(name, schema, key, merge=_as_they_are)
 
+    def bucketed(self) -> "Table":
+        """The same table stored in buckets of its key, so that looking up any number of keys shuffles only those."""
+        return replace(self, is_bucketed=True)
+
     def combine(self, parts: list[DataFrame]) -> DataFrame:
         """The table's rows, given what each commit wrote, oldest first."""
         if len(parts) == 1:
@@ -107,11 +113,19 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.max_parts = max_parts
+        self._commits: dict[int, str] = {}
+        self._contents: dict[int, list[str]] = {}
+        self._made: dict[int, paths.NewFolder] = {}
 
     def commits(self) -> dict[int, str]:
-        """The names of the completed commits by their number, oldest first."""
-        folders = paths.list_names(self.spark, self.path, "[0-9]" * _NUMBER_DIGITS + "-*")
-        return {int(number): name for number, _, name in (folder.partition("-") for folder in folders)}
+        """The names of the completed commits by their number, oldest first. Only new ones are looked for."""
+        while True:
+            last = next(reversed(self._commits), None)
+            wanted = f"{last + 1:0{_NUMBER_DIGITS}d}" if last else "[0-9]" * _NUMBER_DIGITS
+            found = [folder.partition("-") for folder in paths.list_names(self.spark, self.path, f"{wanted}-*")]
+            if not found:
+                return dict(self._commits)
+            self._commits |= {int(number): name for number, _, name in found}
 
     def has_commit(self, name: str) -> bool:
         """Whether a commit of this name was completed."""
@@ -130,13 +144,29 @@ class Store:
         for number, name in reversed(self.commits().items()):
             if part and number >= part.since:
                 continue
-            commit = self._folder(number, name)
-            if found := paths.list_names(self.spark, commit, f"{table.name}{{,{_SINCE}*}}"):
-                part = Part(f"{commit}/{found[-1]}", int(found[-1].partition(_SINCE)[2] or number))
+            if found := self._folders_of(table, number):
+                part = Part(f"{self._folder(number, name)}/{found[-1]}", int(found[-1].partition(_SINCE)[2] or number))
                 yield part
 
+    def _folders_of(self, table: Table, number: int) -> list[str]:
+        if number not in self._contents:
+            self._contents[number] = paths.list_names(self.spark, self._folder(number, self._commits[number]), "*")
+        return [name for name in self._contents[number] if name.partition(_SINCE)[0] == table.name]
+
+    def remove_superseded(self, table: Table) -> None:
+        """Remove the folders that this object wrote for a table and that are no part of it any more."""
+        current = {part.folder for part in self.parts(table)}
+        for number, folder in self._made.items():
+            for name in self._folders_of(table, number):
+                if f"{self._folder(number, self._commits[number])}/{name}" not in current:
+                    folder.remove_entry(name)
+                    self._contents[number].remove(name)
+
     def scan(self, table: Table, *parts: Part) -> DataFrame:
         """The rows in some parts of a table, as they were written."""
+        if table.is_bucketed and parts:
+            folders = [part.folder.removeprefix(f"{self.path}/") for part in parts]
+            return read_buckets(self.spark, self.path, folders, table.schema, table.key)
         return self.spark.read.schema(table.schema).parquet(*[paths.escape_glob(part.folder) for part in parts])
 
     def _scans(self, table: Table) -> list[DataFrame]:
@@ -190,10 +220,11 @@ class Store:
             yield Commit(self, name, pending.uri)
             if max(self.commits(), default=0) != last:
                 raise ConcurrentCommit(f"another job has written to {self.path}; run this one again")
-            paths.rename(self.spark, pending.uri, self._folder(last + 1, name))
+            pending.rename_to(self._folder(last + 1, name))
         except Exception:
             pending.remove()
             raise
+        self._made[last + 1] = pending
         _log.info("committed %s", self._folder(last + 1, name))
 
 
@@ -202,11 +233,17 @@ class Commit:
 
     def __init__(self, store: Store, name: str, folder: str) -> None:
         self.name = name
+        self.folder = folder
         self._store = store
-        self._folder = folder
 
     def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> DataFrame:
-        return write_parquet(conform(rows, table.schema), f"{self._folder}/{table.name}{suffix}")
+        rows, folder, spark = conform(rows, table.schema), f"{self.folder}/{table.name}{suffix}", self._store.spark
+        if not table.is_bucketed:
+            return write_parquet(rows, folder)
+        newest = next(self._store.parts(table), None)
+        buckets = (newest and bucket_count(spark, newest.folder)) or shuffle_partitions(rows)
+        write_buckets(rows, folder, table.key, buckets)
+        return spark.read.schema(table.schema).parquet(paths.escape_glob(folder))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""

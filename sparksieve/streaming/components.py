@@ -18,7 +18,7 @@ def _latest_labels(labels: DataFrame) -> DataFrame:
     return labels.groupBy("id").agg(F.min("component").alias("component"))
 
 
-LABELS = Table("labels", record(id=LONG, component=LONG), ("id",), _latest_labels)
+LABELS = Table("labels", record(id=LONG, component=LONG), ("id",), _latest_labels).bucketed()
 
 
 def _changed_labels(store: Store, edges: DataFrame) -> DataFrame:

@@ -84,17 +84,25 @@ def deduplicate_expiring(
 ) -> StreamingQuery:
     """Hold a payload back for ``period`` after each pass, by ``arrived_at``, in whose order batches must come.
 
-    ``HELD_BACK`` keeps only the payloads whose period is still running at the latest arrival.
+    A batch adds only its own passes to ``HELD_BACK``. Once that has the store's ``max_parts``, it is replaced by
+    the passes whose period is still running, and the job removes the parts that it had written before.
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        held = store.read(HELD_BACK)
-        arrivals = with_digest(batch).select("digest", "arrived_at", "msg_seq")
-        arrivals, now = save_measured(arrivals, F.max(F.unix_micros("arrived_at")))
-        if now is not None:
-            passes = save(once_per_period(arrivals, held, period))
-            output.publish(messages_at(batch, passes), commit.name)
-            is_running = F.unix_micros("arrived_at") > now - micros(period)
-            commit.replace(HELD_BACK, held.unionByName(passes.drop("msg_seq")).where(is_running))
+        arrivals, time = with_digest(batch).select("digest", "arrived_at", "msg_seq"), F.unix_micros("arrived_at")
+        arrivals, (first, last) = save_measured(arrivals, F.struct(F.min(time), F.max(time)))
+        if last is None:
+            return
+        held = store.read(HELD_BACK, where=time > first - micros(period))
+        passes = once_per_period(arrivals, held, period)
+        output.publish(messages_at(batch, passes), commit.name)
+        if len(list(store.parts(HELD_BACK))) < store.max_parts:
+            commit.append(HELD_BACK, passes.where(time > last - micros(period)))
+        else:
+            commit.replace(HELD_BACK, held.unionByName(passes.drop("msg_seq")).where(time > last - micros(period)))
 
-    return maintain(messages, store, schedule, update)
+    def process(batch: DataFrame, name: str) -> None:
+        commit_once(store, update, batch, name)
+        store.remove_superseded(HELD_BACK)
+
+    return for_each_batch(messages, schedule, process)

@@ -22,7 +22,7 @@ def _add_up_visits(visits: DataFrame) -> DataFrame:
     )
 
 
-FIRST_USES = Table("first_uses", LOGIN, ("ip", "person_id"), timeline.first_uses)
+FIRST_USES = Table("first_uses", LOGIN, ("ip", "person_id"), timeline.first_uses).bucketed()
 ALERTS = Table(
     "alerts",
     record(ip=STRING, first_id=LONG, second_id=LONG, used_since=TIMESTAMP, shared_since=TIMESTAMP, account_count=LONG),

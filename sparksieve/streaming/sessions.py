@@ -23,7 +23,9 @@ from sparksieve.streaming.batches import Schedule, maintain
 
 _SPAN = record(ip=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, login_count=LONG)
 
-ALL_SESSIONS = Table("all_sessions", StructType([*_SPAN, *record(low_id=LONG, high_id=LONG)]), ("ip",), drop_superseded)
+ALL_SESSIONS = Table(
+    "all_sessions", StructType([*_SPAN, *record(low_id=LONG, high_id=LONG)]), ("ip",), drop_superseded
+).bucketed()
 SESSIONS = Table("shared_sessions", StructType([*_SPAN, *record(account_count=LONG)]), ("ip",), drop_superseded)
 # A member is tied to its session by an instant inside it, which stays true when the session grows.
 MEMBERS = Table.insert_only("session_members", LOGIN, *LOGIN.names)

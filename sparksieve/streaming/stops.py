@@ -36,7 +36,7 @@ RIDERSHIP = Table(
     ("line_code", "window_start"),
     _add_up,
 )
-COUNTED_EVENTS = Table.insert_only("counted_events", record(event_uuid=STRING), "event_uuid")
+COUNTED_EVENTS = Table.insert_only("counted_events", record(event_uuid=STRING), "event_uuid").bucketed()
 LATE_STOPS = Table("late_stops", _DELIVERED_STOP)
 LATEST_STOPS = Table("latest_stops", _DELIVERED_STOP, ("train_id",), _latest_per_train)
 

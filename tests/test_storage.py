@@ -5,12 +5,17 @@ from types import SimpleNamespace
 
 import pytest
 
+from sparksieve.jobs.ledger import LEDGER
 from sparksieve.schemas import BINARY_MESSAGE, LONG, STRING, TEXT_MESSAGE, SchemaMismatch, record
 from sparksieve.session import temporary_settings
 from sparksieve.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from sparksieve.storage.paths import NewFolder
 from sparksieve.storage.scratch import new_folder, save, scratch_scope
 from sparksieve.storage.store import ConcurrentCommit, Store, Table
+from sparksieve.streaming.components import LABELS
+from sparksieve.streaming.logins import FIRST_USES
+from sparksieve.streaming.sessions import ALL_SESSIONS
+from sparksieve.streaming.stops import COUNTED_EVENTS
 from tests.support.tables import assert_same_rows, executed_plan, frame, rows
 
 ENTRY = record(name=STRING, amount=LONG)
@@ -86,6 +91,40 @@ def test_a_lookup_broadcasts_its_keys_only_if_they_are_few(spark, tmp_path, monk
         assert ("Broadcast" in executed_plan(found)) == ("Broadcast" in executed_plan(unknown)) == is_broadcast
 
 
+def is_shuffled(plan, scanned):
+    """Whether an exchange stands between the scans that name ``scanned`` and the join above them."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    for at in (at for at, (_, line) in enumerate(lines) if "FileScan" in line and scanned in line):
+        depth = lines[at][0]
+        for level, line in reversed(lines[:at]):
+            if level < depth and "Join" in line:
+                break
+            if level < depth and "Exchange" in line:
+                return True
+            depth = min(depth, level)
+    return False
+
+
+@pytest.mark.parametrize("table", [LEDGER, COUNTED_EVENTS, FIRST_USES, ALL_SESSIONS, LABELS], ids=lambda each: each.name)
+def test_a_lookup_of_many_keys_does_not_shuffle_what_a_job_remembers(spark, tmp_path, monkeypatch, table):
+    def numbered(start, stop):
+        plain = {"binary": "string(id)"}
+        types = {field.name: field.dataType.simpleString() for field in table.schema}
+        values = [f"CAST({plain.get(kind, 'id')} AS {kind}) AS {name}" for name, kind in types.items()]
+        return spark.range(start, stop).selectExpr(*values)
+
+    monkeypatch.setattr("sparksieve.storage.screening.MAX_BROADCAST_KEYS", 0)
+    store, wanted = Store(spark, tmp_path / "it's a [store]"), numbered(250, 350).select(*table.key)
+    for start in (0, 100, 200):
+        with store.commit() as commit:
+            commit.upsert(table, numbered(start, start + 100))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for lookup in (store.unknown(table, wanted), store.read(table, matching=wanted)):
+            plan = executed_plan(lookup)
+            assert len(rows(lookup)) == 50 and "Bucketed: true" in plan and not is_shuffled(plan, "sparksieve_")
+    assert spark.catalog.listTables() == []
+
+
 def test_rows_of_the_wrong_type_are_not_stored(spark, tmp_path):
     with pytest.raises(SchemaMismatch), Store(spark, tmp_path).commit() as commit:
         commit.append(LOG, frame(spark, [("a", "1")], "name string, amount string"))

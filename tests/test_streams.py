@@ -14,13 +14,16 @@ from sparksieve.jobs.quarantine import REJECTED_RECORDS, REJECTED_TEXT
 from sparksieve.operators.payloads import with_digest
 from sparksieve.operators.throttling import once_per_period
 from sparksieve.plans import accounts, accounts_sql, companies_sql, messages_sql, stops_sql
+from sparksieve.plans.catalog import QUERIES
 from sparksieve.schemas import BINARY_MESSAGE, LOGIN, NAME_LINE, STOP_MESSAGE, TABLES, TEXT_MESSAGE
+from sparksieve.session import temporary_settings
 from sparksieve.sources.files import Folder
 from sparksieve.sources.tables import load_table
 from sparksieve.sources.topics import FolderTopic
 from sparksieve.storage import paths
+from sparksieve.storage.sizing import BATCH_BYTES
 from sparksieve.storage.store import Store
-from sparksieve.streaming import components, dedup, files, logins, relay, sessions, stops
+from sparksieve.streaming import batches, components, dedup, files, logins, relay, sessions, stops
 from sparksieve.streaming.batches import Schedule
 from tests.support import plain
 from tests.support.odd_tables import START
@@ -53,10 +56,10 @@ class Rig:
             patch.setattr(paths, "rename", fail_around_rename)
             start().awaitTermination()
 
-    def feed(self, start, schema, *batches):
+    def feed(self, start, schema, *deliveries):
         """Deliver batches one by one. On the second, the job crashes before its commit and again after it."""
         source = FolderTopic(self.spark, self.folder / "source", schema)
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(deliveries):
             source.publish(frame(self.spark, batch, schema))
             if number == 1:
                 self.crash(lambda: start(source.stream()), after_commit=False)
@@ -236,7 +239,7 @@ def test_sessions_of_one_account_each_can_become_a_shared_one(rig):
 )
 def test_a_backlog_of_files_is_taken_in_bounded_batches(spark, sample_tables, tmp_path, monkeypatch, query, statement):
     load_table(spark, sample_tables.path, "logins").repartition(4).write.parquet(f"{tmp_path}/logins.parquet")
-    monkeypatch.setattr("sparksieve.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("sparksieve.sources.tables.batch_bytes", lambda _: 1)
     result = query(spark, str(tmp_path))
     assert len({os.path.dirname(file) for file in result.inputFiles()}) == 4
     assert_same_rows(result, rows(sample_tables.sql(statement)))
@@ -268,3 +271,44 @@ def test_a_watched_folder_has_every_file_once_in_both_tables(spark, rig):
     start().awaitTermination()
     assert_same_rows(rig.store.read(loaded_records(NAME_LINE)).select("id"), [(1,), (2,)])
     assert_same_rows(rig.store.read(REJECTED_RECORDS).select("value"), [('{"id":',), ('{"name"',)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_dedup_ledger",
+        "stream_dedup_expiring",
+        "stream_dedup_to_avro",
+        "stream_line_ridership",
+        "stream_dedup_resume",
+        "stream_components",
+        "stream_stops_round_trip",
+    ],
+)
+def test_a_backlog_in_no_order_gives_the_same_rows_in_small_batches(spark, odd_tables, monkeypatch, name):
+    expected, scopes, scope = rows(QUERIES[name](spark, odd_tables.path)), [], batches.scratch_scope
+    monkeypatch.setattr(batches, "scratch_scope", lambda: scopes.append(None) or scope())
+    monkeypatch.setattr("sparksieve.sources.topics.estimated_bytes", lambda _: 0)
+    monkeypatch.setattr("sparksieve.sources.topics.core_count", lambda _: 3)
+    monkeypatch.setattr("sparksieve.sources.tables.leaves_cores_idle", lambda _: True)
+    with temporary_settings(spark, {BATCH_BYTES: "1"}):
+        assert_same_rows(QUERIES[name](spark, odd_tables.path), expected)
+    assert len(scopes) >= (2 if name == "stream_components" else 3)
+
+
+def test_listings_and_held_back_payloads_do_not_grow_with_the_batches(spark, rig, monkeypatch):
+    source = FolderTopic(spark, rig.folder / "source")
+    listings, list_names, scope = [0], paths.list_names, batches.scratch_scope
+    for day in range(10):
+        source.publish(frame(spark, [(day, None, f"day {day}", START + timedelta(day))], TEXT_MESSAGE).coalesce(1))
+
+    def counted(*arguments):
+        listings[-1] += 1
+        return list_names(*arguments)
+
+    monkeypatch.setattr(paths, "list_names", counted)
+    monkeypatch.setattr(batches, "scratch_scope", lambda: listings.append(0) or scope())
+    with temporary_settings(spark, {BATCH_BYTES: "1"}):
+        dedup.deduplicate_expiring(source.stream(), rig.text, rig.store, rig.schedule).awaitTermination()
+    assert len(listings) == 11 and max(listings[5:]) <= max(listings[:5])
+    assert rig.text.read().count() == 10 and len(list(rig.folder.glob("store/*/held_back*"))) <= rig.store.max_parts
