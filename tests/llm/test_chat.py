@@ -57,7 +57,8 @@ def test_a_new_layout_is_a_declaration(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<s>", "</s>")])
 def test_no_text_can_forge_a_turn(spark, template):
     rng = random.Random(0)
-    fragments = ["<|im_start|>", "<|im_end|>", "<|im_", "end|>", "</s>", "<", "s>", "[INST]", "⟦2⟧", *"⟦⟧2\n😀"]
+    fragments = ["<|im_start|>", "<|im_end|>", "<|im_", "end|>", "</s>", "<", "s>", "[INST]"]
+    fragments += ["⟦2⟧", *"⟦⟧2\n😀"]
 
     def text():
         return "".join(rng.choices(fragments, k=rng.randrange(6)))

@@ -1,26 +1,29 @@
 """The pipeline's stages on planted cases, and every query on empty tables. All texts are made up."""
 
-import inspect
 import random
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from sparksieve.llm import queries
+from sparksieve.llm.__main__ import QUERIES, main
 from sparksieve.llm.corpus import load_table
 from sparksieve.storage.scratch import save
 from tests.llm.support import ODD_ROWS, token_ids, with_clashing_columns, write_tables
 from tests.support.tables import rows
 
-QUERIES = [each for _, each in inspect.getmembers(queries, inspect.isfunction) if each.__module__ == queries.__name__]
 
-
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path).path).collect() == []
 
 
+def test_the_command_writes_a_querys_result(spark, tmp_path):
+    tables = write_tables(tmp_path, documents=[(7, "one line", "en", "web", 8)])
+    main(["shared_line_report", tables.path, str(tmp_path / "report")])
+    assert rows(spark.read.parquet(str(tmp_path / "report")).drop("kept_sha256")) == [(7, 1, 0)]
+
+
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
     rng = random.Random(0)
 
