@@ -105,7 +105,7 @@ def is_shuffled(plan, scanned):
     return False
 
 
-@pytest.mark.parametrize("table", [LEDGER, COUNTED_EVENTS, FIRST_USES, ALL_SESSIONS, LABELS], ids=lambda each: each.name)
+@pytest.mark.parametrize("table", [LEDGER, COUNTED_EVENTS, FIRST_USES, ALL_SESSIONS, LABELS])
 def test_a_lookup_of_many_keys_does_not_shuffle_what_a_job_remembers(spark, tmp_path, monkeypatch, table):
     def numbered(start, stop):
         plain = {"binary": "string(id)"}
