@@ -73,11 +73,13 @@ class Table:
 
     def bucketed(self) -> "Table":
         """The same table stored in buckets of its key, so that looking up any number of keys shuffles only those."""
+        if not (self.key and self.merge):
+            raise ValueError("only a table with a key and a merge can be bucketed")
         return replace(self, is_bucketed=True)
 
     def combine(self, parts: list[DataFrame]) -> DataFrame:
         """The table's rows, given what each commit wrote, oldest first."""
-        if len(parts) == 1:
+        if len(parts) == 1 and not self.is_bucketed:
             return parts[0]
         if self.merge:
             return self.merge(reduce(DataFrame.unionByName, parts))
@@ -170,8 +172,13 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(*[paths.escape_glob(part.folder) for part in parts])
 
     def _scans(self, table: Table) -> list[DataFrame]:
-        """A table's oldest part and its later ones, which are scanned together unless their order matters."""
+        """A table's oldest part and its later ones, which are scanned together unless their order matters.
+
+        Bucketed parts are all one scan: Spark can take a union of them for bucketed without making it so.
+        """
         parts = list(self.parts(table))[::-1]
+        if parts and table.is_bucketed:
+            return [self.scan(table, *parts)]
         if len(parts) < 2 or (table.key and not table.merge):
             return [self.scan(table, part) for part in parts]
         return [self.scan(table, parts[0]), self.scan(table, *parts[1:])]

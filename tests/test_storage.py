@@ -91,6 +91,16 @@ def test_a_lookup_broadcasts_its_keys_only_if_they_are_few(spark, tmp_path, monk
         assert ("Broadcast" in executed_plan(found)) == ("Broadcast" in executed_plan(unknown)) == is_broadcast
 
 
+def test_the_parts_of_a_bucketed_table_are_merged_by_key(spark, tmp_path):
+    store, table = Store(spark, tmp_path, max_parts=3), TOTALS.bucketed()
+    for times in range(1, 6):
+        with store.commit() as commit:
+            commit.upsert(table, numbered_entries(spark, 40))
+        totals = [(str(number), times * number) for number in range(40)]
+        assert_same_rows(store.read(table), totals)
+        assert_same_rows(store.read(table, matching=numbered_entries(spark, 9).select("name")), totals[:9])
+
+
 def is_shuffled(plan, scanned):
     """Whether an exchange stands between the scans that name ``scanned`` and the join above them."""
     lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
