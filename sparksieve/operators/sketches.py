@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparksieve.operators.relational import where_present
-from sparksieve.storage.scratch import write_parquet
+from sparksieve.storage.scratch import save, write_parquet
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -103,8 +103,13 @@ class BloomFilter:
         return cls(stored.drop("block_count"), any_block[0] if any_block else 1)
 
     def probe(self, df: DataFrame, column: str, name: str) -> DataFrame:
-        """Add a column that is false only for values that are certainly not in the set."""
-        hashed = df.withColumn("_hash", F.xxhash64(column)).select("*", _block("_hash", self.block_count))
+        """Add a column that is false only for values that are certainly not in the set.
+
+        Each distinct value visits its block once, however many copies it has. The hits are saved, so that Spark
+        sees whether they are few enough to spare ``df`` a shuffle.
+        """
+        hashed = df.withColumn("_hash", F.xxhash64(column))
+        probes = hashed.select("_hash").distinct().select("*", _block("_hash", self.block_count))
         all_set = " AND ".join(f"({_word_mask('_hash', word)} & ~word_{word}) = 0" for word in range(_WORDS_PER_BLOCK))
-        found = hashed.join(self.blocks, "block", "left")
-        return found.select(*df.columns, F.expr(f"coalesce({all_set}, false)").alias(name))
+        hits = save(probes.join(self.blocks, "block").where(all_set).selectExpr("_hash", "true AS _hit"))
+        return hashed.join(hits, "_hash", "left").select(*df.columns, F.col("_hit").isNotNull().alias(name))
