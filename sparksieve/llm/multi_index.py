@@ -5,20 +5,22 @@ visits cells by summed distance until it has seen enough candidates, which are t
 How many are enough is measured, by brute force for a sample of the queries.
 
 Entries are stored in blocks of equal size, so a crowded cell spans several. A query travels only to the
-blocks that hold its cells, and only each block's best candidates travel on.
+blocks that hold its cells, and only each block's best candidates travel on. Instead of a list of those cells
+it carries the distance at which its traversal stopped, from which a block can tell them.
 """
 
 import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksieve.llm.arrays import offsets_of, ranges, run_offsets
+from sparksieve.llm.arrays import offsets_of, ranges
 from sparksieve.llm.corpus import bounded_sample
 from sparksieve.llm.quantiser import Quantiser
 from sparksieve.llm.vectors import is_usable, matrix
@@ -28,6 +30,7 @@ from sparksieve.storage.sizing import shuffle_partitions
 
 _ROWS_PER_CELL = 8
 _MAX_CENTROIDS = 1024
+_ROUTED_AT_ONCE = 64
 _CANDIDATES = "query_id long, vec_ids array<long>, scores array<double>"
 
 _log = logging.getLogger(__name__)
@@ -74,21 +77,21 @@ class CellLayout:
         """The block of each entry, whose hash picks its place within its cell."""
         return (self.offsets[cells] + hashes % np.diff(self.offsets)[cells]) // self.block_rows
 
-    def probes(self, queries: np.ndarray, candidates: int) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
-        """Per query: the blocks to visit, and in each the cells, to see at least so many entries."""
-        sizes = np.diff(self.offsets).tolist()
-        for query in queries:
-            visited, seen = [], 0
-            for cell in self.quantiser.traverse(query):
-                if sizes[cell]:
-                    visited.append(cell)
-                    if (seen := seen + sizes[cell]) >= candidates:
-                        break
-            cells = np.sort(np.array(visited, np.int32))
-            first, last = self.offsets[cells] // self.block_rows, (self.offsets[cells + 1] - 1) // self.block_rows
-            blocks = ranges(first, last - first + 1)
-            runs = run_offsets(blocks)
-            yield blocks[runs[:-1]], pa.ListArray.from_arrays(runs, np.repeat(cells, last - first + 1))
+    def probe(self, query: np.ndarray, candidates: int) -> tuple[np.ndarray, float]:
+        """The blocks that a query visits to see at least so many entries, and its ``Quantiser.reach`` in them."""
+        sizes, visited, seen = self._sizes, [], 0
+        for cell in self.quantiser.traverse(query):
+            if sizes[cell]:
+                visited.append(cell)
+                if (seen := seen + sizes[cell]) >= candidates:
+                    break
+        cells = np.array(visited, np.int64)
+        first, last = self.offsets[cells] // self.block_rows, (self.offsets[cells + 1] - 1) // self.block_rows
+        return np.unique(ranges(first, last - first + 1)), self.quantiser.reach(query, cell)
+
+    @cached_property
+    def _sizes(self) -> list[int]:
+        return np.diff(self.offsets).tolist()
 
     def depths(self, query: np.ndarray, cells: np.ndarray) -> list[int]:
         """How many entries a query has seen by the time that it enters each of these cells."""
@@ -164,7 +167,7 @@ class MultiIndex:
         k: int,
         recall: float = 0.97,
         calibration_queries: int = 256,
-        queries_per_task: int = 512,
+        queries_per_task: int = 4096,
     ) -> DataFrame:
         """Per row of ``queries``, the ``k`` other entries found with the largest inner product, or all if fewer.
 
@@ -185,37 +188,41 @@ class MultiIndex:
         return save_outcome(queries.sparkSession, find)
 
     def _probes(self, queries: DataFrame, candidates: int) -> DataFrame:
+        """Each query with its ``blocks`` and its ``reach``."""
         layout = self.layout
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row, (blocks, cells) in enumerate(layout.probes(matrix(batch["embedding"]), candidates)):
-                    copies = batch.take(np.full(len(blocks), row))
-                    yield copies.append_column("block", pa.array(blocks)).append_column("cells", cells)
+                for start in range(0, len(batch), _ROUTED_AT_ONCE):
+                    asked = batch.slice(start, _ROUTED_AT_ONCE)
+                    blocks, reaches = zip(*[layout.probe(query, candidates) for query in matrix(asked["embedding"])])
+                    yield asked.append_column("blocks", pa.array(blocks)).append_column("reach", pa.array(reaches))
 
-        schema = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, block long, cells array<int>"
+        schema = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, blocks array<long>, reach double"
         return queries.repartition(shuffle_partitions(queries), "vec_id").mapInArrow(route, schema)
 
     def _rerank(self, probes: DataFrame, k: int, queries_per_task: int) -> DataFrame:
-        """Each probe's best entries. A block that many queries visit is copied to as many tasks as they need."""
+        """Each visit's best entries. A block that many queries visit is copied to as many tasks as they need."""
+        quantiser = self.layout.quantiser
 
         def rerank(visits: pa.Table, block: pa.Table) -> pa.Table:
             if not len(visits) or not len(block):
                 return _candidate_table([])
-            block, found = block.sort_by("cell"), []
-            ids, cells, rows = block["vec_id"].to_numpy(), block["cell"].to_numpy(), matrix(block["embedding"])
-            asked = zip(visits["vec_id"].to_pylist(), matrix(visits["embedding"]), visits["cells"])
-            for query_id, query, wanted in asked:
-                starts, stops = (np.searchsorted(cells, wanted.values.to_numpy(), side) for side in ("left", "right"))
-                chosen = ranges(starts, stops - starts)
-                found.append(_best(query_id, query, ids[chosen], rows[chosen], k))
+            ids, rows, found = block["vec_id"].to_numpy(), matrix(block["embedding"]), []
+            first, second = np.divmod(block["cell"].to_numpy().astype(np.intp), len(quantiser.second))
+            asked = zip(visits["vec_id"].to_pylist(), matrix(visits["embedding"]), visits["reach"].to_pylist())
+            for query_id, query, reach in asked:
+                down, across = quantiser.distances(query)
+                chosen = np.flatnonzero(down[first] + across[second] <= reach)
+                found.append(_best(query_id, query, ids[chosen], rows.take(chosen, axis=0), k))
             return _candidate_table(found)
 
-        loads = count_by(probes, "block").selectExpr("block", f"ceil(count / {queries_per_task}) AS salts")
+        visits = probes.withColumn("block", F.explode("blocks")).drop("blocks")
+        loads = count_by(visits, "block").selectExpr("block", f"ceil(count / {queries_per_task}) AS salts")
         sides = [
-            attach(probes, loads, ["block"]).withColumn("salt", F.expr("pmod(xxhash64(vec_id), salts)")),
+            attach(visits, loads, ["block"]).withColumn("salt", F.expr("pmod(xxhash64(vec_id), salts)")),
             attach(self.entries, loads, ["block"]).withColumn("salt", F.expr("explode(sequence(0, salts - 1))")),
         ]
         tasks, keys = shuffle_partitions(probes), ["block", "salt"]
-        visits, blocks = (side.drop("salts").repartition(tasks, *keys).groupBy(*keys) for side in sides)
-        return visits.cogroup(blocks).applyInArrow(rerank, _CANDIDATES)
+        asking, asked = (side.drop("salts").repartition(tasks, *keys).groupBy(*keys) for side in sides)
+        return asking.cogroup(asked).applyInArrow(rerank, _CANDIDATES)

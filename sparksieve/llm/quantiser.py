@@ -8,6 +8,7 @@ import numpy as np
 
 _LLOYD_STEPS = 12
 _ROWS_AT_ONCE = 2048
+_ROUNDING = 1e-9
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -54,6 +55,12 @@ class Quantiser:
         first, second = np.array_split(query, 2)
         return -(self.first @ first), -(self.second @ second)
 
+    def reach(self, query: np.ndarray, last_cell: int) -> float:
+        """A summed distance that takes in all cells up to ``last_cell``, however another machine rounds it."""
+        down, across = self.distances(query)
+        row, column = divmod(last_cell, len(across))
+        return down[row] + across[column] + _ROUNDING * (np.abs(down).max() + np.abs(across).max())
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """The cells by rising summed distance, from a heap that holds one cell per first-half centroid at most."""
         distances = self.distances(query)

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from sparksieve.llm import queries
+from sparksieve.llm.arrays import offsets_of
 from sparksieve.llm.embedding_dedup import dedup_embeddings, passes_needed
-from sparksieve.llm.multi_index import MultiIndex
+from sparksieve.llm.multi_index import CellLayout, MultiIndex
 from sparksieve.llm.quantiser import Quantiser
 from tests.llm.support import with_clashing_columns
 from tests.support import plain
@@ -78,6 +79,20 @@ def test_the_heap_visits_every_cell_by_summed_distance():
     assert list(quantiser.traverse(query)) == np.argsort(-np.array(centres) @ query).tolist()
 
 
+@pytest.mark.parametrize("candidates", [1, 30, 10_000])
+def test_the_reach_of_a_query_stands_for_the_cells_that_it_visited(candidates):
+    rng = np.random.default_rng(3)
+    quantiser, query = Quantiser(rng.normal(size=(7, 3)), rng.normal(size=(5, 2))), rng.normal(size=5)
+    sizes = rng.integers(0, 6, quantiser.cell_count)
+    order = np.array([cell for cell in quantiser.traverse(query) if sizes[cell]])
+    visited = order[: np.searchsorted(sizes[order].cumsum(), candidates) + 1]
+
+    blocks, reach = CellLayout(quantiser, offsets_of(sizes), block_rows=4).probe(query, candidates)
+    in_reach = np.add.outer(*quantiser.distances(query)).ravel() <= reach
+    assert set(np.flatnonzero(in_reach & (sizes > 0))) == set(visited)
+    assert set(blocks) == set(np.flatnonzero(np.repeat(in_reach, sizes)) // 4)
+
+
 def test_recall_on_the_embeddings(spark, data_dir):
     tables = Tables(data_dir / "sf0.1")
     records = sorted(tables.records("embeddings"), key=lambda row: row["vec_id"])
