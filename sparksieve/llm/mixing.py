@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksieve.llm.corpus import WORD, unused_names, whole_text
@@ -68,28 +68,38 @@ def _weight(weights: Weights) -> Column:
     return F.coalesce(*matches, F.lit(0.0))
 
 
-def _sources(sizes: DataFrame, weights: Weights, share: float, max_epochs: int, block_words: int) -> DataFrame:
-    """Each source's target, and its stretch of the schedule's points. The windows see one row per source.
+def _by_name_total(sources: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the sources before each one, in code point order with null last."""
+    placed = sources.withColumn("is_unnamed", F.col("source").isNull())
+    summed = with_sorted_total(placed, [], ["is_unnamed", "source"], value, name)
+    return summed.withColumn(name, F.col(name) - value).drop("is_unnamed")
 
-    Sources reach their cap in order of size per weight. For each number of capped sources the others share
-    the rest at some level per weight, and the highest of those levels is the one at which nothing is left.
-    """
-    by_name, everything = Window.orderBy(F.asc_nulls_last("source")), Window.partitionBy()
+
+def _words_per_weight(sources: DataFrame, cap: Column, words: float) -> float:
+    """Share ``words`` by weight, and again what exceeds a source's ``cap``, until no further source reaches it."""
+    level, known_full = 0.0, -1
+    while True:
+        is_full = cap <= level * F.col("weight")
+        sums = F.count_if(is_full), F.sum(F.when(is_full, cap).otherwise(0)), F.sum(F.when(~is_full, F.col("weight")))
+        full, full_words, open_weight = sources.agg(*sums).first()
+        if full <= known_full or not open_weight:
+            return level
+        level, known_full = (words - full_words) / open_weight, full
+
+
+def _sources(sizes: DataFrame, weights: Weights, share: float, max_epochs: int, block_words: int) -> DataFrame:
+    """Each source's target, and its stretch of the schedule's points. There may be as many sources as web hosts."""
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("number", F.row_number().over(by_name) - 1).withColumn("weight", _weight(weights))
-
-    cap, weight = F.col("source_size") * max_epochs, F.col("weight")
-    by_fullness = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "number")
-    by_emptiness = Window.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("number"))
-    rest = F.sum("source_size").over(everything) * share - (F.sum(cap).over(by_fullness) - cap)
-    levels = sources.withColumn("level", F.try_divide(rest, F.sum(weight).over(by_emptiness)))
-    target = F.least(cap.cast("double"), F.coalesce(F.max("level").over(everything), F.lit(0.0)) * weight)
-    return (
-        levels.select(*sources.columns, target.alias("target"))
+    sources, words = save_measured(sources, F.sum("source_size"))
+    sources = save(_by_name_total(sources, F.lit(1), "number").withColumn("weight", _weight(weights)))
+    cap = F.col("source_size") * max_epochs
+    level = _words_per_weight(sources, cap, (words or 0) * share)
+    planned = (
+        sources.withColumn("target", F.least(cap.cast("double"), level * F.col("weight")))
         .withColumn("quota", F.round("target").cast("long"))
         .withColumn("blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
-        .withColumn("first_point", F.sum("blocks").over(by_name) - F.col("blocks"))
     )
+    return _by_name_total(planned, F.col("blocks"), "first_point")
 
 
 def golden_step(slots: int) -> int:

@@ -7,6 +7,7 @@ import pytest
 
 from sparksieve.llm import queries
 from sparksieve.llm.mixing import golden_step, mix_sources
+from sparksieve.session import temporary_settings
 from tests.llm.support import CLASHING, ODD_ROWS, runs_python, with_clashing_columns, words
 from tests.support.tables import assert_same_rows, frame, rows
 
@@ -54,6 +55,18 @@ def test_odd_rows_and_capped_sources(spark):
     assert_mixed(mix_sources(with_clashing_columns(docs_frame(spark, docs)), (5, 2, 1)).usage(), docs)
 
 
+def test_a_thousand_sources_of_very_different_sizes(spark):
+    docs = [(number, "w " * (3000 // (number + 1) - 3), f"host{number}") for number in range(1000)]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_mixed(mix_sources(docs_frame(spark, docs), (5, 2, 1)).usage(), docs)
+
+
+@pytest.mark.parametrize(("weights", "share", "taken"), [((0,), 1, (0, 0)), ((1,), 0, (0, 0)), ((1, 0), 9, (6, 0))])
+def test_mixes_that_cannot_be_filled(spark, weights, share, taken):
+    usage = mix_sources(docs_frame(spark, [(0, "a b", "x"), (1, "c", "y")]), weights, share).usage()
+    assert_same_rows(usage.select("doc_id", "taken"), enumerate(taken))
+
+
 def test_every_prefix_of_the_schedule_is_balanced_and_reruns_agree(spark):
     rng, weights = random.Random(0), {"a": 6, "b": 3, "c": 1}
     docs = docs_frame(spark, [(number, "w " * rng.randrange(90), "abcd"[number % 4]) for number in range(800)])
