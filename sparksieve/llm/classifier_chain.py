@@ -54,6 +54,11 @@ class Link:
     earlier_weights: np.ndarray
     bias: float
 
+    @classmethod
+    def from_lists(cls, features: list[int], weights: list[float], earlier_weights: list[float], bias: float) -> "Link":
+        """A link from its fields as they are stored."""
+        return cls(np.array(features, int), np.array(weights), np.array(earlier_weights), bias)
+
     def predict(self, examples: Examples, earlier: np.ndarray) -> np.ndarray:
         """The category's probability for each example, given one column of probabilities per earlier link."""
         margin = examples.restricted(self.features).times(self.weights) + earlier @ self.earlier_weights

@@ -12,17 +12,18 @@ each stripe then adds up its tables and reseats its part of the parent. Only two
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksieve.llm.arrays import run_offsets
+from sparksieve.llm.model_files import read_parameters, read_table, write_model
 from sparksieve.llm.parcels import from_parcels, to_parcels
 from sparksieve.llm.planes import pack, unpack
 from sparksieve.llm.seating import Restaurant
@@ -32,6 +33,7 @@ from sparksieve.storage.screening import MAX_BROADCAST_KEYS
 
 # Partial scores travel as integers of this many units per power of ten, so their sum is the same in any order.
 _SCORE_UNITS = 2**30
+_STORED_TABLES = ("vocabulary", "cells", "seatings")
 
 
 class Stripe(NamedTuple):
@@ -206,9 +208,9 @@ class _Predictor:
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """A fitted model, and the numbered ``corpus`` that it was fitted to. All its tables are saved."""
+    """A model in saved tables and, unless it was loaded, the numbered ``corpus`` that it was fitted to."""
 
-    corpus: DataFrame
+    corpus: DataFrame | None
     vocabulary: DataFrame
     cells: DataFrame
     seatings: DataFrame
@@ -255,6 +257,23 @@ class PitmanYorModel:
         kept, sweeps = reduce(DataFrame.union, seatings[burn_in:]), range(burn_in + 1, len(totals))
         return cls(corpus, vocabulary, cells, kept, sampler, sweeps, tokens_per_cell, block_bytes)
 
+    def save(self, path: str) -> None:
+        """Store the model, without its corpus, at a new path."""
+        sizes = {"tokens_per_cell": self.tokens_per_cell, "block_bytes": self.block_bytes}
+        parameters = {"sampler": asdict(self.sampler), "first_sample": self.samples.start, "sizes": sizes}
+        tables = {name: getattr(self, name) for name in _STORED_TABLES}
+        write_model(self.cells.sparkSession, path, parameters, **tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PitmanYorModel":
+        """Read a stored model, which gives the same scores to the documents that it is given."""
+        stored = read_parameters(spark, path)
+        restaurants = {level: Restaurant(**stored["sampler"][level]) for level in ("contexts", "parent")}
+        sampler = Sampler(**stored["sampler"] | restaurants)
+        samples = range(stored["first_sample"], len(sampler.totals))
+        tables = {name: read_table(spark, path, name) for name in _STORED_TABLES}
+        return cls(None, sampler=sampler, samples=samples, **tables, **stored["sizes"])
+
     @property
     def train_tokens(self) -> int:
         """How many tokens the model has learnt from."""
@@ -274,6 +293,8 @@ class PitmanYorModel:
                 docs.sparkSession,
                 lambda: number_words(split_words(docs, F.lit(True), self.block_bytes)[0], self.vocabulary),
             )
+        if corpus is None:
+            raise ValueError("a loaded model has no corpus, so it needs docs to score")
         blocks = corpus.drop("tokens").join(self._block_scores(corpus), "block")
         rows = blocks.select(F.inline(F.arrays_zip("documents", "n_known", "log_counts", "score")))
         n_tokens = F.col("documents.n_tokens")

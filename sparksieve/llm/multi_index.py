@@ -12,16 +12,17 @@ it carries the distance at which its traversal stopped, from which a block can t
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparksieve.llm.arrays import offsets_of, ranges
 from sparksieve.llm.corpus import bounded_sample
+from sparksieve.llm.model_files import read_parameters, read_table, write_model
 from sparksieve.llm.quantiser import Quantiser
 from sparksieve.llm.vectors import is_usable, matrix
 from sparksieve.operators.relational import attach, count_by, first_per_key
@@ -140,6 +141,19 @@ class MultiIndex:
 
         return cls(quantised.withColumn("block", block_of("cell", F.xxhash64("vec_id"))), dimensions, layout)
 
+    def save(self, path: str) -> None:
+        """Store the index at a new path."""
+        parameters = {"dimensions": self.dimensions, **asdict(self.layout)}
+        write_model(self.entries.sparkSession, path, parameters, entries=self.entries)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MultiIndex":
+        """Read a stored index, which finds the same neighbours."""
+        stored = read_parameters(spark, path)
+        quantiser = Quantiser(**{half: np.array(centroids) for half, centroids in stored["quantiser"].items()})
+        layout = CellLayout(quantiser, np.array(stored["offsets"]), stored["block_rows"])
+        return cls(read_table(spark, path, "entries"), stored["dimensions"], layout)
+
     def exact_neighbours(self, queries: pa.Table, k: int) -> DataFrame:
         """``search`` by brute force, for a few usable queries that are sent to every task."""
         asked = list(zip(queries["vec_id"].to_pylist(), matrix(queries["embedding"])))

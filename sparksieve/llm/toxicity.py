@@ -3,18 +3,19 @@
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparksieve.functions.columns import quoted
 from sparksieve.llm.arrays import text_portions
 from sparksieve.llm.classifier_chain import FEATURES, Examples, Link, fit_chain, predict_chain
 from sparksieve.llm.corpus import bounded_sample, ids_and_texts, unused_names, whole_text
+from sparksieve.llm.model_files import read_parameters, write_model
 from sparksieve.operators.relational import where_present
 from sparksieve.storage.scratch import save, save_counted, scratch_scope
 
@@ -55,6 +56,16 @@ class ToxicityModel:
     categories: Sequence[str]
     links: Sequence[Link]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model at a new path."""
+        write_model(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a stored model, which gives the same scores."""
+        stored = read_parameters(spark, path)
+        return cls(stored["categories"], [Link.from_lists(**link) for link in stored["links"]])
+
     def _probabilities(self) -> Column:
         @F.arrow_udf("array<double>")
         def predict(texts: pa.Array) -> pa.Array:

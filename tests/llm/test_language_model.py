@@ -14,7 +14,7 @@ from sparksieve.llm.language_model import PitmanYorModel
 from sparksieve.llm.parcels import from_parcels, to_parcels
 from sparksieve.llm.seating import Restaurant
 from tests.llm.support import ODD_ROWS, sample_texts, texts_frame, with_clashing_columns, words
-from tests.support.tables import rows
+from tests.support.tables import assert_same_rows, rows
 
 COUNTS = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]
 
@@ -146,3 +146,13 @@ def test_the_model_beats_its_baseline_on_held_out_documents(spark, sample_tables
     assert_counted(scores, sample_texts(sample_tables), lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2)
     model, baseline = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert model > baseline
+
+
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path):
+    docs, path = texts_frame(spark, list(enumerate(markov_texts(30)))), str(tmp_path / "model [1]")
+    model = PitmanYorModel.fit(docs, burn_in=1, samples=2, tokens_per_cell=150)
+    model.save(path)
+    loaded = PitmanYorModel.load(spark, path)
+    assert_same_rows(loaded.score(docs).drop("held_out"), rows(model.score().drop("held_out")))
+    with pytest.raises(ValueError, match="needs docs"):
+        loaded.score()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparksieve.llm.classifier_chain import Examples, fit_chain, fit_link, out_of_fold, predict_chain
 from sparksieve.llm.corpus import load_table
-from sparksieve.llm.toxicity import fit_toxicity
+from sparksieve.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.support import ODD_ROWS, texts_frame, with_clashing_columns
 from tests.support.tables import assert_same_rows, frame, rows
 
@@ -60,3 +60,11 @@ def test_odd_rows_and_labels(spark):
     assert scored.where("is_toxic AND trim(coalesce(text, '')) = ''").isEmpty()
     assert_same_rows(model.drop_toxic(docs), [row[:-4] for row in rows(scored.where("NOT is_toxic"))])
     assert fit_toxicity(docs, labels.limit(0)).drop_toxic(docs).count() == docs.count()
+
+
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path):
+    # No text has a listed insult, so the first link has no features and an infinite bias.
+    docs = texts_frame(spark, [(n, f"note {n} is {('fine', 'a grubnik')[n % 2]}") for n in range(40)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))
+    model.save(spark, str(tmp_path / "model"))
+    assert_same_rows(ToxicityModel.load(spark, str(tmp_path / "model")).score(docs), rows(model.score(docs)))
