@@ -2,10 +2,12 @@
 
 A pass gives each vector the concatenated signs of random projections, sorts the vectors by them, and
 compares each with a bounded window of its successors. The verified pairs of all passes are united into
-components. A crowd of near copies can be larger than any window, so the links inside each component are
-counted exactly afterwards, without ever being listed.
+components, and passes go on for as long as they still find what the earlier ones missed. A crowd of near copies
+can be larger than any window, so the links inside each component are counted exactly afterwards, without ever
+being listed.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import reduce
@@ -21,7 +23,7 @@ from sparksieve.llm.arrays import spanning_links
 from sparksieve.llm.vectors import directions, is_usable
 from sparksieve.operators.ordering import with_sorted_total
 from sparksieve.operators.relational import attach, count_by, with_group_facts
-from sparksieve.storage.scratch import save, save_outcome
+from sparksieve.storage.scratch import save, save_counted, save_outcome
 
 _SIGNATURE_BITS = 63
 # Each pass shuffles the vectors once, so this many passes at a time bound the disk that is in use.
@@ -80,6 +82,37 @@ def _window_links(points: DataFrame, passes: range, threshold: float, window: in
     return placed.groupBy(*keys, "block").applyInArrow(compare, "src long, dst long")
 
 
+def _links_between(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct pairs of components that ``links`` join. A point without a label is a component of its own."""
+    for end in ("src", "dst"):
+        labelled = links.join(labels.toDF(end, "component"), end, "left")
+        links = labelled.withColumn(end, F.coalesce("component", end)).drop("component")
+    return links.where("src != dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst").distinct()
+
+
+def _components(points: DataFrame, threshold: float, window: int, miss_rate: float, seed: int) -> DataFrame:
+    """The ``id`` and ``component`` of each point that the passes link.
+
+    Vectors in a narrow cone need more than ``passes_needed``. So the last few passes test the ones before
+    them, and more follow until they join no more groups than ``miss_rate`` allows for the linked points.
+    """
+    (largest,) = count_by(points, "label", "dimensions").agg(F.max("count")).first()
+    planned = passes_needed(largest or 0, threshold, window, miss_rate)
+    if planned == 1:
+        return connected_components(_window_links(points, range(1), threshold, window, seed))
+    jobs = (range(first, first + _PASSES_PER_JOB) for first in itertools.count(0, _PASSES_PER_JOB))
+    found = (save(_window_links(points, job, threshold, window, seed)) for job in jobs)
+    first_jobs = itertools.islice(found, max(1, (planned - 1) // _PASSES_PER_JOB))
+    labels = connected_components(reduce(DataFrame.union, first_jobs))
+    while True:
+        missed, count = save_counted(_links_between(next(found), labels))
+        if not count:
+            return labels
+        labels = connected_components(missed.union(labels))
+        if count <= miss_rate * labels.count():
+            return labels
+
+
 def _dot(one: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
@@ -150,7 +183,7 @@ def dedup_embeddings(
     """Link the rows of equal ``label`` whose ``embedding`` values have a cosine, in doubles, of at least ``threshold``.
 
     Per row: ``vec_id``, ``n_links`` to other rows, the least id that it reaches as ``component_id``, and
-    ``kept`` if that is its own. The number of passes follows from the largest label and ``miss_rate``.
+    ``kept`` if that is its own. Passes are made until about ``miss_rate`` of the pairs are still missed.
 
     A row with a null label, or with a vector that is null, zero or not finite, links with nothing, and nor
     do vectors of different lengths. Repeated rows link with each other and all keep their rows. A row
@@ -166,12 +199,7 @@ def dedup_embeddings(
         copies = rows.where(can_link).groupBy("label", "embedding")
         copies = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         points = save(copies.withColumns({"point": F.monotonically_increasing_id(), "dimensions": F.size("embedding")}))
-        (largest,) = count_by(points, "label", "dimensions").agg(F.max("count")).first()
-        passes = range(passes_needed(largest or 0, threshold, window, miss_rate))
-        jobs = [passes[first : first + _PASSES_PER_JOB] for first in passes[::_PASSES_PER_JOB]]
-        found = [save(_window_links(points, job, threshold, window, seed)) for job in jobs]
-
-        labels = connected_components(reduce(DataFrame.union, found)).toDF("point", "component")
+        labels = _components(points, threshold, window, miss_rate, seed).toDF("point", "component")
         members = save(points.join(labels, "point").drop("label", "dimensions"))
         least = with_group_facts(members.select("point", "component", "least_id"), ["component"], id=F.min("least_id"))
         facts = least.select("point", "id").join(_neighbourhood_sizes(members, threshold, tile_rows), "point")

@@ -59,6 +59,16 @@ def test_pairs_chains_copies_and_crowds_beyond_the_window(spark):
     assert_same_rows(dedup_embeddings(table, window=64, tile_rows=50), plain_groups(vectors, labels))
 
 
+def test_passes_go_on_while_they_find_pairs_in_a_narrow_cone(spark):
+    rng = np.random.default_rng(4)
+    singles = 1 + rng.normal(0, 0.26, (1500, 64))
+    vectors = np.concatenate([singles, singles[:500] + rng.normal(0, 0.17, (500, 64))])
+    table = vector_frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    expected = {row for row in plain_groups(vectors, np.zeros(len(vectors))) if row[1]}
+    found = {row for row in rows(dedup_embeddings(table, window=64, miss_rate=0.02)) if row[1]}
+    assert found <= expected and len(found) >= 0.93 * len(expected) > 900
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [(number, vector, 1) for number, vector in enumerate(UNUSABLE * 2)]
     alone += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1)]
@@ -119,3 +129,11 @@ def test_odd_vectors_take_no_part_in_a_search(spark):
     vectors = [(number, vector, None) for number, vector in enumerate([*usable, *UNUSABLE, [1.0, 2.0, 3.0]])]
     table = vector_frame(spark, [*vectors, vectors[0], (None, [1.0, 1.0], None)])
     assert_same_rows(MultiIndex.build(table).search(table, 20), plain_neighbours(np.array(usable), range(4), 20))
+
+
+def test_a_stored_index_finds_the_same_neighbours(spark, tmp_path):
+    vectors = np.random.default_rng(5).normal(size=(300, 5))
+    table = vector_frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    index = MultiIndex.build(table, block_rows=100)
+    index.save(str(tmp_path / "index"))
+    assert_same_rows(MultiIndex.load(spark, str(tmp_path / "index")).search(table, 3), rows(index.search(table, 3)))
