@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksieve.operators.payloads import with_digest
+from sparksieve.operators.payloads import unseen, with_digest
+from sparksieve.operators.sketches import BloomFilter
 from sparksieve.schemas import SEEN_DIGEST
+from sparksieve.storage.scratch import save
 from sparksieve.storage.store import Commit, Store, Table
 
 LEDGER = Table.insert_only("ledger", SEEN_DIGEST, "digest").bucketed()
@@ -26,3 +28,13 @@ def merge_into_ledger(store: Store, messages: DataFrame, commit_name: str | None
     with store.commit(commit_name) as commit:
         record_digests(commit, store.unknown(LEDGER, with_digest(messages).select("digest").distinct()))
     return store.read_commit(LEDGER, commit.name)
+
+
+def unseen_by_summary(store: Store, summary: BloomFilter, messages: DataFrame) -> DataFrame:
+    """Exactly the messages whose payload the ledger lacks, looking up only those that ``summary`` can't rule out.
+
+    The summary must have been built from the ledger as it is now.
+    """
+    digested = with_digest(messages)
+    suspects = save(summary.possible_values(digested, "digest"))
+    return unseen(digested, save(store.read(LEDGER, matching=suspects).select("digest"))).select(*messages.columns)

@@ -8,13 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparksieve.operators.relational import where_present
-from sparksieve.storage.scratch import save, write_parquet
+from sparksieve.schemas import LONG, record
+from sparksieve.storage.buckets import bucket_count, read_buckets, write_buckets
+from sparksieve.storage.paths import NewFolder, qualified
+from sparksieve.storage.scratch import save
+from sparksieve.storage.sizing import shuffle_partitions
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _LOG_REGISTERS = 14
 _MERGE_GROUPS = 256
 _WORDS_PER_BLOCK = 4
 _VALUES_PER_BLOCK = 16
+_MIN_BLOCKS_PER_BUCKET = 65_536
+_STORED_BLOCK = record(block=LONG, **{f"word_{word}": LONG for word in range(_WORDS_PER_BLOCK)}, block_count=LONG)
 
 
 def distinct_sketches(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -91,17 +97,30 @@ class BloomFilter:
         return cls(hashes.groupBy(_block("hash", block_count)).agg(*words), block_count)
 
     def save(self, path: str) -> "BloomFilter":
-        """Store the filter at a new path, and return it as read from there."""
-        stored = write_parquet(self.blocks.withColumn("block_count", F.lit(self.block_count)), path)
-        return BloomFilter(stored.drop("block_count"), self.block_count)
+        """Store the filter at a new path, and return it as read from there: in buckets, which no probe shuffles."""
+        spark, stored = self.blocks.sparkSession, self.blocks.selectExpr("*", f"{self.block_count}L AS block_count")
+        buckets = min(shuffle_partitions(stored), self.block_count // _MIN_BLOCKS_PER_BUCKET + 1)
+        write_buckets(stored, NewFolder(spark, path).uri, ["block"], buckets)
+        return BloomFilter.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BloomFilter":
         """Read a stored filter."""
-        stored = spark.read.parquet(path)
+        parent, _, folder = qualified(spark, path).rpartition("/")
+        if bucket_count(spark, path) is None:
+            raise FileNotFoundError(f"no complete filter is stored at {path}")
+        stored = read_buckets(spark, parent, [folder], _STORED_BLOCK, ["block"])
         any_block = stored.select("block_count").first()
         return cls(stored.drop("block_count"), any_block[0] if any_block else 1)
 
+    def _hits(self, hashed: DataFrame) -> DataFrame:
+        all_set = " AND ".join(f"({_word_mask('_hash', word)} & ~word_{word}) = 0" for word in range(_WORDS_PER_BLOCK))
+        return hashed.select("*", _block("_hash", self.block_count)).join(self.blocks, "block").where(all_set)
+
+    def possible_values(self, df: DataFrame, column: str) -> DataFrame:
+        """The distinct values of a column that may be in the set."""
+        return self._hits(df.select(column).distinct().withColumn("_hash", F.xxhash64(column))).select(column)
+
     def probe(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Add a column that is false only for values that are certainly not in the set.
 
@@ -109,7 +128,5 @@ class BloomFilter:
         sees whether they are few enough to spare ``df`` a shuffle.
         """
         hashed = df.withColumn("_hash", F.xxhash64(column))
-        probes = hashed.select("_hash").distinct().select("*", _block("_hash", self.block_count))
-        all_set = " AND ".join(f"({_word_mask('_hash', word)} & ~word_{word}) = 0" for word in range(_WORDS_PER_BLOCK))
-        hits = save(probes.join(self.blocks, "block").where(all_set).selectExpr("_hash", "true AS _hit"))
+        hits = save(self._hits(hashed.select("_hash").distinct()).selectExpr("_hash", "true AS _hit"))
         return hashed.join(hits, "_hash", "left").select(*df.columns, F.col("_hit").isNotNull().alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sparksieve.functions.text import lower_hex
-from sparksieve.jobs.ledger import LEDGER, merge_into_ledger, start_ledger
+from sparksieve.jobs.ledger import LEDGER, merge_into_ledger, start_ledger, unseen_by_summary
 from sparksieve.jobs.summaries import PAYLOADS_PER_DAY, summarise_payloads
 from sparksieve.operators import payloads
 from sparksieve.operators.sketches import BloomFilter, distinct_estimate, running_distinct_estimate
@@ -194,3 +194,11 @@ def approx_seen_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = BloomFilter.build(_ledger(spark, tables_dir), "digest").save(Workspace(spark).path("filter"))
     screened = summary.probe(payloads.with_digest(_messages(spark, tables_dir)), "digest", "maybe_seen")
     return screened.select("msg_seq", "maybe_seen")
+
+
+def screened_unseen_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the messages whose payload is not in a stored ledger, asking its Bloom filter before any lookup."""
+    workspace, ledger = Workspace(spark), _ledger(spark, tables_dir)
+    start_ledger(workspace.store, ledger)
+    summary = BloomFilter.build(ledger, "digest").save(workspace.path("filter"))
+    return _readable(unseen_by_summary(workspace.store, summary, _messages(spark, tables_dir)))

@@ -81,3 +81,5 @@ SELECT within_minutes, count(*) AS repeats,
 FROM delays ASOF JOIN limits ON delay <= within_minutes * 60000000
 GROUP BY within_minutes
 """
+
+SCREENED_UNSEEN_MESSAGES = UNSEEN_MESSAGES

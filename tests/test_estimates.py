@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from sparksieve.jobs.summaries import ACCOUNTS_PER_ADDRESS, summarise_logins
 from sparksieve.operators.sketches import BloomFilter, distinct_estimate, heavy_hitters
 from sparksieve.plans import accounts, messages, messages_sql, stops
+from sparksieve.session import temporary_settings
 from sparksieve.storage.store import Store
 from tests.support import plain
-from tests.support.tables import Tables, rows
+from tests.support.tables import Tables, executed_plan, rows
 
 
 @pytest.fixture(scope="module", params=["large", "odd"])
@@ -69,6 +70,20 @@ def test_a_stored_filter_is_small_and_works_without_its_values(spark, tmp_path):
     assert hits[True] == 100_000 and hits[False] < 300
 
 
+def test_probes_do_not_shuffle_a_stored_filter(spark, tmp_path):
+    summary = BloomFilter.build(spark.range(2_200_000), "id").save(str(tmp_path / "filter"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        possible = summary.possible_values(spark.range(3000).selectExpr("id % 1000 AS id"), "id")
+        plan = executed_plan(possible)
+        assert possible.count() == 1000
+    assert "SelectedBucketsCount: 3 out of 3" in plan and plan.count("Exchange hashpartitioning(block") == 1
+
+
+def test_a_missing_filter_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        BloomFilter.load(spark, str(tmp_path / "missing"))
+
+
 def test_heavy_addresses(spark, tables):
     exact = dict(rows(tables.sql("SELECT ip, count(*) FROM logins WHERE ip IS NOT NULL GROUP BY ip")))
     total, reported = sum(exact.values()), dict(rows(accounts.approx_heavy_ips(spark, tables.path)))
