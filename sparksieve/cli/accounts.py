@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sparksieve.cli.command import MODEL, OUTPUT, PATHS, SCHEDULE, STORE, Argument, command, deliver, schedule_of
 from sparksieve.jobs.account_report import report_from_exports
 from sparksieve.jobs.file_upserts import PERSONS, merge_person_exports, start_persons
-from sparksieve.models import multi_account
-from sparksieve.schemas import LOGIN, PERSON, REVIEW
+from sparksieve.models import multi_account, takeovers
+from sparksieve.schemas import LOGIN, LOGIN_REVIEW, PERSON, RECENT_LOGIN, REVIEW
 from sparksieve.sources.files import Folder
 from sparksieve.sources.tables import read_parquet, stream_parquet
 from sparksieve.storage.scratch import save
@@ -18,6 +18,12 @@ from sparksieve.streaming.sessions import track_shared_sessions
 
 _PERSONS = Argument("persons", "the Parquet table of persons")
 _LOGINS = Argument("logins", "the Parquet table of logins")
+_RECENT = Argument("recent", "the Parquet table of the logins since then")
+
+
+def _login_features(spark: SparkSession, args: Namespace) -> DataFrame:
+    recent, history = read_parquet(spark, args.recent, RECENT_LOGIN), read_parquet(spark, args.logins, LOGIN)
+    return takeovers.login_features(recent, history, read_parquet(spark, args.persons, PERSON))
 
 
 def _with_features(spark: SparkSession, args: Namespace, accounts: DataFrame) -> DataFrame:
@@ -74,3 +80,16 @@ def score_accounts(spark: SparkSession, args: Namespace) -> None:
     """Give each person the probability of having other accounts, by a trained model."""
     accounts = read_parquet(spark, args.persons, PERSON).selectExpr("id AS person_id").distinct()
     deliver(multi_account.score(multi_account.load(args.model), _with_features(spark, args, accounts)), args)
+
+
+@command(_PERSONS, _LOGINS, _RECENT, Argument("reviews", "the Parquet table of verdicts on recent logins"), MODEL)
+def train_takeovers(spark: SparkSession, args: Namespace) -> None:
+    """Learn from moderators' verdicts which recent logins are not their owner's."""
+    reviews = read_parquet(spark, args.reviews, LOGIN_REVIEW)
+    takeovers.train(save(_login_features(spark, args).join(reviews, "login_id")), args.model)
+
+
+@command(_PERSONS, _LOGINS, _RECENT, MODEL, OUTPUT)
+def score_takeovers(spark: SparkSession, args: Namespace) -> None:
+    """Score each recent login by how much it looks like a takeover, by a trained model."""
+    deliver(takeovers.score(takeovers.load(args.model), _login_features(spark, args)), args)

@@ -13,7 +13,7 @@ _HOURS = 24
 _PRIOR_LOGINS = 4
 
 
-def _hour_counts(logins: DataFrame) -> tuple[DataFrame, list[float]]:
+def hour_counts(logins: DataFrame) -> tuple[DataFrame, list[float]]:
     """Each account's logins per UTC hour, and each hour's share of everyone's."""
     counts = ", ".join(f"count_if(hour = {hour})" for hour in range(_HOURS))
     totals = ", ".join(f"coalesce(sum(hours[{hour}]), 0) + 1" for hour in range(_HOURS))
@@ -22,11 +22,14 @@ def _hour_counts(logins: DataFrame) -> tuple[DataFrame, list[float]]:
     return profiles, [count / sum(overall) for count in overall]
 
 
-def _hour_likelihood(overall: list[float]) -> Column:
-    """The chance of this hour given the account's other logins, each of which also counts a little next door."""
+def hour_likelihood(overall: list[float], own_logins: int = 1) -> Column:
+    """The chance of a login's hour by ``hour_counts``, in which each login also counts a little next door.
+
+    ``own_logins`` is how often the login itself is among those counts.
+    """
     before, same, after = (F.col("hours")[(F.col("hour") + _HOURS + shift) % _HOURS] for shift in (-1, 0, 1))
-    nearby = (same - 1) / 2 + (before + after) / 4
-    return (nearby + _PRIOR_LOGINS * F.lit(overall)[F.col("hour")]) / (F.col("logins") - 1 + _PRIOR_LOGINS)
+    nearby = (same - own_logins) / 2 + (before + after) / 4
+    return (nearby + _PRIOR_LOGINS * F.lit(overall)[F.col("hour")]) / (F.col("logins") - own_logins + _PRIOR_LOGINS)
 
 
 def score_logins(logins: DataFrame, persons: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def score_logins(logins: DataFrame, persons: DataFrame) -> DataFrame:
     an address grows with the history that lacks it, and the sign-up address counts as visited once.
     """
     logins = complete_logins(logins).withColumn("hour", utc_hour("login_time"))
-    profiles, overall = _hour_counts(logins)
+    profiles, overall = hour_counts(logins)
     profiles = profiles.join(persons.selectExpr("id AS person_id", "first_ip").distinct(), "person_id", "left")
     # Copies of a single login are one visit.
     visit_count = F.when(F.min("login_time") == F.max("login_time"), 1).otherwise(F.count("*"))
@@ -49,6 +52,6 @@ def score_logins(logins: DataFrame, persons: DataFrame) -> DataFrame:
         "ip",
         "login_time",
         (-F.log2(ip_likelihood)).alias("ip_surprise"),
-        (-F.log2(_hour_likelihood(overall))).alias("hour_surprise"),
+        (-F.log2(hour_likelihood(overall))).alias("hour_surprise"),
     )
     return scored.withColumn("score", F.col("ip_surprise") + F.col("hour_surprise"))

@@ -6,11 +6,11 @@ or belong to a deleted account. An address with more than 20 accounts counts as
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksieve.jobs.summaries import ACCOUNTS_PER_ADDRESS, summarise_logins
-from sparksieve.models import multi_account
+from sparksieve.models import multi_account, takeovers
 from sparksieve.models.address_clusters import cluster_addresses
 from sparksieve.models.login_habits import score_logins
 from sparksieve.operators import addresses, identity, timeline
@@ -24,8 +24,9 @@ from sparksieve.storage.scratch import save, save_measured
 from sparksieve.streaming import logins as login_streams
 from sparksieve.streaming.sessions import SESSIONS, track_shared_sessions
 
-# Verdicts from this time on are held out to test the classifier.
+# Verdicts on accounts, and on logins, from these times on are held out to test the classifiers.
 TEST_PERIOD_START = datetime(2025, 3, 24, tzinfo=timezone.utc)
+LOGIN_TEST_PERIOD_START = datetime(2025, 4, 5, tzinfo=timezone.utc)
 
 
 def _persons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,6 +37,10 @@ def _logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "logins")
 
 
+def _split_name(is_earlier: Column) -> Column:
+    return F.when(is_earlier, "train").when(~is_earlier, "test").otherwise("unreviewed").alias("split_name")
+
+
 def persons_with_street_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the rows of the persons whose optional street number is set."""
     return where_present(_persons(spark, tables_dir), "street_number")
@@ -160,7 +165,7 @@ def multi_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     accounts = persons.selectExpr("id AS person_id").distinct().join(reviews, "person_id", "full")
     accounts = accounts.select(
         "person_id",
-        F.when(is_earlier, "train").when(~is_earlier, "test").otherwise("unreviewed").alias("split_name"),
+        _split_name(is_earlier),
         F.when(is_earlier, F.col("multi_account")).alias("multi_account"),
     )
     accounts = multi_account.account_features(accounts, persons, _logins(spark, tables_dir))
@@ -181,6 +186,25 @@ def login_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_logins(_logins(spark, tables_dir), _persons(spark, tables_dir))
 
 
+def login_takeover_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn from earlier verdicts which recent logins are not their owner's, and score each of them once.
+
+    Verdicts from ``LOGIN_TEST_PERIOD_START`` on influence no score. Unless the others are of both kinds, there
+    is nothing to learn and all scores are 0.5.
+    """
+    recent, reviews = load_table(spark, tables_dir, "recent_logins"), load_table(spark, tables_dir, "login_reviews")
+    logins = takeovers.login_features(recent, _logins(spark, tables_dir), _persons(spark, tables_dir))
+    is_earlier = F.col("reviewed_at") < LOGIN_TEST_PERIOD_START
+    logins = logins.join(reviews, "login_id", "left").select(
+        "login_id", _split_name(is_earlier), "features", F.when(is_earlier, F.col("takeover")).alias("takeover")
+    )
+    logins, has_both_kinds = save_measured(logins, F.min("takeover") != F.max("takeover"))
+    if not has_both_kinds:
+        return logins.select("login_id", "split_name", F.lit(0.5).alias("score"))
+    model = takeovers.train(where_present(logins, "takeover"), Workspace(spark).path("model"))
+    return takeovers.score(model, logins.drop("takeover"))
+
+
 def stream_shared_ip_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raise an alert when a second account logs in from an address, keep it current, and show the alerts."""
     workspace, logins = Workspace(spark), stream_table(spark, tables_dir, "logins")

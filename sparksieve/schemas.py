@@ -48,6 +48,8 @@ PERSON = record(
 )
 LOGIN = record(person_id=LONG, ip=STRING, login_time=TIMESTAMP)
 REVIEW = record(person_id=LONG, multi_account=BooleanType(), reviewed_at=TIMESTAMP)
+RECENT_LOGIN = StructType([*record(login_id=LONG), *LOGIN])
+LOGIN_REVIEW = record(login_id=LONG, takeover=BooleanType(), reviewed_at=TIMESTAMP)
 LANDED_FILE = record(file_path=STRING, folder=STRING, landed_at=TIMESTAMP, file_text=STRING)
 COMPANY = record(company_id=LONG, company_name=STRING, sector=STRING, capital=DecimalType(38, 18))
 SUIT = record(src_id=LONG, dst_id=LONG, kind=STRING, filed_at=TIMESTAMP)
@@ -71,6 +73,8 @@ TABLES = {
     "persons": PERSON,
     "logins": LOGIN,
     "account_reviews": REVIEW,
+    "recent_logins": RECENT_LOGIN,
+    "login_reviews": LOGIN_REVIEW,
     "landing_files": LANDED_FILE,
     "companies": COMPANY,
     "suits": SUIT,

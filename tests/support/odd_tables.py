@@ -283,5 +283,7 @@ def write_odd_tables(folder, seed=1):
         "train_stops": stops[:45] + stops[:5],
         "stop_json": _stop_json(rng, stops[30:]),
         "stop_avro": _stop_avro(rng, stops[35:]),
+        "recent_logins": [(number, *login) for number, login in enumerate(_logins(rng))] * 2,
+        "login_reviews": [(number, rng.random() < 0.3, _time(rng) + timedelta(days=20)) for number in range(0, 400, 2)],
     }
     return write_tables(folder, content)

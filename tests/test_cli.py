@@ -162,6 +162,11 @@ def test_models_are_trained_by_one_command_and_applied_by_another(run, table_pat
     assert scores.keys() == {person["id"] for person in odd_tables.records("persons")}
     assert all(0 <= score <= 1 for score in scores.values())
 
+    run("train-takeovers --model ~/forest", *evidence, table_path("recent_logins"), table_path("login_reviews"))
+    run("score-takeovers --model ~/forest --output ~/takeovers", *evidence, table_path("recent_logins"))
+    scores = dict(rows(pq.read_table(tmp_path / "takeovers")))
+    assert scores.keys() == {login["login_id"] for login in odd_tables.records("recent_logins")}
+
     run("train-forecast --model ~/boardings", table_path("train_stops"))
     run("forecast --model ~/boardings --output ~/forecast", table_path("train_stops"))
     predicted = pq.read_table(tmp_path / "forecast")["predicted_on"].to_pylist()

@@ -114,3 +114,25 @@ def test_planted_takeovers_score_above_real_logins(spark, sample_tables):
     scored = score_logins(logins.union(planted), persons).selectExpr("ip = 'intruder'", "score")
     is_planted, scores = map(np.array, zip(*rows(scored)))
     assert area_under_curve(scores[is_planted], scores[~is_planted]) > 0.9
+
+
+def test_takeover_scores_separate_the_held_out_verdicts(spark, sample_tables):
+    verdicts = {login_id: verdict for login_id, verdict, _ in as_rows(sample_tables, "login_reviews")}
+    scores = {True: [], False: []}
+    for login_id, split_name, score in rows(accounts.login_takeover_scores(spark, sample_tables.path)):
+        if split_name == "test":
+            scores[verdicts[login_id]].append(score)
+    assert area_under_curve(scores[True], scores[False]) >= 0.8
+
+
+def test_takeover_scores_cover_each_login_once_and_ignore_later_verdicts(spark, odd_tables, tmp_path):
+    scored = sorted(rows(accounts.login_takeover_scores(spark, odd_tables.path)))
+    assert [row[0] for row in scored] == sorted({row[0] for row in as_rows(odd_tables, "recent_logins")})
+    assert {row[1] for row in scored} == {"train", "test", "unreviewed"} and all(0 <= row[2] <= 1 for row in scored)
+
+    content = {name: as_rows(odd_tables, name) for name in ("persons", "logins", "recent_logins")}
+    content["login_reviews"] = [
+        (login_id, verdict != (time >= accounts.LOGIN_TEST_PERIOD_START), time)
+        for login_id, verdict, time in as_rows(odd_tables, "login_reviews")
+    ]
+    assert_same_rows(accounts.login_takeover_scores(spark, str(write_tables(tmp_path, content))), scored)
