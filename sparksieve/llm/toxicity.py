@@ -16,7 +16,7 @@ from sparksieve.llm.arrays import text_portions
 from sparksieve.llm.classifier_chain import FEATURES, Examples, Link, fit_chain, predict_chain
 from sparksieve.llm.corpus import bounded_sample, ids_and_texts, unused_names, whole_text
 from sparksieve.llm.model_files import read_parameters, write_model
-from sparksieve.operators.relational import where_present
+from sparksieve.operators.relational import first_per_key, where_present
 from sparksieve.storage.scratch import save, save_counted, scratch_scope
 
 # Common English insults. They only sort documents that are labelled toxic into open and veiled ones.
@@ -115,6 +115,7 @@ def _training_rows(
             yield batch.drop_columns("text").append_column("entries", _entries(batch["text"]))
 
     rows = labelled.mapInArrow(featurise, f"doc_id long, text_hash long, labels array<double>, entries {_ENTRIES}")
+    rows = first_per_key(rows, ["doc_id"], "text_hash")
     rows = save(rows.withColumns({"lot": F.xxhash64("doc_id", "text_hash"), "cost": F.size("entries") + 1}))
     spent = rows.select("lot", F.sum("cost").over(Window.orderBy("lot")).alias("spent"))
     (last_lot,) = spent.where(F.col("spent") <= max_entries).agg(F.max("lot")).first()
@@ -137,7 +138,8 @@ def fit_toxicity(
     Copies of a text are in the same one of the ``folds``.
 
     A null label is unknown and a null text empty. Repeated labels of an id count by their greatest value,
-    and rows without an id teach nothing. Without any labelled document the model rejects nothing.
+    and its repeated rows as one example, the one whose text has the least hash. Rows without an id teach
+    nothing. Without any labelled document the model rejects nothing.
     """
     categories = categories or toxicity_categories()
     if folds < 2:

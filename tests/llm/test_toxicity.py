@@ -62,6 +62,14 @@ def test_odd_rows_and_labels(spark):
     assert fit_toxicity(docs, labels.limit(0)).drop_toxic(docs).count() == docs.count()
 
 
+def test_a_much_repeated_row_does_not_crowd_the_others_out_of_training(spark):
+    notes = [(n, f"note {n} is {('fine', 'a grubnik')[n % 2]}") for n in range(40)]
+    docs = texts_frame(spark, notes + notes[::2] * 200)
+    labels = frame(spark, [(n, n % 2) for n in range(40)], "doc_id long, toxic int")
+    rejected = fit_toxicity(docs, labels, max_entries=500).score(docs).where("is_toxic")
+    assert_same_rows(rejected.select("doc_id", "text"), notes[1::2])
+
+
 def test_a_stored_model_gives_the_same_scores(spark, tmp_path):
     # No text has a listed insult, so the first link has no features and an infinite bias.
     docs = texts_frame(spark, [(n, f"note {n} is {('fine', 'a grubnik')[n % 2]}") for n in range(40)])
