@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from sparksieve.functions.columns import using, with_computed
 from sparksieve.llm.corpus import unused_names
+from sparksieve.operators.ordering import with_sorted_total
+from sparksieve.operators.relational import attach, count_by
+from sparksieve.storage.scratch import save_counted
 
 TURNS = "array<struct<role: string, text: string>>"
 # What public chat data sets call the three canonical roles.
@@ -61,11 +64,16 @@ class FieldTurn:
 
 @dataclass(frozen=True)
 class MessageList:
-    """One turn for each element of the array at ``path``, with its ``role`` and ``text`` at these paths inside it."""
+    """One turn for each element of the array at ``path``, with its ``role`` and ``text`` at these paths inside it.
+
+    With ``part_text``, a text may also be a list of parts, each a string or an object with one at that path.
+    They are joined by line breaks, and parts without a text, such as images, add nothing.
+    """
 
     path: str
     role: str
     text: str
+    part_text: str | None = None
 
     def paths(self) -> dict[str, bool]:
         """The paths that are read, and whether a record must have them."""
@@ -74,14 +82,24 @@ class MessageList:
     def turns(self, record: Column) -> Column:
         """The array of turns."""
         messages = F.try_variant_get(record, f"$.{self.path}", "array<variant>")
-        return F.transform(messages, lambda message: _turn(_text_at(message, self.role), _text_at(message, self.text)))
+        return F.transform(messages, lambda message: _turn(_text_at(message, self.role), self._text_of(message)))
+
+    def _text_of(self, message: Column) -> Column:
+        def part_text(part: Column) -> Column:
+            is_string = F.schema_of_variant(part) == "STRING"
+            return F.when(is_string, part.cast("string")).otherwise(_text_at(part, self.part_text))
+
+        if not self.part_text:
+            return _text_at(message, self.text)
+        parts = F.try_variant_get(message, f"$.{self.text}", "array<variant>")
+        return F.coalesce(F.array_join(F.transform(parts, part_text), "\n"), _text_at(message, self.text))
 
 
 Layout = Sequence[FieldTurn | MessageList]
 
 _SYSTEM = FieldTurn("system", "system", optional=True)
 LAYOUTS: Mapping[str, Layout] = {
-    "messages": [_SYSTEM, MessageList("messages", "role", "content")],
+    "messages": [_SYSTEM, MessageList("messages", "role", "content", part_text="text")],
     "speakers": [_SYSTEM, MessageList("conversations", "from", "value")],
     "dialog": [MessageList("dialog.turns", "author.role", "text")],
     "prompt": [_SYSTEM, FieldTurn("user", "prompt"), FieldTurn("assistant", "completion")],
@@ -157,17 +175,34 @@ def canonical_turns(
     return rows.withColumns(added).drop(record, fingerprint, layout, turns)
 
 
-def records_from_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def _recut_crowded(placed: DataFrame, turns_per_part: int, max_part_rows: int) -> DataFrame:
+    """Give the rows of conversations with an overfull part new parts, by their rank instead of their turn number."""
+    overfull = count_by(placed, "conv_id", "part").where(F.col("count") > max_part_rows)
+    crowded, count = save_counted(overfull.select("conv_id").distinct())
+    if not count:
+        return placed
+    # The input partition breaks ties, so that even copies of one row are ranked by many tasks.
+    crowd = attach(placed.withColumn("tie", F.spark_partition_id()), crowded, ["conv_id"], "left_semi")
+    ranked = with_sorted_total(crowd, ["conv_id"], ["part", "turn", "role", "content", "tie"], F.lit(1), "rank")
+    recut = ranked.withColumn("part", F.expr(f"(rank - 1) div {turns_per_part}")).select(*placed.columns)
+    return attach(placed, crowded, ["conv_id"], "left_anti").union(recut)
+
+
+def records_from_rows(rows: DataFrame, turns_per_part: int = 256, max_part_rows: int = 4096) -> DataFrame:
     """Gather a table with one row per turn into a ``record`` of the layout ``messages`` per ``conv_id`` and ``part``.
 
     A part covers ``turns_per_part`` consecutive values of ``turn``, from 0, so an endless conversation is
     shared among tasks. Its formatted parts, in order, are the formatted conversation. Rows without a turn
     number come last, in a part of their own. Rows with equal numbers all stay, ordered by ``role`` and
-    ``text``, in which null is empty. A null ``conv_id`` is a conversation too, and other columns are ignored.
+    ``text``, in which null is empty. Where such rows would give a part more than ``max_part_rows``, the whole
+    conversation is cut after every ``turns_per_part`` rows instead, in the same order.
+
+    A null ``conv_id`` is a conversation too, no rows give none, and other columns are ignored.
     """
     turn = F.col("turn").cast("long")
     part = F.coalesce(F.floor(turn.cast("decimal(19)") / turns_per_part).cast("long"), F.lit(2**63 - 1))
-    message = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
-    ordered = F.sort_array(F.collect_list(F.struct(turn, message.alias("message"))))
-    parts = rows.select("conv_id", "turn", "role", "text").groupBy("conv_id", part.alias("part"))
+    message = [F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content")]
+    placed = rows.select("conv_id", part.alias("part"), turn.alias("turn"), *message)
+    ordered = F.sort_array(F.collect_list(F.struct("turn", F.struct("role", "content").alias("message"))))
+    parts = _recut_crowded(placed, turns_per_part, max_part_rows).groupBy("conv_id", "part")
     return parts.agg(F.struct(ordered["message"].alias("messages")).alias("record"))

@@ -13,6 +13,7 @@ from tests.llm.support import ODD_TEXTS, runs_python, with_clashing_columns
 from tests.support.tables import frame, rows
 
 EXCHANGE = [("user", "q"), ("assistant", "a")]
+PARTS = [{"type": "text", "text": "q"}, {"type": "image", "url": "x.png"}, "more"]
 RECORDS = [
     ({"messages": [{"role": "user", "content": "q"}, {"content": "a", "role": "assistant"}]}, "messages", EXCHANGE),
     ({"id": 7, "messages": [{"role": "user", "content": None, "at": {}}, {}]}, "messages", [("user", ""), ("", "")]),
@@ -27,6 +28,11 @@ RECORDS = [
     ({"messages": {"role": "user", "content": "q"}}, None, None),
     ({"prompt": "q"}, None, None),
     ([1], None, None),
+    (
+        {"messages": [{"role": "user", "content": PARTS}, {"role": "assistant", "content": '["a"]'}]},
+        "messages",
+        [("user", "q\nmore"), ("assistant", '["a"]')],
+    ),
 ]
 
 
@@ -84,6 +90,20 @@ def test_rows_are_gathered_in_bounded_parts(spark):
     assert [texts for (texts,) in found] == [["a", "b"], ["-1"], ["0", "0", "1"], ["2"], ["4"], [""]]
 
 
+def test_parts_stay_bounded_when_very_many_rows_share_a_turn_number(spark):
+    crowd = [(turn, f"{number % 7}") for turn in (3, None, -1) for number in range(40)]
+    table = [(conv_id, turn, "user", text) for conv_id in (1, None) for turn, text in crowd]
+    table += [(2, 0, "user", "a"), (2, 17, "user", "b")]
+    given = with_clashing_columns(frame(spark, table, TABLES["conversations"]))
+    records = records_from_rows(given, turns_per_part=8, max_part_rows=16)
+    found = rows(records.orderBy("part").select("conv_id", "part", "record.messages.content"))
+    assert max(len(texts) for *_, texts in found) == 8 and not runs_python(records)
+    assert [row[1:] for row in found if row[0] == 2] == [(0, ["a"]), (2, ["b"])]
+    in_order = [text for _, text in sorted(crowd, key=lambda row: (row[0] is None, *row))]
+    for conv_id in (1, None):
+        assert [text for owner, _, texts in found if owner == conv_id for text in texts] == in_order
+
+
 def test_formatting_runs_no_python(spark, sample_tables):
     assert not runs_python(format_chats(records_from_rows(load_table(spark, sample_tables.path, "conversations"))))
 
