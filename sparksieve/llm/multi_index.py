@@ -6,7 +6,8 @@ How many are enough is measured, by brute force for a sample of the queries.
 
 Entries are stored in blocks of equal size, so a crowded cell spans several. A query travels only to the
 blocks that hold its cells, and only each block's best candidates travel on. Instead of a list of those cells
-it carries the distance at which its traversal stopped, from which a block can tell them.
+it carries the distance at which its traversal stopped, from which a block can tell them. Of equal vectors,
+a search visits only those that can win their tie, so its work does not grow with a group of copies.
 """
 
 import logging
@@ -26,6 +27,7 @@ from sparksieve.llm.model_files import read_parameters, read_table, write_model
 from sparksieve.llm.quantiser import Quantiser
 from sparksieve.llm.vectors import is_usable, matrix
 from sparksieve.operators.relational import attach, count_by, first_per_key
+from sparksieve.session import temporary_settings
 from sparksieve.storage.scratch import save, save_counted, save_outcome
 from sparksieve.storage.sizing import shuffle_partitions
 
@@ -129,7 +131,11 @@ class MultiIndex:
         def cell_of(embeddings: pa.Array) -> pa.Array:
             return pa.array(quantiser.cells(matrix(embeddings)))
 
-        quantised = save(rows.withColumn("cell", cell_of("embedding")))
+        return cls._laid_out(save(rows.withColumn("cell", cell_of("embedding"))), dimensions, quantiser, block_rows)
+
+    @classmethod
+    def _laid_out(cls, quantised: DataFrame, dimensions: int, quantiser: Quantiser, block_rows: int) -> "MultiIndex":
+        """Count the saved rows of each ``cell``, and deal them into blocks."""
         counts = count_by(quantised, "cell").toArrow()
         sizes = np.zeros(quantiser.cell_count, np.int64)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
@@ -195,12 +201,25 @@ class MultiIndex:
         def find() -> DataFrame:
             asked, count = save_counted(_one_per_id(queries, self.dimensions))
             sample = bounded_sample(asked, "vec_id", count, calibration_queries).toArrow()
-            candidates = self.candidates_for_recall(sample, k, recall)
+            index = self._contenders(k)
+            candidates = index.candidates_for_recall(sample, k, recall)
             _log.info("a recall of %s takes %d of %d entries", recall, candidates, self.layout.offsets[-1])
-            return _ranked(self._rerank(save(self._probes(asked, candidates)), k, queries_per_task), k)
+            return _ranked(index._rerank(save(index._probes(asked, candidates)), k, queries_per_task), k)
 
         return save_outcome(queries.sparkSession, find)
 
+    def _contenders(self, k: int) -> "MultiIndex":
+        """The entries that can be among any query's ``k`` nearest, which loses no neighbour.
+
+        Equal vectors tie, and ties go to the least ids. So it takes ``k`` of them, and one for the query itself.
+        """
+        copy = F.row_number().over(Window.partitionBy("cell", "embedding").orderBy("vec_id"))
+        first_copies = self.entries.drop("block").withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+        # Up to this threshold, Spark applies the limit before the shuffle too.
+        early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(k + 1)}
+        with temporary_settings(self.entries.sparkSession, early_limit):
+            return self._laid_out(save(first_copies), self.dimensions, self.layout.quantiser, self.layout.block_rows)
+
     def _probes(self, queries: DataFrame, candidates: int) -> DataFrame:
         """Each query with its ``blocks`` and its ``reach``."""
         layout = self.layout

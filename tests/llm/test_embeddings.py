@@ -124,6 +124,22 @@ def test_recall_beyond_the_samples_with_uneven_norms_and_a_crowded_cell(spark):
     assert [row[2] for row in sorted(found)[:10]] == list(range(3, 33, 3))
 
 
+def test_the_copies_of_a_vector_are_not_compared_with_each_other(spark, monkeypatch):
+    vectors = np.random.default_rng(6).integers(-9, 10, (900, 6)).astype(float)
+    vectors[::3] = 20
+    table = vector_frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    index, rerank, compared = MultiIndex.build(table, block_rows=100), MultiIndex._rerank, []
+
+    def rerank_and_count(self, *arguments):
+        compared.append(self.entries.where("vec_id % 3 = 0").count())
+        return rerank(self, *arguments)
+
+    monkeypatch.setattr(MultiIndex, "_rerank", rerank_and_count)
+    found = index.search(table.where("vec_id % 4 = 0"), 5, recall=1)
+    assert_same_rows(found, plain_neighbours(vectors, range(0, 900, 4), 5))
+    assert index.entries.count() == 900 and compared == [6]
+
+
 def test_odd_vectors_take_no_part_in_a_search(spark):
     usable = [[1.0, 0.0], [1.0, 0.0], [-3.0, 1.0], [0.5, 2.0]]
     vectors = [(number, vector, None) for number, vector in enumerate([*usable, *UNUSABLE, [1.0, 2.0, 3.0]])]
