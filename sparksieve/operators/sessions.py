@@ -67,12 +67,16 @@ def drop_superseded(versions: DataFrame) -> DataFrame:
     return _with_earlier_end(versions).where("earlier_end IS NULL OR earlier_end < session_start").drop("earlier_end")
 
 
-def session_members(sessions: DataFrame, logins: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The distinct ``person_id`` of the ``logins`` that fall in each of ``sessions``."""
+def in_sessions(sessions: DataFrame, rows: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The ``rows`` whose ``ip`` and ``login_time`` fall in one of ``sessions``, with its ``session_start``."""
     slots = F.sequence(slot_number("session_start", gap), slot_number("session_end", gap))
     return (
-        logins.withColumn("slot", slot_number("login_time", gap))
+        rows.withColumn("slot", slot_number("login_time", gap))
         .join(sessions.select(*SESSION_KEY, F.explode(slots).alias("slot")), ["ip", "slot"])
-        .select(*SESSION_KEY, "person_id")
-        .distinct()
+        .drop("slot")
     )
+
+
+def session_members(sessions: DataFrame, logins: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The distinct ``person_id`` of the ``logins`` that fall in each of ``sessions``."""
+    return in_sessions(sessions, logins, gap).select(*SESSION_KEY, "person_id").distinct()

@@ -1,7 +1,8 @@
 """Tables about addresses that are kept up to date from a stream of logins.
 
 Logins may come in any order and none is dropped for being late, so there is no watermark. A batch
-writes only the rows of the addresses or accounts that it touches.
+writes only the rows of the addresses or accounts that it touches, and looks each table up by the key that
+it is bucketed by, so what is stored is not shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparksieve.operators import timeline
-from sparksieve.operators.relational import where_present
+from sparksieve.operators.relational import first_per_key, where_present
 from sparksieve.schemas import LOGIN, LONG, STRING, TIMESTAMP, record
 from sparksieve.storage.scratch import save
 from sparksieve.storage.store import Commit, Store, Table
@@ -22,12 +23,23 @@ def _add_up_visits(visits: DataFrame) -> DataFrame:
     )
 
 
+def _earliest_uses(uses: DataFrame) -> DataFrame:
+    return first_per_key(uses, ["ip"], "login_time", "person_id")
+
+
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    """A revision counts more accounts, or has earlier ones in the first two places."""
+    return first_per_key(alerts, ["ip"], F.desc("account_count"), "used_since", "first_id", "shared_since", "second_id")
+
+
 FIRST_USES = Table("first_uses", LOGIN, ("ip", "person_id"), timeline.first_uses).bucketed()
+EARLIEST_USES = Table("earliest_uses", LOGIN, ("ip",), _earliest_uses).bucketed()
 ALERTS = Table(
     "alerts",
     record(ip=STRING, first_id=LONG, second_id=LONG, used_since=TIMESTAMP, shared_since=TIMESTAMP, account_count=LONG),
     ("ip",),
-)
+    _latest_alerts,
+).bucketed()
 OTHER_ADDRESSES = Table(
     "other_addresses",
     record(person_id=LONG, ip=STRING, user_name=STRING, login_count=LONG, first_seen=TIMESTAMP),
@@ -44,7 +56,7 @@ def _revised_alerts(store: Store, uses: DataFrame) -> DataFrame:
     """
     addresses = uses.select("ip").distinct()
     alerts = save(store.read(ALERTS, matching=addresses))
-    sole_uses = save(store.read(FIRST_USES, matching=addresses.join(alerts, "ip", "left_anti")))
+    sole_uses = save(store.read(EARLIEST_USES, matching=addresses.join(alerts, "ip", "left_anti")))
 
     leaders = alerts.selectExpr(
         "ip", "stack(2, first_id, used_since, second_id, shared_since) AS (person_id, login_time)"
@@ -60,11 +72,12 @@ def alert_on_shared_addresses(logins: DataFrame, store: Store, schedule: Schedul
 
     def update(batch: DataFrame, commit: Commit) -> None:
         uses = commit.upsert(FIRST_USES, batch)
+        commit.upsert(EARLIEST_USES, uses)
         if store.has_table(FIRST_USES):
             alerts = _revised_alerts(store, uses)
         else:
             alerts = timeline.sharing_alerts(uses, uses.selectExpr("ip", "1L AS account_count"))
-        commit.upsert(ALERTS, alerts)
+        commit.upsert(ALERTS, alerts, is_merged=True)
 
     return maintain(timeline.complete_logins(logins), store, schedule, update)
 

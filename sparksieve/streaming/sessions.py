@@ -2,10 +2,13 @@
 
 No login is dropped for being late, so a session is never final and there is no watermark. Instead of
 the logins, the job remembers one row per session and one per account of a shared session. A batch
-works on the sessions that its own logins fall in, and writes only those.
+works on the sessions that its own logins fall in, and writes only those. It looks up only its own accounts
+among their members, so the endless session of a gateway costs no more as it grows. Members are counted
+anew only where a late login joins shared sessions, which may have accounts in common.
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +17,17 @@ from pyspark.sql.types import StructType
 
 from sparksieve.functions.times import micros
 from sparksieve.operators.relational import count_by
-from sparksieve.operators.sessions import SESSION_GAP, SESSION_KEY, drop_superseded, extend_sessions, session_members
+from sparksieve.operators.sessions import (
+    SESSION_GAP,
+    SESSION_KEY,
+    drop_superseded,
+    extend_sessions,
+    in_sessions,
+    session_members,
+)
 from sparksieve.operators.timeline import complete_logins
 from sparksieve.schemas import LOGIN, LONG, STRING, TIMESTAMP, record
-from sparksieve.storage.scratch import save
+from sparksieve.storage.scratch import save, save_measured
 from sparksieve.storage.store import Commit, Store, Table
 from sparksieve.streaming.batches import Schedule, maintain
 
@@ -26,18 +36,41 @@ _SPAN = record(ip=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, login_
 ALL_SESSIONS = Table(
     "all_sessions", StructType([*_SPAN, *record(low_id=LONG, high_id=LONG)]), ("ip",), drop_superseded
 ).bucketed()
-SESSIONS = Table("shared_sessions", StructType([*_SPAN, *record(account_count=LONG)]), ("ip",), drop_superseded)
+SESSIONS = Table(
+    "shared_sessions", StructType([*_SPAN, *record(account_count=LONG)]), ("ip",), drop_superseded
+).bucketed()
 # A member is tied to its session by an instant inside it, which stays true when the session grows.
-MEMBERS = Table.insert_only("session_members", LOGIN, *LOGIN.names)
+MEMBERS = Table("session_members", LOGIN, ("ip", "person_id"), DataFrame.distinct).bucketed()
 
 
-def _sessions_in_reach(store: Store, logins: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions of the logins' addresses, but for those that were over before the first login."""
-    if not store.has_table(ALL_SESSIONS):
-        return store.read(ALL_SESSIONS)
+def _in_reach(store: Store, table: Table, logins: DataFrame, gap: timedelta) -> DataFrame:
+    """A table's sessions at the logins' addresses, but for those that were over before the first login."""
+    if not store.has_table(table):
+        return store.read(table)
     (earliest,) = logins.agg(F.min(F.unix_micros("login_time"))).first()
     is_recent = F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("long") - micros(gap))
-    return save(store.read(ALL_SESSIONS, matching=logins.select("ip").distinct(), where=is_recent))
+    return save(store.read(table, matching=logins.select("ip").distinct(), where=is_recent))
+
+
+def _newcomers(store: Store, shared: DataFrame, present: DataFrame, gap: timedelta) -> DataFrame:
+    """Of the accounts ``present`` in the ``shared`` sessions, those that are no stored members of them."""
+    stored = store.read(MEMBERS, matching=present.select(*MEMBERS.key))
+    return present.join(session_members(shared, stored, gap), present.columns, "left_anti")
+
+
+def _earlier_counts(store: Store, shared: DataFrame, logins: DataFrame, gap: timedelta) -> DataFrame:
+    """The ``account_count`` that the ``shared`` sessions take over from the stored ones that ``logins`` extend."""
+    earlier = _in_reach(store, SESSIONS, logins, gap).selectExpr("ip", "session_start AS login_time", "account_count")
+    absorbed = in_sessions(shared, earlier, gap).groupBy(*SESSION_KEY)
+    absorbed = absorbed.agg((F.count("*") > 1).alias("is_joined"), F.max("account_count").alias("account_count"))
+    absorbed, since = save_measured(absorbed, F.expr("min(if(is_joined, unix_micros(session_start), NULL))"))
+    carried_over = absorbed.where("NOT is_joined").drop("is_joined")
+    if since is None:
+        return carried_over
+    joined = absorbed.where("is_joined").select(*SESSION_KEY)
+    stored = store.read(MEMBERS, joined.select("ip"), where=F.col("login_time") >= F.timestamp_micros(F.lit(since)))
+    members = session_members(shared.join(joined, SESSION_KEY), stored, gap)
+    return carried_over.unionByName(count_by(members, *SESSION_KEY, name="account_count"))
 
 
 def track_shared_sessions(
@@ -49,19 +82,21 @@ def track_shared_sessions(
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        known = _sessions_in_reach(store, batch, gap)
+        known = _in_reach(store, ALL_SESSIONS, batch, gap)
         changed = commit.upsert(ALL_SESSIONS, extend_sessions(known, batch, gap), is_merged=True)
         shared = changed.where("low_id != high_id")
 
         # A session of one account has no stored members, so that account joins when the session becomes shared.
         sole_users = known.where("low_id = high_id").select("low_id", "ip", "session_start").toDF(*LOGIN.names)
-        members = session_members(shared, store.read(MEMBERS, matching=shared.select("ip")), gap)
-        newcomers = session_members(shared, batch.unionByName(sole_users), gap)
-        newcomers = newcomers.join(members, members.columns, "left_anti")
-        newcomers = commit.upsert(MEMBERS, newcomers.withColumnRenamed("session_start", "login_time"))
+        newcomers, tallies = session_members(shared, batch.unionByName(sole_users), gap), []
+        if store.has_table(SESSIONS):
+            newcomers = _newcomers(store, shared, save(newcomers), gap)
+            tallies.append(_earlier_counts(store, shared, batch, gap))
+        newcomers = commit.upsert(MEMBERS, newcomers.withColumnRenamed("session_start", "login_time"), is_merged=True)
+        tallies.append(newcomers.selectExpr("ip", "login_time AS session_start", "1L AS account_count"))
 
-        members = members.unionByName(newcomers.withColumnRenamed("login_time", "session_start"))
-        counts = count_by(members, *SESSION_KEY, name="account_count")
+        counts = reduce(DataFrame.unionByName, tallies).groupBy(*SESSION_KEY)
+        counts = counts.agg(F.sum("account_count").alias("account_count"))
         commit.upsert(SESSIONS, shared.join(counts, SESSION_KEY), is_merged=True)
 
     return maintain(complete_logins(logins), store, schedule, update)

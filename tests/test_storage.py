@@ -13,8 +13,8 @@ from sparksieve.storage.paths import NewFolder
 from sparksieve.storage.scratch import new_folder, save, scratch_scope
 from sparksieve.storage.store import ConcurrentCommit, Store, Table
 from sparksieve.streaming.components import LABELS
-from sparksieve.streaming.logins import FIRST_USES
-from sparksieve.streaming.sessions import ALL_SESSIONS
+from sparksieve.streaming.logins import ALERTS, EARLIEST_USES, FIRST_USES
+from sparksieve.streaming.sessions import ALL_SESSIONS, MEMBERS, SESSIONS
 from sparksieve.streaming.stops import COUNTED_EVENTS
 from tests.support.tables import assert_same_rows, executed_plan, frame, rows
 
@@ -115,7 +115,11 @@ def is_shuffled(plan, scanned):
     return False
 
 
-@pytest.mark.parametrize("table", [LEDGER, COUNTED_EVENTS, FIRST_USES, ALL_SESSIONS, LABELS])
+@pytest.mark.parametrize(
+    "table",
+    [LEDGER, COUNTED_EVENTS, FIRST_USES, EARLIEST_USES, ALERTS, ALL_SESSIONS, SESSIONS, MEMBERS, LABELS],
+    ids=lambda table: table.name,
+)
 def test_a_lookup_of_many_keys_does_not_shuffle_what_a_job_remembers(spark, tmp_path, monkeypatch, table):
     def numbered(start, stop):
         plain = {"binary": "string(id)"}

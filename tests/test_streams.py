@@ -229,6 +229,28 @@ def test_sessions_of_one_account_each_can_become_a_shared_one(rig):
     assert rows(rig.store.read(sessions.SESSIONS)) == [("x", START, end, 3, 3)]
 
 
+@pytest.mark.parametrize(
+    ("job", "result"),
+    [(sessions.track_shared_sessions, sessions.SESSIONS), (logins.alert_on_shared_addresses, logins.ALERTS)],
+    ids=["sessions", "alerts"],
+)
+def test_a_batch_never_looks_at_the_other_accounts_of_a_gateway(rig, monkeypatch, job, result):
+    read, lookups = rig.store.read, []
+
+    def read_and_note(table, matching=None, where=None):
+        found = read(table, matching, where)
+        if matching is not None:
+            lookups.append((table.is_bucketed and tuple(matching.columns) == table.key, found.count()))
+        return found
+
+    monkeypatch.setattr(rig.store, "read", read_and_note)
+    crowd, later = [(person, "gateway", START) for person in range(500)], START + timedelta(minutes=5)
+    latecomers = [(7, "gateway", later), (500, "gateway", later)]
+    rig.feed(lambda stream: job(stream, rig.store, rig.schedule), LOGIN, crowd, latecomers)
+    assert lookups and all(is_by_bucket and count <= 1 for is_by_bucket, count in lookups)
+    assert rows(read(result).select("account_count")) == [(501,)]
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
