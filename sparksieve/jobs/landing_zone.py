landing_zone_ingest: let each feed's reader scan only its own files

Symptom: Every ingest run read the text of all its new files six times, once for each feed.
Evidence: The new files were staged in one Parquet table with the feeds mixed, so no filter on the folder could skip any. The twelve reader stages read 110,010 rows for 18,335 files.
Fix: Stage the files partitioned by folder. The write does not sort, and its open files share the buffer of one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 564 -> 525 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.68 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 1437 -> 1317 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 18.97 -> 10.25 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 625 -> 585 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -34,7 +34,7 @@ from sparksieve.sources.files import FileArchive, FileSource
 from sparksieve.sources.json_reader import read_json
 from sparksieve.sources.quarantine import ReadResult
 from sparksieve.sources.xml_reader import read_xml
-from sparksieve.storage.scratch import save, save_counted, scratch_scope
+from sparksieve.storage.scratch import save_counted, save_partitioned, scratch_scope
 from sparksieve.storage.store import Store, Table
 
 Feeds = Mapping[str, Callable[[FileSource], ReadResult]]
@@ -73,7 +73,8 @@ def ingest_files(files: DataFrame, store: Store, feeds: Feeds = FEEDS) -> None:
         with ExitStack() as parsed, store.commit() as commit:
             firsts = first_per_key(new, LOADED_FILES.key, "landed_at", "file_path")
             originals = commit.upsert(LOADED_FILES, store.unknown(LOADED_FILES, firsts))
-            archive = FileArchive(save(files.join(originals.select("file_path"), "file_path", "left_semi")))
+            to_load = files.join(originals.select("file_path"), "file_path", "left_semi")
+            archive = FileArchive(save_partitioned(to_load, "folder", feeds))
             loads = {folder: parsed.enter_context(read(archive.folder(folder))) for folder, read in feeds.items()}
             for folder, load in loads.items():
                 table = loaded_records(load.success.schema, folder)

@@ -7,7 +7,7 @@ cheaper, but inherits the size estimate of its plan, which multiplies with every
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from sparksieve.session import temporary_settings
 from sparksieve.storage import paths
+from sparksieve.storage.sizing import MEGABYTE
 
 # Shuffle files otherwise stay until their plans are garbage-collected, so those of a loop would pile up.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# What Parquet buffers by default for each file that it is writing.
+_ROW_GROUP_BYTES = 128 * MEGABYTE
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -78,6 +81,19 @@ def save(df: DataFrame) -> DataFrame:
     return write_parquet(df, f"{new_folder(df.sparkSession, 'saved')}/rows")
 
 
+def save_partitioned(df: DataFrame, column: str, values: Collection[str]) -> DataFrame:
+    """``save`` the rows whose ``column`` has one of a few ``values``, so that a filter on it reads no other rows."""
+    spark = df.sparkSession
+    path = f"{new_folder(spark, 'saved')}/rows"
+    # A task that may open more files than there are values never sorts its rows. The files share the buffer of one.
+    open_files = len(values) + 1
+    settings = {**_RELEASE_SHUFFLES, "spark.sql.maxConcurrentOutputFileWriters": str(open_files)}
+    with temporary_settings(spark, settings):
+        writer = df.where(F.col(column).isin(*values)).write.partitionBy(column)
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES // open_files).parquet(path)
+    return spark.read.schema(df.schema).parquet(paths.escape_glob(path))
+
+
 def save_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """``save`` what ``compute`` returns, and remove the tables that it saved on the way there."""
     folder = new_folder(spark, "saved")
