landing_zone_ingest: keep the texts of earlier runs out of the joins

Symptom: To fetch the texts of its new files, a run scanned the whole archive a second time, and both of its joins carried the text of every file ever landed.
Evidence: The second run's fetch read all 20,000 files to keep 9,211. Once the lists of paths are too large to broadcast, both joins shuffle those texts too.
Fix: Compare with the seen files after the text has been reduced to its digest, and fetch only files that did not land before the earliest new one. Late files and files without a time still load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 564 -> 525 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.68 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 1437 -> 1317 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 18.97 -> 10.25 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 625 -> 585 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,12 @@ LOADED_FILES = Table.insert_only(
 )
 
 
+def _landed_since(files: DataFrame, micros: int | None) -> DataFrame:
+    """The files that did not land before an instant, which includes all that have no time."""
+    landed_at = F.col("landed_at")
+    return files.where(landed_at.isNull() | (landed_at >= F.timestamp_micros(F.lit(micros).cast("long"))))
+
+
 def ingest_files(files: DataFrame, store: Store, feeds: Feeds = FEEDS) -> None:
     """Load the archived ``files`` that are new into the table named like their folder, and ``REJECTED_RECORDS``.
 
@@ -66,14 +72,18 @@ def ingest_files(files: DataFrame, store: Store, feeds: Feeds = FEEDS) -> None:
     earlier. Files of other folders than the ``feeds`` are left alone.
     """
     with scratch_scope():
-        unseen = store.unknown(SEEN_FILES, files.where(F.col("folder").isin(*feeds)))
-        new, count = save_counted(unseen.select(*SEEN_FILES.schema.names, sha256_bytes("file_text").alias("digest")))
+        # Most of an archive has been seen before, so its texts are kept out of the two joins, which may shuffle.
+        listed = files.select(*SEEN_FILES.schema.names, sha256_bytes("file_text").alias("digest"))
+        unseen = store.unknown(SEEN_FILES, listed.where(F.col("folder").isin(*feeds)))
+        earliest = Observation()
+        new, count = save_counted(unseen.observe(earliest, F.min(F.unix_micros("landed_at")).alias("micros")))
         if not count:
             return
         with ExitStack() as parsed, store.commit() as commit:
             firsts = first_per_key(new, LOADED_FILES.key, "landed_at", "file_path")
             originals = commit.upsert(LOADED_FILES, store.unknown(LOADED_FILES, firsts))
-            to_load = files.join(originals.select("file_path"), "file_path", "left_semi")
+            recent = _landed_since(files, earliest.get["micros"])
+            to_load = recent.join(originals.select("file_path"), "file_path", "left_semi")
             archive = FileArchive(save_partitioned(to_load, "folder", feeds))
             loads = {folder: parsed.enter_context(read(archive.folder(folder))) for folder, read in feeds.items()}
             for folder, load in loads.items():

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from itertools import accumulate
 
 import pytest
 
@@ -10,7 +11,7 @@ from sparksieve.schemas import LANDED_FILE, NAME_LINE
 from sparksieve.sources.json_reader import read_json
 from sparksieve.storage.store import Store
 from tests.support.odd_tables import START
-from tests.support.tables import assert_same_rows, frame
+from tests.support.tables import assert_same_rows, frame, rows
 
 read_names = partial(read_json, schema=NAME_LINE)
 FEEDS = {"east": read_names, "west": read_names}
@@ -44,6 +45,34 @@ def test_a_feeds_reader_scans_only_that_feeds_files(spark, store):
     assert scanned == [10, 20]
 
 
+def test_texts_from_earlier_runs_reach_no_join(spark, store, monkeypatch):
+    files = [("old", "east", START, '{"id":1}'), ("new", "east", LATER, '{"id":2}')]
+    ingest_files(landed(spark, files[:1]), store, FEEDS)
+    archive, joined = landed(spark, files), []
+    join = type(archive).join
+
+    def noting_texts(df, *arguments):
+        if "file_text" in df.columns:
+            joined.extend(rows(df.select("file_path")))
+        return join(df, *arguments)
+
+    monkeypatch.setattr(type(archive), "join", noting_texts)
+    ingest_files(archive, store, FEEDS)
+    assert joined == [("new",)]
+
+
+def test_files_are_loaded_however_late_they_show_up(spark, store):
+    deliveries = [
+        [("punctual", "east", LATER, '{"id":1}')],
+        [("late", "east", START, '{"id":2}'), ("next", "west", LATER, '{"id":3}')],
+        [("no time", "west", None, '{"id":4}')],
+    ]
+    for visible in accumulate(deliveries):
+        ingest_files(landed(spark, visible), store, FEEDS)
+    days = [("east", LATER.date()), ("east", START.date()), ("west", LATER.date()), ("west", None)]
+    assert_same_rows(daily_intake(store, FEEDS), [(*day, 1, 0, 1, 0) for day in days])
+
+
 def test_files_with_nulls_and_repeated_paths(spark, store):
     files = [
         *[("twice", "east", START, '{"id":1}\nbroken')] * 2,
