account_switches: shuffle the logins once instead of twice

Symptom: Finding account switches shuffled about four times as many bytes as it read.
Evidence: On the large input (37 MB) one exchange of 70 MB only removed repeated rows, and a second of 80 MB brought the logins of each address and hour together.
Fix: Drop the separate distinct. A repeated row sorts right behind its twin, so it follows its own account and is already left out as no switch. Busy addresses are still split by hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 346 -> 225 s, shuffle 1.64 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1250 -> 614 s, shuffle 10.01 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 330 -> 205 s, shuffle 1.52 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -24,6 +24,7 @@ def switches(logins: DataFrame, within: timedelta = SWITCH_TIME) -> DataFrame:
     """Logins whose predecessor on the same address is another account's, at most ``within`` earlier.
 
     Logins near the end of a slot are also copied into the next one, to serve as predecessors there.
+    Repeated rows count once without a shuffle of their own: a repeat follows its own account, so it is no switch.
     """
     reach = micros(within)
     slot_length = max(12 * reach, 1)
@@ -33,7 +34,6 @@ def switches(logins: DataFrame, within: timedelta = SWITCH_TIME) -> DataFrame:
     order = Window.partitionBy("slot", "ip").orderBy("login_time", "person_id")
     return (
         complete_logins(logins)
-        .distinct()
         .withColumn("slot", F.explode(slots))
         .withColumns({"previous_id": F.lag("person_id").over(order), "previous_time": F.lag("login_time").over(order)})
         .where((F.col("slot") == own_slot) & (F.col("previous_id") != F.col("person_id")))

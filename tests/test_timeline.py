@@ -13,7 +13,7 @@ from sparksieve.operators.timeline import shared_within_days, switches
 from sparksieve.schemas import LOGIN
 from sparksieve.streaming.sessions import ALL_SESSIONS
 from tests.support.plain import EPOCH
-from tests.support.tables import assert_same_rows, frame
+from tests.support.tables import assert_same_rows, executed_plan, frame
 
 
 def random_logins(step, steps, count=600):
@@ -52,6 +52,20 @@ def test_switches_are_not_cut_between_slots(spark, seconds):
     assert_same_rows(switches(frame(spark, logins, LOGIN), within), expected)
 
 
+def test_switches_shuffle_the_logins_once(spark):
+    logins = frame(spark, random_logins(timedelta(seconds=1), 500), LOGIN)
+    assert executed_plan(switches(logins)).count("Exchange") == 1
+
+
+def test_switches_count_repeats_once_and_ignore_incomplete_logins(spark):
+    before, after = EPOCH - timedelta(seconds=1), EPOCH + timedelta(seconds=1)
+    complete = [(1, "a", before), (2, "a", after), (3, "a", after), (1, "", EPOCH), (2, "", EPOCH)]
+    incomplete = [(None, "a", EPOCH), (4, "a", None), (4, None, EPOCH), (5, None, EPOCH)]
+    expected = [("a", after, 2, 1, before), ("a", after, 3, 2, after), ("", EPOCH, 2, 1, EPOCH)]
+    assert_same_rows(switches(frame(spark, (complete + incomplete) * 3, LOGIN)), expected)
+    assert_same_rows(switches(frame(spark, [], LOGIN)), [])
+
+
 @pytest.mark.parametrize("seconds", [1, 4])
 def test_a_pause_ends_a_session_only_if_it_is_longer_than_the_gap(spark, seconds):
     logins, gap, expected = random_logins(timedelta(seconds=1), 500), timedelta(seconds=seconds), []
