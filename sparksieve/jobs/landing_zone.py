landing_zone_ingest: count the records of all feeds in one scan

Symptom: The daily intake report opened each feed's table twice, and gave each of their small files a task.
Evidence: On the large input its counting stage had twelve scans for the six feeds and 70 tasks, although it needs the same single column from all of them.
Fix: Scan the stored parts of all feeds together. The counts still come from the stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 564 -> 525 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.68 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 1437 -> 1317 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 18.97 -> 10.25 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 625 -> 585 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -99,10 +99,12 @@ def daily_intake(store: Store, feeds: Feeds = FEEDS) -> DataFrame:
     def marked(paths: DataFrame, kind: str) -> DataFrame:
         return paths.toDF("file_path").withColumn("kind", F.lit(kind))
 
+    # The feeds' tables are only appended to and share the one column that is needed, so a single scan covers them.
+    parts = [part for folder in feeds for part in store.parts(loaded_records(StructType(), folder))]
     entries = [
         marked(store.read(LOADED_FILES).select("file_path"), "loaded_files"),
         marked(store.read(REJECTED_RECORDS).select("file_path"), "error_records"),
-        *[marked(store.read(loaded_records(StructType(), folder)), "good_records") for folder in feeds],
+        marked(store.scan(loaded_records(StructType()), *parts), "good_records"),
     ]
     kinds = ["loaded_files", "good_records", "error_records"]
     counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]

@@ -11,7 +11,7 @@ from sparksieve.schemas import LANDED_FILE, NAME_LINE
 from sparksieve.sources.json_reader import read_json
 from sparksieve.storage.store import Store
 from tests.support.odd_tables import START
-from tests.support.tables import assert_same_rows, frame, rows
+from tests.support.tables import assert_same_rows, executed_plan, frame, rows
 
 read_names = partial(read_json, schema=NAME_LINE)
 FEEDS = {"east": read_names, "west": read_names}
@@ -61,6 +61,16 @@ def test_texts_from_earlier_runs_reach_no_join(spark, store, monkeypatch):
     assert joined == [("new",)]
 
 
+def test_the_intake_counts_the_records_of_all_feeds_and_runs_in_one_scan(spark, store):
+    assert rows(daily_intake(store, FEEDS)) == []
+    for run in range(2):
+        files = [(f"{folder}/{run}", folder, START, f'{{"id":{run}}}\nbroken') for folder in FEEDS]
+        ingest_files(landed(spark, files), store, FEEDS)
+    intake = daily_intake(store, FEEDS)
+    assert_same_rows(intake, [(folder, START.date(), 2, 0, 2, 2) for folder in FEEDS])
+    assert executed_plan(intake).count("ReadSchema: struct<_file_path:string>") == 1
+
+
 def test_files_are_loaded_however_late_they_show_up(spark, store):
     deliveries = [
         [("punctual", "east", LATER, '{"id":1}')],
